@@ -1,0 +1,107 @@
+"""Spark ML models of whether an underdog wins."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from longshot.features import FEATURES, SEED_GAP, Z_SCORES
+from longshot.models.scaling import ModelGames
+from longshot.runtime import small_frame
+
+# Trees draw their games partition by partition, so the layout has to follow from the data alone.
+GAMES_PER_PARTITION = 500_000
+MIN_PARTITIONS = 8
+
+# Scores are ranked in this many steps for the area under the ROC curve.
+_SCORE_STEPS = 10_000
+
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """Upsets are noisy, so leaves are kept large."""
+
+    trees: int = 60
+    depth: int = 7
+    min_leaf_games: int = 20
+    seed: int = 42
+
+
+def _with_vector(games: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(games)
+
+
+def train_forest(games: DataFrame, settings: ForestSettings = ForestSettings()) -> RandomForestClassificationModel | None:
+    """A random forest on the unscaled features, the same for the same games; None without games."""
+    n_games = games.count()
+    if not n_games:
+        return None
+    partitions = max(MIN_PARTITIONS, math.ceil(n_games / GAMES_PER_PARTITION))
+    laid_out = games.select("game_id", "upset", *FEATURES).repartition(partitions, "game_id").sortWithinPartitions("game_id")
+    labelled = laid_out.select(*FEATURES, F.col("upset").cast("double").alias("label", metadata=_TWO_CLASSES))
+    forest = RandomForestClassifier(
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_leaf_games,
+        seed=settings.seed,
+    )
+    return forest.fit(_with_vector(labelled, FEATURES))
+
+
+def upset_probabilities(forest: RandomForestClassificationModel | None, games: DataFrame) -> DataFrame:
+    """The games with `upset_probability`; no rows without a forest."""
+    if forest is None:
+        return games.limit(0).withColumn("upset_probability", F.lit(None).cast("double"))
+    scored = forest.transform(_with_vector(games, FEATURES))
+    return scored.select(*games.columns, vector_to_array("probability")[1].alias("upset_probability"))
+
+
+def forecast_quality(scored: DataFrame) -> DataFrame:
+    """The area under the ROC curve of `upset_probability` and of the seed gap alone, and the former's Brier score."""
+    rankings = scored.selectExpr(
+        "upset",
+        f"""stack(2,
+            'forest', round(upset_probability * {_SCORE_STEPS}), pow(upset_probability - upset, 2),
+            'seed_gap', double(-{SEED_GAP}), NULL
+        ) AS (forecast, step, error)""",
+    )
+    steps = rankings.groupBy("forecast", "step").agg(
+        F.sum("upset").alias("won"), F.expr("sum(1 - upset) AS lost"), F.sum("error").alias("error")
+    )
+    outranked = F.sum("lost").over(Window.partitionBy("forecast").orderBy("step")) - F.col("lost") / 2
+    return (
+        steps.withColumn("outranked", outranked)
+        .groupBy("forecast")
+        .agg(
+            F.expr("sum(won + lost) AS n_games"),
+            F.expr("try_divide(sum(won * outranked), double(sum(won)) * sum(lost)) AS roc_area"),
+            F.expr("sum(error) / sum(won + lost) AS brier"),
+        )
+    )
+
+
+def odds_ratios(model_games: ModelGames, penalty: float = 0.0005) -> DataFrame:
+    """How one standard deviation of each feature multiplies the odds of an upset, the others held equal.
+
+    The fit minimises the mean log loss plus `penalty` times the squared feature coefficients. If
+    only one outcome occurs there are no rows.
+    """
+    games, terms = model_games.games, {}
+    if games.select("upset").distinct().count() == 2:
+        # Spark halves the squared norm in its penalty.
+        estimator = LogisticRegression(labelCol="upset", regParam=2 * penalty, standardization=False, tol=1e-15, maxIter=200)
+        fitted = estimator.fit(_with_vector(games, Z_SCORES).select("features", "upset"))
+        terms = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray(), strict=True))}
+    return small_frame(
+        games.sparkSession,
+        [(term, math.exp(coefficient), model_games.scaling.n_games) for term, coefficient in terms.items()],
+        "term string, odds_ratio double, n_games bigint",
+    )
