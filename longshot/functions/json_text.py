@@ -41,7 +41,7 @@ def parse_objects(text: str, object_type: str) -> Column:
 
 def count_objects(text: str) -> Column:
     """The length of the array in `text`, or null unless it is a whole array of objects."""
-    return F.array_size(parse_objects(text, "struct<unused:string>"))
+    return F.array_size(parse_objects(text, "struct<unused:string>")).cast("bigint")
 
 
 def typed_value(text: str, data_type: DataType) -> Column:

@@ -13,6 +13,7 @@ from longshot.operators.spelling import suggest_matches
 from longshot.plans.cleaning.steps import respelled_teams
 from longshot.plans.study import Study
 from longshot.rules import SIDES
+from longshot.runtime import small_frame
 from longshot.sources.tables import TableFolder
 
 
@@ -47,12 +48,13 @@ def mapping_distinct_counts(spark: SparkSession, source: str) -> DataFrame:
         "team_name": study.seedings.select("team_id", "season"),
     }
     named = union_labelled(uses, "column_name").join(respelled_teams(spark, source), "team_id", "left")
-    return named.groupBy("column_name").agg(
+    counts = named.groupBy("column_name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("listed_name").alias("n_before"),
         F.count_distinct("team_name").alias("n_after"),
         F.count_distinct("team_name", "season").alias("n_keys"),
     )
+    return small_frame(spark, zip(uses), "column_name string").join(counts, "column_name", "left").fillna(0)
 
 
 @job

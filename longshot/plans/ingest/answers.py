@@ -29,6 +29,10 @@ def landed_answers(spark: SparkSession, source: str, endpoints: Collection[str],
     return responses.requested(TableFolder(spark, source)["api_responses"], endpoints, seasons)
 
 
+def _current_answers(spark: SparkSession, source: str, endpoint: str, seasons: Seasons) -> DataFrame:
+    return responses.current_answers(responses.judge_answers(landed_answers(spark, source, [endpoint], seasons)))
+
+
 def ingest_endpoints(
     spark: SparkSession, source: str, target: str | None, endpoints: Collection[str], seasons: Seasons
 ) -> dict[str, DataFrame]:
@@ -88,11 +92,24 @@ def parse_ratings_responses(spark: SparkSession, source: str, seasons: Seasons =
     return responses.fetched_versions(landed_answers(spark, source, ["ratings"], seasons), "ratings")
 
 
+@job
+def current_endpoint_rows(
+    spark: SparkSession, source: str, endpoint: str = "ratings", seasons: Seasons = FETCHED_SEASONS
+) -> DataFrame:
+    """Show the table that ingest would write for one endpoint, without writing it."""
+    return responses.endpoint_table(_current_answers(spark, source, endpoint, seasons), endpoint)
+
+
+@job
+def point_dist_table(spark: SparkSession, source: str, seasons: Seasons = FETCHED_SEASONS) -> DataFrame:
+    """Combine all seasons of the undocumented points endpoint by field name, with one inferred column per field."""
+    return responses.endpoint_table(checkpoint(_current_answers(spark, source, "pointdist", seasons)), "pointdist")
+
+
 @job
 def union_point_dist(spark: SparkSession, source: str, seasons: Seasons = FETCHED_SEASONS) -> DataFrame:
-    """Combine all seasons of the undocumented points endpoint: one row per object and field seen in any year."""
-    judged = responses.judge_answers(landed_answers(spark, source, ["pointdist"], seasons))
-    objects = checkpoint(responses.open_objects(responses.current_answers(judged)))
+    """Give the points endpoint in a layout that new fields never change: one row per object and known field."""
+    objects = checkpoint(responses.open_objects(_current_answers(spark, source, "pointdist", seasons)))
     fields = constant(list(responses.infer_fields(objects)), "array<string>")
     return objects.withColumn("field_name", F.explode(fields)).select(
         "response_id",

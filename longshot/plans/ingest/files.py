@@ -8,18 +8,28 @@ from longshot.jobs import job
 from longshot.operators.reshaping import union_by_name, union_labelled
 from longshot.runtime import checkpoint, new_folder
 from longshot.sources import deliveries
-from longshot.sources.deliveries import RESULT_FILES
+from longshot.sources.deliveries import RESULT_FILES, TEAM_FILES, FileKind
 from longshot.sources.tables import FORMATS, TableFolder
 
 
-@job
-def load_result_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Check every line of the delivered results; write `result_lines` and `quarantined_lines`, and return both."""
+def _load_files(spark: SparkSession, source: str, target: str | None, kind: FileKind) -> DataFrame:
     output = TableFolder(spark, target or new_folder(spark, "deliveries"))
-    lines = checkpoint(deliveries.check_lines(TableFolder(spark, source)["csv_drops"], RESULT_FILES))
-    tables = {"result_lines": deliveries.good_lines(lines), "quarantined_lines": deliveries.bad_lines(lines)}
+    lines = checkpoint(deliveries.check_lines(TableFolder(spark, source)["csv_drops"], kind))
+    tables = {kind.name: deliveries.good_lines(lines), f"quarantined_{kind.name}": deliveries.bad_lines(lines)}
     written = union_by_name(output.write_all(tables).values())
-    return written.select("file_id", "line_no", "league_id", *RESULT_FILES.schema.names, "problem")
+    return written.select("file_id", "line_no", "league_id", *kind.schema.names, "problem")
+
+
+@job
+def load_result_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Check every line of the delivered results; write `results` and `quarantined_results`, and return both."""
+    return _load_files(spark, source, target, RESULT_FILES)
+
+
+@job
+def load_team_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Check every line of the delivered team lists; write `teams` and `quarantined_teams`, and return both."""
+    return _load_files(spark, source, target, TEAM_FILES)
 
 
 @job

@@ -8,10 +8,8 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from longshot.operators.ordering import number_rows
 from longshot.runtime import run_together, small_frame, store
 from longshot.schemas import DECLARED
 from longshot.sources.storage import Location
@@ -47,24 +45,6 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     return reader.csv(path, schema=StructType(typed))
 
 
-def number_in_file_order(scanned: DataFrame, name: str = "row_id") -> DataFrame:
-    """Number freshly scanned rows from 1 by file name and place in the file.
-
-    A results file says in which order the games of one day were played only by listing them so.
-    """
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(scanned.withColumns(place), list(place), name).drop(*place)
-
-
-def scan_json_seasons(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read saved answers, one JSON array per file under `request_year=<year>/`, tagged with that year."""
-    return spark.read.json(folder, schema=schema, multiLine=True)
-
-
 @dataclass(frozen=True)
 class SavedTable:
     """A table as read back after writing, with the sizes of its copies; they are 0 if it was skipped."""
