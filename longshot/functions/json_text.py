@@ -5,6 +5,8 @@ Every function takes the name of a column, or any SQL expression.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -16,6 +18,7 @@ JSON_INTEGER = "-?(?:0|[1-9][0-9]*)"
 JSON_NUMBER = JSON_INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 ANY_OBJECT = "map<string,string>"
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -24,16 +27,15 @@ def parse_objects(text: str, object_type: str) -> Column:
     """The array in `text` with elements of `object_type`, or null unless it is a whole array of objects.
 
     `from_json` alone would accept a lone object, trailing junk and the readable start of a cut-off
-    text. Wrapping the text and expecting a closing `null` right behind it rules those out.
+    text. The text is therefore wrapped, and a key that it cannot know has to follow right behind it.
     """
-    wrapped = F.concat(F.lit('{"parts":['), F.expr(text), F.lit(",null]}"))
-    document = F.from_json(wrapped, f"parts array<array<{object_type}>>, broken string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"text":'), F.expr(text), F.lit(f',"{_SEAL}":null}}}}'))
+    document = F.from_json(wrapped, f"{_SEAL} map<string,array<{object_type}>>, broken string", _STRICT)
 
     def objects_if_whole(parsed: Column) -> Column:
-        parts = parsed["parts"]
-        objects = F.get(parts, 0)
-        closed = parsed["broken"].isNull() & (F.size(parts) == 2) & F.get(parts, 1).isNull()
-        return F.when(closed & F.forall(objects, F.isnotnull), objects)
+        objects = parsed[_SEAL]["text"]
+        is_sealed = parsed["broken"].isNull() & (F.map_keys(parsed[_SEAL]) == F.lit(["text", _SEAL]))
+        return F.when(is_sealed & F.forall(objects, F.isnotnull), objects)
 
     # Passing the document through a one-element array has it parsed once instead of once per use.
     return F.transform(F.array(document), objects_if_whole)[0]

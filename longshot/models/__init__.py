@@ -1,8 +1 @@
 """Fitted models of underdog games. Spark partitions the work, and tasks use NumPy on Arrow batches."""
-
-from pyspark import cloudpickle
-
-import longshot
-
-# Task functions travel with their code, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(longshot)

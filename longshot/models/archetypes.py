@@ -68,7 +68,7 @@ class ArchetypeModel:
     def load(cls, spark: SparkSession, folder: str) -> ArchetypeModel | None:
         """The newest model in `folder`, if there is one."""
         saved = Journal(spark, folder).read()
-        return cls(Scaling.from_row(saved["scaling"]), saved["centres"], saved["upset_rates"]) if saved else None
+        return cls(Scaling(**saved["scaling"]), saved["centres"], saved["upset_rates"]) if saved else None
 
     def score(self, underdog_games: DataFrame) -> DataFrame:
         """The games that have all features, with `cluster_id`, `sq_distance` and `past_upset_rate`. Streams work too."""

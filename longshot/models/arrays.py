@@ -6,35 +6,38 @@ starts. A cluster without points has a centre of NaN.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-import pyarrow as pa
 
 # A point whose squared distance from its centre is below this lies on it.
 SAME_POINT = 1e-18
 
 
-def matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
-    return np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in columns]).astype(float, copy=False)
-
-
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For every start and point the nearest centre, the first among equals."""
-    norms = np.nan_to_num(np.square(centres).sum(axis=-1), nan=np.inf)
-    scores = points @ (-2 * np.nan_to_num(centres)).reshape(-1, points.shape[1]).T
-    scores += norms.ravel()
-    return np.ascontiguousarray(scores.reshape(len(points), *norms.shape).argmin(axis=-1).T)
+    clusters, width = centres.shape[-2:]
+    remoteness = (-2 * np.nan_to_num(centres).reshape(-1, width) @ points.T).reshape(*centres.shape[:-1], -1)
+    remoteness += np.nan_to_num(np.square(centres).sum(axis=-1, keepdims=True), nan=np.inf)
+    # This equals `argmin`, which is several times slower along so short an axis.
+    is_nearest = remoteness == remoteness.min(axis=-2, keepdims=True)
+    return clusters - (is_nearest * np.arange(clusters, 0, -1, dtype=np.int16)[:, None]).max(axis=-2)
+
+
+def squared_lengths(points: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", points, points)
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For every point its squared distance to each centre of one start."""
-    return np.column_stack([np.square(points - centre).sum(axis=1) for centre in centres])
+    return np.column_stack([squared_lengths(points - centre) for centre in centres])
 
 
 def membership(labels: np.ndarray, clusters: int) -> np.ndarray:
     """For every start, cluster and point whether the point is in the cluster."""
-    return labels[..., None, :] == np.arange(clusters)[:, None]
+    return labels[..., None, :] == np.arange(clusters, dtype=labels.dtype)[:, None]
+
+
+def _sum_members(is_member: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    return (is_member.reshape(-1, len(terms)).astype(terms.dtype) @ terms).reshape(*is_member.shape[:-1], -1)
 
 
 def means(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -42,8 +45,8 @@ def means(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def cluster_means(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, clusters: int) -> np.ndarray:
-    shares = membership(labels, clusters) * weights
-    return means(shares @ points, shares.sum(axis=-1))
+    sums = _sum_members(membership(labels, clusters), np.column_stack([weights, points * weights[:, None]]))
+    return means(sums[..., 1:], sums[..., 0])
 
 
 def cluster_sums(
@@ -51,18 +54,19 @@ def cluster_sums(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For every start and cluster its sums, and the lowest id among its points.
 
-    The sums are the cluster's weight, the weight that `earlier_centres` put elsewhere, the points'
-    squared lengths, and then each feature.
+    The sums are the weight that `earlier_centres` put elsewhere, the cluster's whole weight, the
+    points' squared lengths, and then each feature.
     """
     labels = nearest(points, centres)
-    is_member = membership(labels, centres.shape[1])
-    shares = is_member * weights
-    terms = np.column_stack([np.ones(len(points)), np.zeros(len(points)), np.square(points).sum(axis=1), points])
-    sums = shares @ terms
+    terms = np.column_stack([np.zeros(len(points)), np.ones(len(points)), squared_lengths(points), points])
+    sums = _sum_members(membership(labels, centres.shape[1]), terms * weights[:, None])
     if earlier_centres is not None:
-        has_moved = labels != nearest(points, earlier_centres)
-        sums[..., 1] = (shares @ has_moved[..., None].astype(float))[..., 0]
-    return sums, np.where(is_member, ids, np.iinfo(np.int64).max).min(axis=-1)
+        starts, movers = np.nonzero(labels != nearest(points, earlier_centres))
+        np.add.at(sums, (starts, labels[starts, movers], 0), weights[movers])
+    lowest_ids = np.full(sums.shape[:2], np.iinfo(np.int64).max)
+    for lowest, own_labels in zip(lowest_ids, labels, strict=True):
+        np.minimum.at(lowest, own_labels, ids)
+    return sums, lowest_ids
 
 
 def spread_out_centres(points: np.ndarray, weights: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
@@ -73,7 +77,7 @@ def spread_out_centres(points: np.ndarray, weights: np.ndarray, clusters: int, r
         if not odds.any():
             break
         centres[cluster] = points[rng.choice(len(points), p=odds / odds.sum())]
-        distances = np.minimum(distances, np.square(points - centres[cluster]).sum(axis=1))
+        distances = np.minimum(distances, squared_lengths(points - centres[cluster]))
         odds = weights * distances
     return centres
 
@@ -93,7 +97,7 @@ def starting_centres(
 def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, tolerance: float, passes: int) -> np.ndarray:
     """Move every start's centres to their clusters' means until at most `tolerance` of the points change sides."""
     centres = centres.copy()
-    labels = np.full((len(centres), len(points)), -1)
+    labels = np.full((len(centres), len(points)), -1, dtype=np.int16)
     moving = np.arange(len(centres))
     for _ in range(passes):
         assigned = nearest(points, centres[moving])
@@ -115,7 +119,7 @@ def cheapest_split(points: np.ndarray, centres: np.ndarray, passes: int) -> tupl
     for _ in range(passes):
         labels = nearest(points, settle(points, weights, centres, 0, passes))
         centres = cluster_means(points, weights, labels, clusters)
-        distances = np.stack([np.square(points - mine[own]).sum(axis=1) for mine, own in zip(centres, labels)])
+        distances = np.stack([squared_lengths(points - mine[own]) for mine, own in zip(centres, labels, strict=True)])
         best = distances.sum(axis=1).argmin()
         empty = np.flatnonzero(np.isnan(centres[best, :, 0]))
         if not len(empty) or distances[best].max() < SAME_POINT:

@@ -7,19 +7,18 @@ what drawing with replacement amounts to, and every task can do it for its own g
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longshot.batches import add_up, matrix
 from longshot.features import FEATURES
-from longshot.models import arrays
 from longshot.runtime import small_frame
 
 _ROWS_PER_PRODUCT = 1_000
-_SUMS = ("upset_total", "upset_n", "other_total", "other_n")
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -28,7 +27,7 @@ _SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 def _poisson_table() -> np.ndarray:
     """The Poisson draw that each 16-bit random number stands for."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    return np.searchsorted(cumulative, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(float)
+    return np.searchsorted(cumulative, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
 
 def _random_numbers(seeds: np.ndarray, count: int) -> np.ndarray:
@@ -52,34 +51,28 @@ def bootstrap_mean_gaps(
 
     A game's draws follow from its unique `key`, so they survive retries and any partitioning.
     """
-
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Resample 0 takes every game once and gives the exact gap.
-        poisson, sums = _poisson_table(), np.zeros((resamples + 1, len(features) * len(_SUMS)))
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_PER_PRODUCT):
-                part = batch.slice(start, _ROWS_PER_PRODUCT)
-                values, won = arrays.matrix(part, features), arrays.matrix(part, ["upset"])
-                known, filled = ~np.isnan(values), np.nan_to_num(values)
-                terms = np.stack([filled * won, known * won, filled * (1 - won), known * (1 - won)], axis=-1)
-                terms = terms.reshape(len(part), -1)
-                sums[0] += terms.sum(axis=0)
-                sums[1:] += poisson[_random_numbers(part["draw_seed"].to_numpy(), resamples)].T @ terms
-        places = np.indices((resamples + 1, len(features))).reshape(2, -1)
-        yield pa.record_batch([*places, *sums.reshape(-1, len(_SUMS)).T], names=["resample", "place", *_SUMS])
-
-    tail = (1 - confidence) / 2
-    gap = "try_divide(sum(upset_total), sum(upset_n)) - try_divide(sum(other_total), sum(other_n))"
-    intervals = (
-        games.select(F.xxhash64(key, F.lit(seed)).alias("draw_seed"), "upset", *features)
-        .mapInArrow(resample, "resample bigint, place bigint, " + ", ".join(f"{name} double" for name in _SUMS))
-        .groupBy("place", "resample")
-        .agg(F.expr(f"{gap} AS gap"))
-        .groupBy("place")
-        .agg(
-            F.expr("max(gap) FILTER (WHERE resample = 0) AS mean_diff"),
-            F.expr(f"percentile(gap, array({tail}D, {1 - tail}D)) FILTER (WHERE resample > 0) AS ends"),
-        )
-    )
-    listed = small_frame(games.sparkSession, enumerate(features), "place bigint, feature string")
-    return listed.join(intervals, "place", "left").selectExpr("feature", "mean_diff", "ends[0] AS ci_low", "ends[1] AS ci_high")
+    poisson = _poisson_table()
+
+    def totals_and_counts(batch: pa.RecordBatch) -> np.ndarray:
+        values, won = matrix(batch, features), matrix(batch, ["upset"])
+        known, filled = ~np.isnan(values), np.nan_to_num(values)
+        terms = np.hstack([filled * won, known * won, filled * (1 - won), known * (1 - won)])
+        seeds, resampled = batch["draw_seed"].to_numpy(), np.zeros((resamples, terms.shape[1]))
+        for start in range(0, len(batch), _ROWS_PER_PRODUCT):
+            part = slice(start, start + _ROWS_PER_PRODUCT)
+            resampled += poisson[_random_numbers(seeds[part], resamples)].astype(float).T @ terms[part]
+        return np.vstack([terms.sum(axis=0), resampled])
+
+    seeded = games.select(F.xxhash64(key, F.lit(seed)).alias("draw_seed"), "upset", *features)
+    sums = add_up(seeded, totals_and_counts, (1 + resamples, 4 * len(features)))
+    upset_totals, upset_counts, other_totals, other_counts = np.hsplit(sums, 4)
+    with np.errstate(invalid="ignore"):
+        gaps = upset_totals / upset_counts - other_totals / other_counts
+
+    def with_interval(exact: float, *drawn: float) -> tuple[float | None, ...]:
+        if np.isnan(exact):
+            return None, None, None
+        return exact, *np.nanquantile(drawn, [(1 - confidence) / 2, (1 + confidence) / 2])
+
+    rows = [(feature, *with_interval(*gaps[:, place])) for place, feature in enumerate(features)]
+    return small_frame(games.sparkSession, rows, "feature string, mean_diff double, ci_low double, ci_high double")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from longshot.features import FEATURES
 from longshot.operators.matchups import has_all_features
-from longshot.operators.profiling import feature_correlations
+from longshot.operators.profiling import correlation_matrix
 from longshot.runtime import small_frame
 
 
@@ -17,16 +17,13 @@ def principal_components(underdog_games: DataFrame) -> DataFrame:
     The covariances of z-scores are the features' correlations, so one pass over the unscaled games
     gives the whole matrix. Each component is signed so that its largest loading is positive.
     """
-    pairs = feature_correlations(underdog_games.where(has_all_features()), FEATURES).collect()
-    known = {(pair.feature_a, pair.feature_b): pair.correlation or 0.0 for pair in pairs}
-    variances, vectors = np.linalg.eigh([[known[a, b] for b in FEATURES] for a in FEATURES])
-    variances, vectors = np.maximum(variances[::-1], 0), vectors.T[::-1]
-    total = variances.sum()
-    components = [
-        (place + 1, variance, variance / total, variances[: place + 1].sum() / total, vector * np.sign(max(vector, key=abs)))
-        for place, (variance, vector) in enumerate(zip(variances, vectors, strict=True))
-        if total > 0
-    ]
+    _, correlations = correlation_matrix(underdog_games.where(has_all_features()), FEATURES)
+    variances, vectors = np.linalg.eigh(np.nan_to_num(correlations))
+    variances, components = np.maximum(variances[::-1], 0), []
+    if variances.any():
+        shares = variances / variances.sum()
+        loadings = [vector * np.sign(max(vector, key=abs)) for vector in vectors.T[::-1]]
+        components = zip(range(1, len(FEATURES) + 1), variances, shares, shares.cumsum(), loadings, strict=True)
     return small_frame(
         underdog_games.sparkSession,
         components,

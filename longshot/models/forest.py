@@ -1,19 +1,17 @@
-"""Spark ML models of whether an underdog wins."""
+"""A Spark ML random forest that forecasts whether an underdog wins."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from longshot.features import FEATURES, SEED_GAP, Z_SCORES
-from longshot.models.scaling import ModelGames
-from longshot.runtime import small_frame
+from longshot.features import FEATURES, SEED_GAP
 
 # Trees draw their games partition by partition, so the layout has to follow from the data alone.
 GAMES_PER_PARTITION = 500_000
@@ -35,8 +33,8 @@ class ForestSettings:
     seed: int = 42
 
 
-def _with_vector(games: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(games)
+def _with_vector(games: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(games)
 
 
 def train_forest(games: DataFrame, settings: ForestSettings = ForestSettings()) -> RandomForestClassificationModel | None:
@@ -53,14 +51,14 @@ def train_forest(games: DataFrame, settings: ForestSettings = ForestSettings())
         minInstancesPerNode=settings.min_leaf_games,
         seed=settings.seed,
     )
-    return forest.fit(_with_vector(labelled, FEATURES))
+    return forest.fit(_with_vector(labelled))
 
 
 def upset_probabilities(forest: RandomForestClassificationModel | None, games: DataFrame) -> DataFrame:
     """The games with `upset_probability`; no rows without a forest."""
     if forest is None:
         return games.limit(0).withColumn("upset_probability", F.lit(None).cast("double"))
-    scored = forest.transform(_with_vector(games, FEATURES))
+    scored = forest.transform(_with_vector(games))
     return scored.select(*games.columns, vector_to_array("probability")[1].alias("upset_probability"))
 
 
@@ -86,22 +84,3 @@ def forecast_quality(scored: DataFrame) -> DataFrame:
             F.expr("sum(error) / sum(won + lost) AS brier"),
         )
     )
-
-
-def odds_ratios(model_games: ModelGames, penalty: float = 0.0005) -> DataFrame:
-    """How one standard deviation of each feature multiplies the odds of an upset, the others held equal.
-
-    The fit minimises the mean log loss plus `penalty` times the squared feature coefficients. If
-    only one outcome occurs there are no rows.
-    """
-    games, terms = model_games.games, {}
-    if games.select("upset").distinct().count() == 2:
-        # Spark halves the squared norm in its penalty.
-        estimator = LogisticRegression(labelCol="upset", regParam=2 * penalty, standardization=False, tol=1e-15, maxIter=200)
-        fitted = estimator.fit(_with_vector(games, Z_SCORES).select("features", "upset"))
-        terms = {"intercept": fitted.intercept, **dict(zip(FEATURES, fitted.coefficients.toArray(), strict=True))}
-    return small_frame(
-        games.sparkSession,
-        [(term, math.exp(coefficient), model_games.scaling.n_games) for term, coefficient in terms.items()],
-        "term string, odds_ratio double, n_games bigint",
-    )

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from longshot.batches import matrix
 from longshot.features import FEATURES, SEED_GAP, Z_SCORES
 from longshot.functions.basics import constant
 from longshot.models import arrays
@@ -31,7 +32,7 @@ MIN_GAMES_PER_TASK = 40_000
 
 _ONLY_STRATUM = 0
 _HASH_RANGE = 1 << 53
-_SUMS = ("size", "moved", "squares", *FEATURES)
+_SUMS = ("moved", "size", "squares", *FEATURES)
 
 
 @dataclass(frozen=True)
@@ -104,7 +105,7 @@ def _games_by_problem(
             if any(by_stratum):
                 weights = np.array(by_stratum, dtype=float)[places]
                 games = batch.filter(weights > 0)
-                scaled = problem.scaling.standardize_array(arrays.matrix(games, FEATURES))
+                scaled = problem.scaling.standardize_array(matrix(games, FEATURES))
                 yield key, games, scaled, weights[weights > 0]
 
 
@@ -114,11 +115,12 @@ def _warm_up(points: DataFrame, problems: Mapping[int, Problem], settings: KMean
     def warm_up(games: pa.Table) -> pa.Table:
         games = games.sort_by("game_id")
         key, weights = games["problem"][0].as_py(), games["weight"].to_numpy()
-        scaled = problems[key].scaling.standardize_array(arrays.matrix(games, FEATURES))
+        scaled = problems[key].scaling.standardize_array(matrix(games, FEATURES))
         centres = arrays.starting_centres(
             scaled, weights, games["band"].to_numpy(), problems[key].clusters, settings.starts, settings.seed
         )
-        centres = arrays.settle(scaled, weights, centres, WARM_UP_TOLERANCE, settings.max_passes)
+        roughly = (values.astype(np.float32) for values in (scaled, weights, centres))
+        centres = arrays.settle(*roughly, WARM_UP_TOLERANCE, settings.max_passes)
         return pa.table({"problem": [key], "centres": [centres.tolist()]})
 
     quotas: dict[int, list[dict]] = {}
@@ -167,7 +169,7 @@ def _one_pass(
         sums[key][place], first_ids[key][place] = total, first_id
 
     def outcome(key: int, start: int) -> tuple[Split, float]:
-        sizes, moved, squares, *features = sums[key][start].T
+        moved, sizes, squares, *features = sums[key][start].T
         centres = arrays.means(np.column_stack(features), sizes)
         costs = np.fmax(squares - sizes * np.square(centres).sum(axis=1), 0)
         ids = np.arange(len(sizes))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
@@ -9,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longshot.batches import matrix
 from longshot.features import FEATURES
 from longshot.models import arrays, kmeans
 from longshot.models.kmeans import KMeansSettings, Problem
-from longshot.models.scaling import Scaling
+from longshot.models.scaling import Scaling, fit_scalings
 from longshot.operators.joins import lookup
 from longshot.operators.reshaping import union_by_name
 from longshot.runtime import checkpoint, store_scratch
@@ -29,7 +31,7 @@ _COLUMNS = "game_id bigint, league_id bigint, cluster_id bigint, sq_distance dou
 def _fit_in_tasks(points: DataFrame, settings: KMeansSettings) -> DataFrame:
     def fit_league(games: pa.Table) -> pa.Table:
         games = games.sort_by("game_id")
-        values = arrays.matrix(games, FEATURES)
+        values = matrix(games, FEATURES)
         scaled, weights = Scaling.from_array(values).standardize_array(values), np.ones(len(values))
         starts = arrays.starting_centres(
             scaled, weights, games["band"].to_numpy(), settings.clusters, settings.starts, settings.seed
@@ -45,17 +47,15 @@ def _fit_in_tasks(points: DataFrame, settings: KMeansSettings) -> DataFrame:
     return points.groupBy("stratum").applyInArrow(fit_league, _COLUMNS)
 
 
-def _fit_across_tasks(points: DataFrame, leagues: DataFrame, settings: KMeansSettings) -> list[DataFrame]:
+def _fit_across_tasks(points: DataFrame, leagues: DataFrame, settings: KMeansSettings) -> Iterator[DataFrame]:
     # Stored in order of league, so that each batch of leagues reads only its own files.
-    own = lookup(points, leagues.select("stratum"), ["stratum"], "left_semi")
-    stored = store_scratch(own.repartitionByRange("stratum", "game_id").sortWithinPartitions("stratum"))
-    labelled = []
+    stored = store_scratch(points.repartitionByRange("stratum", "game_id").sortWithinPartitions("stratum"))
     for batch in batched(leagues.orderBy("stratum").toLocalIterator(), LARGE_LEAGUES_AT_ONCE):
-        problems = {row.stratum: Problem(Scaling.from_row(row), settings.clusters, {row.stratum: 1}) for row in batch}
-        games = stored.where(F.col("stratum").between(min(problems), max(problems)))
+        games = stored.where(F.col("stratum").between(batch[0].stratum, batch[-1].stratum))
+        scalings = fit_scalings(games, by="stratum")
+        problems = {league: Problem(scaling, settings.clusters, {league: 1}) for league, scaling in scalings.items()}
         assigned = kmeans.assign(games, kmeans.fit(games, problems, settings), ["game_id"])
-        labelled.append(assigned.selectExpr("game_id", "problem AS league_id", "cluster_id", "sq_distance"))
-    return labelled
+        yield assigned.selectExpr("game_id", "problem AS league_id", "cluster_id", "sq_distance")
 
 
 def cluster_each_league(
@@ -66,14 +66,12 @@ def cluster_each_league(
 ) -> DataFrame:
     """Scale and cluster the games within every league that has enough distinct ones."""
     points = kmeans.as_points(games, stratum="league_id")
-    varied = points.select("stratum", *FEATURES).distinct().groupBy("stratum").count()
-    leagues = checkpoint(
-        points.groupBy("stratum")
-        .agg(*Scaling.aggregates())
-        .join(varied.where(F.col("count") >= min_distinct_games), "stratum", "left_semi")
-    )
+    copies = points.groupBy("stratum", *FEATURES).agg(F.count("*").alias("n"))
+    sizes = copies.groupBy("stratum").agg(F.sum("n").alias("n_games"), F.count("*").alias("n_distinct"))
+    leagues = checkpoint(sizes.where(F.col("n_distinct") >= min_distinct_games))
     is_small = F.col("n_games") <= max_games_in_one_task
-    parts = [_fit_in_tasks(lookup(points, leagues.where(is_small).select("stratum"), ["stratum"], "left_semi"), settings)]
-    if not leagues.where(~is_small).isEmpty():
-        parts += _fit_across_tasks(points, leagues.where(~is_small), settings)
+    small, large = leagues.where(is_small), leagues.where(~is_small)
+    parts = [_fit_in_tasks(lookup(points, small, ["stratum"], "left_semi"), settings)]
+    if not large.isEmpty():
+        parts.extend(_fit_across_tasks(lookup(points, large, ["stratum"], "left_semi"), large, settings))
     return union_by_name(parts)

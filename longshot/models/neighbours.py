@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from longshot.batches import matrix
 from longshot.features import FEATURES, Z_SCORES
 from longshot.functions.basics import round_half_even
-from longshot.models import arrays
 from longshot.models.scaling import ModelGames, Scaling
 from longshot.operators.joins import lookup
 from longshot.operators.ordering import number_rows, top_within
@@ -43,7 +43,7 @@ _MATCH = pa.schema(
 
 
 def _directions(games: pa.Table | pa.RecordBatch, scaling: Scaling) -> np.ndarray:
-    scaled = scaling.standardize_array(arrays.matrix(games, FEATURES))
+    scaled = scaling.standardize_array(matrix(games, FEATURES))
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.features import FEATURES
 from longshot.functions.basics import constant
 from longshot.operators.matchups import ROLES, has_all_features
+from longshot.operators.reshaping import per_feature
 from longshot.runtime import checkpoint, small_frame
 
 log = logging.getLogger(__name__)
@@ -22,24 +24,13 @@ class Scaling:
     """The mean and population deviation of each feature over `n_games` games. A constant feature scales to 0."""
 
     n_games: int
-    means: tuple[float, ...]
-    deviations: tuple[float, ...]
-
-    @staticmethod
-    def aggregates() -> list[Column]:
-        """What to aggregate for `from_row`. Rounding must not give a constant feature a tiny deviation."""
-        means = ", ".join(f"coalesce(avg({name}), 0D)" for name in FEATURES)
-        deviations = ", ".join(f"if(min({name}) < max({name}), stddev_pop({name}), 0D)" for name in FEATURES)
-        return [F.expr("count(*) AS n_games"), F.expr(f"array({means}) AS means"), F.expr(f"array({deviations}) AS deviations")]
-
-    @classmethod
-    def from_row(cls, row: Row | dict) -> Scaling:
-        return cls(row["n_games"], tuple(row["means"]), tuple(row["deviations"]))
+    means: list[float]
+    deviations: list[float]
 
     @classmethod
     def from_array(cls, values: np.ndarray) -> Scaling:
         deviations = np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), 0)
-        return cls(len(values), tuple(values.mean(axis=0).tolist()), tuple(deviations.tolist()))
+        return cls(len(values), values.mean(axis=0).tolist(), deviations.tolist())
 
     def standardize(self, games: DataFrame) -> DataFrame:
         """Add `z_<feature>` for every feature."""
@@ -54,7 +45,7 @@ class Scaling:
 
     def table(self, spark: SparkSession) -> DataFrame:
         rows = zip(FEATURES, self.means, self.deviations, strict=True)
-        return small_frame(spark, rows, "feature string, mean_value double, std_value double").coalesce(1)
+        return small_frame(spark, rows, "feature string, mean_value double, std_value double")
 
     def restore_units(self, centres: DataFrame) -> DataFrame:
         """Add `raw_value` to rows of `feature_pos` and `z`: the same point in the feature's own units."""
@@ -63,6 +54,20 @@ class Scaling:
         return centres.withColumn("raw_value", F.col("z") * deviation + mean)
 
 
+def fit_scalings(games: DataFrame, by: str) -> dict[int, Scaling]:
+    """The scaling of each of a few groups of games, all from one pass."""
+    # Rounding must not give a constant feature a tiny deviation.
+    deviation = "if(min(value) < max(value), stddev_pop(value), 0D)"
+    moments = per_feature(games, FEATURES, [by], n_games="count(*)", mean="avg(value)", deviation=deviation)
+    groups = defaultdict(list)
+    for row in sorted(moments.collect(), key=lambda row: FEATURES.index(row.feature)):
+        groups[row[by]].append(row)
+    return {
+        group: Scaling(rows[0].n_games, [row.mean for row in rows], [row.deviation for row in rows])
+        for group, rows in groups.items()
+    }
+
+
 @dataclass(frozen=True)
 class ModelGames:
     """The underdog games that have all features, stored once and with their z-scores, and the scaling used."""
@@ -75,9 +80,8 @@ class ModelGames:
 def standardize(underdog_games: DataFrame) -> ModelGames:
     """Scale numbered underdog games over all leagues and seasons, reporting those that lack a feature."""
     stored = checkpoint(underdog_games.selectExpr("game_id", "league_id", "season", *ROLES, "upset", *FEATURES))
-    groups = stored.groupBy(has_all_features().alias("is_whole")).agg(*Scaling.aggregates()).collect()
-    found = {group.is_whole: Scaling.from_row(group) for group in groups}
-    nothing = Scaling(0, (0.0,) * len(FEATURES), (0.0,) * len(FEATURES))
+    found = fit_scalings(stored.withColumn("is_whole", has_all_features()), by="is_whole")
+    nothing = Scaling(0, [0.0] * len(FEATURES), [0.0] * len(FEATURES))
     scaling, n_left_out = found.get(True, nothing), found.get(False, nothing).n_games
     if n_left_out:
         log.warning("%d underdog games lack a feature and are left out; %d remain", n_left_out, scaling.n_games)

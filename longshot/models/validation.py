@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from longshot.functions.tournament import upset_totals
 from longshot.models import kmeans
 from longshot.models.kmeans import KMeansSettings, Problem
-from longshot.models.scaling import ModelGames, Scaling
+from longshot.models.scaling import ModelGames, Scaling, fit_scalings
 from longshot.operators.ordering import top_within
 from longshot.runtime import small_frame
 
@@ -48,11 +48,10 @@ def walk_forward(games: DataFrame, test_seasons: range, settings: KMeansSettings
     """
     seasons = sorted(row.season for row in games.select("season").distinct().collect())
     later_seasons = F.filter(F.lit(list(test_seasons)), lambda tested: tested > F.col("season"))
-    histories = games.withColumn("tested", F.explode(later_seasons)).groupBy("tested").agg(*Scaling.aggregates())
     problems = {
-        row.tested: Problem(Scaling.from_row(row), settings.clusters, {each: 1 for each in seasons if each < row.tested})
-        for row in histories.collect()
-        if row.tested in seasons and row.n_games >= min_games
+        tested: Problem(scaling, settings.clusters, {season: 1 for season in seasons if season < tested})
+        for tested, scaling in fit_scalings(games.withColumn("tested", F.explode(later_seasons)), by="tested").items()
+        if tested in seasons and scaling.n_games >= min_games
     }
     points = kmeans.as_points(games, stratum="season", keep=["upset"])
     trained = kmeans.fit(points, problems, settings)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from longshot.features import FEATURES, SEED_GAP, WIN_SHARE
+from longshot.features import SEED_GAP, WIN_SHARE, Z_SCORES
 from longshot.functions.basics import constant, round_half_even
 from longshot.functions.significance import chi_square_p_value
 from longshot.functions.tournament import upset_totals
@@ -49,8 +49,8 @@ def cluster_examples(clustered: DataFrame, n: int = 10) -> DataFrame:
 
 def cluster_centers_z(scaled: DataFrame, by: Sequence[str] = CLUSTER) -> DataFrame:
     """One labelled row per group and feature: the mean z-score `z`, and the group's games and upsets."""
-    centres = per_feature(scaled, FEATURES, by, n_games="count(*)", n_upsets="sum(upset)", z="avg(z_{0})")
-    return label_features(centres)
+    centres = per_feature(scaled, Z_SCORES, by, n_games="count(*)", n_upsets="sum(upset)", z="avg(value)")
+    return label_features(centres.withColumn("feature", F.regexp_replace("feature", "^z_", "")))
 
 
 def cluster_top_features(centres: DataFrame, n: int = 5, by: Sequence[str] = CLUSTER) -> DataFrame:

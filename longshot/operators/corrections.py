@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.functions.tournament import team_pair
 from longshot.operators.merging import latest
-from longshot.rules import TOURNAMENT
+from longshot.rules import STAT_KEY, TOURNAMENT
 from longshot.sources.deliveries import LINE_ORDER, RESULT_FILES, TEAM_FILES, good_lines
 from longshot.sources.responses import OBJECT_ORDER
 
-STAT_KEY = ("team_name", "season")
 RESULT_COLUMNS = ("league_id", *RESULT_FILES.schema.names)
+HAS_STAT_KEY = " AND ".join(f"{column} IS NOT NULL" for column in STAT_KEY)
 
-_HAS_STAT_KEY = " AND ".join(f"{column} IS NOT NULL" for column in STAT_KEY)
 
-
-def stat_updates(versions: DataFrame, *totals: Column) -> DataFrame:
+def stat_updates(versions: DataFrame) -> DataFrame:
     """Of all fetched versions of a provider table's rows, the newest per team and season."""
-    return latest(versions.where(_HAS_STAT_KEY), STAT_KEY, OBJECT_ORDER, *totals)
+    return latest(versions.where(HAS_STAT_KEY), STAT_KEY, OBJECT_ORDER)
 
 
 def keyless_versions(versions: DataFrame) -> DataFrame:
     """The fetched rows that name no team or no season and so cannot be merged."""
-    return versions.where(f"NOT ({_HAS_STAT_KEY})")
+    return versions.where(f"NOT ({HAS_STAT_KEY})")
 
 
 def team_updates(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from longshot.features import DIFFERENCES, FEATURES
-from longshot.operators.reshaping import feature_values
+from longshot.operators.reshaping import per_feature
 from longshot.runtime import checkpoint
 
 # Values that differ by a factor of e are spread over this many slices.
@@ -21,8 +21,8 @@ _SLICES_PER_LOG_UNIT = 4
 
 def count_values(games: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group, `feature` and distinct `value`, with its games `n` and the upsets among them."""
-    values = feature_values(games, features, keep=list(dict.fromkeys([*by, "upset"])))
-    return values.groupBy(*by, "feature", "value").agg(F.count("*").alias("n"), F.sum("upset").alias("n_upsets"))
+    counts = per_feature(games, features, [*by, "value"], n="count(*)", n_upsets="sum(upset)")
+    return counts.where("value IS NOT NULL")
 
 
 def place_values(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -121,14 +121,9 @@ def estimate_percentiles(
     accuracy: int = 2_000,
 ) -> DataFrame:
     """Percentiles of every feature by outcome from mergeable sketches, off by 1/`accuracy` in rank at most."""
-    sketched = (
-        feature_values(games, features, keep=["upset"])
-        .groupBy("feature", "upset")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("estimate"),
-        )
-        .withColumn("pct", F.lit(list(percents)).cast("array<bigint>"))
-    )
-    estimates = sketched.select("feature", "upset", "n_values", F.inline(F.arrays_zip("pct", "estimate")))
-    return estimates.select("feature", "upset", "pct", "n_values", "estimate")
+    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    estimates = f"approx_percentile(value, array({shares}), {accuracy})"
+    sketched = per_feature(games, features, ["upset"], n_values="count(value)", estimates=estimates)
+    pct = f"array({', '.join(f'{percent}L' for percent in percents)})[place] AS pct"
+    listed = sketched.selectExpr("*", "posexplode(estimates) AS (place, estimate)")
+    return listed.selectExpr("feature", "upset", pct, "n_values", "estimate")

@@ -6,20 +6,20 @@ The games may be a stream in every step.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.features import COMPARED_MEASURES, CURATED_DIFFERENCES, FEATURES, MEASURES, WIN_SHARE
 from longshot.operators.joins import lookup
-from longshot.operators.reshaping import union_by_name
+from longshot.operators.merging import drop_repeats
 from longshot.rules import BOTTOM_SEED, SIDES, TOSS_UP_GAP, TOURNAMENT, Seasons
 from longshot.schemas import CLEAN
 
 # What a team's profile takes from each clean table.
 PROFILE_COLUMNS = {table: [f"rank_{measure}" for measure in measures] for table, measures in COMPARED_MEASURES.items()}
 PROFILE_COLUMNS["ratings"] += ["wins", "losses"]
-PRESENCE_FLAGS = tuple(f"in_{table}" for table in PROFILE_COLUMNS)
 
 SIDE_RANKS = tuple(
     f"{side}rank_{measure}" for measures in COMPARED_MEASURES.values() for side in SIDES for measure in measures
@@ -31,25 +31,22 @@ ROLES = ("fav_seed", "dog_seed", "fav_team", "dog_team")
 
 
 def team_profiles(stat_tables: Mapping[str, DataFrame], seasons: Seasons) -> DataFrame:
-    """One row per `team_season` with its compared ranks and record, and `in_<table>` for where it occurs.
+    """One row per `team_season` that all three clean tables have, with its compared ranks and its record.
 
-    Stacking the tables and grouping once joins them and drops their exact repeats in one shuffle.
+    Each table is shuffled once: dropping its repeats leaves it partitioned and sorted for the join.
     """
-    stacked = union_by_name(
-        stat_tables[table].where(seasons.contain()).selectExpr("team_season", f"'{table}' AS origin", *columns)
+    parts = (
+        drop_repeats(stat_tables[table].where(seasons.contain()).selectExpr("team_season", *columns), ["team_season"])
         for table, columns in PROFILE_COLUMNS.items()
     )
-    return stacked.groupBy("team_season").agg(
-        *(F.expr(f"any(origin = '{table}') AS in_{table}") for table in PROFILE_COLUMNS),
-        *(F.expr(f"max({column}) AS {column}") for columns in PROFILE_COLUMNS.values() for column in columns),
-    )
+    return reduce(lambda left, right: left.join(right.hint("merge"), "team_season"), parts)
 
 
 def join_side_stats(games: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add both teams' profiles. A game is dropped unless both teams are in all three tables."""
-    whole = profiles.where(" AND ".join(PRESENCE_FLAGS)).drop(*PRESENCE_FLAGS)
+    """Add both teams' profiles. A game is dropped unless both have one."""
     for side in SIDES:
-        games = lookup(games, whole.toDF(*(side + name for name in whole.columns)), [f"{side}team_season"], "inner")
+        own = profiles.toDF(*(side + name for name in profiles.columns))
+        games = lookup(games, own, [f"{side}team_season"], "inner")
     return games
 
 

@@ -11,9 +11,9 @@ from longshot.features import COMPARED_MEASURES, CURATED_DIFFERENCES, FEATURES,
 from longshot.functions.significance import t_test_p_value
 from longshot.operators.distributions import describe_features
 from longshot.operators.joins import lookup
-from longshot.operators.reshaping import per_feature, union_by_name
+from longshot.operators.reshaping import for_all_features, per_feature, union_by_name
 from longshot.rules import TOURNAMENT
-from longshot.runtime import checkpoint, small_frame
+from longshot.runtime import checkpoint
 
 OUTCOMES = {"upset": 1, "non_upset": 0}
 MODELLED_MEASURES = tuple(feature.removeprefix("diff_") for feature in RANK_FEATURES)
@@ -37,16 +37,15 @@ def outcome_comparison(profile: DataFrame, features: Sequence[str] = FEATURES) -
     """An `outcome_profile` with both outcomes side by side, one row per feature."""
     columns = _by_outcome(mean="max(mean_value)", median="max(median_value)", std="max(std_value)")
     paired = profile.groupBy("feature").agg(*(F.expr(f"{sql} AS {name}") for name, sql in columns.items()))
-    listed = small_frame(profile.sparkSession, zip(features), "feature string")
-    return listed.join(paired, "feature", "left").withColumns(
+    return for_all_features(paired, features).withColumns(
         {"mean_diff": F.expr("upset_mean - non_upset_mean"), "on_rank_scale": F.col("feature").isin(*RANK_FEATURES)}
     )
 
 
 def feature_significance(games: DataFrame, features: Sequence[str] = FEATURES, level: float = 0.05) -> DataFrame:
     """Welch's two-sided t test of every feature between the outcomes, uncorrected for multiple tests."""
-    moments = per_feature(games, features, **_by_outcome(n="count({0})", mean="avg({0})", var="var_samp({0})", low="min({0})", high="max({0})"))
-    errors = moments.selectExpr(
+    moments = _by_outcome(n="count(value)", mean="avg(value)", var="variance(value)", low="min(value)", high="max(value)")
+    errors = per_feature(games, features, **moments).selectExpr(
         "feature",
         "upset_mean - non_upset_mean AS gap",
         *(f"{outcome}_n AS n_{outcome}" for outcome in OUTCOMES),
@@ -69,9 +68,8 @@ def pick_rule_backtest(games: DataFrame, features: Sequence[str] = CURATED_DIFFE
     leads = games.selectExpr(
         "season", "upset", *(f"{name} {'>' if name == WIN_SHARE else '<'} 0 AS {name}" for name in features)
     )
-    tallies = per_feature(
-        leads, features, ["season"], n_games="count(*)", n_picks="count_if({0})", n_hits="count_if({0} AND upset = 1)"
-    )
+    counts = {"n_games": "count(*)", "n_picks": "count_if(value = 1)", "n_hits": "count_if(value = 1 AND upset = 1)"}
+    tallies = per_feature(leads, features, ["season"], **counts)
     return tallies.selectExpr(
         "feature",
         "season",
@@ -110,5 +108,5 @@ def measure_gaps(games: DataFrame, scores: DataFrame) -> DataFrame:
         own = scores.toDF("season", f"{role}_team", *(f"{role}_{name}" for name in MODELLED_MEASURES))
         games = lookup(games, own, ["season", f"{role}_team"], "inner")
     gaps = games.selectExpr("upset", *(f"dog_{name} - fav_{name} AS {name}" for name in MODELLED_MEASURES))
-    means = per_feature(gaps, MODELLED_MEASURES, n_games="count({0})", **_by_outcome(mean="avg({0})"))
+    means = per_feature(gaps, MODELLED_MEASURES, n_games="count(value)", **_by_outcome(mean="avg(value)"))
     return means.withColumnRenamed("feature", "measure").withColumn("mean_diff", F.expr("upset_mean - non_upset_mean"))

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, NumericType
 
+from longshot.batches import add_up, matrix
 from longshot.features import CURATED_DIFFERENCES, DIFFERENCES, FEATURES
-from longshot.functions.basics import constant
 from longshot.operators.reshaping import label_features, per_feature
 from longshot.runtime import small_frame
 
+# A variance below this share of the mean square is what rounding leaves of a constant.
+_ROUNDING_NOISE = 1e-12
+
 
 def _nan_as_null(games: DataFrame) -> DataFrame:
     floating = [field.name for field in games.schema if isinstance(field.dataType, DoubleType | FloatType)]
@@ -21,7 +27,7 @@ def _nan_as_null(games: DataFrame) -> DataFrame:
 
 def null_counts(games: DataFrame, features: Sequence[str] = DIFFERENCES) -> DataFrame:
     """For every feature, how many games lack it. NaN counts as missing."""
-    counts = per_feature(_nan_as_null(games), features, n_games="count(*)", n_missing="count(*) - count({0})")
+    counts = per_feature(games, features, n_games="count(*)", n_missing="count(*) - count(value)")
     return counts.withColumn("missing_share", F.try_divide("n_missing", "n_games"))
 
 
@@ -46,43 +52,40 @@ def validate_features(games: DataFrame, features: Sequence[str] = DIFFERENCES, t
 
 
 def feature_means(games: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    means = label_features(per_feature(games, features, n_values="count({0})", mean_value="avg({0})"))
+    means = label_features(per_feature(games, features, n_values="count(value)", mean_value="avg(value)"))
     return means.select("feature", "feature_pos", "feature_label", "n_values", "mean_value")
 
 
+def correlation_matrix(games: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every two features, the games that have both and Pearson's correlation over them; NaN if either is constant.
+
+    One pass sums four small matrix products. That is precise for differences, whose means are
+    never large against their spread.
+    """
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        values = matrix(batch, features)
+        known, filled = (~np.isnan(values)).astype(float), np.nan_to_num(values)
+        return np.stack([known.T @ known, filled.T @ known, np.square(filled).T @ known, filled.T @ filled])
+
+    counts, sums, squares, crossed = add_up(games.selectExpr(*features), products, (4, len(features), len(features)))
+    spreads = counts * squares - np.square(sums)
+    spreads[spreads <= _ROUNDING_NOISE * counts * squares] = np.nan
+    correlations = np.clip((counts * crossed - sums * sums.T) / np.sqrt(spreads * spreads.T), -1, 1)
+    np.fill_diagonal(correlations, np.sign(correlations.diagonal()))
+    return counts.astype(np.int64), correlations
+
+
 def feature_correlations(
     games: DataFrame, features: Sequence[str] = DIFFERENCES, curated: Sequence[str] = CURATED_DIFFERENCES
 ) -> DataFrame:
-    """Pearson's correlation of every two features over the games that have both; null if either is constant.
-
-    One triangle of the matrix is aggregated, inside each task before anything is shuffled, and mirrored.
-    """
-    size = len(features)
-    cells = [row * size + column for row in range(size) for column in range(row, size)]
-    # Spark's own `corr` fails on a constant column in ANSI mode.
-    pearson = "try_divide(covar_pop(x, y), sqrt(covar_pop(x, x) * covar_pop(y, y)))"
-    triangle = (
-        games.selectExpr(f"array({', '.join(f'nanvl(double({name}), NULL)' for name in features)}) AS numbers")
-        .select("numbers", F.explode(constant(cells, "array<int>")).alias("cell"))
-        .selectExpr("cell", f"numbers[int(cell div {size})] AS x", f"numbers[cell % {size}] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("cell")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.expr(f"CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN {pearson} END AS correlation"),
-        )
-    )
-    matrix = small_frame(
+    """The `correlation_matrix` with one row per ordered pair of features."""
+    counts, correlations = correlation_matrix(games, features)
+    cells = zip(product(features, repeat=2), counts.flat, correlations.flat, strict=True)
+    return small_frame(
         games.sparkSession,
-        [
-            (min(row, column) * size + max(row, column), a, b, a in curated and b in curated)
-            for row, a in enumerate(features)
-            for column, b in enumerate(features)
-        ],
-        "cell int, feature_a string, feature_b string, both_curated boolean",
-    )
-    return matrix.join(triangle, "cell", "left").selectExpr(
-        "feature_a", "feature_b", "coalesce(n_pairs, 0) AS n_pairs", "correlation", "both_curated"
+        [(a, b, n, None if np.isnan(value) else value, a in curated and b in curated) for (a, b), n, value in cells],
+        "feature_a string, feature_b string, n_pairs bigint, correlation double, both_curated boolean",
     )
 
 

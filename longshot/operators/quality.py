@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from longshot.functions.tournament import bracket_format, playing_order, team_pair
 from longshot.operators.joins import lookup
-from longshot.operators.matchups import PRESENCE_FLAGS
+from longshot.operators.merging import drop_repeats
 from longshot.operators.reshaping import per_feature, team_sides, union_by_name, union_labelled
-from longshot.rules import SIDES, TOURNAMENT, UNKNOWN
+from longshot.rules import SIDES, STAT_KEY, TOURNAMENT, UNKNOWN
 from longshot.runtime import checkpoint
 
 
@@ -36,7 +36,8 @@ def table_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def distinct_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of different non-null values in each of `columns`."""
-    return per_feature(table, columns, n_distinct="count(DISTINCT {0})").withColumnRenamed("feature", "column_name")
+    counts = table.agg(*(F.count_distinct(column).alias(column) for column in columns))
+    return counts.unpivot([], None, "column_name", "n_distinct")
 
 
 def season_counts(tables: Mapping[str, DataFrame], by: Sequence[str] = ("season",)) -> DataFrame:
@@ -50,8 +51,8 @@ def metric_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def filled(table: DataFrame) -> DataFrame:
         ranks = [column for column in table.columns if column.startswith("rank_")]
-        teams = table.select("team_name", "season", *ranks).dropDuplicates(["team_name", "season"])
-        return per_feature(teams, ranks, ["season"], n_teams="count(*)", n_filled="count({0})")
+        teams = drop_repeats(table.selectExpr(*STAT_KEY, *ranks), STAT_KEY)
+        return per_feature(teams, ranks, ["season"], n_teams="count(*)", n_filled="count(value)")
 
     return union_labelled({name: filled(table) for name, table in tables.items()}, "table_name").selectExpr(
         "table_name",
@@ -107,22 +108,20 @@ def key_violations(
     )
 
 
-def dropped_games(games: DataFrame, profiles: DataFrame, stat_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each side of a game that lacks a whole profile, with the tables that do have it and a `reason`."""
-    sides = team_sides(games, own=("team_id", "team_name", "team_season"))
+def dropped_games(games: DataFrame, stat_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each side of a game that some statistics table lacks, with `in_<table>` for each and a `reason`."""
+    flags = {name: f"in_{name}" for name in stat_tables}
+    keys = union_labelled({name: table.select(*STAT_KEY) for name, table in stat_tables.items()}, "origin")
+    presence = keys.groupBy(*STAT_KEY).agg(*(F.expr(f"any(origin = '{name}') AS {flag}") for name, flag in flags.items()))
     lacking = (
-        lookup(sides, profiles.select("team_season", *PRESENCE_FLAGS), ["team_season"])
-        .fillna(False, list(PRESENCE_FLAGS))
-        .where(f"NOT ({' AND '.join(PRESENCE_FLAGS)})")
+        lookup(team_sides(games, own=("team_id", "team_name", "team_season")), presence, STAT_KEY)
+        .fillna(False, list(flags.values()))
+        .where(f"NOT ({' AND '.join(flags.values())})")
     )
-    known = union_by_name(table.select("team_name") for table in stat_tables.values()).distinct()
-    return lookup(lacking, known.withColumn("is_known", F.lit(True)), ["team_name"]).selectExpr(
-        "game_id",
-        "if(won, 'w', 'l') AS side",
-        "team_id",
-        "team_season",
-        *PRESENCE_FLAGS,
-        "CASE WHEN team_season IS NULL THEN 'no_name' WHEN is_known THEN 'missing_season' ELSE 'unknown_name' END AS reason",
+    known = keys.selectExpr("team_name", "true AS is_known").distinct()
+    reason = "CASE WHEN team_name IS NULL THEN 'no_name' WHEN is_known THEN 'missing_season' ELSE 'unknown_name' END"
+    return lookup(lacking, known, ["team_name"]).selectExpr(
+        "game_id", "if(won, 'w', 'l') AS side", "team_id", "team_season", *flags.values(), f"{reason} AS reason"
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from longshot.features import FEATURE_LABELS
 from longshot.functions.basics import constant
+from longshot.runtime import small_frame
 
 
 def union_by_name(frames: Iterable[DataFrame | None]) -> DataFrame:
@@ -25,26 +26,34 @@ def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_by_name(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
-def per_feature(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), **statistics: str) -> DataFrame:
-    """One row per group and `feature`, with aggregates given as SQL in which `{0}` is the feature.
+def feature_values(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Every row once per feature, with its `feature_no` from 0 and its `value` as a double, null for NaN."""
+    numbers = ", ".join(f"double({feature})" for feature in features)
+    values = rows.selectExpr("*", f"posexplode(array({numbers})) AS (feature_no, value)")
+    return values.withColumn("value", F.expr("nanvl(value, NULL)"))
+
+
+def name_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace `feature_no`, which is cheaper to group by, with the `feature`'s name."""
+    name = f"array({', '.join(map(repr, features))})[feature_no] AS feature"
+    return rows.selectExpr(*(name if column == "feature_no" else column for column in rows.columns))
 
-    All features are aggregated side by side in one pass, and only the result is turned into rows.
-    Without groups every feature gets its row, even if there is no input.
-    """
-    records = ", ".join(
-        f"struct('{feature}' AS feature, "
-        + ", ".join(f"{sql.format(feature)} AS {name}" for name, sql in statistics.items())
-        + ")"
-        for feature in features
-    )
-    return rows.groupBy(*by).agg(F.expr(f"array({records}) AS records")).select(*by, F.inline("records"))
 
+def for_all_features(summary: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Give every feature a row in a table with one row per `feature`; where it had none, counts are 0."""
+    counts = [name for name, data_type in summary.dtypes if data_type == "bigint"]
+    listed = small_frame(summary.sparkSession, zip(features), "feature string")
+    return listed.join(summary, "feature", "left").fillna(0, counts)
 
-def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and `feature` that has a `value`, beside the columns in `keep`."""
-    doubles = rows.selectExpr(*keep, *(f"double({feature}) AS {feature}" for feature in features))
-    values = doubles.unpivot(list(keep), list(features), "feature", "value")
-    return values.where("value IS NOT NULL AND NOT isnan(value)")
+
+def per_feature(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), **aggregates: str) -> DataFrame:
+    """One row per group and `feature`, with named `aggregates` given as SQL over its `value`.
+
+    Without groups every feature gets its row, even if there is no input.
+    """
+    named = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
+    summary = name_features(feature_values(rows, features).groupBy(*by, "feature_no").agg(*named), features)
+    return summary if by else for_all_features(summary, features)
 
 
 def label_features(rows: DataFrame, labels: Mapping[str, str] = FEATURE_LABELS) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.jobs import job
-from longshot.models import archetypes, classifiers, validation
-from longshot.models.classifiers import ForestSettings
+from longshot.models import archetypes, validation
+from longshot.models.forest import ForestSettings, forecast_quality, train_forest, upset_probabilities
 from longshot.models.kmeans import KMeansSettings
 from longshot.models.leagues import cluster_each_league
+from longshot.models.logistic import odds_ratios
 from longshot.models.neighbours import similar_games
 from longshot.operators.archetypes import cluster_significance
 from longshot.plans.archetypes.reports import ArchetypeReports, model_games
@@ -84,7 +85,7 @@ def similar_underdogs(spark: SparkSession, source: str, matches: int = 5) -> Dat
 @job
 def upset_logistic(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how each feature changes an underdog's odds with the others held equal."""
-    return classifiers.odds_ratios(model_games(spark, source))
+    return odds_ratios(model_games(spark, source))
 
 
 @job
@@ -101,11 +102,11 @@ def upset_forest(
     """
     output = TableFolder(spark, target or new_folder(spark, "forest"))
     games, is_held_out = model_games(spark, source).games, F.col("season") >= first_tested
-    if forest := classifiers.train_forest(games.where(~is_held_out), settings):
+    if forest := train_forest(games.where(~is_held_out), settings):
         forest.write().overwrite().save(f"{output.path}/forest")
         forest = RandomForestClassificationModel.load(f"{output.path}/forest")
-    scored = classifiers.upset_probabilities(forest, games.where(is_held_out))
+    scored = upset_probabilities(forest, games.where(is_held_out))
     forecasts = output.write_parquet("forecasts", scored.select("game_id", "season", "upset", "upset_probability", "seed_diff"))
-    for quality in output.write_parquet("quality", classifiers.forecast_quality(forecasts)).collect():
+    for quality in output.write_parquet("quality", forecast_quality(forecasts)).collect():
         log.info("Held-out quality: %s", quality.asDict())
     return forecasts.drop("seed_diff")

@@ -84,7 +84,7 @@ def key_violations(spark: SparkSession, source: str) -> DataFrame:
 def dropped_games(spark: SparkSession, source: str) -> DataFrame:
     """Explain every game that is lost in the join to the statistics: which side lacks which table, and why."""
     study = Study.of(spark, source, numbered=True)
-    return quality.dropped_games(filter_seasons(study.games, STUDY_SEASONS), study.profiles(), study.stat_tables)
+    return quality.dropped_games(filter_seasons(study.games, STUDY_SEASONS), study.stat_tables)
 
 
 @job

@@ -14,12 +14,11 @@ from longshot.functions.tournament import upset_totals
 from longshot.jobs import job
 from longshot.operators import corrections, matchups
 from longshot.operators.cleaning import filter_seasons
-from longshot.operators.corrections import STAT_KEY
-from longshot.operators.merging import upsert
+from longshot.operators.merging import drop_repeats, upsert
 from longshot.operators.reshaping import union_labelled
 from longshot.plans.cleaning.tables import TOURNAMENT_INPUTS, write_games, write_seeds, write_steps
 from longshot.plans.study import Study
-from longshot.rules import FETCHED_SEASONS, STUDY_SEASONS, TOURNAMENT
+from longshot.rules import FETCHED_SEASONS, STAT_KEY, STUDY_SEASONS, TOURNAMENT
 from longshot.runtime import checkpoint, new_folder, run_together, small_frame
 from longshot.sources import responses
 from longshot.sources.deliveries import RESULT_FILES, TEAM_FILES, bad_lines, check_lines
@@ -83,7 +82,7 @@ def merge_stage(raw: TableFolder, output: TableFolder) -> Tables:
     keyless = {name: corrections.keyless_versions(rows).select("response_id", "item_no") for name, rows in landed.items()}
     tables = {
         **{
-            name: upsert(raw[name].dropDuplicates(STAT_KEY), corrections.stat_updates(landed[endpoint]), STAT_KEY)
+            name: upsert(drop_repeats(raw[name], STAT_KEY), corrections.stat_updates(landed[endpoint]), STAT_KEY)
             for endpoint, name in REFETCHED_TABLES.items()
         },
         "game_results": corrections.with_origin(corrections.current_results(versions)),

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from longshot.jobs import job
 from longshot.operators import corrections
-from longshot.operators.corrections import STAT_KEY
-from longshot.operators.merging import upsert
+from longshot.operators.merging import drop_repeats, upsert
 from longshot.plans.ingest.answers import parse_ratings_responses
-from longshot.rules import FETCHED_SEASONS, Seasons
+from longshot.rules import FETCHED_SEASONS, STAT_KEY, Seasons
 from longshot.runtime import checkpoint, new_folder, store
 from longshot.sources.deliveries import RESULT_FILES, TEAM_FILES, bad_lines, check_lines
 from longshot.sources.tables import TableFolder
@@ -41,7 +40,7 @@ def upsert_ratings(
     target = target or new_folder(spark, "ratings")
     versions = checkpoint(parse_ratings_responses(spark, source, seasons))
     TableFolder(spark, target).write_parquet("quarantined_ratings", corrections.keyless_versions(versions))
-    original = TableFolder(spark, source)["raw_ratings"].dropDuplicates(STAT_KEY)
+    original = drop_repeats(TableFolder(spark, source)["raw_ratings"], STAT_KEY)
     copy = VersionedTable(spark, f"{target}/ratings", partition_by="season")
     return merge_into(copy, original, corrections.stat_updates(versions), STAT_KEY)
 

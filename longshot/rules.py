@@ -30,6 +30,9 @@ NEW_SEASON = 2025
 # Every league plays one tournament a season.
 TOURNAMENT = ("league_id", "season")
 
+# The provider knows a team's season by these two, across all leagues. Rows that share them are copies.
+STAT_KEY = ("team_name", "season")
+
 # Column prefixes of a game's winner and loser.
 SIDES = ("w_", "l_")
 

@@ -82,7 +82,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     """A few rows of parameters or model output as a frame, built without starting any task."""
     declared = StructType.fromDDL(columns)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared).coalesce(1)
 
 
 def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -160,7 +160,8 @@ def fetched_versions(responses: DataFrame, endpoint: str) -> DataFrame:
     answers = responses.where(F.col("endpoint") == endpoint)
     origin = ("response_id", "item_no", "fetched_at")
     if declared := declared_schema(endpoint):
-        return typed_objects(answers, declared, keep=origin)
+        with_year = without(declared, "request_year").add("request_year", INTEGER)
+        return typed_objects(answers, with_year, keep=origin)
     is_number = matches("value", JSON_NUMBER)
     numbers = f"transform_values(map_filter(own, (key, value) -> {is_number}), (key, value) -> double(value))"
     return (

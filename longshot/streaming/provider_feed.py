@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longshot.jobs import job
-from longshot.operators import corrections, feed
-from longshot.operators.corrections import STAT_KEY
+from longshot.operators import feed
+from longshot.operators.corrections import HAS_STAT_KEY
+from longshot.operators.merging import running_latest
 from longshot.operators.reshaping import union_by_name
-from longshot.rules import FETCHED_SEASONS, Seasons
+from longshot.rules import FETCHED_SEASONS, STAT_KEY, Seasons
 from longshot.runtime import new_folder
 from longshot.sources import responses
 from longshot.sources.responses import ENDPOINTS, OBJECT_ORDER, PAGE
@@ -63,7 +64,7 @@ def stream_latest_ratings(
     stream = StreamRun(spark, target or new_folder(spark, "stream-ratings"), pace)
     landed = responses.requested(stream.watch(source, "api_responses"), ["ratings"], seasons)
     versions = responses.fetched_versions(landed, "ratings").select(*STAT_KEY, *OBJECT_ORDER, *TRACKED_RATINGS)
-    newest = corrections.stat_updates(versions, F.count("*").alias("n_versions"))
+    newest = running_latest(versions.where(HAS_STAT_KEY), STAT_KEY, OBJECT_ORDER, F.count("*").alias("n_versions"))
     columns = (*STAT_KEY, "response_id", "fetched_at", *TRACKED_RATINGS, "n_versions")
     stream.upsert_into("latest_ratings", newest.select(*columns), STAT_KEY)
     stream.run()

@@ -9,7 +9,7 @@ from longshot.functions.tournament import playing_order, team_pair, upset_totals
 from longshot.jobs import job
 from longshot.models.archetypes import ArchetypeModel
 from longshot.operators import cleaning, matchups
-from longshot.operators.merging import latest
+from longshot.operators.merging import running_latest
 from longshot.operators.reshaping import team_sides, union_by_name
 from longshot.operators.upsets import ENTRANT
 from longshot.plans.archetypes.scoring import saved_model
@@ -31,7 +31,8 @@ def stream_dedup_results(spark: SparkSession, source: str, target: str | None =
         "was_overturned": F.min("w_team_id") != F.max("w_team_id"),
     }
     totals = (total.alias(name) for name, total in history.items())
-    stream.upsert_into("games", latest(results.withColumns(pair), game, ["received_at", "row_id"], *totals), game)
+    current = running_latest(results.withColumns(pair), game, ["received_at", "row_id"], *totals)
+    stream.upsert_into("games", current, game)
     stream.run()
     return stream.read("games").select(*results.columns, *history)
 

@@ -14,9 +14,7 @@ from longshot.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # Local mode has a single JVM, and its default heap of 1 GB is tight for hundreds of jobs.
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
