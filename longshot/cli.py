@@ -50,7 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, function in all_jobs().items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function)
         command.add_argument("source", help="where the input tables are")
         for option, default in _options(function).items():
@@ -65,7 +66,7 @@ def job_arguments(arguments: argparse.Namespace) -> dict[str, object]:
 
     def value(name: str, default: object) -> object:
         if dataclasses.is_dataclass(default):
-            return type(default)(**{field.name: getattr(arguments, field.name) for field in dataclasses.fields(default)})
+            return type(default)(**{field: getattr(arguments, field) for field in dataclasses.asdict(default)})
         return getattr(arguments, name)
 
     return {name: value(name, default) for name, default in _options(arguments.function).items()}

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from longshot.functions.basics import matches
 from longshot.schemas import INTEGER, NUMBER, TEXT
 
 JSON_INTEGER = "-?(?:0|[1-9][0-9]*)"
@@ -51,7 +50,7 @@ def typed_value(text: str, data_type: DataType) -> Column:
     if data_type == TEXT:
         return F.expr(text)
     pattern = {INTEGER: JSON_INTEGER, NUMBER: JSON_NUMBER}[data_type]
-    return F.expr(f"CASE WHEN {matches(text, pattern)} THEN try_cast({text} AS {data_type.simpleString()}) END")
+    return F.expr(rf"try_cast(regexp_extract({text}, r'\A({pattern})\z') AS {data_type.simpleString()})")
 
 
 def last_values(entries: str) -> Column:

@@ -71,7 +71,7 @@ class ArchetypeModel:
         return cls(Scaling(**saved["scaling"]), saved["centres"], saved["upset_rates"]) if saved else None
 
     def score(self, underdog_games: DataFrame) -> DataFrame:
-        """The games that have all features, with `cluster_id`, `sq_distance` and `past_upset_rate`. Streams work too."""
+        """Stored or streamed games that have all features, with `cluster_id`, `sq_distance` and `past_upset_rate`."""
         scaled = self.scaling.standardize(underdog_games.where(has_all_features()))
         centres = np.array(self.centres)
         nearest = kmeans.with_nearest(scaled, range(len(centres)), centres, centres)

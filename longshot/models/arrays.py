@@ -26,11 +26,6 @@ def squared_lengths(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)
 
 
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For every point its squared distance to each centre of one start."""
-    return np.column_stack([squared_lengths(points - centre) for centre in centres])
-
-
 def membership(labels: np.ndarray, clusters: int) -> np.ndarray:
     """For every start, cluster and point whether the point is in the cluster."""
     return labels[..., None, :] == np.arange(clusters, dtype=labels.dtype)[:, None]
@@ -129,13 +124,15 @@ def cheapest_split(points: np.ndarray, centres: np.ndarray, passes: int) -> tupl
     return labels[best], distances[best]
 
 
-def silhouettes(distances: np.ndarray, labels: np.ndarray, sizes: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Each point's silhouette under squared distance, from its squared `distances` to the centres.
+def silhouettes(
+    points: np.ndarray, labels: np.ndarray, centres: np.ndarray, sizes: np.ndarray, costs: np.ndarray
+) -> np.ndarray:
+    """Each point's silhouette under squared distance, given the whole clusters' centres, sizes and costs.
 
     The mean squared distance to a cluster's points is that to its centre plus the cluster's own
     variance, so no two points are ever compared.
     """
-    to_members = distances + costs / sizes
+    to_members = np.column_stack([squared_lengths(points - centre) for centre in centres]) + costs / sizes
     is_own = membership(labels, len(sizes)).T
     with np.errstate(divide="ignore", invalid="ignore"):
         inside = to_members[is_own] * sizes[labels] / (sizes[labels] - 1)

@@ -37,13 +37,15 @@ def _with_vector(games: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(games)
 
 
-def train_forest(games: DataFrame, settings: ForestSettings = ForestSettings()) -> RandomForestClassificationModel | None:
+def train_forest(
+    games: DataFrame, settings: ForestSettings = ForestSettings()
+) -> RandomForestClassificationModel | None:
     """A random forest on the unscaled features, the same for the same games; None without games."""
     n_games = games.count()
     if not n_games:
         return None
     partitions = max(MIN_PARTITIONS, math.ceil(n_games / GAMES_PER_PARTITION))
-    laid_out = games.select("game_id", "upset", *FEATURES).repartition(partitions, "game_id").sortWithinPartitions("game_id")
+    laid_out = games.repartition(partitions, "game_id").sortWithinPartitions("game_id")
     labelled = laid_out.select(*FEATURES, F.col("upset").cast("double").alias("label", metadata=_TWO_CLASSES))
     forest = RandomForestClassifier(
         numTrees=settings.trees,

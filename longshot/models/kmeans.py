@@ -90,23 +90,24 @@ def seed_band() -> Column:
 
 def as_points(games: DataFrame, stratum: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Games as the input of a fit: id, unscaled features, seed band, and the column by which problems select them."""
-    selector = F.col(stratum) if stratum else F.lit(_ONLY_STRATUM)
-    return games.select("game_id", selector.cast("bigint").alias("stratum"), seed_band().alias("band"), *FEATURES, *keep)
+    selector = (F.col(stratum) if stratum else F.lit(_ONLY_STRATUM)).cast("bigint")
+    return games.select("game_id", selector.alias("stratum"), seed_band().alias("band"), *FEATURES, *keep)
 
 
 def _games_by_problem(
-    batches: Iterator[pa.RecordBatch], problems: Mapping[int, Problem]
-) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """For each batch and each problem with games in it: the key, the games, their z-scores and their weights."""
+    batches: Iterator[pa.RecordBatch], problems: Mapping[int, Problem], keep: Sequence[str]
+) -> Iterator[tuple[int, dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+    """For each batch and each problem with games in it: its key, and their kept columns, z-scores and weights."""
     for batch in batches:
+        values = matrix(batch, FEATURES)
         strata, places = np.unique(batch["stratum"].to_numpy(), return_inverse=True)
         for key, problem in problems.items():
             by_stratum = [problem.weights.get(stratum, 0) for stratum in strata]
             if any(by_stratum):
                 weights = np.array(by_stratum, dtype=float)[places]
-                games = batch.filter(weights > 0)
-                scaled = problem.scaling.standardize_array(matrix(games, FEATURES))
-                yield key, games, scaled, weights[weights > 0]
+                own = slice(None) if all(by_stratum) else weights > 0
+                kept = {name: batch[name].to_numpy()[own] for name in keep}
+                yield key, kept, problem.scaling.standardize_array(values[own]), weights[own]
 
 
 def _warm_up(points: DataFrame, problems: Mapping[int, Problem], settings: KMeansSettings) -> dict[int, np.ndarray]:
@@ -148,10 +149,9 @@ def _one_pass(
     """For each problem and start: the split by its anchors, and the share of games that have changed cluster."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, games, scaled, weights in _games_by_problem(batches, problems):
-            sums, first_ids = arrays.cluster_sums(
-                scaled, weights, games["game_id"].to_numpy(), anchors[key], earlier_anchors.get(key)
-            )
+        for key, games, scaled, weights in _games_by_problem(batches, problems, ["game_id"]):
+            earlier = earlier_anchors.get(key)
+            sums, first_ids = arrays.cluster_sums(scaled, weights, games["game_id"], anchors[key], earlier)
             slots = np.arange(first_ids.size)
             yield pa.record_batch(
                 [np.full_like(slots, key), slots, first_ids.ravel(), *sums.reshape(len(slots), -1).T],
@@ -234,26 +234,28 @@ def fit(points: DataFrame, problems: Mapping[int, Problem], settings: KMeansSett
         return {key: _fill_empty_clusters(points, split, settings).numbered_by_size() for key, split in splits.items()}
 
 
-def assign(points: DataFrame, splits: Mapping[int, Split], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per split and game of its problem: `keep`, `problem`, `cluster_id`, `sq_distance` and `silhouette`."""
+def assign(
+    points: DataFrame, splits: Mapping[int, Split], keep: Sequence[str] = (), with_silhouette: bool = False
+) -> DataFrame:
+    """One row per split and game of its problem: the columns in `keep`, `problem`, `cluster_id` and `sq_distance`."""
     problems = {key: split.problem for key, split in splits.items()}
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, games, scaled, _ in _games_by_problem(batches, problems):
+        for key, games, scaled, _ in _games_by_problem(batches, problems, keep):
             split = splits[key]
             labels = arrays.nearest(scaled, split.anchors)
-            distances = arrays.squared_distances(scaled, split.centres)
             found = {
                 "problem": np.full(len(labels), key),
                 "cluster_id": split.cluster_ids[labels],
-                "sq_distance": distances[np.arange(len(labels)), labels],
-                "silhouette": arrays.silhouettes(distances, labels, split.sizes, split.costs),
+                "sq_distance": arrays.squared_lengths(scaled - split.centres[labels]),
             }
-            yield pa.record_batch({name: games[name] for name in keep} | found)
+            if with_silhouette:
+                found["silhouette"] = arrays.silhouettes(scaled, labels, split.centres, split.sizes, split.costs)
+            yield pa.record_batch(games | found)
 
-    added = ["problem bigint", "cluster_id bigint", "sq_distance double", "silhouette double"]
     types = dict(points.dtypes)
-    return points.mapInArrow(label, ", ".join([*(f"{name} {types[name]}" for name in keep), *added]))
+    columns = [*(f"{name} {types[name]}" for name in keep), "problem bigint", "cluster_id bigint", "sq_distance double"]
+    return points.mapInArrow(label, ", ".join([*columns, "silhouette double"] if with_silhouette else columns))
 
 
 def with_nearest(scaled: DataFrame, cluster_ids: Sequence[int], anchors: np.ndarray, centres: np.ndarray) -> DataFrame:
@@ -270,16 +272,14 @@ def with_nearest(scaled: DataFrame, cluster_ids: Sequence[int], anchors: np.ndar
         products = " + ".join(f"{name} * {value!r}D" for name, value in zip(Z_SCORES, anchor, strict=True))
         return f"{sum(value * value for value in anchor)!r}D - 2 * ({products})"
 
-    gaps = (
-        f"pow({name} - array({', '.join(f'{value!r}D' for value in values)})[_place], 2)"
-        for name, values in zip(Z_SCORES, centres.T.tolist(), strict=True)
-    )
+    gaps = f"zip_with(array({', '.join(Z_SCORES)}), _centre, (z, centre) -> (z - centre) * (z - centre))"
     return (
         scaled.selectExpr("*", f"array({', '.join(map(remoteness, anchors.tolist()))}) AS _remoteness")
         .selectExpr("*", "int(array_position(_remoteness, array_min(_remoteness))) - 1 AS _place")
+        .withColumn("_centre", constant(centres.tolist(), "array<array<double>>")[F.col("_place")])
         .selectExpr(
             *scaled.columns,
             f"array({', '.join(f'{each}L' for each in cluster_ids)})[_place] AS cluster_id",
-            f"{' + '.join(gaps)} AS sq_distance",
+            f"aggregate({gaps}, 0D, (total, gap) -> total + gap) AS sq_distance",
         )
     )

@@ -68,7 +68,8 @@ def _best_matches(seekers: pa.Table, candidates: pa.Table, scaling: Scaling, n:
     """Every seeker's `n` most similar `candidates` of earlier seasons."""
     candidates = candidates.sort_by([("season", "ascending"), ("game_id", "ascending")])
     offered, sought = _directions(candidates, scaling), _directions(seekers, scaling)
-    ids, upsets, seeker_ids = (each.to_numpy() for each in (candidates["game_id"], candidates["upset"], seekers["game_id"]))
+    ids, upsets = candidates["game_id"].to_numpy(), candidates["upset"].to_numpy()
+    seeker_ids = seekers["game_id"].to_numpy()
     n_earlier = np.searchsorted(candidates["season"].to_numpy(), seekers["season"].to_numpy())
     for count in np.unique(n_earlier):
         same_season = np.flatnonzero(n_earlier == count)

@@ -79,7 +79,9 @@ class ModelGames:
 
 def standardize(underdog_games: DataFrame) -> ModelGames:
     """Scale numbered underdog games over all leagues and seasons, reporting those that lack a feature."""
-    stored = checkpoint(underdog_games.selectExpr("game_id", "league_id", "season", *ROLES, "upset", *FEATURES))
+    games = underdog_games.selectExpr("game_id", "league_id", "season", *ROLES, "upset", *FEATURES)
+    # The models pass over these games many times, so any unevenness left by the joins is removed first.
+    stored = checkpoint(games.repartition("game_id").sortWithinPartitions("game_id"))
     found = fit_scalings(stored.withColumn("is_whole", has_all_features()), by="is_whole")
     nothing = Scaling(0, [0.0] * len(FEATURES), [0.0] * len(FEATURES))
     scaling, n_left_out = found.get(True, nothing), found.get(False, nothing).n_games

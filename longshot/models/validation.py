@@ -28,7 +28,8 @@ def compare_cluster_counts(model_games: ModelGames, counts: Iterable[int], setti
     points = kmeans.as_points(model_games.games)
     fitted = kmeans.fit(points, {k: Problem(model_games.scaling, k) for k in counts}, settings)
     splits = {k: split for k, split in sorted(fitted.items()) if len(split.sizes) == k}
-    silhouettes = dict(kmeans.assign(points, splits).groupBy("problem").avg("silhouette").collect())
+    assigned = kmeans.assign(points, splits, with_silhouette=True)
+    silhouettes = dict(assigned.groupBy("problem").avg("silhouette").collect())
     best = max(splits, key=silhouettes.get, default=None)
     return small_frame(
         points.sparkSession,
@@ -104,7 +105,8 @@ def stability(clustered: DataFrame, scaling: Scaling, settings: KMeansSettings,
     }
     keep = ["original", "upset"]
     points = kmeans.as_points(clustered.withColumnRenamed("cluster_id", "original"), "season", keep)
-    overlaps = kmeans.assign(points, on_all_games, keep).groupBy("problem", "original", "cluster_id").agg(*upset_totals())
+    relabelled = kmeans.assign(points, on_all_games, keep)
+    overlaps = relabelled.groupBy("problem", "original", "cluster_id").agg(*upset_totals())
 
     original, refitted = Window.partitionBy("problem", "original"), Window.partitionBy("problem", "cluster_id")
     in_either = F.sum("n_games").over(original) + F.sum("n_games").over(refitted) - F.col("n_games")

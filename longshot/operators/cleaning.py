@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from longshot.features import COMPARED_MEASURES
 from longshot.functions.tournament import (
     bracket_format,
     main_draw_round,
@@ -102,13 +103,21 @@ def assign_rounds(games: DataFrame, tie_break: Sequence[str] = ("row_id",)) -> D
     if has_ids:
         games_after = F.col("_last_id") - F.col("game_id")
     else:
-        scatter_unknown = F.when(F.isnull("_size"), F.xxhash64(*tie_break))
-        bracket = Window.partitionBy(*TOURNAMENT, scatter_unknown).orderBy(*playing_order(tie_break))
+        # The games of other tournaments are scattered. A plain column among the keys would let
+        # Spark keep the partitioning of the join, and a huge tournament with it.
+        keys = (F.when(F.isnull("_size"), F.xxhash64(*tie_break)).otherwise(F.col(key)) for key in TOURNAMENT)
+        bracket = Window.partitionBy(*keys, "_size").orderBy(*playing_order(tie_break))
         games_after = F.col("_size") - F.row_number().over(bracket)
     round_name = F.coalesce(main_draw_round(games_after), bracket_format("_size"))
     return sized.withColumn("round_name", round_name).drop("_size", "_last_id")
 
 
 def clean_stat_table(raw: DataFrame, name: str) -> DataFrame:
-    """Trim a provider table to its ranks and identity columns, and key it by `team_season`."""
-    return team_season_key(prune_columns(raw, PRUNED_COLUMNS[name]), ONE_TEAM)
+    """Trim a provider table to its ranks and identity columns, and key it by `team_season`.
+
+    Columns that the provider has added since pass through, apart from the raw values of new measures.
+    """
+    pruned = prune_columns(raw, PRUNED_COLUMNS[name])
+    if name in COMPARED_MEASURES:
+        pruned = pruned.drop(*(column for column, data_type in pruned.dtypes if data_type == "double"))
+    return team_season_key(pruned, ONE_TEAM)

@@ -32,7 +32,9 @@ def team_updates(lines: DataFrame) -> DataFrame:
 
 def _result_versions(rows: DataFrame, is_line: bool, arrival: str, batch: str, place: str) -> DataFrame:
     precedence = f"struct({is_line} AS is_line, {arrival} AS arrival, {batch} AS batch, {place} AS place)"
-    return rows.selectExpr(*RESULT_COLUMNS, f"{precedence} AS precedence", "1L AS n_versions", f"{not is_line} AS was_stored")
+    return rows.selectExpr(
+        *RESULT_COLUMNS, f"{precedence} AS precedence", "1L AS n_versions", f"{not is_line} AS was_stored"
+    )
 
 
 def stored_versions(results: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from longshot.sources.responses import ANSWER_ORDER, PAGE, open_objects
 _VALUE_KINDS = ("null", "number", "string", "other")
 
 
-def fetch_outcomes(judged: DataFrame) -> DataFrame:
+def fetch_outcomes(assessed: DataFrame) -> DataFrame:
     """For every page its current answer and an `outcome`: 'fresh', 'stale', 'refused' or 'failed'."""
     order = ", ".join(ANSWER_ORDER)
-    pages = judged.groupBy(*PAGE).agg(
+    pages = assessed.groupBy(*PAGE).agg(
         F.count("*").alias("n_responses"),
         F.count("n_objects").alias("n_usable"),
         F.expr(f"max(struct({order}, n_objects)) FILTER (WHERE problem IS NULL) AS newest_usable"),
@@ -32,10 +32,10 @@ def fetch_outcomes(judged: DataFrame) -> DataFrame:
     )
 
 
-def hourly_health(judged: DataFrame) -> DataFrame:
+def hourly_health(assessed: DataFrame) -> DataFrame:
     """Answers per endpoint and clock hour, by what became of them. Works on streams too."""
     hour_start = F.expr("timestampadd(HOUR, hour(fetched_at), to_timestamp_ntz(date(fetched_at))) AS hour_start")
-    return judged.groupBy("endpoint", hour_start).agg(
+    return assessed.groupBy("endpoint", hour_start).agg(
         F.count("*").alias("n_responses"),
         F.expr("count_if(problem = 'timeout') AS n_timeouts"),
         F.expr("count_if(problem = 'refused') AS n_refused"),

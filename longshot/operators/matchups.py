@@ -57,8 +57,8 @@ def diff_features(games: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
 
 def win_pct(games: DataFrame) -> DataFrame:
     """Add each side's share of games won in the season, null without games, and their difference."""
-    winner, loser = (f"try_divide({side}wins, {side}wins + {side}losses)" for side in SIDES)
-    return games.selectExpr("*", f"{winner} AS w_win_pct", f"{loser} AS l_win_pct", f"{winner} - {loser} AS {WIN_SHARE}")
+    shares = (f"try_divide({side}wins, {side}wins + {side}losses) AS {side}win_pct" for side in SIDES)
+    return games.selectExpr("*", *shares).withColumn(WIN_SHARE, F.expr("w_win_pct - l_win_pct"))
 
 
 def build_matchups(games: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from longshot.operators.reshaping import union_by_name, union_labelled
 from longshot.runtime import checkpoint
 
 NAME_COLUMNS = ("team_name", "w_team_name", "l_team_name")
+SPELL_ATTRIBUTES = ("team_name", "conf_short", "coach")
 
 
 def distinct_names(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +26,8 @@ def distinct_names(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def unmatched_names(names: DataFrame, provider: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `distinct_names` that a provider table lacks: anywhere, or in the same group of `by`."""
-    return names.join(provider.select(*by, "team_name").distinct(), [*by, "team_name"], "left_anti").select(names.columns)
+    key = [*by, "team_name"]
+    return names.join(provider.select(key).distinct(), key, "left_anti").select(names.columns)
 
 
 def unmatched_by_table(tables: Mapping[str, DataFrame], provider: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ def resolve_team_identities(team_list: DataFrame, crosswalk: DataFrame, provider
     return identities.select("team_name", "identity_name", "n_names", "n_provider_ids")
 
 
-def team_spells(provider_teams: DataFrame, attributes: Sequence[str] = ("team_name", "conf_short", "coach")) -> DataFrame:
+def team_spells(provider_teams: DataFrame, attributes: Sequence[str] = SPELL_ATTRIBUTES) -> DataFrame:
     """The runs of consecutive seasons in which a provider id kept the same value of an attribute."""
     teams = provider_teams.where("provider_team_id IS NOT NULL")
     holding = ("provider_team_id", "attribute", "attribute_value")

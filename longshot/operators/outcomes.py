@@ -44,11 +44,14 @@ def outcome_comparison(profile: DataFrame, features: Sequence[str] = FEATURES) -
 
 def feature_significance(games: DataFrame, features: Sequence[str] = FEATURES, level: float = 0.05) -> DataFrame:
     """Welch's two-sided t test of every feature between the outcomes, uncorrected for multiple tests."""
-    moments = _by_outcome(n="count(value)", mean="avg(value)", var="variance(value)", low="min(value)", high="max(value)")
+    moments = _by_outcome(
+        n="count(value)", mean="avg(value)", var="var_samp(value)", low="min(value)", high="max(value)"
+    )
     errors = per_feature(games, features, **moments).selectExpr(
         "feature",
         "upset_mean - non_upset_mean AS gap",
         *(f"{outcome}_n AS n_{outcome}" for outcome in OUTCOMES),
+        # The variance of each group's mean, and exactly 0 for a constant group in spite of rounding.
         *(f"{each}_var * int({each}_low < {each}_high) / {each}_n AS v_{each}" for each in OUTCOMES),
     ).withColumn("v", F.expr("nullif(v_upset + v_non_upset, 0D)"))
     spread = " + ".join(f"try_divide(pow(v_{outcome}, 2), n_{outcome} - 1)" for outcome in OUTCOMES)

@@ -34,7 +34,7 @@ def null_counts(games: DataFrame, features: Sequence[str] = DIFFERENCES) -> Data
 def validate_features(games: DataFrame, features: Sequence[str] = DIFFERENCES, target: str = "upset") -> DataFrame:
     """Check that the features are complete and numeric and that the target is a 64-bit 0 or 1.
 
-    Types are judged from the frame's own schema. A failed check is a row, not an error.
+    Types are taken from the frame's own schema. A failed check is a row, not an error.
     """
     types = {field.name: field.dataType for field in games.schema}
     is_binary = f"{target} IN (0, 1)" if isinstance(types[target], LongType) else "false"

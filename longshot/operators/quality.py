@@ -110,18 +110,18 @@ def key_violations(
 
 def dropped_games(games: DataFrame, stat_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each side of a game that some statistics table lacks, with `in_<table>` for each and a `reason`."""
-    flags = {name: f"in_{name}" for name in stat_tables}
+    flags = [f"in_{name}" for name in stat_tables]
     keys = union_labelled({name: table.select(*STAT_KEY) for name, table in stat_tables.items()}, "origin")
-    presence = keys.groupBy(*STAT_KEY).agg(*(F.expr(f"any(origin = '{name}') AS {flag}") for name, flag in flags.items()))
+    presence = keys.groupBy(*STAT_KEY).agg(*(F.expr(f"any(origin = '{name}') AS in_{name}") for name in stat_tables))
     lacking = (
         lookup(team_sides(games, own=("team_id", "team_name", "team_season")), presence, STAT_KEY)
-        .fillna(False, list(flags.values()))
-        .where(f"NOT ({' AND '.join(flags.values())})")
+        .fillna(False, flags)
+        .where(f"NOT ({' AND '.join(flags)})")
     )
     known = keys.selectExpr("team_name", "true AS is_known").distinct()
     reason = "CASE WHEN team_name IS NULL THEN 'no_name' WHEN is_known THEN 'missing_season' ELSE 'unknown_name' END"
     return lookup(lacking, known, ["team_name"]).selectExpr(
-        "game_id", "if(won, 'w', 'l') AS side", "team_id", "team_season", *flags.values(), f"{reason} AS reason"
+        "game_id", "if(won, 'w', 'l') AS side", "team_id", "team_season", *flags, f"{reason} AS reason"
     )
 
 

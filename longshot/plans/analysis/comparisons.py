@@ -52,7 +52,8 @@ def feature_significance(spark: SparkSession, source: str, level: float = 0.05)
 @job
 def bootstrap_mean_gaps(spark: SparkSession, source: str, resamples: int = 500, seed: int = 42) -> DataFrame:
     """Put 95% bootstrap intervals around the gaps between winning and losing underdogs."""
-    return bootstrap.bootstrap_mean_gaps(Study.of(spark, source).underdog_games(), "row_id", resamples=resamples, seed=seed)
+    games = Study.of(spark, source).underdog_games()
+    return bootstrap.bootstrap_mean_gaps(games, "row_id", resamples=resamples, seed=seed)
 
 
 @job

@@ -2,7 +2,8 @@
 -- uses: game_sides
 WITH RECURSIVE exits AS (
     SELECT league_id, season, team_id,
-        arg_min(opponent_id, game_id) FILTER (NOT won) AS eliminated_by, arg_min(upset, game_id) FILTER (NOT won) AS upset
+        arg_min(opponent_id, game_id) FILTER (NOT won) AS eliminated_by,
+        arg_min(upset, game_id) FILTER (NOT won) AS upset
     FROM game_sides
     GROUP BY ALL
 ),

@@ -15,5 +15,6 @@ SELECT feature, n_upset, n_non_upset,
     sqrt(nullif(v1 + v0, 0)) AS std_error,
     gap / std_error AS t_stat,
     std_error ** 4 / (v1 ** 2 / (n_upset - 1) + v0 ** 2 / (n_non_upset - 1)) AS dof,
-    abs(t_stat) > 1.959964 + 2.372271 / dof + 2.822499 / dof ** 2 + 2.555850 / dof ** 3 + 1.589534 / dof ** 4 AS is_significant
+    abs(t_stat) > 1.959964 + 2.372271 / dof + 2.822499 / dof ** 2 + 2.555850 / dof ** 3 + 1.589534 / dof ** 4
+        AS is_significant
 FROM moments

@@ -2,7 +2,8 @@
 WITH profiles AS (
     SELECT DISTINCT team_name || '_' || season AS team_season,
         rank_adj_em, rank_luck, rank_sos, rank_pythag, rank_apl_off,
-        rank_efg_pct, rank_to_pct, rank_or_pct, rank_ft_rate, rank_defg_pct, f.rank_adj_oe, f.rank_adj_de, f.rank_adj_tempo,
+        rank_efg_pct, rank_to_pct, rank_or_pct, rank_ft_rate, rank_defg_pct,
+        f.rank_adj_oe, f.rank_adj_de, f.rank_adj_tempo,
         rank_avg_hgt, rank_experience, rank_hgt_eff, rank_bench, rank_continuity
     FROM raw_ratings JOIN raw_four_factors AS f USING (team_name, season) JOIN raw_height USING (team_name, season)
 )

@@ -3,7 +3,8 @@ WITH measured AS (
     SELECT league_id, season, team_name, measure, v FROM raw_ratings UNPIVOT (v FOR measure IN (luck, sos))
     UNION
     SELECT league_id, season, team_name, measure, v
-    FROM raw_four_factors UNPIVOT (v FOR measure IN (efg_pct, to_pct, or_pct, ft_rate, defg_pct, adj_oe, adj_de, adj_tempo))
+    FROM raw_four_factors
+    UNPIVOT (v FOR measure IN (efg_pct, to_pct, or_pct, ft_rate, defg_pct, adj_oe, adj_de, adj_tempo))
     UNION
     SELECT league_id, season, team_name, measure, v
     FROM raw_height UNPIVOT (v FOR measure IN (experience, hgt_eff, bench, continuity))

@@ -9,5 +9,6 @@ SELECT game_id, league_id, season, round_name,
     coalesce(dog_seed - fav_seed > 1, false) AS is_underdog,
     upset
 FROM (
-    SELECT * EXCLUDE (diff_adj_em, diff_pythag, diff_apl_off, diff_avg_hgt), w_seed <= l_seed AS favorite_won FROM contests
+    SELECT * EXCLUDE (diff_adj_em, diff_pythag, diff_apl_off, diff_avg_hgt), w_seed <= l_seed AS favorite_won
+    FROM contests
 )

@@ -5,7 +5,8 @@ FROM (
     FROM difference_values
     UNION ALL
     SELECT 'numeric_features', count(*), count(*) FILTER (kind NOT IN ('BIGINT', 'DOUBLE'))
-    FROM (UNPIVOT (SELECT typeof(any_value(COLUMNS('^diff_'))) FROM contests) ON COLUMNS(*) INTO NAME feature VALUE kind)
+    FROM (UNPIVOT (SELECT typeof(any_value(COLUMNS('^diff_'))) FROM contests)
+        ON COLUMNS(*) INTO NAME feature VALUE kind)
     UNION ALL
     SELECT 'binary_target', count(*), count(*) FILTER ((upset IN (0, 1) AND typeof(upset) = 'BIGINT') IS NOT TRUE)
     FROM contests

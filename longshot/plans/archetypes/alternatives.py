@@ -17,8 +17,7 @@ from longshot.models.logistic import odds_ratios
 from longshot.models.neighbours import similar_games
 from longshot.operators.archetypes import cluster_significance
 from longshot.plans.archetypes.reports import ArchetypeReports, model_games
-from longshot.runtime import new_folder
-from longshot.sources.tables import TableFolder
+from longshot.sources.tables import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -100,13 +99,14 @@ def upset_forest(
 
     The target gets the `forest`, the `forecasts` made with that saved copy, and their `quality`.
     """
-    output = TableFolder(spark, target or new_folder(spark, "forest"))
+    output = output_folder(spark, target, "forest")
     games, is_held_out = model_games(spark, source).games, F.col("season") >= first_tested
     if forest := train_forest(games.where(~is_held_out), settings):
         forest.write().overwrite().save(f"{output.path}/forest")
         forest = RandomForestClassificationModel.load(f"{output.path}/forest")
     scored = upset_probabilities(forest, games.where(is_held_out))
-    forecasts = output.write_parquet("forecasts", scored.select("game_id", "season", "upset", "upset_probability", "seed_diff"))
+    columns = ("game_id", "season", "upset", "upset_probability")
+    forecasts = output.write_parquet("forecasts", scored.select(*columns, "seed_diff"))
     for quality in output.write_parquet("quality", forecast_quality(forecasts)).collect():
         log.info("Held-out quality: %s", quality.asDict())
-    return forecasts.drop("seed_diff")
+    return forecasts.select(*columns)

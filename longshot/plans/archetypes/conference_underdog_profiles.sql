@@ -13,7 +13,8 @@ traits AS (
     SELECT *,
         row_number() OVER (PARTITION BY league_id, conf_short ORDER BY abs(z) DESC, feature_pos) AS place,
         CASE feature WHEN 'diff_win_pct' THEN z > 0 WHEN 'seed_diff' THEN z <= 0 ELSE z < 0 END AS strong,
-        CASE WHEN feature != 'seed_diff' THEN feature_label WHEN strong THEN 'Small Seed Gap' ELSE 'Large Seed Gap' END AS words
+        CASE WHEN feature != 'seed_diff' THEN feature_label
+            WHEN strong THEN 'Small Seed Gap' ELSE 'Large Seed Gap' END AS words
     FROM centres
     QUALIFY place <= 3
 )

@@ -14,15 +14,18 @@ from longshot.operators import distributions, matchups, outcomes, profiling
 from longshot.operators.reshaping import union_labelled
 from longshot.plans.analysis.matchups import build_matchups
 from longshot.plans.archetypes.reports import ArchetypeReports
-from longshot.runtime import new_folder, run_together, small_frame
-from longshot.sources.tables import TableFolder
+from longshot.runtime import run_together, small_frame
+from longshot.sources.tables import TableFolder, output_folder
 
 log = logging.getLogger(__name__)
 
 
 def _write_checks(contests: DataFrame, output: TableFolder) -> dict[str, DataFrame]:
     written = output.write_all(
-        {"feature_null_counts": profiling.null_counts(contests), "validate_features": profiling.validate_features(contests)}
+        {
+            "feature_null_counts": profiling.null_counts(contests),
+            "validate_features": profiling.validate_features(contests),
+        }
     )
     for check in written["validate_features"].where("NOT passed").collect():
         log.warning("Check %s fails for %d of %d", check.check_name, check.n_failing, check.n_checked)
@@ -40,7 +43,8 @@ def _write_profiles(contests: DataFrame, output: TableFolder) -> dict[str, DataF
 
 
 def _write_comparison(underdog_games: DataFrame, output: TableFolder) -> dict[str, DataFrame]:
-    return output.write_all({"outcome_comparison": outcomes.outcome_comparison(outcomes.outcome_profile(underdog_games))})
+    comparison = outcomes.outcome_comparison(outcomes.outcome_profile(underdog_games))
+    return output.write_all({"outcome_comparison": comparison})
 
 
 def _write_archetypes(underdog_games: DataFrame, output: TableFolder, settings: KMeansSettings) -> dict[str, DataFrame]:
@@ -68,7 +72,7 @@ def analyse_matchups(
     `source` is the name of a published table such as `longshot.matchups`, or, if it holds a slash,
     a Parquet path. A failed check is reported and does not stop the run.
     """
-    output = TableFolder(spark, target or new_folder(spark, "reports"))
+    output = output_folder(spark, target, "reports")
     contests = matchups.drop_seed_pair(spark.read.parquet(source) if "/" in source else spark.table(source))
     underdog_games = matchups.filter_underdogs(matchups.reframe_underdog(contests))
 
@@ -97,6 +101,6 @@ def run_analysis(
     spark: SparkSession, source: str, target: str | None = None, settings: KMeansSettings = KMeansSettings()
 ) -> DataFrame:
     """Build and store the matchups from the raw tables, then write all reports beside them."""
-    output = TableFolder(spark, target or new_folder(spark, "reports"))
+    output = output_folder(spark, target, "reports")
     output.write_parquet("matchups", build_matchups(spark, source))
     return analyse_matchups(spark, output.path_of("matchups"), output.path, settings)

@@ -23,8 +23,8 @@ from longshot.operators.joins import lookup
 from longshot.operators.ordering import rank_within
 from longshot.plans.study import Study
 from longshot.rules import STUDY_SEASONS
-from longshot.runtime import checkpoint, new_folder
-from longshot.sources.tables import TableFolder
+from longshot.runtime import checkpoint
+from longshot.sources.tables import output_folder
 
 _SUMMARY = ("n_games", "n_upsets", "upset_rate", "rate_rank", "description")
 
@@ -79,7 +79,7 @@ class ArchetypeReports:
 def standardize_features(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Scale the underdog games' features to z-scores, and write `feature_scaling` for scaling back."""
     scaled = model_games(spark, source)
-    TableFolder(spark, target or new_folder(spark, "scaling")).write_parquet("feature_scaling", scaled.scaling.table(spark))
+    output_folder(spark, target, "scaling").write_parquet("feature_scaling", scaled.scaling.table(spark))
     return scaled.games.selectExpr("game_id", "upset", *Z_SCORES)
 
 

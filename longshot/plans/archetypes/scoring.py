@@ -46,7 +46,9 @@ def score_new_season(spark: SparkSession, source: str, model: str | None = None,
 
 
 @job
-def bracket_cheat_sheet(spark: SparkSession, source: str, model: str | None = None, season: int = NEW_SEASON) -> DataFrame:
+def bracket_cheat_sheet(
+    spark: SparkSession, source: str, model: str | None = None, season: int = NEW_SEASON
+) -> DataFrame:
     """From the seedings alone, rank each league's opening underdogs by the past upset rate of their archetype."""
     study, only_season = Study.of(spark, source, numbered=True), Seasons(season, season)
     pairings = study.with_names(matchups.opening_pairings(filter_seasons(study.seedings, only_season)))

@@ -2,7 +2,8 @@
 SELECT table_name, 'duplicate_key' AS violation, key_value, count(*) AS n_rows
 FROM clean_table_keys WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 UNION ALL
-SELECT 'tournament_seeds', 'null_key', team_id::VARCHAR, count(*) FROM clean_seeds WHERE team_season IS NULL GROUP BY ALL
+SELECT 'tournament_seeds', 'null_key', team_id::VARCHAR, count(*)
+FROM clean_seeds WHERE team_season IS NULL GROUP BY ALL
 UNION ALL
 SELECT 'tournament_seeds', 'unknown_team', team_id::VARCHAR, count(*)
 FROM clean_seeds ANTI JOIN team_list USING (team_id) GROUP BY ALL

@@ -74,7 +74,8 @@ def seed_source_conflicts(spark: SparkSession, source: str) -> DataFrame:
 @job
 def suggest_name_matches(spark: SparkSession, source: str, threshold: float = 0.5, best: int = 3) -> DataFrame:
     """Propose crosswalk entries: the provider's spellings most like each unmatched name."""
-    return suggest_matches(unmatched_names(spark, source), TableFolder(spark, source)["raw_four_factors"], threshold, best)
+    provider = TableFolder(spark, source)["raw_four_factors"]
+    return suggest_matches(unmatched_names(spark, source), provider, threshold, best)
 
 
 @job

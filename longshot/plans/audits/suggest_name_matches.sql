@@ -1,7 +1,8 @@
 -- uses: unmatched_names
 WITH forms AS (
     SELECT *, translate(trim(team_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS form
-    FROM (SELECT team_name, false AS is_candidate FROM unmatched_names UNION SELECT team_name, true FROM raw_four_factors)
+    FROM (SELECT team_name, false AS is_candidate FROM unmatched_names
+        UNION SELECT team_name, true FROM raw_four_factors)
 ),
 trigrams AS (
     SELECT team_name, is_candidate, len(grams) AS size, unnest(grams) AS gram

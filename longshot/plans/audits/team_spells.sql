@@ -4,7 +4,8 @@ WITH held AS (
     WHERE provider_team_id IS NOT NULL
 ),
 edges AS (
-    SELECT *, lag(season) OVER w IS DISTINCT FROM season - 1 AS opens, lead(season) OVER w IS DISTINCT FROM season + 1 AS closes
+    SELECT *, lag(season) OVER w IS DISTINCT FROM season - 1 AS opens,
+        lead(season) OVER w IS DISTINCT FROM season + 1 AS closes
     FROM held
     WINDOW w AS (PARTITION BY provider_team_id, attribute, attribute_value ORDER BY season)
 ),
@@ -14,5 +15,6 @@ spells AS (
     WHERE o.opens AND c.closes AND c.season >= o.season
     GROUP BY ALL
 )
-SELECT *, last_season = (SELECT max(season) FROM raw_teams AS t WHERE t.provider_team_id = s.provider_team_id) AS is_current
+SELECT *,
+    last_season = (SELECT max(season) FROM raw_teams AS t WHERE t.provider_team_id = s.provider_team_id) AS is_current
 FROM spells AS s

@@ -7,21 +7,27 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from longshot.jobs import job
 from longshot.operators.cleaning import assign_rounds
 from longshot.operators.joins import lookup
 from longshot.plans.study import Study
 from longshot.rules import TOURNAMENT
-from longshot.runtime import checkpoint, new_folder
-from longshot.schemas import CLEAN, without
+from longshot.runtime import checkpoint, new_folder, small_frame
+from longshot.schemas import CLEAN, INTEGER, schema, without
 from longshot.sources.versioned import VersionedTable
 
 DEFAULT_CUTOFFS = ("2016-03-20", "2024-03-20")
 
 # Gap-free ids would shift with every late row, so rows keep the id that they arrived with.
-COLUMNS = ("row_id", *without(CLEAN["tournament_games"], "game_id").names, "last_load")
-_STORED_COLUMNS = (*COLUMNS, "day_num")
+_STORED = StructType(
+    [
+        *schema(row_id=INTEGER),
+        *without(CLEAN["tournament_games"], "game_id"),
+        *schema(last_load=INTEGER, day_num=INTEGER),
+    ]
+)
 
 
 def _moment(text: str) -> Column:
@@ -34,7 +40,7 @@ def with_new_games(stored: DataFrame, arrivals: DataFrame, load: int) -> DataFra
     earlier = lookup(stored, touched, TOURNAMENT, "left_semi").join(arrivals, "row_id", "left_anti")
     tournaments = earlier.select(arrivals.columns).union(arrivals)
     relabelled = assign_rounds(tournaments).withColumn("last_load", F.lit(load).cast("bigint"))
-    return lookup(stored, touched, TOURNAMENT, "left_anti").unionByName(relabelled)
+    return lookup(stored, touched, TOURNAMENT, "left_anti").unionByName(relabelled).select(stored.columns)
 
 
 @job
@@ -55,12 +61,12 @@ def incremental_clean_games(
     waiting = study.results
     if loaded_through := table.note.get("loaded_through"):
         waiting = waiting.where(F.col("received_at") > _moment(loaded_through))
-    loads = waiting.groupBy(load_no).agg(F.min("received_at"), F.max("received_at"), F.collect_set("season")).collect()
+    loads = waiting.groupBy(load_no).agg(F.min("received_at"), F.max("received_at"), F.collect_set(table.partition()))
 
-    no_games = study.games.selectExpr("*", "0L AS last_load").select(*_STORED_COLUMNS).limit(0)
-    for load, first, last, seasons in sorted(loads):
-        in_load = F.col("received_at").between(_moment(str(first)), _moment(str(last))) & F.col("season").isin(seasons)
-        arrivals = study.with_names(study.with_seeds(study.results.where(in_load))).drop("received_at")
-        stored = table.read(seasons) if table.version else no_games
-        table.replace(with_new_games(stored, checkpoint(arrivals), load), load=load, loaded_through=str(last))
-    return (table.read() if table.version else no_games).select(*COLUMNS)
+    no_games = small_frame(spark, [], _STORED.toDDL())
+    for load, first, last, partitions in sorted(loads.collect()):
+        results = study.results.where(F.col("received_at").between(_moment(str(first)), _moment(str(last))))
+        arrivals = checkpoint(study.with_names(study.with_seeds(results)).drop("received_at"))
+        stored = table.read(partitions) if table.version else no_games
+        table.replace(with_new_games(stored, arrivals, load), load=load, loaded_through=str(last))
+    return (table.read() if table.version else no_games).drop("day_num")

@@ -25,7 +25,11 @@ PUBLISHED_TABLES = (*CLEAN, "matchups")
 
 @job
 def publish_clean_folder(
-    spark: SparkSession, source: str, target: str | None = None, database: str = DEFAULT_DATABASE, missing_ok: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    database: str = DEFAULT_DATABASE,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Replace the six named tables from a folder of clean CSV files, build `matchups`, and count their rows and keys.
 
@@ -43,10 +47,13 @@ def publish_clean_folder(
         raise RuntimeError(f"The catalog does not list {', '.join(sorted(missing))} after publishing")
 
     def keys(table: DataFrame) -> DataFrame:
-        return table.selectExpr("season", f"string({'game_id' if 'game_id' in table.columns else 'team_season'}) AS key")
+        key = "game_id" if "game_id" in table.columns else "team_season"
+        return table.selectExpr("season", f"string({key}) AS key")
 
     rows = union_labelled({name: keys(published[name]) for name in PUBLISHED_TABLES}, "table_name")
-    return rows.groupBy("table_name", "season").agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys"))
+    return rows.groupBy("table_name", "season").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys")
+    )
 
 
 @job

@@ -79,7 +79,7 @@ def merge_stage(raw: TableFolder, output: TableFolder) -> Tables:
     result_lines, team_lines = landed.pop(RESULT_FILES.name), landed.pop(TEAM_FILES.name)
 
     versions = corrections.stored_versions(raw["game_results"]).union(corrections.delivered_versions(result_lines))
-    keyless = {name: corrections.keyless_versions(rows).select("response_id", "item_no") for name, rows in landed.items()}
+    keyless = {name: corrections.keyless_versions(rows) for name, rows in landed.items()}
     tables = {
         **{
             name: upsert(drop_repeats(raw[name], STAT_KEY), corrections.stat_updates(landed[endpoint]), STAT_KEY)
@@ -87,8 +87,8 @@ def merge_stage(raw: TableFolder, output: TableFolder) -> Tables:
         },
         "game_results": corrections.with_origin(corrections.current_results(versions)),
         "team_list": upsert(raw["team_list"], corrections.team_updates(team_lines), TEAM_FILES.key),
-        "quarantined_answers": responses.judge_answers(answers).where("problem IS NOT NULL").drop("n_objects"),
-        "quarantined_objects": union_labelled(keyless, "endpoint"),
+        "quarantined_answers": responses.assess_answers(answers).where("problem IS NOT NULL").drop("n_objects"),
+        "quarantined_objects": union_labelled(keyless, "endpoint").select("endpoint", "response_id", "item_no"),
         "quarantined_lines": bad_lines(result_lines).union(bad_lines(team_lines)),
     }
     return output.write_all(tables)

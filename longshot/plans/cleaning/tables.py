@@ -18,9 +18,9 @@ from longshot.operators.quality import table_extents
 from longshot.operators.reshaping import union_labelled
 from longshot.plans.study import Study
 from longshot.rules import UNKNOWN
-from longshot.runtime import new_folder, run_together
+from longshot.runtime import run_together
 from longshot.schemas import CLEAN, PRUNED_COLUMNS
-from longshot.sources.tables import TableFolder
+from longshot.sources.tables import TableFolder, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -75,19 +75,19 @@ def write_clean_tables(raw: TableFolder, output: TableFolder) -> dict[str, DataF
 @job
 def clean_seeds(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write and return `tournament_seeds`: parsed seed codes, the provider's team names and their keys."""
-    return write_seeds(Study.of(spark, source), TableFolder(spark, target or new_folder(spark, "clean")))
+    return write_seeds(Study.of(spark, source), output_folder(spark, target, "clean"))
 
 
 @job
 def clean_games(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write and return `tournament_games`: results with ids, seeds, names, rounds, upset flags and keys."""
-    return write_games(Study.of(spark, source, numbered=True), TableFolder(spark, target or new_folder(spark, "clean")))
+    return write_games(Study.of(spark, source, numbered=True), output_folder(spark, target, "clean"))
 
 
 @job
 def clean_stat_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the four provider tables trimmed to ranks and keyed by team and season; list each row's ranks."""
-    output = TableFolder(spark, target or new_folder(spark, "clean"))
+    output = output_folder(spark, target, "clean")
     written = run_together(spark, write_steps(_stat_tables(TableFolder(spark, source)), output))
 
     def listing(table: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def run_cleaning(spark: SparkSession, source: str, target: str | None = None) ->
 
     Names that the provider does not know stop nothing; they are listed in `audit/unmatched_names`.
     """
-    raw, output = TableFolder(spark, source), TableFolder(spark, target or new_folder(spark, "clean"))
+    raw, output = TableFolder(spark, source), output_folder(spark, target, "clean")
     tables = write_clean_tables(raw, output)
     unmatched = unmatched_by_table({name: tables[name] for name in TOURNAMENT_TABLES}, tables["four_factors"])
     counts = dict(output.write_parquet("audit/unmatched_names", unmatched).groupBy("table_name").count().collect())

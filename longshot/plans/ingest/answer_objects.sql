@@ -1,5 +1,5 @@
 -- Every object of every usable answer, and whether the answer is its page's current one.
--- uses: judged_answers
+-- uses: assessed_answers
 SELECT * EXCLUDE (body, objects), unnest(objects) AS item, generate_subscripts(objects, 1) - 1 AS item_no
 FROM (
     SELECT *,
@@ -7,6 +7,6 @@ FROM (
         row_number() OVER (
             PARTITION BY league_id, endpoint, request_year, page_key ORDER BY fetched_at DESC, response_id DESC
         ) = 1 AS is_current
-    FROM judged_answers
+    FROM assessed_answers
     WHERE is_usable
 )

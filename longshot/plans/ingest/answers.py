@@ -16,11 +16,11 @@ from longshot.operators import feed
 from longshot.operators.quality import table_extent, table_extents
 from longshot.operators.reshaping import union_labelled
 from longshot.rules import FETCHED_SEASONS, Seasons
-from longshot.runtime import checkpoint, new_folder, run_together
+from longshot.runtime import checkpoint, run_together
 from longshot.schemas import NUMBER
 from longshot.sources import responses
 from longshot.sources.responses import ENDPOINTS, PAGE, STAMPS, STAT_ENDPOINTS
-from longshot.sources.tables import TableFolder
+from longshot.sources.tables import TableFolder, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ def landed_answers(spark: SparkSession, source: str, endpoints: Collection[str],
 
 
 def _current_answers(spark: SparkSession, source: str, endpoint: str, seasons: Seasons) -> DataFrame:
-    return responses.current_answers(responses.judge_answers(landed_answers(spark, source, [endpoint], seasons)))
+    return responses.current_answers(responses.assess_answers(landed_answers(spark, source, [endpoint], seasons)))
 
 
 def ingest_endpoints(
@@ -40,16 +40,16 @@ def ingest_endpoints(
 
     Returns the tables as read back. An endpoint without rows writes nothing.
     """
-    output = TableFolder(spark, target or new_folder(spark, "ingest"))
-    judged = checkpoint(responses.judge_answers(landed_answers(spark, source, endpoints, seasons)))
+    output = output_folder(spark, target, "ingest")
+    assessed = checkpoint(responses.assess_answers(landed_answers(spark, source, endpoints, seasons)))
 
     def write_table(endpoint: str) -> DataFrame:
-        own = judged.where(F.col("endpoint") == endpoint)
+        own = assessed.where(F.col("endpoint") == endpoint)
         table = responses.endpoint_table(checkpoint(responses.current_answers(own)), endpoint)
         return output.write_csv_parquet(ENDPOINTS[endpoint], table).rows
 
     def report_skipped() -> None:
-        skipped = judged.where("problem IS NOT NULL").select("response_id", *PAGE, "http_status", "problem")
+        skipped = assessed.where("problem IS NOT NULL").select("response_id", *PAGE, "http_status", "problem")
         for problem, count in output.write_parquet("skipped_responses", skipped).groupBy("problem").count().collect():
             log.warning("Skipped %d responses: %s", count, problem)
 
@@ -81,7 +81,9 @@ def ingest_team_directory(
 
 
 @job
-def run_ingest(spark: SparkSession, source: str, target: str | None = None, seasons: Seasons = FETCHED_SEASONS) -> DataFrame:
+def run_ingest(
+    spark: SparkSession, source: str, target: str | None = None, seasons: Seasons = FETCHED_SEASONS
+) -> DataFrame:
     """Write the tables of all five endpoints, and give each one's size and span of seasons."""
     return table_extents(ingest_endpoints(spark, source, target, ENDPOINTS, seasons))
 
@@ -124,7 +126,7 @@ def union_point_dist(spark: SparkSession, source: str, seasons: Seasons = FETCHE
 @job
 def fetch_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Tell for each requested page whether it is fresh, stale, refused or failed, to see what to fetch again."""
-    return feed.fetch_outcomes(responses.judge_answers(TableFolder(spark, source)["api_responses"]))
+    return feed.fetch_outcomes(responses.assess_answers(TableFolder(spark, source)["api_responses"]))
 
 
 @job

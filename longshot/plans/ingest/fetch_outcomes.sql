@@ -1,4 +1,4 @@
--- uses: judged_answers
+-- uses: assessed_answers
 SELECT league_id, endpoint, request_year, page_key,
     count(*) AS n_responses,
     count(*) FILTER (is_usable) AS n_usable,
@@ -10,5 +10,5 @@ SELECT league_id, endpoint, request_year, page_key,
         WHEN last(http_status ORDER BY fetched_at, response_id) != 200 THEN 'refused'
         ELSE 'failed'
     END AS outcome
-FROM judged_answers
+FROM assessed_answers
 GROUP BY league_id, endpoint, request_year, page_key

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from longshot.jobs import job
 from longshot.operators.reshaping import union_by_name, union_labelled
-from longshot.runtime import checkpoint, new_folder
+from longshot.runtime import checkpoint
 from longshot.sources import deliveries
 from longshot.sources.deliveries import RESULT_FILES, TEAM_FILES, FileKind
-from longshot.sources.tables import FORMATS, TableFolder
+from longshot.sources.tables import FORMATS, TableFolder, output_folder
 
 
 def _load_files(spark: SparkSession, source: str, target: str | None, kind: FileKind) -> DataFrame:
-    output = TableFolder(spark, target or new_folder(spark, "deliveries"))
+    output = output_folder(spark, target, "deliveries")
     lines = checkpoint(deliveries.check_lines(TableFolder(spark, source)["csv_drops"], kind))
     tables = {kind.name: deliveries.good_lines(lines), f"quarantined_{kind.name}": deliveries.bad_lines(lines)}
     written = union_by_name(output.write_all(tables).values())
@@ -39,12 +39,14 @@ def infer_file_schemas(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def write_csv_parquet(spark: SparkSession, source: str, target: str | None = None, table: str = "raw_teams") -> DataFrame:
+def write_csv_parquet(
+    spark: SparkSession, source: str, target: str | None = None, table: str = "raw_teams"
+) -> DataFrame:
     """Save a table as CSV and as Parquet, and return what each copy reads back as.
 
     The copies differ in one way: CSV cannot tell an empty text from null.
     """
-    output = TableFolder(spark, target or new_folder(spark, "export"))
+    output = output_folder(spark, target, "export")
     saved = output.write_csv_parquet(table, TableFolder(spark, source).read_as_stored(table))
     copies = {each: output.read_as_stored(table, each) if saved.was_written else saved.rows for each in FORMATS}
     return union_labelled(copies, "file_format")
@@ -53,5 +55,5 @@ def write_csv_parquet(spark: SparkSession, source: str, target: str | None = Non
 @job
 def export_crosswalk(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Save the name crosswalk in use as `team_name_mapping`, so that clean tables can be traced to it."""
-    output = TableFolder(spark, target or new_folder(spark, "export"))
+    output = output_folder(spark, target, "export")
     return output.write_csv_parquet("team_name_mapping", TableFolder(spark, source)["name_crosswalk"]).rows

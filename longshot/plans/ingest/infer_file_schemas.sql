@@ -1,6 +1,7 @@
 -- uses: delivered_lines
 WITH cells AS (
-    SELECT file_id, line_no, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS cell, unnest(header) AS column_name
+    SELECT file_id, line_no, generate_subscripts(fields, 1) AS column_no,
+        unnest(fields) AS cell, unnest(header) AS column_name
     FROM delivered_lines
     WHERE fits_header AND header IS NOT NULL
 ),

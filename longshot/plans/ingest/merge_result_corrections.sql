@@ -8,7 +8,8 @@ WITH versions AS (
 )
 SELECT league_id, season, day_num, w_team_id, w_score, l_team_id, l_score,
     count(*) OVER game AS n_versions,
-    CASE WHEN bool_and(is_line) OVER game THEN 'added' WHEN bool_or(is_line) OVER game THEN 'replaced' ELSE 'stored' END AS origin
+    CASE WHEN bool_and(is_line) OVER game THEN 'added'
+        WHEN bool_or(is_line) OVER game THEN 'replaced' ELSE 'stored' END AS origin
 FROM versions
 WINDOW game AS (PARTITION BY league_id, season, least(w_team_id, l_team_id), greatest(w_team_id, l_team_id))
 QUALIFY row_number() OVER (

@@ -4,7 +4,8 @@ updates AS (
     SELECT * EXCLUDE (response_id, item_no, fetched_at)
     FROM parse_ratings_responses
     WHERE team_name IS NOT NULL AND season IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY team_name, season ORDER BY fetched_at DESC, response_id DESC, item_no DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY team_name, season ORDER BY fetched_at DESC, response_id DESC, item_no DESC) = 1
 ),
 changes AS (SELECT * FROM updates EXCEPT SELECT * FROM stored)
 SELECT *, 'inserted' AS change_kind FROM changes ANTI JOIN stored USING (team_name, season)

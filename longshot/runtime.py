@@ -24,6 +24,7 @@ from longshot.sources.storage import Location
 T = TypeVar("T")
 
 MAX_CONCURRENT_STEPS = 8
+AMPLE_TASKS_PER_CORE = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,6 +79,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(scanned: DataFrame, key: str) -> DataFrame:
+    """Deal rows that are costly to process out to all cores, unless their files keep all of them busy anyway.
+
+    Spark sizes a scan's tasks by compressed bytes, and a few megabytes of those can hold a great
+    deal of text to parse.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    tasks = 0 if scanned.isStreaming else scanned.rdd.getNumPartitions()
+    return scanned if tasks >= AMPLE_TASKS_PER_CORE * cores else scanned.repartition(max(cores, tasks), key)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows of parameters or model output as a frame, built without starting any task."""
     declared = StructType.fromDDL(columns)

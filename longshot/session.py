@@ -6,10 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Hot join keys are split by adaptive execution, so it has to stay on for skewed data.
 SETTINGS = {
+    # Adaptive execution splits hot join keys. It goes by compressed size, and the copies of a
+    # resent row compress so well that their partition looks far smaller than it is.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

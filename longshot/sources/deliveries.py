@@ -51,7 +51,7 @@ def check_lines(deliveries: DataFrame, kind: FileKind) -> DataFrame:
     texts = (
         _open_files(deliveries.where(F.col("file_kind") == kind.name))
         .selectExpr(*origin, "lines", "array_size(header) AS width", f"struct({places}) AS places")
-        .selectExpr(*origin, "width", "places", "posexplode(lines) AS (line_index, line_text)")
+        .selectExpr(*origin, "width", "places", "posexplode_outer(lines) AS (line_index, line_text)")
         .where("line_index > 0 AND line_text != ''")
         .withColumn("fields", split_fields("line_text"))
         .selectExpr("*", *(f"nullif(get(fields, places.{name}), '') AS {name}" for name in names))
@@ -81,17 +81,17 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def infer_columns(deliveries: DataFrame) -> DataFrame:
     """One row per file and header field, with the narrowest type that fits all its well-shaped lines."""
+    # The header line takes part without values, so that a file with nothing else still has its columns.
     cells = (
         _open_files(deliveries)
-        .selectExpr("file_id", "lines", "if(lines[0] = '', NULL, array_size(header)) AS width")
-        .selectExpr("file_id", "width", "posexplode(lines) AS (line_index, line_text)")
+        .selectExpr("file_id", "lines", "if(lines[0] = '', NULL, header) AS header")
+        .selectExpr("file_id", "header", "posexplode_outer(lines) AS (line_index, line_text)")
         .where("line_text != ''")
         .withColumn("fields", split_fields("line_text"))
-        .selectExpr("file_id", "line_index", "posexplode(if(array_size(fields) = width, fields, NULL)) AS (place, text)")
-        .selectExpr("*", "place + 1L AS column_no", "if(line_index > 0, nullif(text, ''), NULL) AS value")
+        .selectExpr("*", "posexplode(if(array_size(fields) = array_size(header), fields, NULL)) AS (place, text)")
+        .withColumn("value", F.expr("if(line_index > 0, nullif(text, ''), NULL)"))
     )
-    return cells.groupBy("file_id", "column_no").agg(
-        F.expr("max(text) FILTER (WHERE line_index = 0) AS column_name"),
+    return cells.groupBy("file_id", F.expr("place + 1L AS column_no"), F.expr("header[place] AS column_name")).agg(
         F.expr("count(value) AS n_values"),
         F.expr("count_if(line_index > 0 AND value IS NULL) AS n_empty"),
         F.expr(

@@ -53,7 +53,7 @@ def requested(responses: DataFrame, endpoints: Collection[str], seasons: Seasons
     return responses.where(F.col("endpoint").isin(*endpoints) & seasons.contain("request_year"))
 
 
-def judge_answers(responses: DataFrame) -> DataFrame:
+def assess_answers(responses: DataFrame) -> DataFrame:
     """Add `n_objects` for a usable answer, or else the `problem`: 'timeout', 'refused' or 'broken'."""
     status = F.col("http_status")
     problem = (
@@ -64,9 +64,9 @@ def judge_answers(responses: DataFrame) -> DataFrame:
     return responses.withColumn("n_objects", n_objects).withColumn("problem", problem)
 
 
-def current_answers(judged: DataFrame) -> DataFrame:
-    """The current answer of every page among the output of `judge_answers`."""
-    return latest(judged.where("problem IS NULL"), PAGE, ANSWER_ORDER)
+def current_answers(assessed: DataFrame) -> DataFrame:
+    """The current answer of every page among the output of `assess_answers`."""
+    return latest(assessed.where("problem IS NULL"), PAGE, ANSWER_ORDER)
 
 
 def _objects(responses: DataFrame, object_type: str) -> DataFrame:

@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from longshot.runtime import run_together, small_frame, store
-from longshot.schemas import DECLARED
+from longshot.runtime import new_folder, run_together, small_frame, spread, store
+from longshot.schemas import DECLARED, DOCUMENT_IDS
 from longshot.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -79,8 +79,10 @@ class TableFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._format_of(name) == "parquet":
-            return self.spark.read.schema(DECLARED[name]).parquet(self.path_of(name))
-        return self.read_as_stored(name).select(DECLARED[name].names)
+            table = self.spark.read.schema(DECLARED[name]).parquet(self.path_of(name))
+        else:
+            table = self.read_as_stored(name).select(DECLARED[name].names)
+        return spread(table, DOCUMENT_IDS[name]) if name in DOCUMENT_IDS else table
 
     def read_as_stored(self, name: str, file_format: str | None = None) -> DataFrame:
         """A table with the columns that its files really have, from Parquet if there is a choice."""
@@ -95,7 +97,8 @@ class TableFolder:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """`write_parquet` for several tables side by side."""
-        return run_together(self.spark, {name: partial(self.write_parquet, name, rows) for name, rows in tables.items()})
+        writes = {name: partial(self.write_parquet, name, rows) for name, rows in tables.items()}
+        return run_together(self.spark, writes)
 
     def write_csv_parquet(self, name: str, table: DataFrame, made_from: DataFrame | None = None) -> SavedTable:
         """Overwrite both copies of a table. An empty table is skipped, and older files stay as they are.
@@ -113,3 +116,8 @@ class TableFolder:
         saved = SavedTable(rows, *(Location(self.spark, self.path_of(name, each)).size_in_bytes() for each in FORMATS))
         log.info("Wrote %s/%s: %d bytes of Parquet, %d of CSV", self.path, name, saved.parquet_bytes, saved.csv_bytes)
         return saved
+
+
+def output_folder(spark: SparkSession, target: str | None, purpose: str) -> TableFolder:
+    """Where a job writes: its `target`, or else a new folder in the shared one."""
+    return TableFolder(spark, target or new_folder(spark, purpose))

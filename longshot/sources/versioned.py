@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,8 @@ class VersionedTable:
     stops midway leaves the previous version whole. Each version carries a `note` in which a job
     records its progress in the same step. Folders of earlier versions are never removed.
 
-    `partition_by` names an integer column with few values, such as the season.
+    `partition_by` names an integer column such as the season. Its last two digits make the
+    partition, so there are never more than a hundred, whatever values a delivery holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None):
@@ -54,11 +55,15 @@ class VersionedTable:
             return small_frame(self._spark, [], schema.toDDL())
         return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{parts[part]}" for part in sorted(wanted)))
 
+    def partition(self) -> Column:
+        """The partition of a row."""
+        return F.pmod(self.partition_by, F.lit(100))
+
     def partitions_of(self, rows: DataFrame) -> list[int] | None:
         """The partitions that `rows` fall into; None, meaning all, if the table has none."""
         if self.partition_by is None:
             return None
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+        return [row[0] for row in rows.select(self.partition()).distinct().collect()]
 
     def replace(self, rows: DataFrame, **note: object) -> None:
         """Replace the partitions that `rows` fall into, or all rows of an unpartitioned table."""
@@ -77,7 +82,7 @@ class VersionedTable:
             rows.write.parquet(path)
             return {str(self.version + 1): folder}
         # Rebalancing gives a small partition one file and splits a large one between tasks.
-        rows.withColumn("part", F.col(self.partition_by)).hint("rebalance", "part").write.parquet(path, partitionBy="part")
+        rows.withColumn("part", self.partition()).hint("rebalance", "part").write.parquet(path, partitionBy="part")
         written = (child for child in Location(self._spark, path).children() if child.startswith("part="))
         return {child.removeprefix("part="): f"{folder}/{child}" for child in written}
 

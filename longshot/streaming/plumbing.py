@@ -49,7 +49,9 @@ class KeyedTable:
     each key's last change, and the changes are folded together from time to time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], max_change_folders: int = MAX_CHANGE_FOLDERS):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], max_change_folders: int = MAX_CHANGE_FOLDERS
+    ):
         self.changes = VersionedTable(spark, folder)
         self._key = key
         self._max_change_folders = max_change_folders

@@ -11,7 +11,7 @@ from longshot.operators.corrections import HAS_STAT_KEY
 from longshot.operators.merging import running_latest
 from longshot.operators.reshaping import union_by_name
 from longshot.rules import FETCHED_SEASONS, STAT_KEY, Seasons
-from longshot.runtime import new_folder
+from longshot.runtime import new_folder, spread
 from longshot.sources import responses
 from longshot.sources.responses import ENDPOINTS, OBJECT_ORDER, PAGE
 from longshot.streaming.plumbing import Pace, StreamRun, first_of_each
@@ -19,12 +19,12 @@ from longshot.streaming.plumbing import Pace, StreamRun, first_of_each
 TRACKED_RATINGS = ("wins", "losses", "adj_em", "rank_adj_em", "rank_sos", "rank_luck")
 
 
-def _route_answers(judged: DataFrame) -> dict[str, DataFrame]:
-    usable = judged.where("problem IS NULL")
+def _route_answers(assessed: DataFrame) -> dict[str, DataFrame]:
+    usable = assessed.where("problem IS NULL")
     return {
         **{table: responses.fetched_versions(usable, endpoint) for endpoint, table in ENDPOINTS.items()},
-        "quarantine": judged.where("problem IS NOT NULL").drop("n_objects"),
-        "answers": judged.select("response_id", *PAGE, "fetched_at", "n_objects"),
+        "quarantine": assessed.where("problem IS NOT NULL").drop("n_objects"),
+        "answers": assessed.select("response_id", *PAGE, "fetched_at", "n_objects"),
     }
 
 
@@ -41,7 +41,7 @@ def stream_ingest_responses(
     landed = responses.requested(stream.watch(source, "api_responses"), ENDPOINTS, seasons)
     content = F.array(*(F.col(name).cast("string") for name in landed.columns if name != "response_id"))
     answers = first_of_each(landed.withColumn("digest", F.sha2(F.to_json(content), 256)), ["digest"], "response_id")
-    stream.fan_out("answers", responses.judge_answers(answers.drop("digest")), _route_answers)
+    stream.fan_out("answers", responses.assess_answers(answers.drop("digest")), _route_answers)
     stream.run()
 
     stored = [
@@ -63,8 +63,9 @@ def stream_latest_ratings(
     """Keep each team-season's newest rating current; an older version that arrives late replaces nothing."""
     stream = StreamRun(spark, target or new_folder(spark, "stream-ratings"), pace)
     landed = responses.requested(stream.watch(source, "api_responses"), ["ratings"], seasons)
-    versions = responses.fetched_versions(landed, "ratings").select(*STAT_KEY, *OBJECT_ORDER, *TRACKED_RATINGS)
-    newest = running_latest(versions.where(HAS_STAT_KEY), STAT_KEY, OBJECT_ORDER, F.count("*").alias("n_versions"))
+    versions = responses.fetched_versions(spread(landed, "response_id"), "ratings").where(HAS_STAT_KEY)
+    tracked = versions.select(*STAT_KEY, *OBJECT_ORDER, *TRACKED_RATINGS)
+    newest = running_latest(tracked, STAT_KEY, OBJECT_ORDER, F.count("*").alias("n_versions"))
     columns = (*STAT_KEY, "response_id", "fetched_at", *TRACKED_RATINGS, "n_versions")
     stream.upsert_into("latest_ratings", newest.select(*columns), STAT_KEY)
     stream.run()
@@ -75,7 +76,7 @@ def stream_latest_ratings(
 def stream_fetch_health(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep hourly counts of timeouts, refusals, broken bodies and retries current for every endpoint."""
     stream = StreamRun(spark, target or new_folder(spark, "stream-health"), pace)
-    health = feed.hourly_health(responses.judge_answers(stream.watch(source, "api_responses")))
-    stream.upsert_into("fetch_health", health, ["endpoint", "hour_start"])
+    assessed = responses.assess_answers(spread(stream.watch(source, "api_responses"), "response_id"))
+    stream.upsert_into("fetch_health", feed.hourly_health(assessed), ["endpoint", "hour_start"])
     stream.run()
     return stream.read("fetch_health")

@@ -43,15 +43,18 @@ def stream_upset_tally(spark: SparkSession, source: str, target: str | None = No
     stream = StreamRun(spark, target or new_folder(spark, "stream-upsets"), pace)
     results = cleaning.filter_seasons(stream.watch(source, "game_results"), CLEAN_SEASONS)
     games = Study.of(spark, source).with_seeds(results)
+    n_games, n_upsets, upset_rate = upset_totals()
     tally = games.groupBy(*TOURNAMENT).agg(
-        *upset_totals(),
+        n_games,
         F.expr("count_if(seed_diff IS NULL) AS n_unseeded"),
+        n_upsets,
+        upset_rate,
         F.expr("max(if(upset = 1, seed_diff, NULL)) AS biggest_upset_gap"),
     )
     stream.append_to("upset_alerts", games.where("upset = 1"))
     stream.upsert_into("upset_tally", tally, TOURNAMENT)
     stream.run()
-    return stream.read("upset_tally").select(*TOURNAMENT, "n_games", "n_unseeded", "n_upsets", "upset_rate", "biggest_upset_gap")
+    return stream.read("upset_tally")
 
 
 @job
@@ -102,7 +105,8 @@ def stream_archetype_scoring(
     archetypes = ArchetypeModel.load(spark, f"{target}/model")
 
     stream = StreamRun(spark, target, pace)
-    games = study.with_names(study.with_seeds(cleaning.filter_seasons(stream.watch(source, "game_results"), only_season)))
+    results = cleaning.filter_seasons(stream.watch(source, "game_results"), only_season)
+    games = study.with_names(study.with_seeds(results))
     reframed = matchups.reframe_underdog(matchups.build_matchups(games, checkpoint(study.profiles(only_season))))
     scored = archetypes.score(matchups.filter_underdogs(reframed))
     columns = ("row_id", *TOURNAMENT, *matchups.ROLES, "cluster_id", "sq_distance", "past_upset_rate", "upset")

@@ -1,4 +1,4 @@
--- uses: judged_answers
+-- uses: assessed_answers
 SELECT endpoint, date_trunc('hour', fetched_at) AS hour_start,
     count(*) AS n_responses,
     count(*) FILTER (http_status IS NULL) AS n_timeouts,
@@ -6,5 +6,5 @@ SELECT endpoint, date_trunc('hour', fetched_at) AS hour_start,
     count(*) FILTER (http_status = 200 AND NOT is_usable) AS n_broken,
     count(*) FILTER (is_usable) AS n_usable,
     count(*) FILTER (attempt > 1) AS n_retries
-FROM judged_answers
+FROM assessed_answers
 GROUP BY ALL

@@ -47,9 +47,10 @@ def write_awkward_tables(source: str, folder: Path) -> str:
     games = tables["game_results"]
     resent = next(game for game in games if 2010 <= game["season"] <= 2024)
     games += [resent | {"row_id": 100_000 + copy} for copy in range(len(games) // 2)]
+    contradictions = [(1, 2, 1), (2, 3, None), (3, 1, 1), (3, 4, 2), (5, 5, 3), (6, 7, 3)]
     games += [
         result(200_000 + place, winner, loser, league_id=99, day_num=day)
-        for place, (winner, loser, day) in enumerate([(1, 2, 1), (2, 3, None), (3, 1, 1), (3, 4, 2), (5, 5, 3), (6, 7, 3)])
+        for place, (winner, loser, day) in enumerate(contradictions)
     ]
     pairs = [("loop a", "loop b"), ("loop b", "loop a"), ("into loop", "loop a"), ("same", "same"), ("", "same")]
     tables["name_crosswalk"] += [{"results_name": old, "stats_name": new} for old, new in pairs]

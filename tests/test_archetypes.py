@@ -118,14 +118,16 @@ def test_importance_and_profiles(reports, games, centres):
     assert importance.importance.tolist() == pytest.approx(expected.tolist())
     profiles = reports["archetype_profiles"]
     assert len(profiles) == 80
-    assert (profiles.upset_rate_pct == profiles.cluster_id.map(games.groupby("cluster_id").upset.mean() * 100).round(1)).all()
+    percentages = (games.groupby("cluster_id").upset.mean() * 100).round(1)
+    assert (profiles.upset_rate_pct == profiles.cluster_id.map(percentages)).all()
     assert (profiles.importance_rank == profiles.feature.map(expected.rank(ascending=False))).all()
     assert ((profiles.chart_side == "strength") == (profiles.z < 0)).all()
     assert ((profiles.chart_side != profiles.polarity_side) == (profiles.feature == "diff_win_pct")).all()
 
 
 def test_significance(reports, games):
-    found, observed = by_cluster(reports["archetype_significance"]), pd.crosstab(games.cluster_id, games.upset).to_numpy()
+    found = by_cluster(reports["archetype_significance"])
+    observed = pd.crosstab(games.cluster_id, games.upset).to_numpy()
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
     statistic = ((observed - expected) ** 2 / expected).sum()
     np.testing.assert_allclose(found.expected_upsets, expected[:, 1])
@@ -162,7 +164,8 @@ def test_the_cheat_sheet_foresees_the_scores_of_the_games_that_were_played(repor
     picks = reports["bracket_cheat_sheet"]
     played = picks.merge(reports["score_new_season"], on=["dog_team", "fav_team", "seed_diff"])
     assert len(played) > len(picks) / 2 and (played.cluster_id_x == played.cluster_id_y).all()
-    order = picks.sort_values(["past_upset_rate", "seed_diff", "dog_team_id", "fav_team_id"], ascending=[False, True, True, True])
+    keys = ["past_upset_rate", "seed_diff", "dog_team_id", "fav_team_id"]
+    order = picks.sort_values(keys, ascending=[False, True, True, True])
     assert (order.groupby("league_id").cumcount() + 1 == order.pick_rank).all()
 
 
@@ -173,10 +176,10 @@ def test_a_saved_model_scores_without_being_fitted_again(spark, tables, folder,
 
 def test_descriptions_follow_each_features_polarity(spark):
     cases = {
-        "Strong: Win %, Luck, Def. eFG%": {"diff_win_pct": 0.9, "diff_defg_pct": -0.7, "diff_luck": -0.7},
-        "Weak: Tempo, Large Seed Gap, Win %": {"diff_adj_tempo": 2.0, "seed_diff": 1.5, "diff_win_pct": -1.0},
-        "Strong: Bench Depth, Small Seed Gap\nWeak: Luck": {"diff_bench": -3, "diff_luck": 2, "seed_diff": -1, "diff_sos": 0.5},
-        "Strong: Small Seed Gap\nWeak: Luck, Win %": {"diff_luck": 0, "diff_win_pct": 0, "seed_diff": 0},
+        "Strong: Win %, Luck, Def. eFG%": dict(diff_win_pct=0.9, diff_defg_pct=-0.7, diff_luck=-0.7),
+        "Weak: Tempo, Large Seed Gap, Win %": dict(diff_adj_tempo=2.0, seed_diff=1.5, diff_win_pct=-1.0),
+        "Strong: Bench Depth, Small Seed Gap\nWeak: Luck": dict(diff_bench=-4, diff_luck=3, seed_diff=-2, diff_sos=1),
+        "Strong: Small Seed Gap\nWeak: Luck, Win %": dict(diff_luck=0, diff_win_pct=0, seed_diff=0),
     }
     rows = [(cluster, 4, 1, name, z) for cluster, centre in enumerate(cases.values()) for name, z in centre.items()]
     centres = small_frame(spark, rows, "cluster_id long, n_games long, n_upsets long, feature string, z double")

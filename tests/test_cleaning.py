@@ -96,7 +96,8 @@ def test_seasons_are_combined_by_column_name(spark):
 
 
 def test_win_share_is_null_without_games(spark):
-    records = small_frame(spark, [(35, 5, 18, 18), (0, 0, 1, 3)], "w_wins long, w_losses long, l_wins long, l_losses long")
+    columns = "w_wins long, w_losses long, l_wins long, l_losses long"
+    records = small_frame(spark, [(35, 5, 18, 18), (0, 0, 1, 3)], columns)
     assert rows_of(matchups.win_pct(records), *matchups.WIN_SHARES) == [(None, 0.25, None), (0.875, 0.5, 0.375)]
 
 
@@ -121,7 +122,8 @@ def test_reframed_features_do_not_tell_who_won(spark):
 
 
 def test_opening_pairings_include_play_in_teams_and_skip_shared_codes(spark):
-    codes = [(1, "W01"), (1, "W01"), (2, "W16a"), (3, "W16b"), (4, "W02"), (5, "W15"), (6, "W15"), (7, "X16"), (8, None)]
+    codes = [(1, "W01"), (1, "W01"), (2, "W16a"), (3, "W16b")]
+    codes += [(4, "W02"), (5, "W15"), (6, "W15"), (7, "X16"), (8, None)]
     rows = [{"league_id": 1, "season": 2025, "team_id": team, "seed_code": code} for team, code in codes]
     pairings = matchups.opening_pairings(cleaning.parse_seeds(raw_frame(spark, "seedings", rows)))
     assert rows_of(pairings, "w_team_id", "l_team_id", "w_seed", "l_seed") == [(1, 2, 1, 16), (1, 3, 1, 16)]
@@ -129,4 +131,5 @@ def test_opening_pairings_include_play_in_teams_and_skip_shared_codes(spark):
 
 def test_a_feature_without_a_label_keeps_its_name(spark):
     features = small_frame(spark, zip(["diff_luck", "other", "seed_diff"]), "feature string")
-    assert rows_of(label_features(features), "feature_pos", "feature_label") == [(None, "other"), (0, "Luck"), (15, "Seed Gap")]
+    labels = rows_of(label_features(features), "feature_pos", "feature_label")
+    assert labels == [(None, "other"), (0, "Luck"), (15, "Seed Gap")]

@@ -22,7 +22,8 @@ def test_every_job_is_listed_and_takes_its_defaults():
 
 
 def test_settings_are_spread_into_options():
-    assert options("underdog_archetypes", "raw", "--clusters", "4", "--seed", "1") == {"settings": KMeansSettings(4, seed=1)}
+    fit = options("underdog_archetypes", "raw", "--clusters", "4", "--seed", "1")
+    assert fit == {"settings": KMeansSettings(4, seed=1)}
     ingest = options("run_ingest", "raw", "--target", "out", "--first-season", "2020")
     assert ingest == {"target": "out", "seasons": Seasons(2020, 2025)}
     assert options("archetype_profiles", "raw", "--names", '{"0": "Grinders"}')["names"] == {"0": "Grinders"}

@@ -111,7 +111,8 @@ def test_every_league_gets_its_own_clusters_whether_small_or_large(spark):
 def test_backtests_forecast_each_season_from_earlier_ones_alone(spark):
     values, groups = planted_groups([80] * 5)
     rng = np.random.default_rng(1)
-    seasons, upsets = np.repeat([2019, 2020, 2021, 2023], [40, 120, 120, 120]), (rng.random(400) < groups / 5).astype(int)
+    seasons = np.repeat([2019, 2020, 2021, 2023], [40, 120, 120, 120])
+    upsets = (rng.random(400) < groups / 5).astype(int)
     games = underdog_frame(spark, values, season=seasons, upset=upsets)
     expected = []
     for season in (2021, 2023):

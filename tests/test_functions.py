@@ -75,10 +75,12 @@ def test_only_whole_arrays_of_objects_are_accepted(spark):
     # A made-up body, damaged on purpose in every way that one edit can.
     body = '[{"a": 1.5, "b": "x\\"y"}, {"c": [null, {"d": true}]}]'
     texts = [body[:end] for end in range(len(body) + 1)]
-    texts += [body[:at] + edit + body[at + cut :] for at in range(len(body) + 1) for edit in ["", *'[]{},":x0'] for cut in (0, 1)]
-    texts += ["[]", " [ ] \n", "{}", "[[]]", '[""]', "[null]", "null", "[{'a': 1}]", '[{"a": NaN}]', "[{}],[]", "<html>"]
-    texts += ["[{}],null]}", '[{}],null],"x":[0', '[],null],"parts":[[{}]']
-    assert dict(zip(texts, evaluate(spark, count_objects("x"), texts), strict=True)) == {t: python_count(t) for t in texts}
+    edits = product(range(len(body) + 1), ["", *'[]{},":x0'], (0, 1))
+    texts += [body[:at] + inserted + body[at + removed :] for at, inserted, removed in edits]
+    texts += ["[]", " [ ] \n", "{}", "[[]]", '[""]', "[null]", "null", "[{'a': 1}]", '[{"a": NaN}]']
+    texts += ["<html>", "[{}],[]", "[{}],null]}", '[{}],null],"x":[0', '[],null],"parts":[[{}]']
+    counts = dict(zip(texts, evaluate(spark, count_objects("x"), texts), strict=True))
+    assert counts == {text: python_count(text) for text in texts}
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
@@ -120,7 +122,7 @@ def test_very_long_lines_are_split_whole(spark):
 
 
 def test_only_line_feeds_end_lines(spark):
-    assert evaluate(spark, split_lines("x"), ["﻿a\r\nb\rc\n\n﻿d\r"]) == [["a", "b\rc", "", "﻿d\r"]]
+    assert evaluate(spark, split_lines("x"), ["\ufeffa\r\nb\rc\n\n\ufeffd\r"]) == [["a", "b\rc", "", "\ufeffd\r"]]
 
 
 def test_tail_probabilities_match_printed_tables(spark):
@@ -128,4 +130,5 @@ def test_tail_probabilities_match_printed_tables(spark):
     assert chi_square == pytest.approx([1, 0.05, 0, None], abs=1e-7)
     t = evaluate(spark, t_test_p_value(F.col("x"), F.lit(10)), [0.0, 2.228139, -3.169273, None], "double")
     assert t == pytest.approx([1, 0.05, 0.01, None], abs=1e-7)
-    assert evaluate(spark, t_test_p_value(F.lit(1.959964), F.col("x")), [1e10], "double") == pytest.approx([0.05], abs=1e-5)
+    nearly_normal = evaluate(spark, t_test_p_value(F.lit(1.959964), F.col("x")), [1e10], "double")
+    assert nearly_normal == pytest.approx([0.05], abs=1e-5)

@@ -48,14 +48,21 @@ def test_an_undocumented_schema_is_inferred_from_all_seasons(spark, tmp_path):
     answers = [answer(1, early, endpoint="pointdist"), answer(2, late, endpoint="pointdist", request_year=2021)]
     source = write_raw(tmp_path, api_responses=answers)
     table = point_dist_table(spark, source)
-    inferred = {"_": "double", "Rank": "bigint", "a.b `c`": "string", "league_id_": "bigint", "rank_": "bigint", "share": "double"}
-    assert dict(table.dtypes[4:-1]) == inferred
+    assert dict(table.dtypes[4:-1]) == {
+        "_": "double",
+        "Rank": "bigint",
+        "a.b `c`": "string",
+        "league_id_": "bigint",
+        "rank_": "bigint",
+        "share": "double",
+    }
     assert rows_of(table, "request_year", "share", "rank_") == [(2020, 1.0, 3), (2020, 2.5, None), (2021, None, 4)]
     assert rows_of(run_ingest(spark, source).where("n_rows > 0"), "n_rows", "n_columns") == [(3, 11)]
 
 
 def test_drift_tells_quoted_from_bare_values(spark, tmp_path):
-    body = '[{"x": 1}, {"x": "1"}, {"x": "say \\"s\\""}, {"x": 1, "x": null}, {"x": {"y": 1, "y": 2}}, {"x": -1e999}, {}]'
+    body = '[{"x": 1}, {"x": "1"}, {"x": "say \\"s\\""}, {"x": 1, "x": null}, '
+    body += '{"x": {"y": 1, "y": 2}}, {"x": -1e999}, {}]'
     source = write_raw(tmp_path, api_responses=[answer(1, body), answer(2, "[{}]", request_year=1990)])
     assert rows_of(response_schema_drift(spark, source)) == [
         ("ratings", 1990, "x", 1, 1, 0, 0, 0, 0),
@@ -66,8 +73,9 @@ def test_drift_tells_quoted_from_bare_values(spark, tmp_path):
 def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     text = "l_team_id,season,w_team_id\n2,2020,1\n\n2,2020\n2,x,1\n,2020,1\n"
     load_result_files(spark, write_raw(tmp_path, csv_drops=[delivery(1, text), delivery(2, None)]), str(tmp_path))
-    assert rows_of(spark.read.parquet(f"{tmp_path}/results.parquet"), "line_no", "w_team_id", "w_score") == [(2, 1, None)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantined_results.parquet"), "line_no", "line_text", "problem") == [
+    good, bad = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("results", "quarantined_results"))
+    assert rows_of(good, "line_no", "w_team_id", "w_score") == [(2, 1, None)]
+    assert rows_of(bad, "line_no", "line_text", "problem") == [
         (4, "2,2020", "shape"),
         (5, "2,x,1", "type"),
         (6, ",2020,1", "key"),
@@ -98,7 +106,8 @@ def test_downloaded_headers_are_matched_to_columns(spark, tmp_path):
     with pytest.raises(ValueError, match="results_name, stats_name"):
         import_csv_download(spark, str(path), table="name_crosswalk")
     headers = {"results_name": "old", "stats_name": "new"}
-    assert rows_of(import_csv_download(spark, str(path), table="name_crosswalk", headers=headers)) == [("A St", "A St.")]
+    crosswalk = import_csv_download(spark, str(path), table="name_crosswalk", headers=headers)
+    assert rows_of(crosswalk) == [("A St", "A St.")]
 
 
 def test_saved_answers_are_tagged_with_their_year(spark, tmp_path):
@@ -107,7 +116,7 @@ def test_saved_answers_are_tagged_with_their_year(spark, tmp_path):
         (tmp_path / f"year={year}").mkdir()
         (tmp_path / f"year={year}" / "answer.json").write_text(body)
     table = import_json_download(spark, str(tmp_path), endpoint="height")
-    assert rows_of(table, "request_year", "team_name", "rank_bench") == [(2019, "A", 4), (2019, "A", 4), (2020, None, None)]
+    assert rows_of(table, "request_year", "team_name", "rank_bench") == [(2019, "A", 4)] * 2 + [(2020, None, None)]
 
 
 def test_from_raw_csv_through_named_tables_to_the_reports(spark, tiny_source, tmp_path, caplog):

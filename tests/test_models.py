@@ -64,7 +64,7 @@ def test_components_are_eigenvectors_even_with_a_constant_feature(spark):
     found = principal_components(underdog_frame(spark, values)).toPandas()
     covariance = np.pad(np.corrcoef(values[:, :-1].T), (0, 1))
     loadings = np.stack(found.loadings)
-    np.testing.assert_allclose(loadings @ covariance, found.explained_variance.to_numpy()[:, None] * loadings, atol=1e-9)
+    np.testing.assert_allclose(loadings @ covariance, np.diag(found.explained_variance) @ loadings, atol=1e-9)
     np.testing.assert_allclose(loadings @ loadings.T, np.eye(16), atol=1e-9)
     np.testing.assert_allclose(found.cumulative_share, found.explained_variance.cumsum() / 15)
     assert found.explained_variance.is_monotonic_decreasing and (loadings.max(axis=1) >= -loadings.min(axis=1)).all()

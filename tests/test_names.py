@@ -51,7 +51,8 @@ def test_suggestions_match_comparing_all_pairs(spark, threshold):
     rng = random.Random(2)
 
     def invent(count):
-        return ["".join(rng.choices(["ab", "ba", "c", "É", "é", "🏀", " ", "A"], k=rng.randint(1, 7))) for _ in range(count)]
+        pieces = ["ab", "ba", "c", "É", "é", "🏀", " ", "A"]
+        return ["".join(rng.choices(pieces, k=rng.randint(1, 7))) for _ in range(count)]
 
     long_name = "".join(rng.choices(ascii_lowercase, k=400))
     sought = [*invent(120), "", long_name, "abcd"]
@@ -61,9 +62,12 @@ def test_suggestions_match_comparing_all_pairs(spark, threshold):
         form = name.strip(" ").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
         return {form[start : start + 3] for start in range(len(form) - 2)}
 
+    def similarity(one, other):
+        return len(trigrams(one) & trigrams(other)) / len(trigrams(one) | trigrams(other))
+
     expected = []
     for name in sorted(filter(trigrams, set(sought))):
-        scored = [(-len(trigrams(name) & trigrams(each)) / len(trigrams(name) | trigrams(each)), each) for each in set(offered)]
+        scored = [(-similarity(name, each), each) for each in set(offered)]
         best = enumerate(sorted(scored)[:3], start=1)
         expected += [(name, rank, candidate, -score) for rank, (score, candidate) in best if -score >= threshold]
     frames = (small_frame(spark, zip([*each, None]), "team_name string") for each in (sought, offered))
@@ -71,7 +75,8 @@ def test_suggestions_match_comparing_all_pairs(spark, threshold):
 
 
 def test_a_name_known_in_another_season_is_unmatched_only_by_season(spark):
-    games = small_frame(spark, [(2020, "A", "B"), (2020, "B", None)], "season long, w_team_name string, l_team_name string")
+    columns = "season long, w_team_name string, l_team_name string"
+    games = small_frame(spark, [(2020, "A", "B"), (2020, "B", None)], columns)
     provider = small_frame(spark, [(2019, "A"), (2020, "b")], "season long, team_name string")
     assert rows_of(names.unmatched_names(names.distinct_names(games), provider)) == [("B", 2)]
     by_season = names.unmatched_names(names.distinct_names(games, ["season"]), provider, ["season"])
@@ -80,7 +85,8 @@ def test_a_name_known_in_another_season_is_unmatched_only_by_season(spark):
 
 def test_a_gap_ends_a_spell_and_two_values_in_a_season_overlap(spark):
     history = [(2001, "Ann"), (2002, "Ann"), (2002, "Bo"), (2003, None), (2004, "Ann"), (2004, "Ann")]
-    teams = raw_frame(spark, "raw_teams", [{"provider_team_id": 1, "season": s, "coach": coach} for s, coach in history])
+    rows = [{"provider_team_id": 1, "season": season, "coach": coach} for season, coach in history]
+    teams = raw_frame(spark, "raw_teams", rows)
     assert rows_of(names.team_spells(teams), "attribute_value", "first_season", "last_season", "is_current") == [
         ("Ann", 2001, 2002, False),
         ("Ann", 2004, 2004, True),

@@ -70,14 +70,16 @@ def test_descriptions_match_pandas(games, table):
 
 
 def test_the_median_lies_between_the_middle_values_and_one_value_has_no_deviation(spark):
-    games = small_frame(spark, [(1, 1, None), (1, 2, None), (1, 3, None), (1, 10, None), (0, 7, None)], "upset long, x long, y long")
+    rows = [(1, 1, None), (1, 2, None), (1, 3, None), (1, 10, None), (0, 7, None)]
+    games = small_frame(spark, rows, "upset long, x long, y long")
     compared = rows_of(outcomes.outcome_comparison(outcomes.outcome_profile(games, ["x", "y"]), ["x", "y"]))
     assert compared == [("x", 4, 2.5, pytest.approx(4.0824829), 7, 7, None, -3, False), ("y", *[None] * 7, False)]
 
 
 def test_equal_values_share_a_decile(spark):
     games = small_frame(spark, zip([0.0, -0.0, 0.0, 5.0], [1, 0, 0, 1], strict=True), "x double, upset bigint")
-    assert rows_of(distributions.upset_rate_by_decile(games, ["x"]), "decile", "n_games", "n_upsets") == [(1, 3, 1), (8, 1, 1)]
+    deciles = distributions.upset_rate_by_decile(games, ["x"])
+    assert rows_of(deciles, "decile", "n_games", "n_upsets") == [(1, 3, 1), (8, 1, 1)]
 
 
 def test_estimated_percentiles_are_within_one_point_of_rank(games, table):
@@ -96,7 +98,8 @@ def test_nan_counts_as_missing(spark):
 
 
 def test_failed_checks_are_reported_and_not_raised(spark):
-    games = small_frame(spark, [(1.0, "a", 0), (float("nan"), "b", 2), (3.0, None, None)], "x double, y string, upset long")
+    rows = [(1.0, "a", 0), (float("nan"), "b", 2), (3.0, None, None)]
+    games = small_frame(spark, rows, "x double, y string, upset long")
     assert rows_of(profiling.validate_features(games, ["x", "y"])) == [
         ("binary_target", 3, 2, False),
         ("no_missing_features", 3, 2, False),
@@ -106,7 +109,7 @@ def test_failed_checks_are_reported_and_not_raised(spark):
     assert rows_of(profiling.validate_features(narrow_target, ["x"]), "n_failing") == [(0,), (0,), (3,)]
 
 
-def test_small_samples_are_judged_by_the_t_distribution(spark):
+def test_small_samples_are_tested_against_the_t_distribution(spark):
     rows = [(1, 3.0, 9.0, 0.1, 1.0), (1, 4.0, 10.0, 0.1, None), (1, 5.0, 11.0, 0.1, None)]
     rows += [(0, value, value, 0.7, value) for value in (1.0, 2.0, 3.0)]
     games = small_frame(spark, rows, "upset long, near double, far double, constant double, lone double")

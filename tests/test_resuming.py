@@ -33,7 +33,8 @@ def stop_before_recording(monkeypatch, is_last_step):
 
 
 def test_ratings_are_merged_once_and_untouched_seasons_stay(spark, tmp_path):
-    stored = [{"league_id": 1, "team_name": "A", "season": s, "request_year": s, "wins": 1, "coach": "X"} for s in (2019, 2020)]
+    team = {"league_id": 1, "team_name": "A", "wins": 1, "coach": "X"}
+    stored = [team | {"season": season, "request_year": season} for season in (2019, 2020)]
     answers = [
         answer(2, [{"team_name": "A", "season": 2020, "wins": 5}, {"team_name": "B", "season": 2020}, {"wins": 9}]),
         answer(1, [{"team_name": "A", "season": 2020, "wins": 3}]),
@@ -41,12 +42,16 @@ def test_ratings_are_merged_once_and_untouched_seasons_stay(spark, tmp_path):
     source, target = write_raw(tmp_path / "raw", raw_ratings=stored * 2, api_responses=answers), str(tmp_path / "out")
     columns = ("team_name", "season", "wins", "coach", "change_kind")
     first = rows_of(upsert_ratings(spark, source, target), *columns)
-    assert first == [("A", 2019, 1, "X", "unchanged"), ("A", 2020, 5, None, "updated"), ("B", 2020, None, None, "inserted")]
+    assert first == [
+        ("A", 2019, 1, "X", "unchanged"),
+        ("A", 2020, 5, None, "updated"),
+        ("B", 2020, None, None, "inserted"),
+    ]
     assert rows_of(spark.read.parquet(f"{target}/quarantined_ratings.parquet"), "response_id", "item_no") == [(2, 2)]
 
     before = VersionedTable(spark, f"{target}/ratings").parts
     assert rows_of(upsert_ratings(spark, source, target), *columns) == [(*row[:-1], "unchanged") for row in first]
-    assert VersionedTable(spark, f"{target}/ratings").parts["2019"] == before["2019"]
+    assert VersionedTable(spark, f"{target}/ratings").parts["19"] == before["19"]
 
 
 def test_merging_the_same_team_lists_again_changes_nothing(spark, tmp_path):
@@ -59,7 +64,8 @@ def test_merging_the_same_team_lists_again_changes_nothing(spark, tmp_path):
 def test_result_files_apply_once_in_any_order_despite_a_stop(spark, tiny_source, tmp_path, monkeypatch):
     raw, target = read_raw(tiny_source), str(tmp_path / "out")
     newest_first = sorted(raw["csv_drops"], key=lambda file: file["landed_at"], reverse=True)
-    merge_result_corrections(spark, write_raw(tmp_path, game_results=raw["game_results"], csv_drops=newest_first[:10]), target)
+    only_the_newest = write_raw(tmp_path, game_results=raw["game_results"], csv_drops=newest_first[:10])
+    merge_result_corrections(spark, only_the_newest, target)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_recording(patch, lambda entry: "ledger" in entry["note"])
         merge_result_corrections(spark, tiny_source, target)
@@ -70,11 +76,11 @@ def test_result_files_apply_once_in_any_order_despite_a_stop(spark, tiny_source,
 
 
 def test_a_late_game_relabels_its_tournament_and_no_other_season(spark, tmp_path, monkeypatch):
-    def bracket(first_row, received_at, **other):
-        return [result(first_row + game, game, 100, day_num=game, received_at=received_at, **other) for game in range(63)]
+    def bracket(first_row, **tournament):
+        on_time = {"received_at": datetime(2015, 4, 1), **tournament}
+        return [result(first_row + game, game, 100, day_num=game, **on_time) for game in range(63)]
 
-    early = datetime(2015, 4, 1)
-    games = [*bracket(0, early, season=2014), *bracket(100, early, season=2015), *bracket(200, early, season=2015, league_id=2)]
+    games = bracket(0, season=2014) + bracket(100, season=2015) + bracket(200, season=2015, league_id=2)
     games.append(result(999, 1, 2, season=2015, day_num=99, received_at=datetime(2016, 3, 20)))
     source = write_raw(tmp_path, game_results=games, seedings=[], team_list=[], name_crosswalk=[])
     target = str(tmp_path / "out")
@@ -89,7 +95,7 @@ def test_a_late_game_relabels_its_tournament_and_no_other_season(spark, tmp_path
         table = incremental_clean_games(spark, source, target)
         assert rows_of(table.where("row_id IN (100, 200)"), "round_name", "last_load") == [("Play-In", 2), ("R64", 1)]
     final = VersionedTable(spark, f"{target}/tournament_games")
-    assert final.version == 2 and final.parts["2014"] == first_load.parts["2014"]
+    assert final.version == 2 and final.parts["14"] == first_load.parts["14"]
 
     write_raw(tmp_path, game_results=[*games, result(1_000, 3, 4, season=2014)])
     assert_same_rows(incremental_clean_games(spark, source, target), defined_result("incremental_clean_games", source))

@@ -20,8 +20,8 @@ def final_plan(frame):
 
 
 def largest_share(frame):
-    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).agg(F.count(F.hash("*")).alias("count"), F.max(F.hash("*"))).collect()]
-    return max(sizes) / sum(sizes)
+    """The share of all rows that the busiest task of the last stage turns out."""
+    return frame.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts(normalize=True).max()
 
 
 @pytest.fixture(scope="module")
@@ -29,11 +29,11 @@ def cluster(spark):
     """A session to which these small tables look too large to broadcast and large enough to be skewed."""
     session = spark.newSession()
     settings = {
+        "shuffle.partitions": "64",
         "autoBroadcastJoinThreshold": "-1",
         "adaptive.coalescePartitions.enabled": "false",
         "adaptive.advisoryPartitionSizeInBytes": "10k",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "adaptive.skewJoin.skewedPartitionFactor": "2",
         "adaptive.forceOptimizeSkewedJoin": "false",
         "maxMetadataStringLength": "2000",
     }
@@ -56,11 +56,16 @@ def hot_games(cluster):
 
 
 def test_a_hot_team_is_split_between_tasks_in_every_join(cluster, hot_games):
-    teams = cluster.range(1_000).selectExpr("id AS team_id", "2020L AS season", "id % 16 AS seed_num", "string(id) AS team_name")
+    teams = cluster.range(1_000).selectExpr("id AS team_id", "2020L AS season", "string(id) AS team_name")
     keyed = cleaning.team_season_key(teams, cleaning.ONE_TEAM)
-    stats = {name: keyed.withColumns(dict.fromkeys(columns, F.col("team_id"))) for name, columns in matchups.PROFILE_COLUMNS.items()}
-    games = cleaning.team_season_key(cleaning.attach_names(cleaning.attach_seeds(hot_games, teams), teams))
-    plan = final_plan(matchups.join_side_stats(games, matchups.team_profiles(stats, STUDY_SEASONS)).select(*games.columns))
+    stats = {
+        name: keyed.withColumns(dict.fromkeys(columns, F.col("team_id")))
+        for name, columns in matchups.PROFILE_COLUMNS.items()
+    }
+    seeded = cleaning.attach_seeds(hot_games, teams.selectExpr("*", "team_id % 16 AS seed_num"))
+    games = cleaning.team_season_key(cleaning.attach_names(seeded, teams))
+    joined = matchups.join_side_stats(games, matchups.team_profiles(stats, STUDY_SEASONS))
+    plan = final_plan(joined.select(games.columns))
     assert plan.count("SortMergeJoin(skew=true)") == 6
 
 

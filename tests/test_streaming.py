@@ -59,7 +59,8 @@ def stream_in_portions(spark, name, table, whole_source, folder, **options):
     ],
 )
 def test_batches_and_restarts_do_not_change_the_result(spark, awkward_source, tmp_path, name, table):
-    assert_same_rows(stream_in_portions(spark, name, table, awkward_source, tmp_path), defined_result(name, awkward_source))
+    streamed = stream_in_portions(spark, name, table, awkward_source, tmp_path)
+    assert_same_rows(streamed, defined_result(name, awkward_source))
 
 
 def test_every_upset_raises_exactly_one_alert(spark, awkward_source, tmp_path):
