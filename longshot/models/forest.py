@@ -27,8 +27,8 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class ForestSettings:
     """Upsets are noisy, so leaves are kept large."""
 
-    trees: int = 60
-    depth: int = 7
+    trees: int = 40
+    depth: int = 6
     min_leaf_games: int = 20
     seed: int = 42
 

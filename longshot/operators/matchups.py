@@ -105,6 +105,11 @@ def filter_underdogs(games: DataFrame, toss_up_gap: int = TOSS_UP_GAP) -> DataFr
     return games.where(has_underdog(toss_up_gap))
 
 
+def underdog_games(matchups: DataFrame) -> DataFrame:
+    """The matchups that have an underdog, reframed."""
+    return filter_underdogs(reframe_underdog(matchups))
+
+
 def has_all_features() -> Column:
     """Whether a reframed game can be given to the models."""
     return F.expr(" AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES))

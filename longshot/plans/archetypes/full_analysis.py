@@ -74,7 +74,7 @@ def analyse_matchups(
     """
     output = output_folder(spark, target, "reports")
     contests = matchups.drop_seed_pair(spark.read.parquet(source) if "/" in source else spark.table(source))
-    underdog_games = matchups.filter_underdogs(matchups.reframe_underdog(contests))
+    underdog_games = matchups.underdog_games(contests)
 
     checks = _write_checks(contests, output)
     reports = run_together(

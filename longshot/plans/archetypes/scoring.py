@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longshot.features import FEATURES
 from longshot.jobs import job
 from longshot.models.archetypes import ArchetypeModel
 from longshot.models.kmeans import KMeansSettings
@@ -15,7 +18,7 @@ from longshot.operators.ordering import rank_within
 from longshot.plans.archetypes.reports import model_games
 from longshot.plans.study import Study
 from longshot.rules import NEW_SEASON, Seasons
-from longshot.runtime import new_folder, small_frame
+from longshot.runtime import checkpoint, new_folder, run_together, small_frame
 
 
 def saved_model(spark: SparkSession, study: Study, folder: str | None) -> ArchetypeModel:
@@ -37,12 +40,19 @@ def fit_archetype_model(
     return small_frame(spark, saved, "cluster_id bigint, upset_rate double, centre array<double>")
 
 
+def _score(spark: SparkSession, study: Study, folder: str | None, games: DataFrame) -> DataFrame:
+    """Score new games, which are put together while the model is being loaded or fitted."""
+    steps = {"model": partial(saved_model, spark, study, folder), "games": partial(checkpoint, games)}
+    ready = run_together(spark, steps)
+    return ready["model"].score(ready["games"])
+
+
 @job
 def score_new_season(spark: SparkSession, source: str, model: str | None = None, season: int = NEW_SEASON) -> DataFrame:
     """Assign a season's underdogs to the archetypes in the `model` folder, with each one's past upset rate."""
-    study = Study.of(spark, source, numbered=True)
-    scored = saved_model(spark, study, model).score(study.underdog_games(Seasons(season, season)))
-    return scored.select("game_id", "dog_team", "fav_team", "seed_diff", "cluster_id", "sq_distance", "past_upset_rate")
+    study, game = Study.of(spark, source, numbered=True), ("game_id", "dog_team", "fav_team")
+    games = study.underdog_games(Seasons(season, season)).selectExpr(*game, *FEATURES)
+    return _score(spark, study, model, games).select(*game, "seed_diff", "cluster_id", "sq_distance", "past_upset_rate")
 
 
 @job
@@ -52,10 +62,11 @@ def bracket_cheat_sheet(
     """From the seedings alone, rank each league's opening underdogs by the past upset rate of their archetype."""
     study, only_season = Study.of(spark, source, numbered=True), Seasons(season, season)
     pairings = study.with_names(matchups.opening_pairings(filter_seasons(study.seedings, only_season)))
-    games = matchups.reframe_underdog(matchups.build_matchups(pairings, study.profiles(only_season)))
-    picks = saved_model(spark, study, model).score(matchups.filter_underdogs(games)).selectExpr(
-        *("league_id", "region", "l_team_id AS dog_team_id", "w_team_id AS fav_team_id", "dog_team", "fav_team"),
-        *("seed_diff", "cluster_id", "past_upset_rate"),
-    )
+    games = matchups.underdog_games(matchups.build_matchups(pairings, study.profiles(only_season)))
+    games = games.withColumnsRenamed({"l_team_id": "dog_team_id", "w_team_id": "fav_team_id"})
+
+    pairing = ("league_id", "region", "dog_team_id", "fav_team_id", "dog_team", "fav_team")
+    scored = _score(spark, study, model, games.selectExpr(*pairing, *FEATURES))
+    picks = scored.select(*pairing, "seed_diff", "cluster_id", "past_upset_rate")
     by_promise = [F.desc("past_upset_rate"), "seed_diff", "dog_team_id", "fav_team_id"]
     return rank_within(picks, ["league_id"], by_promise, "pick_rank")

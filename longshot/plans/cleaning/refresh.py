@@ -113,7 +113,7 @@ def feature_stage(clean: Mapping[str, DataFrame], output: TableFolder) -> Tables
 
 
 def report_stage(stored_matchups: DataFrame, output: TableFolder) -> Tables:
-    games = matchups.filter_underdogs(matchups.reframe_underdog(stored_matchups))
+    games = matchups.underdog_games(stored_matchups)
     means = (F.avg(feature).alias(f"mean_{feature}") for feature in REPORTED_FEATURES)
     return output.write_all({"upset_report": games.groupBy(*TOURNAMENT).agg(*upset_totals(), *means)})
 

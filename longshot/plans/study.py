@@ -95,4 +95,4 @@ class Study:
         return matchups.reframe_underdog(self.contests(seasons))
 
     def underdog_games(self, seasons: Seasons = STUDY_SEASONS) -> DataFrame:
-        return matchups.filter_underdogs(self.reframed(seasons))
+        return matchups.underdog_games(self.matchups(seasons))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +18,8 @@ from longshot.schemas import RAW
 from longshot.sources.storage import Location
 from longshot.sources.versioned import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Copies of one row are first thinned out in this many separate groups.
 _SALTS = 64
 
@@ -26,10 +29,29 @@ MAX_CHANGE_FOLDERS = 24
 
 @dataclass(frozen=True)
 class Pace:
-    """By default a job works off what has landed and ends; with `poll_seconds` it keeps watching."""
+    """By default a job works off what has landed and ends; with `poll_seconds` it keeps watching.
+
+    `state_partitions` is fixed by a job's first run on a target. Every batch saves every partition,
+    so unless the session sets its own shuffle partitions the default is one per core.
+    """
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
+    state_partitions: int | None = None
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, wanted: int | None) -> Iterator[None]:
+    """Queries that are started inside this block take a copy of the settings with that many partitions."""
+    own = spark.conf.get(_PARTITIONS, None)
+    spark.conf.set(_PARTITIONS, wanted or own or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(_PARTITIONS)
+        else:
+            spark.conf.set(_PARTITIONS, own)
 
 
 def first_of_each(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
@@ -85,6 +107,8 @@ class StreamRun:
 
     def watch(self, source: str, table: str) -> DataFrame:
         """A raw table as a stream with its declared schema."""
+        if not Location(self._spark, f"{source}/{table}.parquet").exists():
+            raise FileNotFoundError(f"Missing input in {source}: {table}.parquet")
         reader = self._spark.readStream.schema(RAW[table])
         if self._pace.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._pace.files_per_batch)
@@ -134,9 +158,10 @@ class StreamRun:
         trigger = {"processingTime": f"{poll} seconds"} if poll else {"availableNow": True}
         queries = []
         try:
-            for name, writer in self._writers.items():
-                checkpoints = f"{self._target}/checkpoints/{name}"
-                queries.append(writer.option("checkpointLocation", checkpoints).trigger(**trigger).start())
+            with _state_partitions(self._spark, self._pace.state_partitions):
+                for name, writer in self._writers.items():
+                    checkpoints = f"{self._target}/checkpoints/{name}"
+                    queries.append(writer.option("checkpointLocation", checkpoints).trigger(**trigger).start())
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]

@@ -107,8 +107,8 @@ def stream_archetype_scoring(
     stream = StreamRun(spark, target, pace)
     results = cleaning.filter_seasons(stream.watch(source, "game_results"), only_season)
     games = study.with_names(study.with_seeds(results))
-    reframed = matchups.reframe_underdog(matchups.build_matchups(games, checkpoint(study.profiles(only_season))))
-    scored = archetypes.score(matchups.filter_underdogs(reframed))
+    profiles = checkpoint(study.profiles(only_season))
+    scored = archetypes.score(matchups.underdog_games(matchups.build_matchups(games, profiles)))
     columns = ("row_id", *TOURNAMENT, *matchups.ROLES, "cluster_id", "sq_distance", "past_upset_rate", "upset")
     stream.append_to("scored_games", scored.select(*columns))
     stream.run()
