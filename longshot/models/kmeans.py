@@ -8,6 +8,7 @@ the centres are collected.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -23,7 +24,10 @@ from longshot.models import arrays
 from longshot.models.scaling import Scaling
 from longshot.runtime import cached
 
+log = logging.getLogger(__name__)
+
 # Starts are warmed up on about this many games, which saves most of the passes over all of them.
+# That only chooses where to begin: centres, costs and the winning start come from all games.
 WARM_UP_GAMES = 10_000
 WARM_UP_TOLERANCE = 0.001
 
@@ -196,11 +200,14 @@ def refine(
         anchors, earlier_anchors = {}, anchors
         for key, results in outcomes.items():
             splits, moved = zip(*results, strict=True)
+            # This pass has tested the split of the one before, so that is the split to keep.
             if key in leader and moved[leader[key]] <= tolerance:
                 continue
             leader[key] = int(np.argmin([split.costs.sum() for split in splits]))
             cheapest[key] = splits[leader[key]]
             anchors[key] = np.stack([split.centres for split in splits])
+    if anchors and tolerance:
+        log.warning("%d k-means fits were still moving after %d passes", len(anchors), passes)
     return {key: split.without_empty_clusters() for key, split in cheapest.items()}
 
 

@@ -20,7 +20,7 @@ from longshot.operators.reshaping import union_by_name
 from longshot.runtime import checkpoint, store_scratch
 
 # A league of up to this many games is fitted inside one task; a larger one across the cluster.
-MAX_GAMES_IN_ONE_TASK = 100_000
+MAX_GAMES_IN_ONE_TASK = 10_000
 
 # This many large leagues share their passes, which bounds the centres that are held at once.
 LARGE_LEAGUES_AT_ONCE = 200

@@ -67,8 +67,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     state, n_moved = _store_and_count(ends.where("high != low").distinct(), "true")
     while n_moved:
-        large = _with_least_neighbour(state, "low")
-        large = store_scratch(large.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"))
+        large = _with_least_neighbour(state, "low").selectExpr(
+            "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+        )
         small = (
             _with_least_neighbour(large, "high")
             .selectExpr("if(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from longshot.jobs import job
 from longshot.operators.cleaning import assign_rounds
+from longshot.operators.corrections import received_after
 from longshot.operators.joins import lookup
 from longshot.plans.study import Study
 from longshot.rules import TOURNAMENT
@@ -58,9 +59,7 @@ def incremental_clean_games(
     table = VersionedTable(spark, f"{target or new_folder(spark, 'incremental')}/tournament_games", "season")
 
     load_no = F.lit(1) + sum((F.col("received_at") >= _moment(cutoff)).cast("int") for cutoff in cutoffs)
-    waiting = study.results
-    if loaded_through := table.note.get("loaded_through"):
-        waiting = waiting.where(F.col("received_at") > _moment(loaded_through))
+    waiting = received_after(study.results, table.note.get("received_through"))
     loads = waiting.groupBy(load_no).agg(F.min("received_at"), F.max("received_at"), F.collect_set(table.partition()))
 
     no_games = small_frame(spark, [], _STORED.toDDL())
@@ -68,5 +67,5 @@ def incremental_clean_games(
         results = study.results.where(F.col("received_at").between(_moment(str(first)), _moment(str(last))))
         arrivals = checkpoint(study.with_names(study.with_seeds(results)).drop("received_at"))
         stored = table.read(partitions) if table.version else no_games
-        table.replace(with_new_games(stored, arrivals, load), load=load, loaded_through=str(last))
+        table.replace(with_new_games(stored, arrivals, load), load=load, received_through=str(last))
     return (table.read() if table.version else no_games).drop("day_num")

@@ -1,7 +1,8 @@
 """Jobs that keep corrected copies of the raw tables.
 
 The first run on a target starts its copy from the raw table, and later runs merge into that copy.
-A run that stops midway leaves the copy as it was.
+A run that stops midway leaves the copy as it was. The two upserts pick the newest of all versions
+in the source, so landed answers and team lists should not be removed from it out of order.
 """
 
 from __future__ import annotations
@@ -57,22 +58,27 @@ def upsert_team_list(spark: SparkSession, source: str, target: str | None = None
 
 @job
 def merge_result_corrections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge resent, corrected and late results into one current row per game, applying no file twice."""
+    """Merge resent, corrected and late results into one current row per game.
+
+    A run takes only the files that it has not applied yet and the results received since the last run.
+    """
     raw, target = TableFolder(spark, source), target or new_folder(spark, "results")
     games = VersionedTable(spark, f"{target}/game_results", partition_by="season")
     ledger = VersionedTable(spark, f"{target}/applied_files")
 
-    # The games name the version of the ledger that they reflect, so the two change in one step.
     files = raw["csv_drops"].where(F.col("file_kind") == RESULT_FILES.name)
     applied = ledger.read(version=games.note["ledger"]) if games.version else files.select("file_id").limit(0)
     lines = checkpoint(check_lines(files.join(applied, "file_id", "left_anti"), RESULT_FILES))
-    if not games.version or not lines.isEmpty():
-        delivered = corrections.delivered_versions(lines)
+    results = corrections.received_after(raw["game_results"], games.note.get("received_through"))
+    (last_arrival,) = results.selectExpr("string(max(received_at))").first()
+
+    if not games.version or last_arrival or not lines.isEmpty():
+        versions = corrections.stored_versions(results).union(corrections.delivered_versions(lines))
         if games.version:
-            known = games.read(games.partitions_of(delivered))
-        else:
-            known = corrections.stored_versions(raw["game_results"])
+            versions = versions.union(games.read(games.partitions_of(versions)))
         store(bad_lines(lines), f"{target}/quarantined_result_lines/merge_no={games.version + 1}")
         ledger.replace(applied.union(lines.select("file_id").distinct()))
-        games.replace(corrections.current_results(known.unionByName(delivered)), ledger=ledger.version)
+        # The games name the version of the ledger that they reflect, so the two change in one step.
+        progress = {"ledger": ledger.version, "received_through": last_arrival or games.note.get("received_through")}
+        games.replace(corrections.current_results(versions), **progress)
     return corrections.with_origin(games.read())

@@ -68,18 +68,21 @@ class TableFolder:
     def path_of(self, name: str, file_format: str = "parquet") -> str:
         return f"{self.path}/{name}.{file_format}"
 
-    def _format_of(self, name: str) -> str | None:
-        return next((each for each in FORMATS if Location(self.spark, self.path_of(name, each)).exists()), None)
+    def _find(self, name: str) -> str | None:
+        """Where a table is stored. Ingest writes the provider's tables without `raw_`, which serves as well."""
+        paths = (self.path_of(each, form) for each in (name, name.removeprefix("raw_")) for form in FORMATS)
+        return next((path for path in paths if Location(self.spark, path).exists()), None)
 
     def require(self, *names: str) -> None:
         """Fail before any work is done, naming every table that is missing."""
-        missing = [name for name in names if self._format_of(name) is None]
+        missing = [name for name in names if self._find(name) is None]
         if missing:
             raise FileNotFoundError(f"Missing input in {self.path}: {', '.join(missing)}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._format_of(name) == "parquet":
-            table = self.spark.read.schema(DECLARED[name]).parquet(self.path_of(name))
+        path = self._find(name)
+        if path and path.endswith(".parquet"):
+            table = self.spark.read.schema(DECLARED[name]).parquet(path)
         else:
             table = self.read_as_stored(name).select(DECLARED[name].names)
         return spread(table, DOCUMENT_IDS[name]) if name in DOCUMENT_IDS else table
@@ -87,9 +90,10 @@ class TableFolder:
     def read_as_stored(self, name: str, file_format: str | None = None) -> DataFrame:
         """A table with the columns that its files really have, from Parquet if there is a choice."""
         self.require(name)
-        if (file_format or self._format_of(name)) == "parquet":
-            return self.spark.read.parquet(self.path_of(name))
-        return scan_csv(self.spark, self.path_of(name, "csv"), DECLARED.get(name))
+        path = self.path_of(name, file_format) if file_format else self._find(name)
+        if path.endswith(".parquet"):
+            return self.spark.read.parquet(path)
+        return scan_csv(self.spark, path, DECLARED.get(name))
 
     def write_parquet(self, name: str, table: DataFrame) -> DataFrame:
         """Overwrite a table, even with no rows, and return it as read back."""

@@ -16,6 +16,7 @@ from longshot.plans.ingest.answers import point_dist_table, response_schema_drif
 from longshot.plans.ingest.files import load_result_files
 from longshot.plans.ingest.imports import import_csv_download, import_json_download
 from longshot.schemas import RAW
+from longshot.sources.tables import TableFolder
 from tests.comparing import assert_same_rows, defined_result, rows_of
 from tests.samples import START, answer, delivery, write_raw
 
@@ -36,7 +37,7 @@ def test_ingest_takes_each_pages_current_answer_and_reports_the_unusable(spark,
         extents = run_ingest(spark, source, str(target))
         assert rows_of(extents.where("n_rows > 0")) == [("ratings", 1, 45, 2020, 2020)]
     assert {path.name for path in target.iterdir()} == {"ratings.csv", "ratings.parquet", "skipped_responses.parquet"}
-    assert rows_of(spark.read.parquet(f"{target}/ratings.parquet"), "team_name", "wins") == [("Last", None)]
+    assert rows_of(TableFolder(spark, str(target))["raw_ratings"], "team_name", "wins") == [("Last", None)]
     skipped = spark.read.parquet(f"{target}/skipped_responses.parquet")
     assert rows_of(skipped, "response_id", "problem") == [(3, "broken"), (4, "refused")]
     assert "Skipped 1 responses: broken" in caplog.text

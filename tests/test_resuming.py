@@ -64,8 +64,10 @@ def test_merging_the_same_team_lists_again_changes_nothing(spark, tmp_path):
 def test_result_files_apply_once_in_any_order_despite_a_stop(spark, tiny_source, tmp_path, monkeypatch):
     raw, target = read_raw(tiny_source), str(tmp_path / "out")
     newest_first = sorted(raw["csv_drops"], key=lambda file: file["landed_at"], reverse=True)
-    only_the_newest = write_raw(tmp_path, game_results=raw["game_results"], csv_drops=newest_first[:10])
-    merge_result_corrections(spark, only_the_newest, target)
+    early_results = [game for game in raw["game_results"] if game["received_at"] < datetime(2021, 1, 1)]
+    assert 0 < len(early_results) < len(raw["game_results"])
+    first_portion = write_raw(tmp_path, game_results=early_results, csv_drops=newest_first[:10])
+    merge_result_corrections(spark, first_portion, target)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_recording(patch, lambda entry: "ledger" in entry["note"])
         merge_result_corrections(spark, tiny_source, target)
