@@ -48,7 +48,7 @@ def _directions(games: pa.Table | pa.RecordBatch, scaling: Scaling) -> np.ndarra
 
 
 def _signatures(games: DataFrame, scaling: Scaling, sortings: int, seed: int) -> DataFrame:
-    """Each game once per `sorting`, with one bit of `signature` per hyperplane."""
+    """Each `game_id` once per `sorting`, with one bit of `signature` per hyperplane."""
     width = len(FEATURES)
     draws = np.random.default_rng(seed).standard_normal((sortings, math.ceil(_HYPERPLANES / width), width, width))
     normals = np.linalg.qr(draws).Q.reshape(sortings, -1, width)[:, :_HYPERPLANES]
@@ -58,10 +58,22 @@ def _signatures(games: DataFrame, scaling: Scaling, sortings: int, seed: int) ->
             directions = _directions(batch, scaling)
             for sorting, planes in enumerate(normals):
                 signature = np.packbits(directions @ planes.T > 0, axis=1).view(">i8").ravel().astype(np.int64)
-                tagged = batch.append_column("sorting", pa.array(np.full_like(signature, sorting)))
-                yield tagged.append_column("signature", pa.array(signature))
+                columns = [batch["game_id"], np.full_like(signature, sorting), signature]
+                yield pa.record_batch(columns, names=["game_id", "sorting", "signature"])
 
-    return games.mapInArrow(sign, f"{games.schema.toNullable().toDDL()}, sorting bigint, signature bigint")
+    return games.mapInArrow(sign, "game_id bigint, sorting bigint, signature bigint")
+
+
+def _in_blocks(games: DataFrame, scaling: Scaling, block_size: int, seed: int) -> DataFrame:
+    """Each game once per `sorting`, with the `block` that it falls into."""
+    n_games = games.count()
+    n_blocks = math.ceil(n_games / block_size)
+    if n_blocks <= 1:
+        return games.selectExpr("*", "0L AS sorting", "0L AS block")
+    sortings = 1 + math.ceil(SORTINGS_PER_DOUBLING * math.log2(n_blocks))
+    placed = number_rows(_signatures(games, scaling, sortings, seed), ["sorting", "signature", "game_id"], "place")
+    block = f"(place - 1) % {n_games} div {math.ceil(n_games / n_blocks)} AS block"
+    return games.join(placed.selectExpr("game_id", "sorting", block), "game_id")
 
 
 def _best_matches(seekers: pa.Table, candidates: pa.Table, scaling: Scaling, n: int) -> Iterator[pa.RecordBatch]:
@@ -93,14 +105,8 @@ def similar_games(model_games: ModelGames, n: int = 5, seed: int = 42, block_siz
     # Of the copies of a game only the first `n` can be anyone's match, and the first searches for all.
     copies = top_within(games, _POINT, ["game_id"], n, "copy_no")
     distinct = checkpoint(copies.withColumn("seeks", F.col("copy_no") == 1).drop("copy_no"))
-    n_distinct = max(distinct.count(), 1)
     oldest = distinct.orderBy("season", "game_id").limit(max(OLDEST_GAMES, n)).toArrow()
 
-    n_blocks = math.ceil(n_distinct / block_size)
-    sortings = 1 + math.ceil(SORTINGS_PER_DOUBLING * math.log2(n_blocks))
-    placed = number_rows(_signatures(distinct, scaling, sortings, seed), ["sorting", "signature", "game_id"], "place")
-    block = F.expr(f"(place - 1) % {n_distinct} div {math.ceil(n_distinct / n_blocks)}")
-
     def search(games: pa.Table) -> pa.Table:
         seekers = games.filter(games["seeks"])
         pools = [games, oldest] if games["sorting"][0].as_py() == 0 else [games]
@@ -108,8 +114,7 @@ def similar_games(model_games: ModelGames, n: int = 5, seed: int = 42, block_siz
         return pa.Table.from_batches(found, _MATCH).combine_chunks()
 
     matches = (
-        placed.withColumn("block", block)
-        .drop("signature", "place")
+        _in_blocks(distinct, scaling, block_size, seed)
         .groupBy("sorting", "block")
         .applyInArrow(search, "first_copy bigint, similar_game_id bigint, similarity double, similar_upset bigint")
         .repartition("first_copy")

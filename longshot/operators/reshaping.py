@@ -40,10 +40,13 @@ def name_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def for_all_features(summary: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Give every feature a row in a table with one row per `feature`; where it had none, counts are 0."""
+    """Give every feature a row in a table with one row per `feature`; where it had none, counts are 0.
+
+    The summary is broadcast, as it has no more rows than there are features.
+    """
     counts = [name for name, data_type in summary.dtypes if data_type == "bigint"]
     listed = small_frame(summary.sparkSession, zip(features), "feature string")
-    return listed.join(summary, "feature", "left").fillna(0, counts)
+    return listed.join(F.broadcast(summary), "feature", "left").fillna(0, counts)
 
 
 def per_feature(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), **aggregates: str) -> DataFrame:

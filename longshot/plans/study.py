@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from longshot.features import COMPARED_MEASURES
 from longshot.operators import cleaning, matchups
+from longshot.operators.cleaning import ONE_TEAM
 from longshot.rules import CLEAN_SEASONS, STUDY_SEASONS, Seasons
 from longshot.schemas import CLEAN
 from longshot.sources.tables import TableFolder
@@ -49,8 +50,8 @@ class Study:
     @cached_property
     def seeds(self) -> DataFrame:
         """The clean seeds table."""
-        named = cleaning.attach_names(self.seedings, self.teams, cleaning.ONE_TEAM)
-        return cleaning.team_season_key(named, cleaning.ONE_TEAM).select(CLEAN["tournament_seeds"].names)
+        named = cleaning.attach_names(self.seedings, self.teams, ONE_TEAM)
+        return cleaning.team_season_key(named, ONE_TEAM).select(CLEAN["tournament_seeds"].names)
 
     @cached_property
     def results(self) -> DataFrame:

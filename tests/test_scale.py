@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from longshot.features import FEATURES
 from longshot.operators import cleaning, matchups
 from longshot.operators.merging import drop_repeats, latest
+from longshot.plans.ingest.answers import parse_ratings_responses
 from longshot.plans.study import Study
 from longshot.rules import STUDY_SEASONS
 
@@ -86,3 +87,8 @@ def test_the_statistics_are_read_once_and_only_as_far_as_needed(cluster, tiny_so
     read = re.search("ReadSchema: struct<(.*)>", scans["raw_ratings"][0])[1]
     assert re.findall(r"(\w+):", read) == ["team_name", "season", "wins", "losses", "rank_luck", "rank_sos"]
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop|Broadcast", plan)
+
+
+def test_the_answers_in_a_single_file_are_parsed_by_all_cores(spark, small_source):
+    cores = spark.sparkContext.defaultParallelism
+    assert parse_ratings_responses(spark, small_source).rdd.getNumPartitions() >= cores

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,9 +14,10 @@ from longshot.jobs import all_jobs
 from longshot.plans.archetypes.scoring import score_new_season
 from longshot.runtime import small_frame
 from longshot.streaming.plumbing import KeyedTable, Pace
+from longshot.streaming.results_feed import stream_dedup_results
 from tests.awkward import write_awkward_tables
 from tests.comparing import assert_same_rows, defined_result, rows_of
-from tests.samples import raw_table, read_raw, write_raw
+from tests.samples import raw_table, read_raw, result, write_raw
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +90,29 @@ def test_a_keyed_table_ignores_replays_and_folds_its_changes(spark, tmp_path):
         table.upsert(small_frame(spark, changes.items(), "team int, wins int"), batch_id)
     assert rows_of(table.read()) == [(1, 2), (2, None), (3, 1)]
     assert len(table.changes.parts) == 2
+
+
+def test_a_polling_job_keeps_its_table_current_until_it_is_stopped(spark, tmp_path):
+    feed, target = tmp_path / "game_results.parquet", tmp_path / "out"
+    feed.mkdir()
+
+    def land_and_wait(number, game):
+        pq.write_table(raw_table("game_results", [game]), tmp_path / "landing")
+        (tmp_path / "landing").rename(feed / f"{number}.parquet")
+        deadline = time.monotonic() + 120
+        while not (target / f"checkpoints/games/commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(poll_seconds=1, state_partitions=2)
+        running = pool.submit(stream_dedup_results, spark, str(tmp_path), str(target), pace)
+        try:
+            land_and_wait(0, result(2, 10, 11))
+            land_and_wait(1, result(1, 11, 10))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "row_id", "w_team_id", "n_versions", "was_overturned") == [(2, 10, 2, True)]
+    assert len(list(target.glob("checkpoints/games/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
