@@ -34,6 +34,12 @@ def cluster_upset_rates(clustered: DataFrame) -> DataFrame:
     return clustered.groupBy(*CLUSTER).agg(*upset_totals()).select("*", _upset_rate_pct())
 
 
+def cluster_trends(clustered: DataFrame) -> DataFrame:
+    """Each cluster's games and upset rate per season, with its `share` of that season's games."""
+    seasons = clustered.groupBy(*CLUSTER, "season").agg(*upset_totals())
+    return seasons.withColumn("share", F.col("n_games") / F.sum("n_games").over(Window.partitionBy("season")))
+
+
 def cluster_seed_means(clustered: DataFrame) -> DataFrame:
     means = (F.avg(column).alias(f"avg_{column}") for column in ("dog_seed", "fav_seed", SEED_GAP))
     return clustered.groupBy(*CLUSTER).agg(F.count("*").alias("n_games"), *means)

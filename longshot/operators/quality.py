@@ -19,6 +19,12 @@ def preview_rows(table: DataFrame, order: Sequence[str], n: int = 5) -> DataFram
     return table.orderBy(*order).limit(n)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of several tables, counted in one query."""
+    stacked = union_labelled({name: table.select() for name, table in tables.items()}, "table_name")
+    return dict.fromkeys(tables, 0) | dict(stacked.groupBy("table_name").count().collect())
+
+
 def table_extent(table: DataFrame) -> DataFrame:
     """One row: a table's numbers of rows and columns, and its first and last season if it has seasons."""
     season = "season" if "season" in table.columns else "bigint(NULL)"

@@ -39,11 +39,35 @@ def funnel(games: DataFrame, stages: Mapping[str, Column], first_stage_no: int =
     return counts.selectExpr("*", "n_games - n_upsets AS n_non_upsets", "try_divide(n_upsets, n_games) AS upset_rate")
 
 
+def _seed_pairing() -> list[Column]:
+    return [F.least("w_seed", "l_seed").alias("fav_seed"), F.greatest("w_seed", "l_seed").alias("dog_seed")]
+
+
 def seed_pairing_upsets(games: DataFrame) -> DataFrame:
     """The upset rate and the underdog's mean margin for every pairing of seeds."""
-    pairing = (F.least("w_seed", "l_seed").alias("fav_seed"), F.greatest("w_seed", "l_seed").alias("dog_seed"))
     margin = F.expr("avg(if(upset = 1, w_score - l_score, l_score - w_score)) AS mean_dog_margin")
-    return filter_underdogs(games).groupBy(*pairing).agg(*upset_totals(), margin)
+    return filter_underdogs(games).groupBy(*_seed_pairing()).agg(*upset_totals(), margin)
+
+
+def tournament_surprise(games: DataFrame) -> DataFrame:
+    """Each tournament's upsets against those that its seed pairings usually bring.
+
+    `surprise` is the excess in standard deviations, and null if no game's outcome was in doubt.
+    """
+    cells = checkpoint(filter_underdogs(games).groupBy(*TOURNAMENT, *_seed_pairing()).agg(*upset_totals()))
+    usual = cells.groupBy("fav_seed", "dog_seed").agg(F.expr("sum(n_upsets) / sum(n_games) AS chance"))
+    excess, variance = "sum(n_upsets - n_games * chance)", "sum(n_games * chance * (1 - chance))"
+    # A seed has two digits, so fewer than five thousand pairings are broadcast.
+    return (
+        cells.join(F.broadcast(usual), ["fav_seed", "dog_seed"])
+        .groupBy(*TOURNAMENT)
+        .agg(
+            F.sum("n_games").alias("n_games"),
+            F.sum("n_upsets").alias("n_upsets"),
+            F.expr("sum(n_games * chance) AS expected_upsets"),
+            F.expr(f"try_divide({excess}, sqrt({variance})) AS surprise"),
+        )
+    )
 
 
 def upset_cube(games: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def seed_pairing_upsets(spark: SparkSession, source: str) -> DataFrame:
     return upsets.seed_pairing_upsets(Study.of(spark, source).seeded_games)
 
 
+@job
+def tournament_surprise(spark: SparkSession, source: str) -> DataFrame:
+    """Tell how many more or fewer upsets each tournament had than its pairings of seeds usually bring."""
+    return upsets.tournament_surprise(Study.of(spark, source).seeded_games)
+
+
 @job
 def upset_cube(spark: SparkSession, source: str) -> DataFrame:
     """Give upset rates by league, season and round, with every subtotal and the grand total."""

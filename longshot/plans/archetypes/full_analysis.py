@@ -11,7 +11,7 @@ from longshot.jobs import job
 from longshot.models.kmeans import KMeansSettings
 from longshot.models.scaling import standardize
 from longshot.operators import distributions, matchups, outcomes, profiling
-from longshot.operators.reshaping import union_labelled
+from longshot.operators.quality import row_counts
 from longshot.plans.analysis.matchups import build_matchups
 from longshot.plans.archetypes.reports import ArchetypeReports
 from longshot.runtime import run_together, small_frame
@@ -90,9 +90,8 @@ def analyse_matchups(
         F.count_if(matchups.has_underdog()).alias("underdog_games"),
         F.count_if(matchups.has_underdog() & matchups.has_all_features()).alias("model_games"),
     ).first()
-    tables = {name: table.select() for group in reports.values() for name, table in group.items()}
-    n_rows = dict(union_labelled(tables, "report").groupBy("report").count().collect())
-    listing = [(name, n_rows.get(name, 0), n_games[basis]) for basis, group in reports.items() for name in group]
+    n_rows = row_counts({name: table for group in reports.values() for name, table in group.items()})
+    listing = [(name, n_rows[name], n_games[basis]) for basis, group in reports.items() for name in group]
     return small_frame(spark, listing, "report string, n_rows bigint, n_games bigint")
 
 

@@ -101,6 +101,12 @@ def archetype_upset_rates(spark: SparkSession, source: str, settings: KMeansSett
     return archetypes.cluster_upset_rates(ArchetypeReports.of(spark, source, settings).clustered)
 
 
+@job
+def archetype_trends(spark: SparkSession, source: str, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
+    """Show how common and how dangerous each archetype was in every season, to see when a model has aged."""
+    return archetypes.cluster_trends(ArchetypeReports.of(spark, source, settings).clustered)
+
+
 @job
 def archetype_ranking(
     spark: SparkSession, source: str, settings: KMeansSettings = KMeansSettings(), names: dict[int, str] | None = None

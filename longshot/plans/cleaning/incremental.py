@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,10 +31,6 @@ _STORED = StructType(
 )
 
 
-def _moment(text: str) -> Column:
-    return F.to_timestamp_ntz(F.lit(text))
-
-
 def with_new_games(stored: DataFrame, arrivals: DataFrame, load: int) -> DataFrame:
     """Stored games and new ones together. Only the tournaments that get games have their rounds labelled anew."""
     touched = arrivals.select(*TOURNAMENT).distinct()
@@ -58,14 +54,15 @@ def incremental_clean_games(
     study = Study.of(spark, source)
     table = VersionedTable(spark, f"{target or new_folder(spark, 'incremental')}/tournament_games", "season")
 
-    load_no = F.lit(1) + sum((F.col("received_at") >= _moment(cutoff)).cast("int") for cutoff in cutoffs)
+    passed = (F.col("received_at") >= F.to_timestamp_ntz(F.lit(cutoff)) for cutoff in cutoffs)
     waiting = received_after(study.results, table.note.get("received_through"))
-    loads = waiting.groupBy(load_no).agg(F.min("received_at"), F.max("received_at"), F.collect_set(table.partition()))
+    waiting = waiting.withColumn("load", sum((each.cast("int") for each in passed), F.lit(1)))
+    games = checkpoint(study.with_names(study.with_seeds(waiting)))
+    loads = games.groupBy("load").agg(F.expr("string(max(received_at))"), F.collect_set(table.partition()))
 
     no_games = small_frame(spark, [], _STORED.toDDL())
-    for load, first, last, partitions in sorted(loads.collect()):
-        results = study.results.where(F.col("received_at").between(_moment(str(first)), _moment(str(last))))
-        arrivals = checkpoint(study.with_names(study.with_seeds(results)).drop("received_at"))
+    for load, last_arrival, partitions in sorted(loads.collect()):
+        arrivals = games.where(F.col("load") == load).drop("load", "received_at")
         stored = table.read(partitions) if table.version else no_games
-        table.replace(with_new_games(stored, arrivals, load), load=load, received_through=str(last))
+        table.replace(with_new_games(stored, arrivals, load), load=load, received_through=last_arrival)
     return (table.read() if table.version else no_games).drop("day_num")

@@ -8,18 +8,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from longshot.functions.tournament import upset_totals
 from longshot.jobs import job
 from longshot.operators import corrections, matchups
 from longshot.operators.cleaning import filter_seasons
 from longshot.operators.merging import drop_repeats, upsert
+from longshot.operators.quality import row_counts
 from longshot.operators.reshaping import union_labelled
-from longshot.plans.cleaning.tables import TOURNAMENT_INPUTS, write_games, write_seeds, write_steps
+from longshot.plans.cleaning.tables import TOURNAMENT_INPUTS
 from longshot.plans.study import Study
 from longshot.rules import FETCHED_SEASONS, STAT_KEY, STUDY_SEASONS, TOURNAMENT
-from longshot.runtime import checkpoint, new_folder, run_together, small_frame
+from longshot.runtime import checkpoint, new_folder, run_together
+from longshot.schemas import CLEAN
 from longshot.sources import responses
 from longshot.sources.deliveries import RESULT_FILES, TEAM_FILES, bad_lines, check_lines
 from longshot.sources.storage import Journal
@@ -34,7 +35,7 @@ REPORTED_FEATURES = ("diff_sos", "diff_adj_oe", "diff_bench")
 
 
 class Stages:
-    """The stages of one refresh. A stage counts as finished only once the journal lists its tables.
+    """The stages of one refresh. A stage counts as finished only once the journal lists its row counts.
 
     Opening a target resumes its last refresh if that is unfinished, and else begins the next one
     in a folder of its own, so the tables of the last finished refresh stay readable throughout.
@@ -51,24 +52,15 @@ class Stages:
     def run(self, stage: str, write: Callable[[TableFolder], Tables]) -> Tables:
         """A stage's tables as stored. `write` is called to make them unless the stage has finished before."""
         output = TableFolder(self._spark, f"{self._folder}/{stage}")
-        if recorded := self._state["stages"].get(stage):
+        if stage in self._state["stages"]:
             log.info("Stage %s has already finished", stage)
-            return {name: self._reopen(output, name, **record) for name, record in recorded.items()}
+            return {name: output.read_as_stored(name) for name in self._state["stages"][stage]}
         tables = write(output)
-        rows = union_labelled({name: table.select() for name, table in tables.items()}, "table_name")
-        counts = dict(rows.groupBy("table_name").count().collect())
-        self._state["stages"][stage] = {
-            name: {"n_rows": counts.get(name, 0), "columns": table.schema.toDDL()} for name, table in tables.items()
-        }
+        self._state["stages"][stage] = row_counts(tables)
         self._journal.add(self._state)
-        log.info("Stage %s wrote %s", stage, counts)
+        log.info("Stage %s wrote %s", stage, self._state["stages"][stage])
         return tables
 
-    def _reopen(self, output: TableFolder, name: str, n_rows: int, columns: str) -> DataFrame:
-        if not n_rows:
-            return small_frame(self._spark, [], columns)
-        return self._spark.read.schema(StructType.fromDDL(columns)).parquet(output.path_of(name))
-
 
 def merge_stage(raw: TableFolder, output: TableFolder) -> Tables:
     """Write corrected copies of the raw tables, and set aside whatever could not be merged."""
@@ -98,12 +90,8 @@ def clean_stage(raw: TableFolder, merged: Mapping[str, DataFrame], output: Table
     """Write the clean tables. Merged results have lost their file order, so team ids order a day's games."""
     inputs = {**merged, "seedings": raw["seedings"], "name_crosswalk": raw["name_crosswalk"]}
     study = Study(inputs, numbered=True, tie_break=("w_team_id", "l_team_id"))
-    steps = {
-        "tournament_games": partial(write_games, study, output),
-        "tournament_seeds": partial(write_seeds, study, output),
-        **write_steps(study.stat_tables, output),
-    }
-    return run_together(raw.spark, steps)
+    games = study.games.select(CLEAN["tournament_games"].names)
+    return output.write_all({"tournament_games": games, "tournament_seeds": study.seeds, **study.stat_tables})
 
 
 def feature_stage(clean: Mapping[str, DataFrame], output: TableFolder) -> Tables:

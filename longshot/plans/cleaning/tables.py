@@ -28,14 +28,14 @@ TOURNAMENT_INPUTS = ("game_results", "seedings", "team_list", "name_crosswalk")
 TOURNAMENT_TABLES = ("tournament_games", "tournament_seeds")
 
 
-def write_seeds(study: Study, output: TableFolder) -> DataFrame:
+def _write_seeds(study: Study, output: TableFolder) -> DataFrame:
     malformed = study.seedings.where(~is_seed_code("seed_code")).agg(F.count("*"), F.max("seed_code")).first()
     if malformed[0]:
         log.warning("%d seedings have a malformed seed code, such as %r", *malformed)
     return output.write_csv_parquet("tournament_seeds", study.seeds, made_from=study.seedings).rows
 
 
-def write_games(study: Study, output: TableFolder) -> DataFrame:
+def _write_games(study: Study, output: TableFolder) -> DataFrame:
     table = study.games.select(CLEAN["tournament_games"].names)
     games = output.write_csv_parquet("tournament_games", table, made_from=study.results).rows
     unknown = F.expr(f"count(DISTINCT if(round_name = '{UNKNOWN}', league_id, NULL), season) AS n_unknown")
@@ -46,7 +46,7 @@ def write_games(study: Study, output: TableFolder) -> DataFrame:
     return games
 
 
-def write_steps(tables: dict[str, DataFrame], output: TableFolder) -> dict[str, Callable[[], DataFrame]]:
+def _write_steps(tables: dict[str, DataFrame], output: TableFolder) -> dict[str, Callable[[], DataFrame]]:
     """For `run_together`: one step per table that writes both copies and returns the table as read back."""
 
     def write(name: str) -> DataFrame:
@@ -65,9 +65,9 @@ def write_clean_tables(raw: TableFolder, output: TableFolder) -> dict[str, DataF
     raw.require(*TOURNAMENT_INPUTS, *(f"raw_{name}" for name in PRUNED_COLUMNS))
     study = Study(raw, numbered=True)
     steps = {
-        "tournament_games": partial(write_games, study, output),
-        "tournament_seeds": partial(write_seeds, study, output),
-        **write_steps({**_stat_tables(raw), "team_name_mapping": raw["name_crosswalk"]}, output),
+        "tournament_games": partial(_write_games, study, output),
+        "tournament_seeds": partial(_write_seeds, study, output),
+        **_write_steps({**_stat_tables(raw), "team_name_mapping": raw["name_crosswalk"]}, output),
     }
     return run_together(raw.spark, steps)
 
@@ -75,20 +75,20 @@ def write_clean_tables(raw: TableFolder, output: TableFolder) -> dict[str, DataF
 @job
 def clean_seeds(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write and return `tournament_seeds`: parsed seed codes, the provider's team names and their keys."""
-    return write_seeds(Study.of(spark, source), output_folder(spark, target, "clean"))
+    return _write_seeds(Study.of(spark, source), output_folder(spark, target, "clean"))
 
 
 @job
 def clean_games(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write and return `tournament_games`: results with ids, seeds, names, rounds, upset flags and keys."""
-    return write_games(Study.of(spark, source, numbered=True), output_folder(spark, target, "clean"))
+    return _write_games(Study.of(spark, source, numbered=True), output_folder(spark, target, "clean"))
 
 
 @job
 def clean_stat_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write the four provider tables trimmed to ranks and keyed by team and season; list each row's ranks."""
     output = output_folder(spark, target, "clean")
-    written = run_together(spark, write_steps(_stat_tables(TableFolder(spark, source)), output))
+    written = run_together(spark, _write_steps(_stat_tables(TableFolder(spark, source)), output))
 
     def listing(table: DataFrame) -> DataFrame:
         ranks = ", ".join(f"`{column}`" for column in table.columns if column.startswith("rank_"))

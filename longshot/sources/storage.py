@@ -49,6 +49,7 @@ class Location:
             raise FileExistsError(f"Another writer has already made {self._path.toString()}")
 
     def remove_on_exit(self) -> None:
+        """Only for a scratch folder that this run has just made under a name of its own."""
         self._files.deleteOnExit(self._path)
 
 

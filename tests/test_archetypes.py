@@ -38,7 +38,7 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def tables(spark, small_source, folder):
     plain = ("archetype_upset_rates", "archetype_significance", "score_new_season", "bracket_cheat_sheet")
-    options = dict.fromkeys((*CLUSTER_REPORTS, *plain), {}) | {
+    options = dict.fromkeys((*CLUSTER_REPORTS, *plain, "archetype_trends"), {}) | {
         "run_analysis": {"target": str(folder / "reports")},
         "fit_archetype_model": {"model": str(folder / "model")},
         "archetype_ranking": {"names": {0: "The Many"}},
@@ -100,6 +100,12 @@ def test_seed_means(reports, games):
     np.testing.assert_allclose(by_cluster(reports["archetype_seed_means"]).iloc[:, 1:], expected)
 
 
+def test_trends(reports, games):
+    found = reports["archetype_trends"].pivot(index="cluster_id", columns="season")
+    np.testing.assert_allclose(found.share, pd.crosstab(games.cluster_id, games.season, normalize="columns"))
+    np.testing.assert_allclose(found.upset_rate, games.pivot_table("upset", "cluster_id", "season"))
+
+
 def test_top_features(reports, centres):
     for cluster, top in reports["archetype_top_features"].sort_values("feature_rank").groupby("cluster_id"):
         assert top.feature.tolist() == centres.loc[cluster].abs().nlargest(5).index.tolist()

@@ -116,7 +116,7 @@ def test_a_refresh_resumes_at_its_first_unfinished_stage(spark, tiny_source, tmp
     assert_same_rows(refresh.refresh_end_to_end(spark, source, target), defined_result("refresh_end_to_end", source))
     stages = Journal(spark, f"{target}/journal").read()["stages"]
     assert list(stages) == ["merge", "clean", "features", "report"]
-    assert stages["merge"]["game_results"]["n_rows"] == defined_result("merge_result_corrections", source).num_rows
+    assert stages["merge"]["game_results"] == defined_result("merge_result_corrections", source).num_rows
 
 
 def test_sketches_of_new_seasons_are_added_to_the_stored_ones(spark, tmp_path):
