@@ -30,5 +30,5 @@ def _with_prerequisites(name: str) -> list[str]:
 
 def definition(name: str) -> str:
     """One self-contained query for the definition of that name."""
-    steps = (f"{each} AS (\n{_texts()[each]})" for each in dict.fromkeys(_with_prerequisites(name)))
+    steps = (f"{each} AS MATERIALIZED (\n{_texts()[each]})" for each in dict.fromkeys(_with_prerequisites(name)))
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -14,12 +14,18 @@ scores AS (
     FROM measured
     WHERE isfinite(v)
     WINDOW peers AS (PARTITION BY league_id, season, measure)
+),
+roles AS (
+    SELECT game_id, upset, season, unnest([dog_team, fav_team]) AS team_name, unnest([1, -1]) AS direction
+    FROM underdog_games
+),
+gaps AS (
+    SELECT measure, upset, sum(direction * score) AS gap
+    FROM roles JOIN scores USING (team_name, season)
+    GROUP BY game_id, measure, upset
+    HAVING count(*) = 2
 )
-SELECT dog.measure, count(*) AS n_games,
-    avg(dog.score - fav.score) FILTER (upset = 1) AS upset_mean,
-    avg(dog.score - fav.score) FILTER (upset = 0) AS non_upset_mean,
-    upset_mean - non_upset_mean AS mean_diff
-FROM underdog_games AS g
-JOIN scores AS dog ON dog.team_name = dog_team AND dog.season = g.season
-JOIN scores AS fav ON fav.team_name = fav_team AND fav.season = g.season AND fav.measure = dog.measure
-GROUP BY dog.measure
+SELECT measure, count(*) AS n_games, avg(gap) FILTER (upset = 1) AS upset_mean,
+    avg(gap) FILTER (upset = 0) AS non_upset_mean, upset_mean - non_upset_mean AS mean_diff
+FROM gaps
+GROUP BY measure
