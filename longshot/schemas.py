@@ -78,9 +78,6 @@ RAW = {
     "csv_drops": schema(file_id=INTEGER, league_id=INTEGER, file_kind=TEXT, landed_at=TIME, file_text=TEXT),
 }
 
-# The raw tables in which every row holds a whole document, with their ids.
-DOCUMENT_IDS = {"api_responses": "response_id", "csv_drops": "file_id"}
-
 
 def _values_and_fetch_details(table: str) -> tuple[str, ...]:
     return (*(field.name for field in RAW[table] if field.dataType == NUMBER), "data_through", "request_year")

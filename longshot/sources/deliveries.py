@@ -17,6 +17,7 @@ from longshot.functions.csv_text import CSV_INTEGER, CSV_NUMBER, split_fields, s
 from longshot.schemas import INTEGER, RAW, without
 
 LINE_ORDER = ("landed_at", "file_id", "line_no")
+LINES_PER_PORTION = 5_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +35,30 @@ RESULT_FILES = FileKind(
 TEAM_FILES = FileKind("teams", without(RAW["team_list"], "league_id"), ("team_id",))
 
 
-def _open_files(deliveries: DataFrame) -> DataFrame:
-    files = deliveries.withColumn("lines", split_lines("file_text")).drop("file_text")
-    return files.withColumn("header", split_fields("lines[0]"))
+def _in_portions(deliveries: DataFrame) -> DataFrame:
+    """Files cut into portions of `lines` that follow `lines_before` others, each with its file's `header_line`.
+
+    Portions are dealt out separately, so one very large file is checked by many tasks.
+    """
+    starts = f"sequence(0, size(lines) - 1, {LINES_PER_PORTION})"
+    portion = f"struct(start AS lines_before, slice(lines, start + 1, {LINES_PER_PORTION}) AS lines)"
+    origin = deliveries.drop("file_text").columns
+    return (
+        deliveries.where("file_text IS NOT NULL")
+        .withColumn("lines", split_lines("file_text"))
+        .selectExpr(*origin, "lines[0] AS header_line", f"inline(transform({starts}, start -> {portion}))")
+        .repartition("file_id", "lines_before")
+        .withColumn("header", split_fields("header_line"))
+    )
+
+
+def _numbered_lines(portions: DataFrame) -> DataFrame:
+    """One row per non-empty line, with its `line_no` from 1, its `line_text` and its `fields`."""
+    return (
+        portions.selectExpr("*", "posexplode_outer(lines) AS (line_no, line_text)")
+        .where("line_text != ''")
+        .withColumns({"line_no": F.expr("lines_before + line_no + 1L"), "fields": split_fields("line_text")})
+    )
 
 
 def check_lines(deliveries: DataFrame, kind: FileKind) -> DataFrame:
@@ -48,12 +70,10 @@ def check_lines(deliveries: DataFrame, kind: FileKind) -> DataFrame:
     names = kind.schema.names
     places = ", ".join(f"int(array_position(header, '{name}')) - 1 AS {name}" for name in names)
     origin = ("file_id", "league_id", "landed_at")
+    portions = _in_portions(deliveries.where(F.col("file_kind") == kind.name))
     texts = (
-        _open_files(deliveries.where(F.col("file_kind") == kind.name))
-        .selectExpr(*origin, "lines", "array_size(header) AS width", f"struct({places}) AS places")
-        .selectExpr(*origin, "width", "places", "posexplode_outer(lines) AS (line_index, line_text)")
-        .where("line_index > 0 AND line_text != ''")
-        .withColumn("fields", split_fields("line_text"))
+        _numbered_lines(portions.selectExpr("*", "array_size(header) AS width", f"struct({places}) AS places"))
+        .where("line_no > 1")
         .selectExpr("*", *(f"nullif(get(fields, places.{name}), '') AS {name}" for name in names))
     )
     mistyped = " OR ".join(f"NOT {matches(each.name, CSV_INTEGER)}" for each in kind.schema if each.dataType == INTEGER)
@@ -67,7 +87,7 @@ def check_lines(deliveries: DataFrame, kind: FileKind) -> DataFrame:
         for field in kind.schema
     )
     return texts.withColumn("problem", problem).selectExpr(
-        *origin, "line_index + 1L AS line_no", "line_text", *values, "problem"
+        *origin, "line_no", "line_text", *values, "problem"
     )
 
 
@@ -81,19 +101,16 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def infer_columns(deliveries: DataFrame) -> DataFrame:
     """One row per file and header field, with the narrowest type that fits all its well-shaped lines."""
+    fits_header = "header_line != '' AND array_size(fields) = array_size(header)"
     # The header line takes part without values, so that a file with nothing else still has its columns.
     cells = (
-        _open_files(deliveries)
-        .selectExpr("file_id", "lines", "if(lines[0] = '', NULL, header) AS header")
-        .selectExpr("file_id", "header", "posexplode_outer(lines) AS (line_index, line_text)")
-        .where("line_text != ''")
-        .withColumn("fields", split_fields("line_text"))
-        .selectExpr("*", "posexplode(if(array_size(fields) = array_size(header), fields, NULL)) AS (place, text)")
-        .withColumn("value", F.expr("if(line_index > 0, nullif(text, ''), NULL)"))
+        _numbered_lines(_in_portions(deliveries))
+        .selectExpr("*", f"posexplode(if({fits_header}, fields, NULL)) AS (place, text)")
+        .withColumn("value", F.expr("if(line_no > 1, nullif(text, ''), NULL)"))
     )
     return cells.groupBy("file_id", F.expr("place + 1L AS column_no"), F.expr("header[place] AS column_name")).agg(
         F.expr("count(value) AS n_values"),
-        F.expr("count_if(line_index > 0 AND value IS NULL) AS n_empty"),
+        F.expr("count_if(line_no > 1 AND value IS NULL) AS n_empty"),
         F.expr(
             f"CASE WHEN every({matches('value', CSV_INTEGER)}) THEN 'bigint' "
             f"WHEN every({matches('value', CSV_NUMBER)}) THEN 'double' "

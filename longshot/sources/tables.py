@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from longshot.runtime import new_folder, run_together, small_frame, spread, store
-from longshot.schemas import DECLARED, DOCUMENT_IDS
+from longshot.schemas import DECLARED
 from longshot.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,7 @@ class TableFolder:
             table = self.spark.read.schema(DECLARED[name]).parquet(path)
         else:
             table = self.read_as_stored(name).select(DECLARED[name].names)
-        return spread(table, DOCUMENT_IDS[name]) if name in DOCUMENT_IDS else table
+        return spread(table, "response_id") if name == "api_responses" else table
 
     def read_as_stored(self, name: str, file_format: str | None = None) -> DataFrame:
         """A table with the columns that its files really have, from Parquet if there is a choice."""

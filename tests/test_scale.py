@@ -13,6 +13,8 @@ from longshot.operators.merging import drop_repeats, latest
 from longshot.plans.ingest.answers import parse_ratings_responses
 from longshot.plans.study import Study
 from longshot.rules import STUDY_SEASONS
+from longshot.sources.deliveries import RESULT_FILES, check_lines
+from tests.samples import delivery, raw_frame
 
 
 def final_plan(frame):
@@ -75,6 +77,13 @@ def test_a_hot_tournament_is_ordered_by_many_tasks(hot_games, step):
     assert largest_share(step(hot_games)) < 0.2
 
 
+def test_one_huge_file_is_checked_by_many_tasks(cluster):
+    text = "season,w_team_id,l_team_id\n" + "".join(f"2020,{line_no},1\n" for line_no in range(2, 200_001))
+    lines = check_lines(raw_frame(cluster, "csv_drops", [delivery(1, text)]), RESULT_FILES)
+    assert lines.selectExpr("count(*)", "count_if(line_no = w_team_id)").first() == (199_999, 199_999)
+    assert largest_share(lines.select("problem")) < 0.2
+
+
 def test_copies_are_dropped_before_the_shuffle(hot_games):
     for reduced in (drop_repeats(hot_games, ["league_id"]), latest(hot_games, ["league_id"], ["row_id"])):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", final_plan(reduced))
