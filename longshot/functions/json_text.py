@@ -18,7 +18,8 @@ JSON_NUMBER = JSON_INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 ANY_OBJECT = "map<string,string>"
 
 _SEAL = f"seal_{uuid.uuid4().hex}"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional so that a cut-off string is passed over once, not once per quote in it.
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -65,7 +66,7 @@ def last_values(entries: str) -> Column:
 
 def mark_strings(text: str) -> Column:
     """Put an `s` at the start of every key and string, so that `"12"` and `12` stay apart once parsed."""
-    return F.regexp_replace(F.expr(text), _JSON_STRING, '"s$1"')
+    return F.regexp_replace(F.expr(text), _JSON_STRING, '"s$1')
 
 
 def unmark(text: str) -> Column:

@@ -85,7 +85,11 @@ def pick_rule_backtest(games: DataFrame, features: Sequence[str] = CURATED_DIFFE
 
 
 def measure_scores(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each team's modelled measures as z-scores within its league and season, from the raw provider tables."""
+    """Each team's modelled measures as z-scores within its league and season, from the raw provider tables.
+
+    A measure that is constant there scores 0, and one that is not finite is missing. A team that
+    the tables place in different leagues has a row for each, and no measure is in more than one.
+    """
 
     def finite_values(table: str) -> DataFrame:
         own = (name for name in COMPARED_MEASURES[table] if name in MODELLED_MEASURES)

@@ -64,7 +64,8 @@ def test_an_undocumented_schema_is_inferred_from_all_seasons(spark, tmp_path):
 def test_drift_tells_quoted_from_bare_values(spark, tmp_path):
     body = '[{"x": 1}, {"x": "1"}, {"x": "say \\"s\\""}, {"x": 1, "x": null}, '
     body += '{"x": {"y": 1, "y": 2}}, {"x": -1e999}, {}]'
-    source = write_raw(tmp_path, api_responses=[answer(1, body), answer(2, "[{}]", request_year=1990)])
+    answers = [answer(1, body), answer(2, "[{}]", request_year=1990), answer(3, '[{"cut": "' + '\\"' * 200_000)]
+    source = write_raw(tmp_path, api_responses=answers)
     assert rows_of(response_schema_drift(spark, source)) == [
         ("ratings", 1990, "x", 1, 1, 0, 0, 0, 0),
         ("ratings", 2020, "x", 7, 1, 1, 2, 2, 1),

@@ -9,6 +9,7 @@ from longshot.models.bootstrap import bootstrap_mean_gaps
 from longshot.operators import distributions, outcomes, profiling
 from longshot.runtime import small_frame
 from tests.comparing import assert_same_rows, rows_of
+from tests.samples import raw_frame
 
 NAMES = ("ranks", "shares", "wide", "echo", "constant", "absent")
 
@@ -122,6 +123,24 @@ def test_small_samples_are_tested_against_the_t_distribution(spark):
     ]
 
 
+def test_measure_gaps_take_constants_missing_values_and_disputed_leagues(spark):
+    def table(name, league_id, **measures):
+        rows = [dict(zip(measures, values, strict=True)) for values in zip(*measures.values(), strict=True)]
+        teams = [{"league_id": league_id, "season": 2020, "team_name": team} for team in "ABC"]
+        return raw_frame(spark, f"raw_{name}", [team | row for team, row in zip(teams, rows, strict=True)] * 2)
+
+    scores = outcomes.measure_scores(
+        {
+            "ratings": table("ratings", 1, luck=[0.1, 0.1, 0.1], sos=[1.0, 3.0, float("inf")]),
+            "four_factors": table("four_factors", 1, adj_oe=[float("nan"), 1.0, 2.0]),
+            "height": table("height", 2, bench=[30.0, 10.0, None]),
+        }
+    )
+    game = small_frame(spark, [(2020, "A", "B", 1)], "season long, dog_team string, fav_team string, upset long")
+    gaps = outcomes.measure_gaps(game, scores).where("n_games > 0")
+    assert rows_of(gaps, "measure", "n_games", "upset_mean") == [("bench", 1, 2), ("luck", 1, 0), ("sos", 1, -2)]
+
+
 def test_bootstrap_intervals_match_theory_under_any_partitioning(games, table):
     features = ["ranks", "shares", "echo", "absent"]
     intervals = bootstrap_mean_gaps(games, "row_id", features).toArrow()
