@@ -52,6 +52,10 @@ class Location:
         """Only for a scratch folder that this run has just made under a name of its own."""
         self._files.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Only for a scratch folder that this run has made under a name of its own."""
+        self._files.delete(self._path, True)
+
 
 class Journal:
     """JSON entries numbered from 1 in a folder. Entries are only added, each in one atomic step.
