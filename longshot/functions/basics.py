@@ -13,6 +13,11 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def quoted(name: str) -> str:
+    """A reference to a column whose name may hold dots, blanks or backticks."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def round_half_even(value: Column, places: int) -> Column:
     """Round for display as NumPy does. Adding zero turns a negative zero into a plain one."""
     return F.rint(value * 10**places) / 10**places + 0.0
