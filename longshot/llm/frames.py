@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from longshot.functions.basics import quoted
 from longshot.runtime import new_folder
 from longshot.sources.storage import Location
 
@@ -23,13 +24,13 @@ def row_key() -> Column:
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of the struct `result` as columns, in place of any that have their names."""
     names = rows.select(result.alias("result")).select("result.*").columns
-    others = [f"`{name.replace('`', '``')}`" for name in rows.drop(*names).columns]
+    others = map(quoted, rows.drop(*names).columns)
     return rows.select(F.struct(*others).alias("given"), result.alias("result")).select("given.*", "result.*")
 
 
 def with_results(docs: DataFrame, results: DataFrame, key: Column | None = None) -> DataFrame:
     """Add the columns of `results`, which has one row per `row_key`, to the documents that have that key."""
-    given = [f"`{name.replace('`', '``')}`" for name in docs.drop(*results.drop("row_key").columns).columns]
+    given = map(quoted, docs.drop(*results.drop("row_key").columns).columns)
     keyed = docs.select((row_key() if key is None else key).alias("row_key"), F.struct(*given).alias("given"))
     return keyed.join(results, "row_key", "left").select("given.*", *results.drop("row_key").columns)
 
