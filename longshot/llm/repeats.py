@@ -78,11 +78,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_segments(texts: pa.Array, window: int, key_length: int) -> tuple[np.ndarray, ...]:
-    """The text number, start, end and key of every segment. Each window lies in exactly one."""
+    """The text number, start, end, number of anchors and key of every segment. Each window lies in exactly one."""
     data, bounds = text_bytes(texts)
     n_windows, choices = len(data) - window + 1, window - key_length + 1
     if n_windows <= 0:
-        return tuple(np.empty((4, 0), np.int64))
+        return tuple(np.empty((5, 0), np.int64))
     octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     moves, anchors = [], []
     for first in range(0, n_windows, _WINDOWS_AT_ONCE):
@@ -106,23 +106,25 @@ def find_segments(texts: pa.Array, window: int, key_length: int) -> tuple[np.nda
     # In periodic text the anchor moves all the time while the key stays the same.
     since_new_key = starts - np.maximum.accumulate(starts * opens_run(numbers, keys))
     opens = opens_run(numbers, keys, since_new_key // MAX_WINDOWS_PER_SEGMENT)
+    n_anchors = np.add.reduceat(opens | opens_run(anchors), np.flatnonzero(opens), dtype=np.int64)
     starts, numbers, keys = starts[opens], numbers[opens], keys[opens]
     ends = np.minimum(np.append(starts[1:], len(data))[: len(starts)] + window - 1, bounds[numbers + 1])
-    return numbers, starts - bounds[numbers], ends - bounds[numbers], keys.view(np.int64) & ~1
+    return numbers, starts - bounds[numbers], ends - bounds[numbers], n_anchors, keys.view(np.int64) & ~1
 
 
 def _shared_segments(texts: DataFrame, n_bytes: int, window: int, key_length: int) -> DataFrame:
     """Cut the segments whose key occurs twice out of `texts` (`row_key`, `start`, binary `text`)."""
 
     def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        numbers, _, _, keys = find_segments(batch["text"], window, key_length)
-        return batch["owner"].to_numpy()[numbers], keys
+        numbers, _, _, n_anchors, keys = find_segments(batch["text"], window, key_length)
+        times = np.minimum(n_anchors, 2)
+        return np.repeat(batch["owner"].to_numpy()[numbers], times), np.repeat(keys, times)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_portions(batches):
             found = find_segments(batch["text"], window, key_length)
             shared = np.isin(found[-1], batch["keys"].flatten().to_numpy())
-            numbers, starts, ends, keys = (column[shared] for column in found)
+            numbers, starts, ends, _, keys = (column[shared] for column in found)
             wholes = batch["text"].to_pylist()
             pieces = [wholes[number][start:end] for number, start, end in zip(numbers, starts, ends, strict=True)]
             columns = [batch["row_key"].take(numbers), batch["start"].to_numpy()[numbers] + starts, keys]
