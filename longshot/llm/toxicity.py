@@ -218,11 +218,26 @@ def _choose_cues(word_uses: DataFrame, toxic_share: float, n_cues: int) -> list[
     return cues
 
 
+def _padded(cues: list[str]) -> Column:
+    """A sentence's `words` with one more letter in each cue: a doubled one or any other, as a hash decides."""
+
+    def pad(word: Column) -> Column:
+        def draw(salt: int, choices: Column | int) -> Column:
+            return F.pmod(F.hash(F.col("words"), word, F.lit(salt)), F.lit(choices))
+
+        place = draw(0, F.length(word)) + 1
+        letter = F.when(draw(1, 2) == 0, F.substring(word, place, 1)).otherwise(F.char(ord("a") + draw(2, 26)))
+        return F.when(word.isin(cues), F.overlay(word, letter, place, 0)).otherwise(word)
+
+    return F.transform("words", pad)
+
+
 def fit_documents(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Train from `labels` (`doc_id`, `toxic`) that mark whole `docs` (`doc_id`, `text`).
 
     Every sentence of a clean text is a clean example. In a toxic text, the sentences with a cue word
-    are toxic examples and the others are not used. The landmarks are the cues and the commonest words.
+    are toxic examples, once as they are and once with a letter slipped into each cue; the others are
+    not used. The landmarks are the cues and the commonest words.
 
     Labels other than 0 and 1 are ignored, and of conflicting ones the toxic wins. Copies of a text
     count once. Without toxic examples the model calls everything clean.
@@ -247,6 +262,7 @@ def fit_documents(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
         background = [row.word for row in common.select("word").take(settings.n_landmarks - len(cues))]
         sentences = sample.selectExpr("toxic", "explode(sentences) AS words")
         examples = sentences.where((F.col("toxic") == 0) | F.exists("words", lambda word: word.isin(cues)))
+        examples = examples.union(examples.where("toxic = 1").withColumn("words", _padded(cues)))
         model = fit_sentences(examples, Landmarks(cues + background, settings.kernel), settings)
         calibration = _fit_linear(*_collect_examples(sample, model.evidence(), _N_EVIDENCE), _logistic, ridge=1.0)
     return replace(model, calibration=tuple(calibration.tolist()))
