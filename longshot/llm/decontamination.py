@@ -68,7 +68,8 @@ def _matches(block: DataFrame, window: int) -> Column:
     """A text's number of words and its matches with one block of items."""
     table = block.toArrow()
     item_words = Words.of(table["text"].combine_chunks(), BETWEEN_PUNCTUATION)
-    sent = block.sparkSession.sparkContext.broadcast((table["item_id"].combine_chunks(), item_words, *item_words.encoded()))
+    prepared = table["item_id"].combine_chunks(), item_words, *item_words.encoded()
+    sent = block.sparkSession.sparkContext.broadcast(prepared)
 
     def search_shard(texts: pa.Array) -> pa.Array:
         item_ids, items, item_places, item_spellings = sent.value

@@ -186,7 +186,7 @@ def _place_cells(table: Element, style: _Style) -> list[list[_Cell]]:
                 while taken_until.get(start, 0) > number:
                     start += 1
                 end = start + min(max(_number(cell, "colspan", 1), 1), MAX_CELL_SPAN)
-                taken_until |= dict.fromkeys(range(start, end), number + min(_number(cell, "rowspan", 1), MAX_CELL_SPAN))
+                taken_until |= dict.fromkeys(range(start, end), number + _number(cell, "rowspan", 1))
                 if lines := _Flow().add_content(cell, cell_style).lines():
                     cells.append(_Cell(start, end, lines))
                 start = end

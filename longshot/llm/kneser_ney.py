@@ -281,7 +281,8 @@ class KneserNey:
             for batch in text_portions(batches):
                 numbers, first, middle, last = vocabulary.value.trigrams(batch)
                 owners, shards = batch["owner"].to_numpy()[numbers], vocabulary.value.shard(middle, scramble(first))
-                yield pack(first_task.value[shards] + owners % np.diff(first_task.value)[shards], owners, first, middle, last)
+                tasks = first_task.value[shards] + owners % (first_task.value[shards + 1] - first_task.value[shards])
+                yield pack(tasks, owners, first, middle, last)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for trigram_blocks, bigram_blocks, requests in _by_task(batches):
@@ -291,12 +292,14 @@ class KneserNey:
                 for blocks in requests:
                     owners, first, middle, last = unpack(blocks, [np.int64, np.int32, np.int32, np.int32])
                     lower = bigrams.interpolate(_gram(middle, last), unigrams.value[last])
-                    chances = trigrams.interpolate(_gram(first, middle, last), lower) / vocabulary.value.n_spellings[last]
+                    chances = trigrams.interpolate(_gram(first, middle, last), lower)
+                    chances /= vocabulary.value.n_spellings[last]
                     # Whole millionths add up to the same sum in any order.
                     surprise, bounds = np.rint(-1e6 * np.log(chances)).astype(np.int64), run_bounds(owners)
                     is_end = last == 2 * vocabulary.value.language_of[last]
                     sums = [np.add.reduceat(each, bounds[:-1], dtype=np.int64) for each in (surprise, is_end)]
-                    yield pa.record_batch([owners[bounds[:-1]], *sums, np.diff(bounds)], ["row_key", "surprise", "ends", "n"])
+                    columns = [owners[bounds[:-1]], *sums, np.diff(bounds)]
+                    yield pa.record_batch(columns, ["row_key", "surprise", "ends", "n"])
 
         requests = _texts(docs).mapInArrow(ask, BLOCKS).withColumn("kind", F.lit(_REQUESTS))
         sums = (

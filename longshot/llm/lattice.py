@@ -127,7 +127,8 @@ def _visits(settings: LatticeSettings, batches: Iterator[pa.RecordBatch]) -> Ite
     for batch in batches:
         cells = hash_cells(batch["embedding"], settings) ^ batch["scope"].to_numpy()[:, None, None]
         rows, table, probe = np.indices(cells.shape, np.int32).reshape(3, -1)
-        yield pa.record_batch({"node": batch["node"].take(rows), "cell": cells.ravel(), "table": table, "home": probe == 0})
+        columns = [batch["node"].take(rows), cells.ravel(), table, probe == 0]
+        yield pa.record_batch(columns, ["node", "cell", "table", "home"])
 
 
 def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -216,10 +217,11 @@ def near_duplicate_vectors(vectors: DataFrame, settings: LatticeSettings = Latti
     identity = F.when(usable, F.struct(F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label")))
     rows = vectors.select("vec_id", "embedding", F.xxhash64("label").alias("scope"), identity.alias("identity"))
     with Scratch(vectors.sparkSession) as scratch:
-        nodes = rows.where("identity IS NOT NULL").groupBy("identity", "scope", "embedding").agg(F.count("*").alias("n_copies"))
+        copies = rows.where("identity IS NOT NULL").groupBy("identity", "scope", "embedding")
+        nodes = copies.agg(F.count("*").alias("n_copies"))
         nodes = scratch.keep(number_rows(nodes, ["identity"], "node"))
         visits = nodes.mapInArrow(partial(_visits, settings), "node bigint, cell bigint, table int, home boolean")
-        tiles = _tiles(scratch.keep(visits), settings.tile_size).join(nodes.select("node", "embedding", "n_copies"), "node")
+        tiles = _tiles(scratch.keep(visits), settings.tile_size).join(nodes.drop("identity", "scope"), "node")
         tiles = tiles.repartition("tile").sortWithinPartitions("tile")
         found = scratch.keep(tiles.mapInArrow(partial(_verify, settings), "node bigint, other bigint, n_links bigint"))
 

@@ -44,7 +44,7 @@ STANDARD_NOTICES = (
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     Notice("apache-2", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
     Notice("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Notice("gpl", "licensed under the GNU General Public License"),
     Notice("gpl", "terms of the GNU General Public License", exact=True),
@@ -106,12 +106,14 @@ def scan_licenses(docs: DataFrame, settings: LicenseSettings = LicenseSettings()
     """
     k = settings.gram_words
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    worded = docs.select("doc_id", row_key().alias("row_key"), F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
+    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    worded = docs.select("doc_id", row_key().alias("row_key"), words.alias("words"))
     gram = [F.get("words", F.col("start") + step) for step in range(k)]
     document = "row_key", "doc_id", "n_words"
     # Start -1 has no gram. It carries the row itself through the voting, whether or not it has votes.
     votes = (
-        worded.selectExpr("*", "bigint(size(words)) AS n_words", f"explode(sequence(-1, greatest(size(words) - {k}, -1))) AS start")
+        worded.withColumn("n_words", F.size("words").cast("long"))
+        .withColumn("start", F.expr(f"explode(sequence(-1, greatest(size(words) - {k}, -1)))"))
         .withColumn("hash", F.when(F.col("start") >= 0, F.xxhash64(*gram)))
         .join(F.broadcast(_notice_grams(docs, settings)), "hash", "left")
         .where((F.col("start") < 0) | (F.col("notice").isNotNull() & (F.col("gram") == F.array(*gram))))

@@ -77,11 +77,12 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, settings: MixSettings, sc
         f"ln({limit}) + 1 AS high",
     )
     taken = F.expr(f"n * size * {_rate(settings)}")
+    curvature = F.when(F.expr(_rate(settings)) < limit, taken * F.col("size"))
     for _ in range(MAX_NEWTON_STEPS):
         sums = (
             lookup(sizes, state, ["source_key"], "inner")
             .groupBy(*state.columns)
-            .agg(F.sum(taken).alias("taken"), F.sum(F.when(F.expr(_rate(settings)) < limit, taken * F.col("size"))).alias("curvature"))
+            .agg(F.sum(taken).alias("taken"), F.sum(curvature).alias("curvature"))
         )
         stepped = sums.withColumns(
             {
@@ -90,7 +91,7 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, settings: MixSettings, sc
                 "high": F.expr("if(taken > target, tilt, high)"),
                 "newton": F.expr("tilt - try_divide(taken - target, curvature)"),
             }
-        ).withColumn("tilt", F.expr("CASE WHEN NOT open THEN tilt WHEN newton > low AND newton < high THEN newton ELSE (low + high) / 2 END"))
+        ).withColumn("tilt", F.expr("if(open, if(low < newton AND newton < high, newton, (low + high) / 2), tilt)"))
         stepped, n_open = scratch.keep_and_measure(stepped, "count_if(open)")
         state = stepped.select(*state.columns)
         if not n_open:
@@ -104,10 +105,14 @@ def _round_to_copies(rated: DataFrame, n_documents: int, seed: int) -> DataFrame
     The order is that of Pareto sampling (Rosen, 1997), in which a document's chance is about the
     fraction of its rate. It is cut into about the square root of `n_documents` slices, so that
     neither the running sum over slices nor that within one needs a whole source in one task.
+    Nearly whole rates crowd into the first and the last slice, so those two are cut up again.
     """
     n_slices = math.isqrt(n_documents) + 1
     drawn = rated.selectExpr(
-        "*", "floor(rate) AS whole", "rate - whole AS part", f"(pmod(xxhash64(row_key, {seed}), {2**52}) + 0.5D) / {2**52} AS draw"
+        "*",
+        "floor(rate) AS whole",
+        "rate - whole AS part",
+        f"(pmod(xxhash64(row_key, {seed}), {2**52}) + 0.5D) / {2**52} AS draw",
     ).selectExpr(
         "*",
         "draw * (1 - part) / (draw * (1 - part) + (1 - draw) * part) AS turn",
@@ -119,7 +124,8 @@ def _round_to_copies(rated: DataFrame, n_documents: int, seed: int) -> DataFrame
     slices = (
         drawn.groupBy("source_key", "slice")
         .agg(F.sum("extra").alias("extra"), F.expr("sum(n_rows * size * whole) AS sure"))
-        .withColumn("before", F.sum("sure").over(of_source) + F.sum("extra").over(of_source.orderBy("slice")) - F.col("extra"))
+        .withColumn("so_far", F.sum("extra").over(of_source.orderBy("slice")))
+        .withColumn("before", F.sum("sure").over(of_source) + F.col("so_far") - F.col("extra"))
         .select("source_key", "slice", "before")
     )
     in_slice = Window.partitionBy("source_key", "slice").orderBy("turn", "row_key")
@@ -147,7 +153,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
         units, n_documents = scratch.keep_and_measure(units)
         sizes = scratch.keep(units.groupBy("source_key", "size").agg(F.sum("n_rows").alias("n")))
         given = weights.groupBy(source_key).agg(F.sum("weight").cast("double").alias("weight"))
-        sources = sizes.groupBy("source_key").agg(F.expr("sum(n * size) AS source_size")).join(given, "source_key", "left")
+        sources = sizes.groupBy("source_key").agg(F.expr("sum(n * size) AS source_size"))
+        sources = sources.join(given, "source_key", "left")
         targets = _targets(scratch.keep(sources.withColumn("weight", F.expr("greatest(weight, 0D)"))), settings)
         rated = lookup(units, _solve_tilts(sizes, targets, settings, scratch), ["source_key"])
         rated = rated.withColumn("rate", F.expr(f"if(size > 0, {_rate(settings)}, 0D)"))
@@ -160,5 +167,6 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The mix itself: every row of `docs` as often as `plan_mix` says, with its `copy` number from 0."""
     wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("doc"))
-    taken = plan_mix(wrapped, weights, settings).where("copies > 0").selectExpr("doc", "explode(sequence(0, copies - 1)) AS copy")
+    taken = plan_mix(wrapped, weights, settings).where("copies > 0")
+    taken = taken.selectExpr("doc", "explode(sequence(0, copies - 1)) AS copy")
     return taken.select(F.col("doc").withField("copy", F.col("copy")).alias("doc")).select("doc.*")

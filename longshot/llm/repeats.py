@@ -202,7 +202,7 @@ class _Repeats:
         lengths = np.diff(bounds)[numbers] - offsets
         # A suffix shorter than a window is left out, and one of a segment with copies stands twice.
         times = (lengths >= window) * np.minimum(segments["n_copies"].to_numpy(), 2)[numbers]
-        suffixes, numbers, offsets, lengths = (np.repeat(each, times) for each in (index.order, numbers, offsets, lengths))
+        suffixes, numbers, offsets, lengths = np.repeat([index.order, numbers, offsets, lengths], times, axis=1)
         common = np.append(lengths[:-1], 0)
         apart = np.flatnonzero(suffixes[:-1] != suffixes[1:])
         common[apart] = np.minimum(lengths[apart], index.common_prefixes(suffixes[apart], suffixes[apart + 1]))
@@ -263,7 +263,8 @@ def _cut_out(texts: pa.Array, covered: pa.Array) -> pa.Array:
     kept_bytes, kept_texts = [], []
     for text, (first, end) in zip(texts, pairwise(bounds), strict=True):
         data = text.as_py() or b""
-        pieces = [data[start:stop] for start, stop in zip([0, *ends[first:end]], [*starts[first:end], None], strict=True)]
+        between = zip([0, *ends[first:end]], [*starts[first:end], None], strict=True)
+        pieces = [data[start:stop] for start, stop in between]
         kept_bytes.append(b"".join(pieces))
         kept_texts.append("".join(piece.decode(errors="ignore") for piece in pieces))
     spans = lists(bounds, start=starts, end=ends)
@@ -310,7 +311,8 @@ def repeat_groups(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     with Scratch(docs.sparkSession) as scratch:
         segments, places = _deal_segments(docs, settings, scratch)
         scan = partial(_scan, settings.min_bytes, _Repeats.occurrences)
-        found = places.join(segments.mapInArrow(scan, "piece binary, length bigint, segment binary, first bigint"), "segment")
+        found = segments.mapInArrow(scan, "piece binary, length bigint, segment binary, first bigint")
+        found = places.join(found, "segment")
         found = scratch.keep(found.selectExpr("piece", "length", "row_key", "start + first AS start"))
         origins = found.groupBy("piece").agg(F.min(F.struct("row_key", "start"))["start"].alias("origin"))
         pattern = F.sum(F.xxhash64("row_key", F.col("start") - F.col("origin")).cast("decimal(38)"))

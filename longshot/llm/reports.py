@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longshot.llm import chat, decontamination, html_text, jaccard, lattice, licenses, mixing, quality, repeats, toxicity
+from longshot.llm import (
+    chat,
+    decontamination,
+    html_text,
+    jaccard,
+    lattice,
+    licenses,
+    mixing,
+    quality,
+    repeats,
+    toxicity,
+)
 from longshot.llm.tables import read_table, trusted_documents
 
 

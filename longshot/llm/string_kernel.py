@@ -39,7 +39,8 @@ class SubsequenceKernel:
         starts = bounds_of(lengths)[numbers] + piece * PIECE_LENGTH
         sizes = np.minimum(lengths[numbers] - piece * PIECE_LENGTH, PIECE_LENGTH)
         for size in np.unique(sizes):
-            picks = np.array([pick for pick in combinations(range(size + 2), 3) if pick[2] - pick[0] - 2 <= self.max_skipped])
+            picks = np.array(list(combinations(range(size + 2), 3)))
+            picks = picks[picks[:, 2] - picks[:, 0] - 2 <= self.max_skipped]
             by_gaps = (self.decay ** (picks[:, 2] - picks[:, 0] - 2)).astype(np.float32)
             alike = np.flatnonzero(sizes == size)
             for some in np.split(alike, range(_WORDS_AT_ONCE, len(alike), _WORDS_AT_ONCE)):

@@ -9,7 +9,7 @@ the margins of all of a document's sentences into a probability.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -107,7 +107,7 @@ class ToxicityModel:
             np.maximum.at(highest, owners, margins)
             toxic = np.bincount(owners, np.maximum(margins, 0), len(texts))
             measures = np.column_stack([highest, np.log1p(toxic), np.log1p(100 * toxic / (found.n_words + 20))])
-            return pa.FixedSizeListArray.from_arrays(measures.round(4).ravel(), _N_EVIDENCE).cast(pa.list_(pa.float64()))
+            return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * _N_EVIDENCE, measures.round(4).ravel())
 
         return _over_valid_texts(weigh, "array<double>")
 
@@ -244,7 +244,8 @@ def fit_documents(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     picked = known.orderBy(F.xxhash64("doc_id")).limit(settings.max_documents)
-    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     with Scratch(docs.sparkSession) as scratch:
         sample, toxic_share = scratch.keep_and_measure(
             texts.withColumns({"pick": F.xxhash64("text"), "sentences": split_sentences()}), "avg(toxic)"
