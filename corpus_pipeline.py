@@ -37,7 +37,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         docs.select("doc_id", "text", F.struct("*").alias("doc")), repeats.RepeatSettings(MIN_PASSAGE_BYTES)
     )
     left = cut.where((F.size("removed_spans") == 0) | F.col("kept_text").rlike(r"\S"))
-    changed = F.col("doc").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text").cast("long"))
+    n_chars = F.length("kept_text").cast("long")
+    changed = F.col("doc").withField("text", F.col("kept_text")).withField("n_chars", n_chars)
     return left.select(changed.alias("doc")).select("doc.*")
 
 
