@@ -30,11 +30,6 @@ def team_updates(lines: DataFrame) -> DataFrame:
     return latest(good_lines(lines), TEAM_FILES.key, LINE_ORDER)
 
 
-def received_after(results: DataFrame, moment: str | None) -> DataFrame:
-    """The results that arrived after `moment`, the last arrival that a job has dealt with; all if there is none."""
-    return results.where(F.col("received_at") > F.to_timestamp_ntz(F.lit(moment))) if moment else results
-
-
 def _result_versions(rows: DataFrame, is_line: bool, arrival: str, batch: str, place: str) -> DataFrame:
     precedence = f"struct({is_line} AS is_line, {arrival} AS arrival, {batch} AS batch, {place} AS place)"
     return rows.selectExpr(

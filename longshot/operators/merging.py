@@ -28,14 +28,17 @@ def running_latest(versions: DataFrame, key: Sequence[str], order: Sequence[str]
     return reduced.selectExpr(*("_newest.*" if column == "_newest" else column for column in reduced.columns))
 
 
-def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(stored: DataFrame, updates: DataFrame, key: Sequence[str], precedence: str | None = None) -> DataFrame:
     """Let each update replace the stored row of its key, nulls too, or add it. Nothing is deleted.
 
-    Both sides have one row per key. The result has the stored columns and `change_kind`, which is
-    'inserted', 'updated' or 'unchanged'.
+    Both sides have one row per key. If `precedence` names a column, an update cannot replace a row
+    that is higher in it. The result has the stored columns and `change_kind`, which is 'inserted',
+    'updated' or 'unchanged' by the other columns.
     """
-    row = f"struct({', '.join(stored.columns)})"
+    values = [column for column in stored.columns if column != precedence]
+    row = f"struct(struct({', '.join(values)}) AS row, {precedence or 0} AS precedence)"
     paired = stored.selectExpr(*key, f"{row} AS old").join(updates.selectExpr(*key, f"{row} AS new"), list(key), "full")
-    change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new != old THEN 'updated' ELSE 'unchanged' END"
-    merged = paired.selectExpr("coalesce(new, old) AS merged", f"{change} AS change_kind")
-    return merged.select("merged.*", "change_kind")
+    merged = paired.selectExpr("old", "if(new IS NULL OR new.precedence < old.precedence, old, new) AS merged")
+    change = "CASE WHEN old IS NULL THEN 'inserted' WHEN merged.row != old.row THEN 'updated' ELSE 'unchanged' END"
+    kept_precedence = [f"merged.precedence AS {precedence}"] if precedence else []
+    return merged.selectExpr("merged.row.*", *kept_precedence, f"{change} AS change_kind")

@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 from longshot.jobs import job
 from longshot.operators.cleaning import assign_rounds
-from longshot.operators.corrections import received_after
 from longshot.operators.joins import lookup
 from longshot.plans.study import Study
 from longshot.rules import TOURNAMENT
@@ -34,9 +33,10 @@ _STORED = StructType(
 def with_new_games(stored: DataFrame, arrivals: DataFrame, load: int) -> DataFrame:
     """Stored games and new ones together. Only the tournaments that get games have their rounds labelled anew."""
     touched = arrivals.select(*TOURNAMENT).distinct()
-    earlier = lookup(stored, touched, TOURNAMENT, "left_semi").join(arrivals, "row_id", "left_anti")
-    tournaments = earlier.select(arrivals.columns).union(arrivals)
-    relabelled = assign_rounds(tournaments).withColumn("last_load", F.lit(load).cast("bigint"))
+    earlier = lookup(stored, touched, TOURNAMENT, "left_semi")
+    highest_loads = earlier.groupBy(*TOURNAMENT).agg(F.max("last_load").alias("last_load"))
+    relabelled = lookup(assign_rounds(earlier.select(arrivals.columns).union(arrivals)), highest_loads, TOURNAMENT)
+    relabelled = relabelled.withColumn("last_load", F.greatest("last_load", F.lit(load)))
     return lookup(stored, touched, TOURNAMENT, "left_anti").unionByName(relabelled).select(stored.columns)
 
 
@@ -46,23 +46,22 @@ def incremental_clean_games(
 ) -> DataFrame:
     """Load results into the stored clean games by time of arrival, in one load more than there are `cutoffs`.
 
-    A load rewrites only the seasons that it has rows for, and records in the same step how far it
-    got. A later run on the same target goes on from there, also to results that have arrived since.
+    A load rewrites only the seasons that it has rows for, and is recorded in the same step. A later
+    run on the same target loads every result that is not stored yet, whatever its date.
     """
     if any(earlier >= later for earlier, later in pairwise(map(datetime.fromisoformat, cutoffs))):
         raise ValueError("The cutoffs must be in rising order")
     study = Study.of(spark, source)
     table = VersionedTable(spark, f"{target or new_folder(spark, 'incremental')}/tournament_games", "season")
 
+    no_games = small_frame(spark, [], _STORED.toDDL())
+    waiting = study.results.join(table.read() if table.version else no_games, "row_id", "left_anti")
     passed = (F.col("received_at") >= F.to_timestamp_ntz(F.lit(cutoff)) for cutoff in cutoffs)
-    waiting = received_after(study.results, table.note.get("received_through"))
     waiting = waiting.withColumn("load", sum((each.cast("int") for each in passed), F.lit(1)))
     games = checkpoint(study.with_names(study.with_seeds(waiting)))
-    loads = games.groupBy("load").agg(F.expr("string(max(received_at))"), F.collect_set(table.partition()))
 
-    no_games = small_frame(spark, [], _STORED.toDDL())
-    for load, last_arrival, partitions in sorted(loads.collect()):
+    for load, partitions in sorted(games.groupBy("load").agg(F.collect_set(table.partition())).collect()):
         arrivals = games.where(F.col("load") == load).drop("load", "received_at")
         stored = table.read(partitions) if table.version else no_games
-        table.replace(with_new_games(stored, arrivals, load), load=load, received_through=last_arrival)
+        table.replace(with_new_games(stored, arrivals, load), load=load)
     return (table.read() if table.version else no_games).drop("day_num")

@@ -1,8 +1,8 @@
 """Jobs that keep corrected copies of the raw tables.
 
 The first run on a target starts its copy from the raw table, and later runs merge into that copy.
-A run that stops midway leaves the copy as it was. The two upserts pick the newest of all versions
-in the source, so landed answers and team lists should not be removed from it out of order.
+A run that stops midway leaves the copy as it was. The order in which corrections come does not
+matter, and they may be removed from the source once they are merged.
 """
 
 from __future__ import annotations
@@ -15,22 +15,31 @@ from pyspark.sql import functions as F
 from longshot.jobs import job
 from longshot.operators import corrections
 from longshot.operators.merging import drop_repeats, upsert
+from longshot.operators.reshaping import union_by_name
 from longshot.plans.ingest.answers import parse_ratings_responses
 from longshot.rules import FETCHED_SEASONS, STAT_KEY, Seasons
-from longshot.runtime import checkpoint, new_folder, store
-from longshot.sources.deliveries import RESULT_FILES, TEAM_FILES, bad_lines, check_lines
+from longshot.runtime import checkpoint, new_folder, small_frame, store
+from longshot.sources.deliveries import LINE_ORDER, RESULT_FILES, TEAM_FILES, bad_lines, check_lines
+from longshot.sources.responses import OBJECT_ORDER
 from longshot.sources.tables import TableFolder
 from longshot.sources.versioned import VersionedTable
 
 
-def merge_into(copy: VersionedTable, original: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Upsert into `copy`, rewriting only partitions that get updates; all its rows, with what this merge did."""
+def merge_into(
+    copy: VersionedTable, original: DataFrame, updates: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Upsert into `copy`, rewriting only partitions that get updates; all its rows, with what this merge did.
+
+    A row remembers its update's place in `order`, and only a later update replaces it.
+    """
+    updates = updates.withColumn("precedence", F.struct(*order))
+    original = original.withColumn("precedence", F.lit(None).cast(updates.schema["precedence"].dataType))
     if copy.version:
         updates = checkpoint(updates)
         original = copy.read(copy.partitions_of(updates)).select(original.columns)
-    copy.replace(upsert(original, updates, key).withColumn("merge_no", F.lit(copy.version + 1)))
+    copy.replace(upsert(original, updates, key, "precedence").withColumn("merge_no", F.lit(copy.version + 1)))
     change = F.when(F.col("merge_no") == copy.version, F.col("change_kind")).otherwise("unchanged")
-    return copy.read().withColumn("change_kind", change).drop("merge_no")
+    return copy.read().withColumn("change_kind", change).drop("merge_no", "precedence")
 
 
 @job
@@ -43,7 +52,7 @@ def upsert_ratings(
     TableFolder(spark, target).write_parquet("quarantined_ratings", corrections.keyless_versions(versions))
     original = drop_repeats(TableFolder(spark, source)["raw_ratings"], STAT_KEY)
     copy = VersionedTable(spark, f"{target}/ratings", partition_by="season")
-    return merge_into(copy, original, corrections.stat_updates(versions), STAT_KEY)
+    return merge_into(copy, original, corrections.stat_updates(versions), STAT_KEY, OBJECT_ORDER)
 
 
 @job
@@ -53,32 +62,33 @@ def upsert_team_list(spark: SparkSession, source: str, target: str | None = None
     lines = checkpoint(check_lines(raw["csv_drops"], TEAM_FILES))
     TableFolder(spark, target).write_parquet("quarantined_team_lines", bad_lines(lines))
     copy = VersionedTable(spark, f"{target}/team_list")
-    return merge_into(copy, raw["team_list"], corrections.team_updates(lines), TEAM_FILES.key)
+    return merge_into(copy, raw["team_list"], corrections.team_updates(lines), TEAM_FILES.key, LINE_ORDER)
 
 
 @job
 def merge_result_corrections(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge resent, corrected and late results into one current row per game.
 
-    A run takes only the files that it has not applied yet and the results received since the last run.
+    A run takes only the files and results that it has not applied yet, whatever their dates.
     """
     raw, target = TableFolder(spark, source), target or new_folder(spark, "results")
     games = VersionedTable(spark, f"{target}/game_results", partition_by="season")
-    ledger = VersionedTable(spark, f"{target}/applied_files")
+    ledger = VersionedTable(spark, f"{target}/applied")
+
+    nothing = small_frame(spark, [], "file_id bigint, row_id bigint")
+    applied = ledger.read(version=games.note["ledger"]) if games.version else nothing
 
-    files = raw["csv_drops"].where(F.col("file_kind") == RESULT_FILES.name)
-    applied = ledger.read(version=games.note["ledger"]) if games.version else files.select("file_id").limit(0)
-    lines = checkpoint(check_lines(files.join(applied, "file_id", "left_anti"), RESULT_FILES))
-    results = corrections.received_after(raw["game_results"], games.note.get("received_through"))
-    (last_arrival,) = results.selectExpr("string(max(received_at))").first()
+    def not_applied(rows: DataFrame, column: str) -> DataFrame:
+        return rows.join(applied.select(column).dropna(), column, "left_anti")
 
-    if not games.version or last_arrival or not lines.isEmpty():
+    lines = checkpoint(check_lines(not_applied(raw["csv_drops"], "file_id"), RESULT_FILES))
+    results = checkpoint(not_applied(raw["game_results"], "row_id"))
+    if not (games.version and results.isEmpty() and lines.isEmpty()):
         versions = corrections.stored_versions(results).union(corrections.delivered_versions(lines))
         if games.version:
             versions = versions.union(games.read(games.partitions_of(versions)))
         store(bad_lines(lines), f"{target}/quarantined_result_lines/merge_no={games.version + 1}")
-        ledger.replace(applied.union(lines.select("file_id").distinct()))
+        ledger.replace(union_by_name([applied, lines.select("file_id").distinct(), results.select("row_id")]))
         # The games name the version of the ledger that they reflect, so the two change in one step.
-        progress = {"ledger": ledger.version, "received_through": last_arrival or games.note.get("received_through")}
-        games.replace(corrections.current_results(versions), **progress)
+        games.replace(corrections.current_results(versions), ledger=ledger.version)
     return corrections.with_origin(games.read())

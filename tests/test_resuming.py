@@ -61,6 +61,32 @@ def test_merging_the_same_team_lists_again_changes_nothing(spark, tmp_path):
     assert runs == [[("A, B", "updated"), ("New", "inserted")], [("A, B", "unchanged"), ("New", "unchanged")]]
 
 
+def test_a_source_with_only_older_versions_overwrites_nothing(spark, tmp_path):
+    for number, name in ((2, "New"), (1, "Old")):
+        source = write_raw(
+            tmp_path / name,
+            raw_ratings=[],
+            team_list=[],
+            api_responses=[answer(number, [{"team_name": "A", "season": 2020, "coach": name}])],
+            csv_drops=[delivery(number, f"team_id,team_name\n1,{name}", file_kind="teams")],
+        )
+        ratings = rows_of(upsert_ratings(spark, source, str(tmp_path / "out")), "coach", "change_kind")
+        teams = rows_of(upsert_team_list(spark, source, str(tmp_path / "out")), "team_name", "change_kind")
+    assert ratings == teams == [("New", "unchanged")]
+
+
+@pytest.mark.parametrize("job", [incremental_clean_games, merge_result_corrections])
+def test_rows_dated_no_later_than_those_already_loaded_are_not_lost(spark, tmp_path, job):
+    first, target = result(5, 1, 2), str(tmp_path / "out")
+    source = write_raw(tmp_path, game_results=[first], seedings=[], team_list=[], name_crosswalk=[], csv_drops=[])
+    job(spark, source, target)
+    late = [result(6, 3, 4, received_at=first["received_at"]), result(4, 5, 6, received_at=datetime(2012, 1, 1))]
+    write_raw(tmp_path, game_results=[first, *late])
+    resumed = job(spark, source, target)
+    assert resumed.count() == 3
+    assert_same_rows(resumed, job(spark, source))
+
+
 def test_result_files_apply_once_in_any_order_despite_a_stop(spark, tiny_source, tmp_path, monkeypatch):
     raw, target = read_raw(tiny_source), str(tmp_path / "out")
     newest_first = sorted(raw["csv_drops"], key=lambda file: file["landed_at"], reverse=True)
