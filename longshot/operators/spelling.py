@@ -20,6 +20,8 @@ _TRIGRAMS = """array_distinct(transform(
 # Keeps rounding from ruling out a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
+NAMES_PER_PORTION = 64
+
 
 def _forms(names: DataFrame) -> DataFrame:
     """Each distinct `team_name` with the `form` that is compared: trimmed, and with A-Z in lower case."""
@@ -40,34 +42,54 @@ def _trigram_sets(spellings: DataFrame) -> DataFrame:
     return lookup(trigrams, frequencies, ["trigram"]).groupBy("role", "form").agg(by_rarity)
 
 
-def _alike_forms(sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs of a name's and a candidate's form whose Jaccard similarity reaches `threshold`.
+def _rare_pairs(sets: DataFrame, role: str, bound: float) -> DataFrame:
+    """Each form of a role under every `key` made of two of its rarer trigrams.
 
-    Two sets that alike must share one of their rarer members, early enough for the remaining
-    members to make up the overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). Only such pairs meet, and they are then compared in full.
+    Two sets that overlap enough have their two rarest common members within a prefix that is one
+    longer than the usual one (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). Tiny
+    sets, which may match on a single trigram, also pair each trigram with itself. `reach` is the
+    largest overlap that is possible if the key holds the first common members.
     """
-    bound = threshold - _SLACK
-
-    def by_rare_trigram(role: str) -> DataFrame:
-        rare = f"slice(trigrams, 1, size(trigrams) - int(ceil({bound}D * size(trigrams))) + 1)"
-        return sets.where(F.col("role") == role).selectExpr(
-            f"form AS {role}_form", f"trigrams AS {role}_set", f"posexplode({rare}) AS ({role}_place, trigram)"
+    least_overlap = f"int(ceil({bound}D * size(trigrams)))"
+    return (
+        sets.where(F.col("role") == role)
+        .selectExpr("*", f"posexplode(slice(trigrams, 1, size(trigrams) - {least_overlap} + 2)) AS (place, second)")
+        .selectExpr("*", f"explode(slice(trigrams, 1, place + int({least_overlap} = 1))) AS first")
+        .selectExpr(
+            "xxhash64(first, second) AS key",
+            f"form AS {role}_form",
+            f"size(trigrams) AS {role}_size",
+            f"size(trigrams) - place + int(first != second) AS {role}_reach",
         )
+    )
 
-    def jaccard(shared: str) -> str:
-        return f"{shared} / (size(name_set) + size(candidate_set) - {shared})"
 
-    best_possible = jaccard("least(size(name_set) - name_place, size(candidate_set) - candidate_place)")
-    return (
-        by_rare_trigram("name")
-        .join(by_rare_trigram("candidate"), "trigram")
-        .where(f"{best_possible} >= {bound}D")
-        .selectExpr("*", "explode(array(size(array_intersect(name_set, candidate_set)))) AS shared")
-        .selectExpr("name_form", "candidate_form", f"{jaccard('shared')} AS similarity")
-        .where(F.col("similarity") >= threshold)
-        .distinct()
-    )
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """The forms of names and of candidates that share a key and could reach `threshold`, once per such key.
+
+    A key with many names is dealt out in portions, as Spark would not notice how many rows it makes.
+    """
+    bound = threshold - _SLACK
+    names, candidates = (_rare_pairs(sets, role, bound) for role in ("name", "candidate"))
+    portions = names.groupBy("key").agg(F.expr(f"ceil(count(*) / {NAMES_PER_PORTION}) AS n_portions"))
+    names = lookup(names, portions, ["key"]).withColumn("portion", F.expr("pmod(xxhash64(name_form), n_portions)"))
+    candidates = lookup(candidates, portions, ["key"], "inner")
+    candidates = candidates.withColumn("portion", F.expr("explode(sequence(0, n_portions - 1))"))
+    reach = "least(name_reach, candidate_reach)"
+    could_match = f"{reach} / (name_size + candidate_size - {reach}) >= {bound}D"
+    met = names.join(candidates, ["key", "portion"]).where(could_match)
+    return met.select("name_form", "candidate_form")
+
+
+def _alike_forms(sets: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of a name's and a candidate's form whose Jaccard similarity reaches `threshold`."""
+    pairs = candidate_pairs(sets, threshold).distinct()
+    for role in ("name", "candidate"):
+        own = sets.where(F.col("role") == role).selectExpr(f"form AS {role}_form", f"trigrams AS {role}_set")
+        pairs = pairs.join(own, f"{role}_form")
+    similarity = "size(array_intersect(name_set, candidate_set)) / size(array_union(name_set, candidate_set))"
+    compared = pairs.selectExpr("name_form", "candidate_form", f"{similarity} AS similarity")
+    return compared.where(F.col("similarity") >= threshold)
 
 
 def suggest_matches(names: DataFrame, candidates: DataFrame, threshold: float = 0.5, best: int = 3) -> DataFrame:

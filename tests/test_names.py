@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from longshot.operators import names
+from longshot.operators import names, spelling
 from longshot.operators.graphs import connected_groups
 from longshot.operators.spelling import suggest_matches
 from longshot.runtime import small_frame
@@ -46,6 +46,14 @@ def test_connected_groups_match_merging_sets(spark):
     assert rows_of(connected_groups(small_frame(spark, edges * 2, "a int, b int"))) == expected
 
 
+def test_names_that_share_only_a_trigram_or_a_common_ending_hardly_ever_meet(spark):
+    rng = random.Random(3)
+    stems = ["".join(rng.choices("abcdefghijklmnop", k=12)) for _ in range(3_000)]
+    forms = [(role, f"{stem} {ending}") for stem in stems for role, ending in (("name", "st"), ("candidate", "state"))]
+    sets = spelling._trigram_sets(small_frame(spark, forms, "role string, form string"))
+    assert len(stems) <= spelling.candidate_pairs(sets, 0.5).distinct().count() < 4 * len(stems)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.3])
 def test_suggestions_match_comparing_all_pairs(spark, threshold):
     rng = random.Random(2)
