@@ -4,19 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.operators.joins import lookup
 from longshot.operators.reshaping import union_by_name
-from longshot.runtime import store_scratch
-
-
-def _store_and_count(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """Write one step of a loop to the shared folder, counting the rows that meet `condition` on the way."""
-    seen = Observation()
-    stored = store_scratch(rows.observe(seen, F.expr(f"count_if({condition}) AS n")))
-    return stored, seen.get["n"]
+from longshot.runtime import store_and_count
 
 
 def follow_chains(
@@ -31,7 +24,7 @@ def follow_chains(
     doubles its own. Once a step finishes no node, only cycles and what leads into them are left.
     """
     start = links.selectExpr("*", f"coalesce({successor}, {node}) AS chain_end", f"{successor} IS NULL AS arrived")
-    state, n_open = _store_and_count(start, "NOT arrived")
+    state, n_open = store_and_count(start, "NOT arrived")
     finished, n_open_before = [], None
     while n_open not in (0, n_open_before):
         progress = union_by_name([*finished, state]).selectExpr(
@@ -46,7 +39,7 @@ def follow_chains(
         )
         finished.append(state.where("arrived"))
         n_open_before = n_open
-        state, n_open = _store_and_count(jumped.drop("onward"), "NOT arrived")
+        state, n_open = store_and_count(jumped.drop("onward"), "NOT arrived")
     if_arrived = {name: F.when(F.col("arrived"), F.col(name)) for name in ("chain_end", *totals)}
     return union_by_name([*finished, state]).withColumns(if_arrived).drop("arrived")
 
@@ -65,7 +58,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     neighbours in one place.
     """
     ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    state, n_moved = _store_and_count(ends.where("high != low").distinct(), "true")
+    state, n_moved = store_and_count(ends.where("high != low").distinct(), "true")
     while n_moved:
         large = _with_least_neighbour(state, "low").selectExpr(
             "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
@@ -76,5 +69,5 @@ def connected_groups(edges: DataFrame) -> DataFrame:
             .groupBy("high", "low")
             .agg(F.bool_or("moved").alias("moved"))
         )
-        state, n_moved = _store_and_count(small, "moved")
+        state, n_moved = store_and_count(small, "moved")
     return state.selectExpr("high AS node", "low AS root")

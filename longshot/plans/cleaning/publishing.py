@@ -14,7 +14,7 @@ from longshot.operators.matchups import MATCHUP_COLUMNS, build_matchups, team_pr
 from longshot.operators.reshaping import union_labelled
 from longshot.plans.cleaning.tables import write_clean_tables
 from longshot.rules import STUDY_SEASONS
-from longshot.runtime import new_folder, run_together
+from longshot.runtime import stopgap_folder, run_together
 from longshot.schemas import CLEAN
 from longshot.sources.catalog import Database
 from longshot.sources.tables import TableFolder, scan_csv
@@ -35,7 +35,8 @@ def publish_clean_folder(
 
     Cleaning writes no file for an empty table; `missing_ok` publishes such a table as empty.
     """
-    clean, published = TableFolder(spark, source), Database(spark, database, target or new_folder(spark, "published"))
+    clean = TableFolder(spark, source)
+    published = Database(spark, database, target or stopgap_folder(spark, "published"))
     scans = {name: partial(scan_csv, spark, clean.path_of(name, "csv"), CLEAN[name], missing_ok) for name in CLEAN}
     loaded = run_together(spark, scans)
     run_together(spark, {name: partial(published.publish, name, rows) for name, rows in loaded.items()})
@@ -61,6 +62,6 @@ def publish_tables(
     spark: SparkSession, source: str, target: str | None = None, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Clean the raw tables into `clean`, then publish that folder as named tables kept in `published`."""
-    target = target or new_folder(spark, "publish")
+    target = target or stopgap_folder(spark, "publish")
     write_clean_tables(TableFolder(spark, source), TableFolder(spark, f"{target}/clean"))
     return publish_clean_folder(spark, f"{target}/clean", f"{target}/published", database, missing_ok=True)

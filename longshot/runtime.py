@@ -6,6 +6,7 @@ never loses data.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -15,12 +16,15 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from longshot.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_STEPS = 8
@@ -45,6 +49,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/longshot/{purpose}-{uuid.uuid4().hex}"
 
 
+def stopgap_folder(spark: SparkSession, purpose: str) -> str:
+    """`new_folder` for an output that is meant to last, with a warning that it may not."""
+    folder = new_folder(spark, purpose)
+    log.warning("No folder was given, so %s is used; it goes whenever checkpoints are cleared", folder)
+    return folder
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and cut its lineage."""
     shared_folder(frame.sparkSession)
@@ -69,6 +80,13 @@ def store_scratch(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def store_and_count(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """Write one step of a loop to the shared folder, counting the rows that meet `condition` on the way."""
+    seen = Observation()
+    stored = store_scratch(rows.observe(seen, F.expr(f"count_if({condition}) AS n")))
+    return stored, seen.get["n"]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the length of a block. Lost parts are recomputed."""
