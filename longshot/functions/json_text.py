@@ -20,6 +20,8 @@ ANY_OBJECT = "map<string,string>"
 _SEAL = f"seal_{uuid.uuid4().hex}"
 # The closing quote is optional so that a cut-off string is passed over once, not once per quote in it.
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+# Decimals in a value that is nested deeper than this get quotes too.
+_NESTING = 8
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -41,6 +43,21 @@ def parse_objects(text: str, object_type: str) -> Column:
     return F.transform(F.array(document), objects_if_whole)[0]
 
 
+def quote_decimals(text: str) -> Column:
+    """Put the decimal values of an array's objects in quotes, since the parser would round them through a double.
+
+    Each match goes on where the last one ended and steps over strings and nested values whole, so
+    those stay as they are, and a text that was no JSON does not become any.
+    """
+    string = r'"(?:[^"\\]++|\\.)*+"'
+    nested = string
+    for _ in range(_NESTING):
+        nested = rf'(?:{string}|[\[{{](?:[^"\[\]{{}}]++|{nested})*+[\]}}])'
+    decimal = rf"(?={JSON_INTEGER}[.eE]){JSON_NUMBER}"
+    passed = rf'(?:[^":]++|{string}|:\s*+(?:{nested}|(?!{decimal})))*+'
+    return F.regexp_replace(F.expr(text), rf"\G({passed}:\s*+)({decimal})", '$1"$2"')
+
+
 def count_objects(text: str) -> Column:
     """The length of the array in `text`, or null unless it is a whole array of objects."""
     return F.array_size(parse_objects(text, "struct<unused:string>")).cast("bigint")
@@ -54,13 +71,19 @@ def typed_value(text: str, data_type: DataType) -> Column:
     return F.expr(rf"try_cast(regexp_extract({text}, r'\A({pattern})\z') AS {data_type.simpleString()})")
 
 
+def last_entries(entries: str) -> str:
+    """SQL for those of an array of (key, value) `entries` whose key does not come again."""
+    later_keys = f"slice(keys, place + 2, size({entries}))"
+    kept = f"filter({entries}, (entry, place) -> NOT array_contains({later_keys}, entry.key))"
+    return f"transform(array({entries}.key), keys -> if(size(array_distinct(keys)) = size(keys), {entries}, {kept}))[0]"
+
+
 def last_values(entries: str) -> Column:
     """An object that was parsed as a map, keeping only the last value of a key given twice."""
     keys = f"map_keys({entries})"
-    is_last = f"NOT array_contains(slice({keys}, place + 2, size({keys})), entry.key)"
     return F.expr(
         f"CASE WHEN size(array_distinct({keys})) = size({keys}) THEN {entries} "
-        f"ELSE map_from_entries(filter(map_entries({entries}), (entry, place) -> {is_last})) END"
+        f"ELSE map_from_entries({last_entries(f'map_entries({entries})')}) END"
     )
 
 

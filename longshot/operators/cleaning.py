@@ -68,9 +68,17 @@ def team_season_key(rows: DataFrame, sides: Sequence[str] = SIDES) -> DataFrame:
     return rows.withColumns({f"{side}team_season": team_season(f"{side}team_name") for side in sides})
 
 
+def seed_lines(seeds: DataFrame) -> DataFrame:
+    """One `seed` per `season` and `team_id` of parsed seedings."""
+    return seeds.groupBy("season", "team_id").agg(F.max("seed_num").alias("seed"))
+
+
 def attach_seeds(games: DataFrame, seeds: DataFrame) -> DataFrame:
     """Add `w_seed` and `l_seed` from parsed seedings. Repeated seedings never multiply a game."""
-    lines = seeds.groupBy("season", "team_id").agg(F.max("seed_num").alias("seed"))
+    return attach_seed_lines(games, seed_lines(seeds))
+
+
+def attach_seed_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
     for side in SIDES:
         own_lines = lines.toDF("season", f"{side}team_id", f"{side}seed")
         games = lookup(games, own_lines, ["season", f"{side}team_id"])
@@ -112,12 +120,12 @@ def assign_rounds(games: DataFrame, tie_break: Sequence[str] = ("row_id",)) -> D
     return sized.withColumn("round_name", round_name).drop("_size", "_last_id")
 
 
-def clean_stat_table(raw: DataFrame, name: str) -> DataFrame:
+def clean_stat_table(raw: DataFrame, name: str, keep_new_measures: bool = False) -> DataFrame:
     """Trim a provider table to its ranks and identity columns, and key it by `team_season`.
 
-    Columns that the provider has added since pass through, apart from the raw values of new measures.
+    Columns that the provider has added since pass through; the raw values of new measures only on request.
     """
     pruned = prune_columns(raw, PRUNED_COLUMNS[name])
-    if name in COMPARED_MEASURES:
+    if name in COMPARED_MEASURES and not keep_new_measures:
         pruned = pruned.drop(*(column for column, data_type in pruned.dtypes if data_type == "double"))
     return team_season_key(pruned, ONE_TEAM)

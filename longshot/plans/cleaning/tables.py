@@ -9,17 +9,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longshot.functions.basics import constant
+from longshot.functions.basics import constant, quoted
+from longshot.functions.json_text import typed_value
 from longshot.functions.tournament import is_seed_code, upset_totals
 from longshot.jobs import job
 from longshot.operators.cleaning import clean_stat_table
 from longshot.operators.names import unmatched_by_table
 from longshot.operators.quality import table_extents
 from longshot.operators.reshaping import union_labelled
+from longshot.plans.ingest.answers import ingest_endpoints
 from longshot.plans.study import Study
-from longshot.rules import UNKNOWN
-from longshot.runtime import run_together
-from longshot.schemas import CLEAN, PRUNED_COLUMNS
+from longshot.rules import FETCHED_SEASONS, UNKNOWN, Seasons
+from longshot.runtime import new_folder, run_together
+from longshot.schemas import CLEAN, NUMBER, PRUNED_COLUMNS, TEXT
+from longshot.sources.responses import DOCUMENTED_ENDPOINTS
 from longshot.sources.tables import TableFolder, output_folder
 
 log = logging.getLogger(__name__)
@@ -103,6 +106,35 @@ def clean_stat_tables(spark: SparkSession, source: str, target: str | None = Non
     return union_labelled({name: listing(table) for name, table in written.items()}, "table_name")
 
 
+@job
+def carry_new_fields(
+    spark: SparkSession, source: str, target: str | None = None, seasons: Seasons = FETCHED_SEASONS
+) -> DataFrame:
+    """Ingest the landed answers into `raw` and clean them into `clean`, keeping every field the provider has added.
+
+    The result lists, for every clean row and new field, the value as a number or else as text.
+    """
+    target = target or new_folder(spark, "new-fields")
+    raw = ingest_endpoints(spark, source, f"{target}/raw", DOCUMENTED_ENDPOINTS, seasons, new_fields=True)
+    cleaned = {name: clean_stat_table(table, name, keep_new_measures=True) for name, table in raw.items()}
+    written = run_together(spark, _write_steps(cleaned, TableFolder(spark, f"{target}/clean")))
+
+    def listing(table: DataFrame) -> DataFrame:
+        new = [field for field in table.schema if "key" in field.metadata]
+        texts = F.array(*(F.col(quoted(field.name)).cast("string") for field in new)).cast("array<string>")
+        is_text = constant([field.dataType == TEXT for field in new], "array<boolean>")[F.col("pos")]
+        number = F.when(is_text, typed_value("col", NUMBER)).otherwise(F.col("col").try_cast(NUMBER))
+        return table.select("league_id", "team_season", F.posexplode(texts)).select(
+            "league_id",
+            "team_season",
+            constant([field.metadata["key"] for field in new], "array<string>")[F.col("pos")].alias("field_name"),
+            number.alias("number_value"),
+            F.when(number.isNull(), F.col("col")).alias("text_value"),
+        )
+
+    return union_labelled({name: listing(table) for name, table in written.items()}, "table_name")
+
+
 @job
 def run_cleaning(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Write all clean tables, audit their team names, and describe each table as read back.

@@ -9,14 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longshot.functions.basics import constant
 from longshot.functions.json_text import typed_value
 from longshot.jobs import job
 from longshot.operators import feed
 from longshot.operators.quality import table_extent, table_extents
 from longshot.operators.reshaping import union_labelled
 from longshot.rules import FETCHED_SEASONS, Seasons
-from longshot.runtime import checkpoint, run_together
+from longshot.runtime import checkpoint, run_together, store_scratch
 from longshot.schemas import NUMBER
 from longshot.sources import responses
 from longshot.sources.responses import ENDPOINTS, PAGE, STAMPS, STAT_ENDPOINTS
@@ -34,19 +33,25 @@ def _current_answers(spark: SparkSession, source: str, endpoint: str, seasons: S
 
 
 def ingest_endpoints(
-    spark: SparkSession, source: str, target: str | None, endpoints: Collection[str], seasons: Seasons
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    endpoints: Collection[str],
+    seasons: Seasons,
+    new_fields: bool = False,
 ) -> dict[str, DataFrame]:
     """Write one table per endpoint from each page's current answer, and `skipped_responses` beside them.
 
-    Returns the tables as read back. An endpoint without rows writes nothing.
+    Returns the tables as read back. An endpoint without rows writes nothing. The current answers
+    are picked among the verdicts alone, so no body is stored on the way.
     """
-    output = output_folder(spark, target, "ingest")
-    assessed = checkpoint(responses.assess_answers(landed_answers(spark, source, endpoints, seasons)))
+    output, answers = output_folder(spark, target, "ingest"), landed_answers(spark, source, endpoints, seasons)
+    assessed = store_scratch(responses.assess_answers(answers).drop("body"))
 
     def write_table(endpoint: str) -> DataFrame:
-        own = assessed.where(F.col("endpoint") == endpoint)
-        table = responses.endpoint_table(checkpoint(responses.current_answers(own)), endpoint)
-        return output.write_csv_parquet(ENDPOINTS[endpoint], table).rows
+        current = responses.current_answers(assessed.where(F.col("endpoint") == endpoint)).where("n_objects > 0")
+        table = responses.endpoint_table(answers.join(current, "response_id", "left_semi"), endpoint, new_fields)
+        return output.write_csv_parquet(ENDPOINTS[endpoint], table, made_from=current).rows
 
     def report_skipped() -> None:
         skipped = assessed.where("problem IS NOT NULL").select("response_id", *PAGE, "http_status", "problem")
@@ -82,10 +87,17 @@ def ingest_team_directory(
 
 @job
 def run_ingest(
-    spark: SparkSession, source: str, target: str | None = None, seasons: Seasons = FETCHED_SEASONS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    seasons: Seasons = FETCHED_SEASONS,
+    new_fields: bool = False,
 ) -> DataFrame:
-    """Write the tables of all five endpoints, and give each one's size and span of seasons."""
-    return table_extents(ingest_endpoints(spark, source, target, ENDPOINTS, seasons))
+    """Write the tables of all five endpoints, and give each one's size and span of seasons.
+
+    With `new_fields`, keys that the provider has added to a documented endpoint get columns too.
+    """
+    return table_extents(ingest_endpoints(spark, source, target, ENDPOINTS, seasons, new_fields))
 
 
 @job
@@ -112,8 +124,12 @@ def point_dist_table(spark: SparkSession, source: str, seasons: Seasons = FETCHE
 def union_point_dist(spark: SparkSession, source: str, seasons: Seasons = FETCHED_SEASONS) -> DataFrame:
     """Give the points endpoint in a layout that new fields never change: one row per object and known field."""
     objects = checkpoint(responses.open_objects(_current_answers(spark, source, "pointdist", seasons)))
-    fields = constant(list(responses.infer_fields(objects)), "array<string>")
-    return objects.withColumn("field_name", F.explode(fields)).select(
+    # Every share of the objects gets its own copy of the fields, so neither side has to be small.
+    n_shares = spark.sparkContext.defaultParallelism
+    fields = responses.field_tallies(objects).selectExpr("key AS field_name")
+    fields = fields.withColumn("share", F.expr(f"explode(sequence(1, {n_shares}))"))
+    dealt = objects.withColumn("share", F.expr(f"pmod(hash(response_id, item_no), {n_shares}) + 1"))
+    return dealt.join(fields, "share").select(
         "response_id",
         "item_no",
         *STAMPS,

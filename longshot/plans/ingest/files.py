@@ -15,20 +15,23 @@ from longshot.sources.tables import FORMATS, TableFolder, output_folder
 def _load_files(spark: SparkSession, source: str, target: str | None, kind: FileKind) -> DataFrame:
     output = output_folder(spark, target, "deliveries")
     lines = checkpoint(deliveries.check_lines(TableFolder(spark, source)["csv_drops"], kind))
-    tables = {kind.name: deliveries.good_lines(lines), f"quarantined_{kind.name}": deliveries.bad_lines(lines)}
+    tables = {
+        f"delivered_{kind.name}": deliveries.good_lines(lines),
+        f"quarantined_{kind.name}": deliveries.bad_lines(lines),
+    }
     written = union_by_name(output.write_all(tables).values())
     return written.select("file_id", "line_no", "league_id", *kind.schema.names, "problem")
 
 
 @job
 def load_result_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Check every line of the delivered results; write `results` and `quarantined_results`, and return both."""
+    """Check every line of the result files; write and return `delivered_results` and `quarantined_results`."""
     return _load_files(spark, source, target, RESULT_FILES)
 
 
 @job
 def load_team_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Check every line of the delivered team lists; write `teams` and `quarantined_teams`, and return both."""
+    """Check every line of the team lists; write and return `delivered_teams` and `quarantined_teams`."""
     return _load_files(spark, source, target, TEAM_FILES)
 
 

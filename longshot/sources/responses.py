@@ -7,7 +7,7 @@ inference, everything here works on streams too.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +16,21 @@ from pyspark.sql.types import DataType, StructType
 from longshot.functions.basics import constant, matches
 from longshot.functions.json_text import (
     ANY_OBJECT,
-    JSON_INTEGER,
     JSON_NUMBER,
     count_objects,
     last_values,
     parse_objects,
+    quote_decimals,
     typed_value,
 )
 from longshot.operators.merging import latest
 from longshot.rules import Seasons
-from longshot.schemas import INTEGER, NUMBER, RAW, TEXT, without
+from longshot.schemas import INTEGER, NUMBER, RAW, TEXT, schema, without
 
 # The provider's endpoints and the tables that they fill.
 STAT_ENDPOINTS = {"ratings": "ratings", "four-factors": "four_factors", "height": "height", "pointdist": "point_dist"}
 ENDPOINTS = {**STAT_ENDPOINTS, "teams": "teams"}
+DOCUMENTED_ENDPOINTS = tuple(endpoint for endpoint, table in ENDPOINTS.items() if f"raw_{table}" in RAW)
 
 PAGE = ("league_id", "endpoint", "request_year", "page_key")
 ANSWER_ORDER = ("fetched_at", "response_id")
@@ -38,8 +39,8 @@ OBJECT_ORDER = (*ANSWER_ORDER, "item_no")
 # Columns that come from the request, and fields that every endpoint sends.
 STAMPS = ("league_id", "request_year")
 COMMON_FIELDS = {"team_name": TEXT, "season": INTEGER, "data_through": TEXT}
+UNDOCUMENTED = schema(league_id=INTEGER, **COMMON_FIELDS, request_year=INTEGER)
 
-MAX_INFERRED_FIELDS = 5_000
 HTTP_OK = 200
 
 
@@ -71,7 +72,8 @@ def current_answers(assessed: DataFrame) -> DataFrame:
 
 def _objects(responses: DataFrame, object_type: str) -> DataFrame:
     objects = F.posexplode(parse_objects("body", object_type)).alias("item_no", "item")
-    rows = responses.where(F.col("http_status") == HTTP_OK).select("*", objects).drop("body")
+    answered = responses.where(F.col("http_status") == HTTP_OK).withColumn("body", quote_decimals("body"))
+    rows = answered.select("*", objects).drop("body")
     return rows.withColumn("item_no", F.col("item_no").cast("bigint"))
 
 
@@ -100,34 +102,31 @@ def _common_fields() -> list[Column]:
     return [typed_value(f"item['{name}']", data_type).alias(name) for name, data_type in COMMON_FIELDS.items()]
 
 
-def infer_fields(objects: DataFrame) -> dict[str, DataType]:
-    """Name and type of every field of `open_objects` apart from the common ones, from all values.
-
-    A field is numeric if most of its values are, so that a stray "N/A" does not turn it into text.
-    """
-    tallies = (
+def field_tallies(objects: DataFrame, known: Collection[str] = tuple(COMMON_FIELDS)) -> DataFrame:
+    """Every other `key` of `open_objects`, with its `n_values` and how many are numbers and integers."""
+    return (
         objects.select(F.explode("item"))
-        .where(~F.col("key").isin(*COMMON_FIELDS))
+        .where(~F.col("key").isin(*known))
         .groupBy("key")
         .agg(
             F.count("value").alias("n_values"),
             F.expr(f"count_if({matches('value', JSON_NUMBER)}) AS n_numbers"),
-            F.expr(f"count_if({matches('value', JSON_INTEGER)}) AS n_integers"),
+            F.count(typed_value("value", INTEGER)).alias("n_integers"),
         )
-        .orderBy("key")
-        .take(MAX_INFERRED_FIELDS + 1)
     )
-    if len(tallies) > MAX_INFERRED_FIELDS:
-        raise ValueError(f"The answers use more than {MAX_INFERRED_FIELDS} different keys and do not form a table")
+
+
+def infer_fields(objects: DataFrame, known: Collection[str], numeric_share: float) -> dict[str, DataType]:
+    """Name and type of every field that is not `known`. It is numeric if that share of all its values is."""
     return {
-        key: TEXT if 2 * n_numbers < n_values else INTEGER if 0 < n_numbers == n_integers else NUMBER
-        for key, n_values, n_numbers, n_integers in tallies
+        key: TEXT if n_numbers < numeric_share * n_values else INTEGER if 0 < n_numbers == n_integers else NUMBER
+        for key, n_values, n_numbers, n_integers in sorted(field_tallies(objects, known).collect())
     }
 
 
-def _column_names(keys: Sequence[str]) -> list[str]:
+def _column_names(keys: Sequence[str], reserved: Collection[str]) -> list[str]:
     """Column names for JSON keys. A key that Spark would confuse with another column gets a suffix."""
-    taken, names = {"", *STAMPS, *COMMON_FIELDS}, []
+    taken, names = {"", "team_season", *reserved}, []
     for name in keys:
         while name.lower() in taken:
             name += "_"
@@ -136,19 +135,33 @@ def _column_names(keys: Sequence[str]) -> list[str]:
     return names
 
 
-def endpoint_table(answers: DataFrame, endpoint: str) -> DataFrame:
-    """All objects that one endpoint sent, combined by field name under its declared or inferred schema."""
-    answers = answers.where(F.col("endpoint") == endpoint)
-    if declared := declared_schema(endpoint):
-        return typed_objects(answers, declared)
-    objects = open_objects(answers)
-    fields = infer_fields(objects)
-    inferred = [
-        typed_value(f"item[keys[{place}]]", data_type).alias(name)
-        for place, (name, data_type) in enumerate(zip(_column_names(list(fields)), fields.values(), strict=True))
+def tabulate(objects: DataFrame, declared: StructType, fields: Mapping[str, DataType]) -> DataFrame:
+    """`open_objects` as the `declared` columns and one more per field, whose metadata holds its `key`."""
+    columns = [
+        typed_value(f"item['{each.name}']", each.dataType).alias(each.name) if each.name not in STAMPS else each.name
+        for each in without(declared, "request_year")
     ]
+    for place, (key, name) in enumerate(zip(fields, _column_names(list(fields), declared.names), strict=True)):
+        columns.append(typed_value(f"item[keys[{place}]]", fields[key]).alias(name, metadata={"key": key}))
     keyed = objects.withColumn("keys", constant(list(fields), "array<string>"))
-    return keyed.select("league_id", *_common_fields(), *inferred, "request_year")
+    return keyed.select(*columns, *{"request_year"}.intersection(declared.names))
+
+
+def undocumented_table(objects: DataFrame) -> DataFrame:
+    """A column for every field. It is numeric if most values are, so that a stray "N/A" does not make it text."""
+    return tabulate(objects, UNDOCUMENTED, infer_fields(objects, COMMON_FIELDS, numeric_share=0.5))
+
+
+def endpoint_table(answers: DataFrame, endpoint: str, new_fields: bool = False) -> DataFrame:
+    """All objects that one endpoint sent, combined by field name under its declared or inferred schema.
+
+    With `new_fields`, keys that a declared schema lacks get columns of a type that fits all their values.
+    """
+    answers, declared = answers.where(F.col("endpoint") == endpoint), declared_schema(endpoint)
+    if declared is None:
+        return undocumented_table(open_objects(answers))
+    fields = infer_fields(open_objects(answers), declared.names, numeric_share=1) if new_fields else {}
+    return tabulate(open_objects(answers), declared, fields) if fields else typed_objects(answers, declared)
 
 
 def fetched_versions(responses: DataFrame, endpoint: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 
@@ -30,6 +31,20 @@ class Location:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def parquet_columns(self) -> set[str] | None:
+        """The columns of the first data file here, with those that its folders name; None without one."""
+        files, root = self._files.listFiles(self._path, True), self.qualified()
+        while files.hasNext():
+            status = files.next()
+            parts = status.getPath().toString().removeprefix(root).split("/")
+            if not any(part.startswith(("_", ".")) for part in parts):
+                reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+                footer = reader.readFooter(self._spark._jsc.hadoopConfiguration(), status)
+                described = footer.getFileMetaData().getSchema().toString()
+                in_folders = (part.partition("=")[0] for part in parts if "=" in part)
+                return {*re.findall(r"^  \w+ \S+ ([^\s;]+)", described, re.MULTILINE), *in_folders}
+        return None
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -82,6 +82,10 @@ class TableFolder:
     def __getitem__(self, name: str) -> DataFrame:
         path = self._find(name)
         if path and path.endswith(".parquet"):
+            # Spark would read a declared column that the files lack as null.
+            stored = Location(self.spark, path).parquet_columns() or DECLARED[name].names
+            if absent := sorted(set(DECLARED[name].names) - set(map(str.lower, stored))):
+                raise ValueError(f"{path} has no column {', '.join(absent)}")
             table = self.spark.read.schema(DECLARED[name]).parquet(path)
         else:
             table = self.read_as_stored(name).select(DECLARED[name].names)

@@ -11,10 +11,17 @@ import pytest
 
 from longshot.plans.archetypes.full_analysis import analyse_matchups
 from longshot.plans.cleaning.publishing import publish_clean_folder
-from longshot.plans.cleaning.tables import run_cleaning
-from longshot.plans.ingest.answers import point_dist_table, response_schema_drift, run_ingest
-from longshot.plans.ingest.files import load_result_files
-from longshot.plans.ingest.imports import import_csv_download, import_json_download
+from longshot.plans.cleaning.tables import carry_new_fields, run_cleaning
+from longshot.plans.ingest.answers import (
+    ingest_stat_endpoints,
+    ingest_team_directory,
+    point_dist_table,
+    response_schema_drift,
+    run_ingest,
+    union_point_dist,
+)
+from longshot.plans.ingest.files import load_result_files, load_team_files
+from longshot.plans.ingest.imports import import_csv_download, import_json_download, import_provider_downloads
 from longshot.schemas import RAW
 from longshot.sources.tables import TableFolder
 from tests.comparing import assert_same_rows, defined_result, rows_of
@@ -61,6 +68,57 @@ def test_an_undocumented_schema_is_inferred_from_all_seasons(spark, tmp_path):
     assert rows_of(run_ingest(spark, source).where("n_rows > 0"), "n_rows", "n_columns") == [(3, 11)]
 
 
+def test_thousands_of_fields_all_come_through(spark, tmp_path):
+    fields = {f"field_{number}": number for number in range(5_001)}
+    source = write_raw(tmp_path, api_responses=[answer(1, [{"team_name": "A", **fields}], endpoint="pointdist")])
+    assert dict(rows_of(union_point_dist(spark, source), "field_name", "field_value")) == fields
+    assert rows_of(ingest_stat_endpoints(spark, source, source)) == [("point_dist", 1, 2020, 1, 1)]
+    assert pyarrow.parquet.read_table(f"{source}/point_dist.parquet", columns=list(fields)).to_pylist() == [fields]
+
+
+def test_numbers_in_text_columns_stay_as_written(spark, tmp_path):
+    tokens = ["1.50", "1e2", "12345678901234567890.5", "-1E999", "7", "true", '{"a":1.5,"b":["}",2.5]}']
+    objects = ", ".join(f'{{"arena": "\\":1.0", "season": {no}, "coach" : {token}}}' for no, token in enumerate(tokens))
+    source = write_raw(tmp_path, api_responses=[answer(1, f"[{objects}]", endpoint="teams")])
+    teams = ingest_team_directory(spark, source)
+    assert rows_of(teams, "season", "coach", "arena") == [(no, token, '":1.0') for no, token in enumerate(tokens)]
+
+
+def test_new_fields_reach_the_clean_tables_whatever_their_names_and_values(spark, tmp_path):
+    team = {"team_name": "A", "season": 2020, "league_id": 9}
+    objects = [team | {"pace": 1.5, "Wins": "3", "a.b": "N/A", "team_season": [1]}, {"pace": 2, "a.b": 7}]
+    source = write_raw(tmp_path, api_responses=[answer(1, objects), answer(2, [team], endpoint="teams")])
+    assert rows_of(carry_new_fields(spark, source, source).drop("table_name", "league_id")) == [
+        (None, "Wins", None, None),
+        (None, "a.b", 7, None),
+        (None, "pace", 2, None),
+        (None, "team_season", None, None),
+        ("A_2020", "Wins", 3, None),
+        ("A_2020", "a.b", None, "N/A"),
+        ("A_2020", "pace", 1.5, None),
+        ("A_2020", "team_season", None, "[1]"),
+    ]
+    types = dict(spark.read.parquet(f"{source}/clean/ratings.parquet").dtypes)
+    assert (types["pace"], types["Wins_"], types["a.b"]) == ("double", "bigint", "string") and "adj_em" not in types
+
+
+def test_delivered_team_lists_leave_the_providers_teams_alone(spark, tmp_path):
+    files = [delivery(1, "team_id,team_name\n1,Listed", file_kind="teams")]
+    source = write_raw(tmp_path, api_responses=[answer(1, [{"coach": "X"}], endpoint="teams")], csv_drops=files)
+    ingest_team_directory(spark, source, source)
+    load_team_files(spark, source, source)
+    assert rows_of(TableFolder(spark, source)["raw_teams"], "coach") == [("X",)]
+
+
+def test_a_parquet_table_that_lacks_a_column_is_refused(spark, tiny_source, tmp_path):
+    seedings = TableFolder(spark, tiny_source)["seedings"]
+    seedings.write.partitionBy("league_id").parquet(str(tmp_path / "whole/seedings.parquet"))
+    assert TableFolder(spark, str(tmp_path / "whole"))["seedings"].count() == seedings.count()
+    seedings.drop("seed_code").write.parquet(str(tmp_path / "seedings.parquet"))
+    with pytest.raises(ValueError, match="has no column seed_code"):
+        TableFolder(spark, str(tmp_path))["seedings"]
+
+
 def test_drift_tells_quoted_from_bare_values(spark, tmp_path):
     body = '[{"x": 1}, {"x": "1"}, {"x": "say \\"s\\""}, {"x": 1, "x": null}, '
     body += '{"x": {"y": 1, "y": 2}}, {"x": -1e999}, {}]'
@@ -75,7 +133,7 @@ def test_drift_tells_quoted_from_bare_values(spark, tmp_path):
 def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     text = "l_team_id,season,w_team_id\n2,2020,1\n\n2,2020\n2,x,1\n,2020,1\n"
     load_result_files(spark, write_raw(tmp_path, csv_drops=[delivery(1, text), delivery(2, None)]), str(tmp_path))
-    good, bad = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("results", "quarantined_results"))
+    good, bad = (spark.read.parquet(f"{tmp_path}/{name}_results.parquet") for name in ("delivered", "quarantined"))
     assert rows_of(good, "line_no", "w_team_id", "w_score") == [(2, 1, None)]
     assert rows_of(bad, "line_no", "line_text", "problem") == [
         (4, "2,2020", "shape"),
@@ -113,7 +171,7 @@ def test_downloaded_headers_are_matched_to_columns(spark, tmp_path):
 
 
 def test_saved_answers_are_tagged_with_their_year(spark, tmp_path):
-    bodies = {2019: json.dumps([{"team_name": "A", "rank_bench": 4}] * 2, indent=1), 2020: "[{}]", 2021: "<html>"}
+    bodies = {2019: json.dumps([{"TeamName": "A", "BenchRank": 4}] * 2, indent=1), 2020: "[{}]", 2021: "<html>"}
     for year, body in bodies.items():
         (tmp_path / f"year={year}").mkdir()
         (tmp_path / f"year={year}" / "answer.json").write_text(body)
@@ -121,6 +179,30 @@ def test_saved_answers_are_tagged_with_their_year(spark, tmp_path):
     assert rows_of(table, "request_year", "team_name", "rank_bench") == [(2019, "A", 4)] * 2 + [(2020, None, None)]
 
 
+def test_downloads_under_the_providers_keys_fill_the_raw_tables(spark, tmp_path):
+    files = {
+        "ratings/league_id=3/year=2020/a.json": '[{"TeamName":"A", "RankAdjEM":3, "Seed":"5", "Wins":1, "wins":2}]',
+        "ratings/league_id=4/year=2021/a.json": '\ufeff[{"TeamName": "", "Event": " x ", "Mascot": "owl"}]',
+        "ratings/league_id=4/year=2021/cut.json": '[{"TeamName": "B"',
+        "height/league_id=3/year=2020/a.json": '[{"Exp": 1.5, "ExpRank": 7, "Hgt5Rank": 8}]',
+        "teams/league_id=3/year=2020/a.json": "[]",
+    }
+    for name, body in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(body)
+    assert import_provider_downloads(spark, str(tmp_path / "in"), str(tmp_path / "raw")).count() == 3
+    raw = TableFolder(spark, str(tmp_path / "raw"))
+    columns = ("league_id", "request_year", "team_name", "rank_adj_em", "provider_seed", "wins", "event_name")
+    ratings = rows_of(raw["raw_ratings"], *columns)
+    assert ratings == [(3, 2020, "A", 3, 5, 2, None), (4, 2021, "", None, None, None, " x ")]
+    assert rows_of(raw["raw_height"], "experience", "rank_experience", "rank_hgt5") == [(1.5, 7, 8)]
+    assert {path.stem for path in (tmp_path / "raw").iterdir()} == {"raw_ratings", "raw_height", "import_problems"}
+    reported = raw.read_as_stored("import_problems/raw_ratings").collect()
+    problems = {Path(name).name: problem for problem, name in reported}
+    found = [problems.get(name) for name in ("cut.json", "Mascot", "losses", "wins")]
+    assert found == ["unreadable file", "unknown key", "unfilled column", None]
+
+
 def test_from_raw_csv_through_named_tables_to_the_reports(spark, tiny_source, tmp_path, caplog):
     raw, clean, published = (str(tmp_path / name) for name in ("raw", "clean", "published"))
     Path(raw).mkdir()
