@@ -10,7 +10,7 @@ import dataclasses
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
@@ -20,6 +20,8 @@ from longshot.jobs import all_jobs
 from longshot.runtime import store
 from longshot.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def _options(function: Callable[..., DataFrame]) -> dict[str, object]:
     """A job's parameters after the session and the source, with their defaults."""
@@ -45,10 +47,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object,
     parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=shown, **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="longshot", description="Study upsets in seeded knockout tournaments.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="longshot", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -72,8 +74,8 @@ def job_arguments(arguments: argparse.Namespace) -> dict[str, object]:
     return {name: value(name, default) for name, default in _options(arguments.function).items()}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("longshot").setLevel(logging.INFO)
