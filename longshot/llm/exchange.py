@@ -7,6 +7,7 @@ pack all their entries for one shard into one row, and Spark shuffles those rows
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,13 +15,17 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from longshot.llm.arrays import run_bounds, scramble
-from longshot.llm.words import text_portions
+from longshot.llm.arrays import portions, run_bounds, scramble
+from longshot.llm.words import PORTION_BYTES, byte_lengths, text_portions
 
 BLOCKS = "shard bigint, block binary"
 
 ENTRIES_PER_SHARD = 2_000_000
 MIN_SHARDS = 32
+MAX_BLOCKS_PER_BATCH = 1024
+
+# Each entry's shard, followed by its columns.
+Entries = tuple[np.ndarray, ...]
 
 
 def count_shards(n_entries: int) -> int:
@@ -59,6 +64,37 @@ def unpack(blocks: pa.Array | pa.ChunkedArray, dtypes: Sequence[type]) -> list[n
     return list(map(np.concatenate, columns))
 
 
+def route(
+    rows: DataFrame,
+    entries: Callable[[Iterator[pa.RecordBatch]], Iterator[Entries]],
+    dtypes: Sequence[type],
+    n_shards: int,
+) -> DataFrame:
+    """Pack the `entries` that tasks make of their `rows` into `BLOCKS`.
+
+    With very many shards, a batch would have only an entry or two for each. Entries are then first
+    shuffled by ranges of shards and packed again, until every range is one shard.
+    """
+    widths = [1]
+    while widths[-1] * MAX_BLOCKS_PER_BATCH < n_shards:
+        widths.append(widths[-1] * MAX_BLOCKS_PER_BATCH)
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        for batch in batches:
+            for portion in portions(byte_lengths(batch["block"]), PORTION_BYTES):
+                yield unpack(batch["block"][portion], [np.uint32, *dtypes])
+
+    def packed(source: Callable, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shards, *columns in source(batches):
+            yield pack(shards // width, shards.astype(np.uint32), *columns) if width > 1 else pack(shards, *columns)
+
+    blocks = rows.mapInArrow(partial(packed, entries, widths.pop()), BLOCKS)
+    for width in reversed(widths):
+        by_range = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
+        blocks = by_range.mapInArrow(partial(packed, unpacked, width), BLOCKS)
+    return blocks
+
+
 def shared_keys(
     texts: DataFrame,
     entries: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
@@ -89,17 +125,18 @@ def shared_keys(
         leads[order[firsts]] = True
         return shared, leads
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
         for batch in text_portions(batches):
             owners, keys = entries(batch)
             shared, leads = compare(owners, keys)
             shards = scramble(np.where(leads, keys, owners + np.arange(len(keys)) // 64)) % n_shards
             sent = shared | leads
-            yield pack(shards[sent], owners[sent], (keys | shared)[sent])
+            yield shards[sent], owners[sent], (keys | shared)[sent]
 
     def receive(blocks: pa.Table) -> pa.Table:
         owners, keys = unpack(blocks["block"], [np.int64, np.int64])
         shared, _ = compare(owners, keys)
         return pa.table({"owner": owners[shared], "key": keys[shared] & ~1})
 
-    return texts.mapInArrow(send, BLOCKS).groupBy("shard").applyInArrow(receive, "owner bigint, key bigint")
+    blocks = route(texts, send, [np.int64, np.int64], n_shards)
+    return blocks.groupBy("shard").applyInArrow(receive, "owner bigint, key bigint")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from longshot.batches import add_up
 from longshot.llm.arrays import bounds_of, expand, opens_run, places_in, portions, run_bounds, scramble
-from longshot.llm.exchange import BLOCKS, count_shards, pack, unpack
+from longshot.llm.exchange import BLOCKS, Entries, count_shards, pack, route, unpack
 from longshot.llm.frames import Scratch, total_bytes, with_results
 from longshot.llm.words import AS_WRITTEN, Words, byte_lengths, text_portions
 
@@ -37,6 +37,7 @@ _LAST = (1 << _BITS) - 1
 TOKENS_PER_TASK = 30_000_000
 _BLOCK_BYTES_AT_ONCE = 2 << 20
 _TRIGRAMS, _BIGRAMS, _REQUESTS = range(3)
+_REQUEST = (np.int64, np.int32, np.int32, np.int32)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
@@ -169,11 +170,11 @@ class _Vocabulary:
 def _count_trigrams(texts: DataFrame, vocabulary: Broadcast[_Vocabulary]) -> DataFrame:
     """One block of (trigram, count) for each shard, with the shard's number of tokens."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
         for batch in text_portions(batches):
             grams, counts = np.unique(_gram(*vocabulary.value.trigrams(batch)[1:]), return_counts=True)
             first, middle, last = ((grams >> _BITS * place & _LAST).astype(np.int32) for place in (2, 1, 0))
-            yield pack(vocabulary.value.shard(middle, scramble(first)), first, middle, last, counts.astype(np.int32))
+            yield vocabulary.value.shard(middle, scramble(first)), first, middle, last, counts.astype(np.int32)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = counts = np.empty(0, np.int64)
@@ -184,7 +185,8 @@ def _count_trigrams(texts: DataFrame, vocabulary: Broadcast[_Vocabulary]) -> Dat
         shard = np.full(len(grams), batch["shard"][0].as_py())
         yield pack(shard, np.diff(grams, prepend=0), counts).append_column("n_tokens", pa.array([counts.sum()]))
 
-    return texts.mapInArrow(send, BLOCKS).groupBy("shard").applyInArrow(add, f"{BLOCKS}, n_tokens bigint")
+    blocks = route(texts, send, [np.int32] * 4, vocabulary.value.n_shards)
+    return blocks.groupBy("shard").applyInArrow(add, f"{BLOCKS}, n_tokens bigint")
 
 
 def _read_trigrams(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -240,14 +242,14 @@ class KneserNey:
             trigrams = tables.keep(_count_trigrams(texts, vocabulary))
             bigrams = scratch.keep(_count_continuations(trigrams))
 
-            def send_to_all_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def send_to_all_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
                 for batch in batches:
                     middle, last, n = (column.to_numpy() for column in batch)
                     rows, split = expand(vocabulary.value.n_splits[middle].astype(np.int64))
                     shards = vocabulary.value.shard(middle[rows], split.astype(np.uint64))
-                    yield pack(shards, middle[rows], last[rows], n[rows])
+                    yield shards, middle[rows], last[rows], n[rows]
 
-            bigram_blocks = tables.keep(bigrams.mapInArrow(send_to_all_splits, BLOCKS))
+            bigram_blocks = tables.keep(route(bigrams, send_to_all_splits, [np.int32] * 3, words.n_shards))
             rare_bigrams = bigrams.agg(*(F.count_if(F.col("n") == times) for times in range(1, 5))).first()
             unigrams = context.broadcast(_unigram_probabilities(bigrams, words))
         rare_trigrams = add_up(trigrams, lambda batch: sum(_counts_of_counts(n) for _, n in _each_shard(batch)), (4,))
@@ -277,12 +279,12 @@ class KneserNey:
                 for portion in portions(byte_lengths(batch["block"])[rows], _BLOCK_BYTES_AT_ONCE):
                     yield batch.take(rows[portion]).set_column(0, "shard", pa.array(tasks[portion]))
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
             for batch in text_portions(batches):
                 numbers, first, middle, last = vocabulary.value.trigrams(batch)
                 owners, shards = batch["owner"].to_numpy()[numbers], vocabulary.value.shard(middle, scramble(first))
                 tasks = first_task.value[shards] + owners % (first_task.value[shards + 1] - first_task.value[shards])
-                yield pack(tasks, owners, first, middle, last)
+                yield tasks, owners, first, middle, last
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for trigram_blocks, bigram_blocks, requests in _by_task(batches):
@@ -290,7 +292,7 @@ class KneserNey:
                 *symbols, counts = unpack(bigram_blocks, [np.int32] * 3)
                 bigrams = _Order(_gram(*symbols), counts, bigram_discounts)
                 for blocks in requests:
-                    owners, first, middle, last = unpack(blocks, [np.int64, np.int32, np.int32, np.int32])
+                    owners, first, middle, last = unpack(blocks, _REQUEST)
                     lower = bigrams.interpolate(_gram(middle, last), unigrams.value[last])
                     chances = trigrams.interpolate(_gram(first, middle, last), lower)
                     chances /= vocabulary.value.n_spellings[last]
@@ -301,7 +303,7 @@ class KneserNey:
                     columns = [owners[bounds[:-1]], *sums, np.diff(bounds)]
                     yield pa.record_batch(columns, ["row_key", "surprise", "ends", "n"])
 
-        requests = _texts(docs).mapInArrow(ask, BLOCKS).withColumn("kind", F.lit(_REQUESTS))
+        requests = route(_texts(docs), ask, _REQUEST, replicas.sum()).withColumn("kind", F.lit(_REQUESTS))
         sums = (
             self.counts.mapInArrow(copy_counts, self.counts.schema)
             .union(requests)
