@@ -80,6 +80,11 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
+    """Give every conversation as training text, with the spans that the loss applies to."""
+    return chat.format_chats(read_table(spark, source, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then digest the turns and the trained text as they read back from the result."""
     formatted = chat.format_chats(turns).withColumns(
