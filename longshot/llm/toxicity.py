@@ -22,6 +22,7 @@ from longshot.llm.arrays import opens_run, run_bounds
 from longshot.llm.frames import Scratch
 from longshot.llm.string_kernel import PIECE_LENGTH, Landmarks, SubsequenceKernel
 from longshot.llm.words import BETWEEN_BLANKS, Words, over_texts
+from longshot.operators.merging import latest
 from longshot.operators.ordering import top_within
 
 MAX_SENTENCE_WORDS = 40
@@ -240,12 +241,13 @@ def fit_documents(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     not used. The landmarks are the cues and the commonest words.
 
     Labels other than 0 and 1 are ignored, and of conflicting ones the toxic wins. Copies of a text
-    count once. Without toxic examples the model calls everything clean.
+    count once, and an id with several texts gives the last in sort order. Without toxic examples the
+    model calls everything clean.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     picked = known.orderBy(F.xxhash64("doc_id")).limit(settings.max_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    texts = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    texts = latest(texts, ["doc_id"], ["text"]).groupBy("text").agg(F.max("toxic").alias("toxic"))
     with Scratch(docs.sparkSession) as scratch:
         sample, toxic_share = scratch.keep_and_measure(
             texts.withColumns({"pick": F.xxhash64("text"), "sentences": split_sentences()}), "avg(toxic)"
