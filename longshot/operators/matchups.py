@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.features import COMPARED_MEASURES, CURATED_DIFFERENCES, FEATURES, MEASURES, WIN_SHARE
+from longshot.operators.cleaning import flag_upsets, seed_lines
 from longshot.operators.joins import lookup
 from longshot.operators.merging import drop_repeats
 from longshot.rules import BOTTOM_SEED, SIDES, TOSS_UP_GAP, TOURNAMENT, Seasons
@@ -66,6 +67,22 @@ def build_matchups(games: DataFrame, profiles: DataFrame) -> DataFrame:
     return win_pct(diff_features(join_side_stats(games, profiles)))
 
 
+def entrants(teams: DataFrame, seeds: DataFrame, profiles: DataFrame) -> DataFrame:
+    """All that a matchup needs of one side, by `season` and `team_id`: name, key, profile and any `seed`."""
+    season = F.substring_index("team_season", "_", -1)
+    name = F.substring("team_season", F.lit(1), F.length("team_season") - F.length(season) - 1)
+    profiled = teams.join(profiles.withColumns({"season": season.cast("bigint"), "team_name": name}), "team_name")
+    return profiled.join(seed_lines(seeds), ["season", "team_id"], "left")
+
+
+def match_entrants(results: DataFrame, entrants: DataFrame) -> DataFrame:
+    """The matchups straight from results, in one join per side instead of one each for seed, name and profile."""
+    for side in SIDES:
+        own = entrants.toDF(*(name if name == "season" else side + name for name in entrants.columns))
+        results = lookup(results, own, ["season", f"{side}team_id"], "inner")
+    return win_pct(diff_features(flag_upsets(results)))
+
+
 def is_contest(seed: int = BOTTOM_SEED) -> Column:
     """False only if both teams hold `seed`: a play-in game in which nobody can be upset."""
     return ~(F.col("w_seed").eqNullSafe(seed) & F.col("l_seed").eqNullSafe(seed))
@@ -110,9 +127,9 @@ def underdog_games(matchups: DataFrame) -> DataFrame:
     return filter_underdogs(reframe_underdog(matchups))
 
 
-def has_all_features() -> Column:
+def has_all_features(features: Sequence[str] = FEATURES) -> Column:
     """Whether a reframed game can be given to the models."""
-    return F.expr(" AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES))
+    return F.expr(" AND ".join(f"{feature} IS NOT NULL" for feature in features))
 
 
 def select_features(games: DataFrame, features: Sequence[str] = FEATURES, target: str = "upset") -> DataFrame:

@@ -82,11 +82,13 @@ class Study:
         """The clean provider tables whose ranks are compared."""
         return {name: cleaning.clean_stat_table(self.raw[f"raw_{name}"], name) for name in COMPARED_MEASURES}
 
-    def profiles(self, seasons: Seasons = STUDY_SEASONS) -> DataFrame:
-        return matchups.team_profiles(self.stat_tables, seasons)
+    def entrants(self, seasons: Seasons = STUDY_SEASONS) -> DataFrame:
+        seeds = cleaning.filter_seasons(self.seedings, seasons)
+        return matchups.entrants(self.teams, seeds, matchups.team_profiles(self.stat_tables, seasons))
 
     def matchups(self, seasons: Seasons = STUDY_SEASONS) -> DataFrame:
-        return matchups.build_matchups(cleaning.filter_seasons(self.games, seasons), self.profiles(seasons))
+        results = cleaning.assign_rounds(cleaning.filter_seasons(self.results, seasons), self._tie_break)
+        return matchups.match_entrants(results, self.entrants(seasons))
 
     def contests(self, seasons: Seasons = STUDY_SEASONS) -> DataFrame:
         """The matchups that are analysed: all but those between two bottom seeds."""
