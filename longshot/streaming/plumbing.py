@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -65,17 +65,24 @@ def first_of_each(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame
 
 
 class KeyedTable:
-    """The newest row per key of a stream in update mode.
+    """One row per key of a stream, kept as the changes of its batches.
 
     An upsert adds only the batch's changes, so its cost does not grow with the table. Readers take
-    each key's last change, and the changes are folded together from time to time.
+    each key's last change or, given `totals`, those aggregates of all its changes. The changes are
+    folded together from time to time.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], max_change_folders: int = MAX_CHANGE_FOLDERS
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        totals: Sequence[Column] = (),
+        max_change_folders: int = MAX_CHANGE_FOLDERS,
     ):
         self.changes = VersionedTable(spark, folder)
         self._key = key
+        self._totals = totals
         self._max_change_folders = max_change_folders
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -85,14 +92,18 @@ class KeyedTable:
             return
         self.changes.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id=batch_id)
         if len(self.changes.parts) >= self._max_change_folders:
-            self.changes.replace(self._newest(), batch_id=batch_id)
+            self.changes.replace(self._folded(), batch_id=batch_id)
 
-    def _newest(self) -> DataFrame:
+    def _folded(self) -> DataFrame:
         rows = self.changes.read()
-        return rows if len(self.changes.parts) == 1 else latest(rows, self._key, ["batch_id"]).select(rows.columns)
+        if len(self.changes.parts) == 1:
+            return rows
+        if self._totals:
+            return rows.groupBy(*self._key).agg(*self._totals, F.max("batch_id").alias("batch_id"))
+        return latest(rows, self._key, ["batch_id"]).select(rows.columns)
 
     def read(self) -> DataFrame:
-        return self._newest().drop("batch_id")
+        return self._folded().drop("batch_id")
 
 
 class StreamRun:
@@ -128,6 +139,10 @@ class StreamRun:
         self._writers[name] = rows.writeStream.format("parquet").option("path", path)
         self._readers[name] = lambda: self._spark.read.schema(rows.schema).parquet(path)
 
+    def each_batch(self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+        """Hand every batch and its id to `write`, which must cope with a replay. There Spark splits hot join keys."""
+        self._writers[name] = rows.writeStream.foreachBatch(write)
+
     def fan_out(self, name: str, rows: DataFrame, route: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
         """Append to several tables, which `route` derives from the rows, while reading the stream once.
 
@@ -146,7 +161,7 @@ class StreamRun:
                 return self._no_rows(schema)
             return self._spark.read.schema(schema).parquet(path).select(schema.names)
 
-        self._writers[name] = rows.writeStream.foreachBatch(write_batch)
+        self.each_batch(name, rows, write_batch)
         self._readers |= {table: partial(read, table, part.schema) for table, part in route(rows).items()}
 
     def _no_rows(self, schema: StructType) -> DataFrame:

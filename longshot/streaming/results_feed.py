@@ -15,8 +15,8 @@ from longshot.operators.upsets import ENTRANT
 from longshot.plans.archetypes.scoring import saved_model
 from longshot.plans.study import Study
 from longshot.rules import CLEAN_SEASONS, NEW_SEASON, TOURNAMENT, Seasons
-from longshot.runtime import checkpoint, new_folder, small_frame
-from longshot.streaming.plumbing import Pace, StreamRun, first_of_each
+from longshot.runtime import cached, new_folder, small_frame, store, store_scratch
+from longshot.streaming.plumbing import KeyedTable, Pace, StreamRun, first_of_each
 
 
 @job
@@ -40,21 +40,26 @@ def stream_dedup_results(spark: SparkSession, source: str, target: str | None =
 @job
 def stream_upset_tally(spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Append every upset to `upset_alerts` as it arrives, and keep a running tally for each tournament."""
-    stream = StreamRun(spark, target or new_folder(spark, "stream-upsets"), pace)
+    target = target or new_folder(spark, "stream-upsets")
+    stream = StreamRun(spark, target, pace)
     results = cleaning.filter_seasons(stream.watch(source, "game_results"), CLEAN_SEASONS)
-    games = Study.of(spark, source).with_seeds(results)
-    n_games, n_upsets, upset_rate = upset_totals()
-    tally = games.groupBy(*TOURNAMENT).agg(
-        n_games,
-        F.expr("count_if(seed_diff IS NULL) AS n_unseeded"),
-        n_upsets,
-        upset_rate,
-        F.expr("max(if(upset = 1, seed_diff, NULL)) AS biggest_upset_gap"),
-    )
-    stream.append_to("upset_alerts", games.where("upset = 1"))
-    stream.upsert_into("upset_tally", tally, TOURNAMENT)
+    lines = store_scratch(cleaning.seed_lines(Study.of(spark, source).seedings))
+    counted = {"n_games": "true", "n_unseeded": "seed_diff IS NULL", "n_upsets": "upset = 1"}
+    totals = [*(F.sum(name).alias(name) for name in counted), F.max("biggest_upset_gap").alias("biggest_upset_gap")]
+    tally = KeyedTable(spark, f"{target}/upset_tally", TOURNAMENT, totals)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        with cached(cleaning.flag_upsets(cleaning.attach_seed_lines(batch, lines))) as games:
+            store(games.where("upset = 1"), f"{target}/upset_alerts/batch_id={batch_id}")
+            shares = games.withColumns({name: F.expr(f"bigint({condition})") for name, condition in counted.items()})
+            shares = shares.withColumn("biggest_upset_gap", F.expr("if(upset = 1, seed_diff, NULL)"))
+            tally.upsert(shares.groupBy(*TOURNAMENT).agg(*totals), batch_id)
+
+    stream.each_batch("upset_tally", results, record)
     stream.run()
-    return stream.read("upset_tally")
+    columns = ", ".join(f"{name} bigint" for name in (*TOURNAMENT, *counted, "biggest_upset_gap"))
+    tallied = tally.read() if tally.changes.version else small_frame(spark, [], columns)
+    return tallied.selectExpr(*TOURNAMENT, *counted, "n_upsets / n_games AS upset_rate", "biggest_upset_gap")
 
 
 @job
@@ -106,9 +111,8 @@ def stream_archetype_scoring(
 
     stream = StreamRun(spark, target, pace)
     results = cleaning.filter_seasons(stream.watch(source, "game_results"), only_season)
-    games = study.with_names(study.with_seeds(results))
-    profiles = checkpoint(study.profiles(only_season))
-    scored = archetypes.score(matchups.underdog_games(matchups.build_matchups(games, profiles)))
+    entrants = store_scratch(study.entrants(only_season))
+    scored = archetypes.score(matchups.underdog_games(matchups.match_entrants(results, entrants)))
     columns = ("row_id", *TOURNAMENT, *matchups.ROLES, "cluster_id", "sq_distance", "past_upset_rate", "upset")
     stream.append_to("scored_games", scored.select(*columns))
     stream.run()

@@ -14,7 +14,8 @@ from longshot.plans.ingest.answers import parse_ratings_responses
 from longshot.plans.study import Study
 from longshot.rules import STUDY_SEASONS
 from longshot.sources.deliveries import RESULT_FILES, check_lines
-from tests.samples import delivery, raw_frame
+from longshot.streaming.results_feed import stream_upset_tally
+from tests.samples import delivery, raw_frame, write_raw
 
 
 def final_plan(frame):
@@ -72,6 +73,28 @@ def test_a_hot_team_is_split_between_tasks_in_every_join(cluster, hot_games):
     assert plan.count("SortMergeJoin(skew=true)") == 6
 
 
+def test_the_games_are_shuffled_three_times_on_the_way_to_matchups(cluster, hot_games):
+    teams = cluster.range(1_000).selectExpr("id AS team_id", "2020L AS season", "string(id) AS team_name")
+    columns = [column for own in matchups.PROFILE_COLUMNS.values() for column in own]
+    profiles = teams.selectExpr("team_name || '_2020' AS team_season", *(f"team_id AS {name}" for name in columns))
+    entrants = matchups.entrants(teams.drop("season"), teams.selectExpr("*", "team_id % 16 AS seed_num"), profiles)
+    rounds = cleaning.assign_rounds(cleaning.assign_game_ids(hot_games))
+    plan = final_plan(matchups.match_entrants(rounds, entrants).select("game_id", "round_name", "upset", "diff_sos"))
+    # The games are on the left of every join, so all that is listed above their scan lies on their way.
+    on_the_way = plan.partition("Scan ExistingRDD")[0]
+    assert on_the_way.count("Exchange hashpartitioning") == on_the_way.count("SortMergeJoin(skew=true)") == 3
+
+
+def test_a_much_resent_game_is_joined_by_many_tasks_of_the_stream(cluster, hot_games, tmp_path):
+    seedings = [{"season": 2020, "team_id": team, "seed_code": "W16" if team == 0 else "W01"} for team in range(1_000)]
+    source = write_raw(tmp_path, seedings=seedings)
+    hot_games.write.parquet(f"{source}/game_results.parquet")
+    tally = stream_upset_tally(cluster, source, f"{source}/out")
+    assert tally.where("league_id = -1").first().n_upsets == 20_000
+    alerts = cluster.read.parquet(f"{source}/out/upset_alerts").where("league_id = -1")
+    assert alerts.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0] <= 5_000
+
+
 @pytest.mark.parametrize("step", [cleaning.assign_game_ids, cleaning.assign_rounds])
 def test_a_hot_tournament_is_ordered_by_many_tasks(hot_games, step):
     assert largest_share(step(hot_games)) < 0.2
