@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import longshot
 
 # Task functions travel with their code, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(longshot)
 
+T = TypeVar("T")
+
+# No task has to merge the results of many more tasks than this, and no more are collected.
+FAN_IN = 64
+
 
 def matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
     """The columns as a matrix of doubles, with NaN for null."""
@@ -34,3 +43,24 @@ def add_up(rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray], shape
     result = np.zeros(shape)
     result.flat[sums[0].to_numpy()] = sums[1].to_numpy()
     return result
+
+
+def fold(rows: DataFrame, of_batch: Callable[[pa.RecordBatch], T], merge: Callable[[T, T], T], nothing: T) -> T:
+    """Merge what `of_batch` finds in every batch of `rows`: within each task, then along a tree of tasks.
+
+    The results must be made of built-in and NumPy values.
+    """
+
+    def folding(frame: DataFrame, values: Callable[[pa.RecordBatch], list[T]]) -> DataFrame:
+        def fold_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merged = reduce(merge, (value for batch in batches for value in values(batch)), nothing)
+            yield pa.record_batch({"result": [pickle.dumps(merged)]})
+
+        return frame.mapInArrow(fold_task, "result binary")
+
+    results, n_tasks = folding(rows, lambda batch: [of_batch(batch)]), rows.rdd.getNumPartitions()
+    while n_tasks > FAN_IN:
+        n_tasks = -(-n_tasks // FAN_IN)
+        gathered = results.withColumn("task", F.spark_partition_id()).repartition(n_tasks, "task")
+        results = folding(gathered, lambda batch: list(map(pickle.loads, batch["result"].to_pylist())))
+    return reduce(merge, (pickle.loads(row.result) for row in results.collect()), nothing)

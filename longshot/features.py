@@ -41,6 +41,9 @@ CURATED_DIFFERENCES = tuple(feature for feature in FEATURES if feature != SEED_G
 RANK_FEATURES = tuple(feature for feature in CURATED_DIFFERENCES if feature != WIN_SHARE)
 Z_SCORES = tuple(f"z_{feature}" for feature in FEATURES)
 
+# The features on which the archetypes usually differ most.
+LEADING_FEATURES = ("diff_adj_oe", SEED_GAP, "diff_adj_de", "diff_sos")
+
 FEATURE_SETS = {
     "differences": DIFFERENCES,
     "curated": CURATED_DIFFERENCES,

@@ -2,48 +2,68 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longshot.features import Z_SCORES
 from longshot.functions.basics import constant
 from longshot.models import kmeans
 from longshot.models.kmeans import KMeansSettings, Problem, Split
-from longshot.models.scaling import ModelGames, Scaling
+from longshot.models.lloyd import N_BANDS, Search
+from longshot.models.scaling import ModelGames, Scaling, scale_stored, store_games
 from longshot.operators.matchups import has_all_features
-from longshot.runtime import cached
 from longshot.sources.storage import Journal
 
-_MEAN_POINT = f"array({', '.join(f'avg({name})' for name in Z_SCORES)})"
+log = logging.getLogger(__name__)
 
 
 def _labelled(games: DataFrame, split: Split | None) -> DataFrame:
     if split is None:
         return kmeans.with_nearest(games, [], np.empty(0), np.empty(0))
-    return kmeans.with_nearest(games, split.cluster_ids.tolist(), split.anchors, split.centres)
+    z_scores = split.problem.scaling.z_scores
+    return kmeans.with_nearest(games, split.cluster_ids.tolist(), split.anchors, split.centres, z_scores)
 
 
 def kmeans_clusters(model_games: ModelGames, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """The games with `cluster_id`, from 0 by falling size, and `sq_distance` to their cluster's mean."""
-    problem = Problem(model_games.scaling, settings.clusters)
-    splits = kmeans.fit(kmeans.as_points(model_games.games), {0: problem}, settings)
+    points = kmeans.as_points(model_games.games, features=model_games.scaling.features)
+    splits = kmeans.fit(points, {0: Problem(model_games.scaling, settings.clusters)}, settings)
     return _labelled(model_games.games, splits.get(0))
 
 
+def cluster_feature_sets(
+    underdog_games: DataFrame, feature_sets: Mapping[str, Sequence[str]], settings: KMeansSettings = KMeansSettings()
+) -> DataFrame:
+    """Cluster the games once for each named `feature_set`, all in the same passes.
+
+    A set takes the games that have all its features, and gives no rows if they cannot fill every cluster.
+    """
+    features = list(dict.fromkeys(feature for chosen in feature_sets.values() for feature in chosen))
+    stored, problems = store_games(underdog_games, features), {}
+    for key, (name, chosen) in enumerate(feature_sets.items()):
+        scaled = scale_stored(stored, chosen)
+        log.info("Set %s has %s and leaves out %d games", name, ", ".join(chosen), scaled.n_left_out)
+        problems[key] = Problem(scaled.scaling, settings.clusters)
+    points = kmeans.as_points(stored, keep=["upset"], features=features)
+    fitted = kmeans.fit(points, problems, settings)
+    filled = {key: split for key, split in fitted.items() if len(split.sizes) == settings.clusters}
+    set_name = constant(list(feature_sets), "array<string>")[F.col("problem").cast("int")]
+    assigned = kmeans.assign(points, filled, ["game_id", "upset"])
+    return assigned.select(set_name.alias("feature_set"), "game_id", "upset", "cluster_id", "sq_distance")
+
+
 def refine_seed_bands(model_games: ModelGames, passes: int = 20) -> DataFrame:
     """Clusters without any randomness: the games start in their seed band, `start_cluster`, and k-means moves them."""
-    games = model_games.games.withColumn("start_cluster", kmeans.seed_band())
-    bands = dict(games.groupBy("start_cluster").agg(F.expr(_MEAN_POINT)).collect())
-    if not bands:
+    games, scaling = model_games.games.withColumn("start_cluster", kmeans.seed_band()), model_games.scaling
+    if not scaling.n_games:
         return _labelled(games, None)
-    no_centre = [np.nan] * len(Z_SCORES)
-    start = np.array([[bands.get(band, no_centre) for band in range(max(bands) + 1)]])
-    problem = Problem(model_games.scaling, len(bands))
-    with cached(kmeans.as_points(games)) as points:
-        return _labelled(games, kmeans.refine(points, {0: problem}, {0: start}, tolerance=0, passes=passes)[0])
+    problem, search = Problem(scaling, N_BANDS), Search.from_bands_alone(len(scaling.features), passes)
+    kmeans.run(kmeans.as_points(games, features=scaling.features), {0: problem}, {0: search})
+    return _labelled(games, Split(problem, *search.cheapest(by_size=False)))
 
 
 @dataclass(frozen=True)
@@ -57,7 +77,8 @@ class ArchetypeModel:
     @classmethod
     def fit(cls, model_games: ModelGames, settings: KMeansSettings = KMeansSettings()) -> ArchetypeModel:
         clusters = kmeans_clusters(model_games, settings).groupBy("cluster_id")
-        found = sorted(clusters.agg(F.expr(f"{_MEAN_POINT} AS centre"), F.avg("upset").alias("rate")).collect())
+        centre = F.array(*map(F.avg, model_games.scaling.z_scores))
+        found = sorted(clusters.agg(centre.alias("centre"), F.avg("upset").alias("rate")).collect())
         return cls(model_games.scaling, [each.centre for each in found], [each.rate for each in found])
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -68,12 +89,15 @@ class ArchetypeModel:
     def load(cls, spark: SparkSession, folder: str) -> ArchetypeModel | None:
         """The newest model in `folder`, if there is one."""
         saved = Journal(spark, folder).read()
-        return cls(Scaling(**saved["scaling"]), saved["centres"], saved["upset_rates"]) if saved else None
+        if not saved:
+            return None
+        scaling = Scaling(**saved["scaling"])
+        return cls(replace(scaling, features=tuple(scaling.features)), saved["centres"], saved["upset_rates"])
 
     def score(self, underdog_games: DataFrame) -> DataFrame:
         """Stored or streamed games that have all features, with `cluster_id`, `sq_distance` and `past_upset_rate`."""
-        scaled = self.scaling.standardize(underdog_games.where(has_all_features()))
+        scaled = self.scaling.standardize(underdog_games.where(has_all_features(self.scaling.features)))
         centres = np.array(self.centres)
-        nearest = kmeans.with_nearest(scaled, range(len(centres)), centres, centres)
+        nearest = kmeans.with_nearest(scaled, range(len(centres)), centres, centres, self.scaling.z_scores)
         rates = constant(self.upset_rates, "array<double>")
         return nearest.withColumn("past_upset_rate", rates[F.col("cluster_id").cast("int")])

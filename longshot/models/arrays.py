@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import numpy as np
 
-# A point whose squared distance from its centre is below this lies on it.
-SAME_POINT = 1e-18
+
+def remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For every start, cluster and point the squared distance, less the point's own squared length."""
+    products = -2 * np.nan_to_num(centres).reshape(-1, centres.shape[-1]) @ points.T
+    products += np.nan_to_num(np.square(centres).sum(axis=-1), nan=np.inf).reshape(-1, 1)
+    return products.reshape(*centres.shape[:-1], len(points))
 
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For every start and point the nearest centre, the first among equals."""
-    clusters, width = centres.shape[-2:]
-    remoteness = (-2 * np.nan_to_num(centres).reshape(-1, width) @ points.T).reshape(*centres.shape[:-1], -1)
-    remoteness += np.nan_to_num(np.square(centres).sum(axis=-1, keepdims=True), nan=np.inf)
+    clusters, far = centres.shape[-2], remoteness(points, centres)
     # This equals `argmin`, which is several times slower along so short an axis.
-    is_nearest = remoteness == remoteness.min(axis=-2, keepdims=True)
+    is_nearest = far == far.min(axis=-2, keepdims=True)
     return clusters - (is_nearest * np.arange(clusters, 0, -1, dtype=np.int16)[:, None]).max(axis=-2)
 
 
@@ -31,97 +33,10 @@ def membership(labels: np.ndarray, clusters: int) -> np.ndarray:
     return labels[..., None, :] == np.arange(clusters, dtype=labels.dtype)[:, None]
 
 
-def _sum_members(is_member: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    return (is_member.reshape(-1, len(terms)).astype(terms.dtype) @ terms).reshape(*is_member.shape[:-1], -1)
-
-
-def means(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return sums / np.where(sizes > 0, sizes, np.nan)[..., None]
-
-
-def cluster_means(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, clusters: int) -> np.ndarray:
-    sums = _sum_members(membership(labels, clusters), np.column_stack([weights, points * weights[:, None]]))
-    return means(sums[..., 1:], sums[..., 0])
-
-
-def cluster_sums(
-    points: np.ndarray, weights: np.ndarray, ids: np.ndarray, centres: np.ndarray, earlier_centres: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every start and cluster its sums, and the lowest id among its points.
-
-    The sums are the weight that `earlier_centres` put elsewhere, the cluster's whole weight, the
-    points' squared lengths, and then each feature.
-    """
-    labels = nearest(points, centres)
-    terms = np.column_stack([np.zeros(len(points)), np.ones(len(points)), squared_lengths(points), points])
-    sums = _sum_members(membership(labels, centres.shape[1]), terms * weights[:, None])
-    if earlier_centres is not None:
-        starts, movers = np.nonzero(labels != nearest(points, earlier_centres))
-        np.add.at(sums, (starts, labels[starts, movers], 0), weights[movers])
-    lowest_ids = np.full(sums.shape[:2], np.iinfo(np.int64).max)
-    for lowest, own_labels in zip(lowest_ids, labels, strict=True):
-        np.minimum.at(lowest, own_labels, ids)
-    return sums, lowest_ids
-
-
-def spread_out_centres(points: np.ndarray, weights: np.ndarray, clusters: int, rng: np.random.Generator) -> np.ndarray:
-    """The k-means++ start: each centre is drawn in proportion to its squared distance from the earlier ones."""
-    centres = np.full((clusters, points.shape[1]), np.nan)
-    distances, odds = np.full(len(points), np.inf), weights
-    for cluster in range(clusters):
-        if not odds.any():
-            break
-        centres[cluster] = points[rng.choice(len(points), p=odds / odds.sum())]
-        distances = np.minimum(distances, squared_lengths(points - centres[cluster]))
-        odds = weights * distances
-    return centres
-
-
-def starting_centres(
-    points: np.ndarray, weights: np.ndarray, groups: np.ndarray, clusters: int, starts: int, seed: int
-) -> np.ndarray:
-    """Centres for every start. They are drawn, but the first are the means of `groups` if there are as many."""
-    rng = np.random.default_rng(seed)
-    centres = np.stack([spread_out_centres(points, weights, clusters, rng) for _ in range(starts)])
-    given, labels = np.unique(groups, return_inverse=True)
-    if len(given) == clusters:
-        centres[0] = cluster_means(points, weights, labels, clusters)
-    return centres
-
-
-def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, tolerance: float, passes: int) -> np.ndarray:
-    """Move every start's centres to their clusters' means until at most `tolerance` of the points change sides."""
-    centres = centres.copy()
-    labels = np.full((len(centres), len(points)), -1, dtype=np.int16)
-    moving = np.arange(len(centres))
-    for _ in range(passes):
-        assigned = nearest(points, centres[moving])
-        centres[moving] = cluster_means(points, weights, assigned, centres.shape[1])
-        unsettled = (assigned != labels[moving]).mean(axis=1) > tolerance
-        labels[moving] = assigned
-        moving = moving[unsettled]
-        if not len(moving):
-            break
-    return centres
-
-
-def cheapest_split(points: np.ndarray, centres: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Run every start to its end; of the cheapest, each point's cluster and squared distance to its mean.
-
-    A cluster that ends up empty is started again at the point furthest from its mean.
-    """
-    weights, clusters = np.ones(len(points)), centres.shape[1]
-    for _ in range(passes):
-        labels = nearest(points, settle(points, weights, centres, 0, passes))
-        centres = cluster_means(points, weights, labels, clusters)
-        distances = np.stack([squared_lengths(points - mine[own]) for mine, own in zip(centres, labels, strict=True)])
-        best = distances.sum(axis=1).argmin()
-        empty = np.flatnonzero(np.isnan(centres[best, :, 0]))
-        if not len(empty) or distances[best].max() < SAME_POINT:
-            break
-        centres = centres[[best]]
-        centres[0, empty[0]] = points[distances[best].argmax()]
-    return labels[best], distances[best]
+def cluster_sums(labels: np.ndarray, clusters: int, terms: np.ndarray) -> np.ndarray:
+    """For every start and cluster, the sum of its points' rows of `terms`."""
+    is_member = membership(labels, clusters).reshape(-1, len(terms))
+    return (is_member.astype(terms.dtype) @ terms).reshape(len(labels), clusters, -1)
 
 
 def silhouettes(

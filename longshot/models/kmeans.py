@@ -2,8 +2,7 @@
 
 Spark ML's estimator fits one start at a time and draws it by partition. Ten starts, seven cluster
 counts or twenty refits would each rescan the games, and the clusters would change with the layout
-of the files. Here a task sums up its games for all of them at once, Spark adds the sums, and only
-the centres are collected.
+of the files. Here a task sums up its games for all of them at once, and only the sums are collected.
 """
 
 from __future__ import annotations
@@ -17,31 +16,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from longshot.batches import matrix
+from longshot.batches import fold, matrix
 from longshot.features import FEATURES, SEED_GAP, Z_SCORES
 from longshot.functions.basics import constant
 from longshot.models import arrays
+from longshot.models.lloyd import Search, Tally, merge_tallies
 from longshot.models.scaling import Scaling
 from longshot.runtime import cached
 
 log = logging.getLogger(__name__)
 
-# Starts are warmed up on about this many games, which saves most of the passes over all of them.
-# That only chooses where to begin: centres, costs and the winning start come from all games.
-WARM_UP_GAMES = 10_000
-WARM_UP_TOLERANCE = 0.001
-
 # Fewer games than this are not worth a task of their own.
-MIN_GAMES_PER_TASK = 40_000
+MIN_GAMES_PER_TASK = 10_000
 
 _ONLY_STRATUM = 0
-_HASH_RANGE = 1 << 53
-_SUMS = ("moved", "size", "squares", *FEATURES)
 
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """A fit ends when one more pass would move at most `tolerance` of the games of its cheapest start."""
+    """Every start runs until one more pass would move at most `tolerance` of the games."""
 
     clusters: int = 5
     starts: int = 10
@@ -53,10 +46,16 @@ class KMeansSettings:
         if min(self.clusters, self.starts, self.max_passes) < 1:
             raise ValueError("clusters, starts and max_passes must be at least 1")
 
+    def search(self, clusters: int, n_features: int) -> Search:
+        return Search.begin((self.starts, clusters, n_features), self.seed, self.tolerance, self.max_passes)
+
 
 @dataclass(frozen=True)
 class Problem:
-    """One clustering to find. `weights` say how often the games of each stratum count in it."""
+    """One clustering to find. `weights` say how often the games of each stratum count in it.
+
+    The scaling names the features, and a game that lacks one of them takes no part.
+    """
 
     scaling: Scaling
     clusters: int
@@ -73,18 +72,6 @@ class Split:
     centres: np.ndarray
     sizes: np.ndarray
     costs: np.ndarray
-    first_game_ids: np.ndarray
-
-    def _take(self, places: np.ndarray) -> Split:
-        return replace(self, **{name: value[places] for name, value in vars(self).items() if name != "problem"})
-
-    def without_empty_clusters(self) -> Split:
-        return self._take(np.flatnonzero(self.sizes))
-
-    def numbered_by_size(self) -> Split:
-        """The same clusters numbered from 0 by falling size, then by lowest game id."""
-        order = np.lexsort((self.first_game_ids, -self.sizes))
-        return replace(self._take(order), cluster_ids=np.arange(len(order)))
 
 
 def seed_band() -> Column:
@@ -92,153 +79,61 @@ def seed_band() -> Column:
     return F.expr(f"least(({SEED_GAP} - 2) div 3, 4)")
 
 
-def as_points(games: DataFrame, stratum: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def as_points(
+    games: DataFrame, stratum: str | None = None, keep: Sequence[str] = (), features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Games as the input of a fit: id, unscaled features, seed band, and the column by which problems select them."""
     selector = (F.col(stratum) if stratum else F.lit(_ONLY_STRATUM)).cast("bigint")
-    return games.select("game_id", selector.alias("stratum"), seed_band().alias("band"), *FEATURES, *keep)
+    return games.select("game_id", selector.alias("stratum"), seed_band().alias("band"), *features, *keep)
 
 
 def _games_by_problem(
-    batches: Iterator[pa.RecordBatch], problems: Mapping[int, Problem], keep: Sequence[str]
+    batch: pa.RecordBatch, problems: Mapping[int, Problem], keep: Sequence[str]
 ) -> Iterator[tuple[int, dict[str, np.ndarray], np.ndarray, np.ndarray]]:
-    """For each batch and each problem with games in it: its key, and their kept columns, z-scores and weights."""
-    for batch in batches:
-        values = matrix(batch, FEATURES)
-        strata, places = np.unique(batch["stratum"].to_numpy(), return_inverse=True)
-        for key, problem in problems.items():
-            by_stratum = [problem.weights.get(stratum, 0) for stratum in strata]
-            if any(by_stratum):
-                weights = np.array(by_stratum, dtype=float)[places]
-                own = slice(None) if all(by_stratum) else weights > 0
-                kept = {name: batch[name].to_numpy()[own] for name in keep}
-                yield key, kept, problem.scaling.standardize_array(values[own]), weights[own]
-
-
-def _warm_up(points: DataFrame, problems: Mapping[int, Problem], settings: KMeansSettings) -> dict[int, np.ndarray]:
-    """Starting centres for each problem, from games picked by a hash of their id and so regardless of layout."""
-
-    def warm_up(games: pa.Table) -> pa.Table:
-        games = games.sort_by("game_id")
-        key, weights = games["problem"][0].as_py(), games["weight"].to_numpy()
-        scaled = problems[key].scaling.standardize_array(matrix(games, FEATURES))
-        centres = arrays.starting_centres(
-            scaled, weights, games["band"].to_numpy(), problems[key].clusters, settings.starts, settings.seed
-        )
-        roughly = (values.astype(np.float32) for values in (scaled, weights, centres))
-        centres = arrays.settle(*roughly, WARM_UP_TOLERANCE, settings.max_passes)
-        return pa.table({"problem": [key], "centres": [centres.tolist()]})
-
-    quotas: dict[int, list[dict]] = {}
+    """For each problem with games in the batch: its key, and their kept columns, z-scores and weights."""
+    strata, places = np.unique(batch["stratum"].to_numpy(), return_inverse=True)
+    values = {features: matrix(batch, features) for features in {each.scaling.features for each in problems.values()}}
     for key, problem in problems.items():
-        for stratum, weight in problem.weights.items():
-            share = WARM_UP_GAMES / problem.scaling.n_games
-            quotas.setdefault(stratum, []).append({"problem": key, "weight": weight, "share": share})
-    quota_type = "map<string,array<struct<problem:bigint,weight:double,share:double>>>"
-    draw = F.pmod(F.xxhash64("game_id", F.lit(settings.seed)), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    warmed = (
-        points.select("*", F.inline(constant(quotas, quota_type)[F.col("stratum").cast("string")]))
-        .where(draw < F.col("share"))
-        .groupBy("problem")
-        .applyInArrow(warm_up, "problem bigint, centres array<array<array<double>>>")
-    )
-    return {row.problem: np.array(row.centres) for row in warmed.collect()}
-
-
-def _one_pass(
-    points: DataFrame,
-    problems: Mapping[int, Problem],
-    anchors: Mapping[int, np.ndarray],
-    earlier_anchors: Mapping[int, np.ndarray],
-) -> dict[int, list[tuple[Split, float]]]:
-    """For each problem and start: the split by its anchors, and the share of games that have changed cluster."""
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, games, scaled, weights in _games_by_problem(batches, problems, ["game_id"]):
-            earlier = earlier_anchors.get(key)
-            sums, first_ids = arrays.cluster_sums(scaled, weights, games["game_id"], anchors[key], earlier)
-            slots = np.arange(first_ids.size)
-            yield pa.record_batch(
-                [np.full_like(slots, key), slots, first_ids.ravel(), *sums.reshape(len(slots), -1).T],
-                names=["problem", "slot", "first_game_id", *_SUMS],
-            )
-
-    columns = "problem bigint, slot bigint, first_game_id bigint, " + ", ".join(f"{name} double" for name in _SUMS)
-    totals = F.expr(f"array({', '.join(f'sum({name})' for name in _SUMS)})")
-    rows = points.mapInArrow(sum_up, columns).groupBy("problem", "slot").agg(F.min("first_game_id"), totals).collect()
-
-    sums = {key: np.zeros((*anchors[key].shape[:2], len(_SUMS))) for key in problems}
-    first_ids = {key: np.zeros(anchors[key].shape[:2], dtype=np.int64) for key in problems}
-    for key, slot, first_id, total in rows:
-        place = np.unravel_index(slot, first_ids[key].shape)
-        sums[key][place], first_ids[key][place] = total, first_id
-
-    def outcome(key: int, start: int) -> tuple[Split, float]:
-        moved, sizes, squares, *features = sums[key][start].T
-        centres = arrays.means(np.column_stack(features), sizes)
-        costs = np.fmax(squares - sizes * np.square(centres).sum(axis=1), 0)
-        ids = np.arange(len(sizes))
-        split = Split(problems[key], ids, anchors[key][start], centres, sizes, costs, first_ids[key][start])
-        return split, moved.sum() / sizes.sum()
-
-    return {key: [outcome(key, start) for start in range(len(anchors[key]))] for key in problems}
-
-
-def refine(
-    points: DataFrame, problems: Mapping[int, Problem], starts: Mapping[int, np.ndarray], tolerance: float, passes: int
-) -> dict[int, Split]:
-    """Lloyd's method over all games from the given centres; for each problem, its cheapest start.
-
-    A cluster that loses all its games stays empty and is left out.
-    """
-    anchors, earlier_anchors = dict(starts), {}
-    cheapest: dict[int, Split] = {}
-    leader: dict[int, int] = {}
-    for _ in range(passes):
-        if not anchors:
-            break
-        outcomes = _one_pass(points, {key: problems[key] for key in anchors}, anchors, earlier_anchors)
-        anchors, earlier_anchors = {}, anchors
-        for key, results in outcomes.items():
-            splits, moved = zip(*results, strict=True)
-            # This pass has tested the split of the one before, so that is the split to keep.
-            if key in leader and moved[leader[key]] <= tolerance:
-                continue
-            leader[key] = int(np.argmin([split.costs.sum() for split in splits]))
-            cheapest[key] = splits[leader[key]]
-            anchors[key] = np.stack([split.centres for split in splits])
-    if anchors and tolerance:
-        log.warning("%d k-means fits were still moving after %d passes", len(anchors), passes)
-    return {key: split.without_empty_clusters() for key, split in cheapest.items()}
-
-
-def _fill_empty_clusters(points: DataFrame, split: Split, settings: KMeansSettings) -> Split:
-    """Start each missing cluster at the game furthest from its centre, while there are distinct games left."""
-    problem = split.problem
-    for _ in range(settings.max_passes):
-        if len(split.sizes) == problem.clusters:
-            break
-        furthest = assign(points, {0: split}, ["game_id", *FEATURES]).orderBy(F.desc("sq_distance"), "game_id").first()
-        if furthest.sq_distance < arrays.SAME_POINT:
-            break
-        newcomer = problem.scaling.standardize_array(np.array([furthest[name] for name in FEATURES]))
-        start = np.vstack([split.centres, newcomer])[None]
-        split = refine(points, {0: problem}, {0: start}, settings.tolerance, settings.max_passes)[0]
-    return split
+        scaled = problem.scaling.standardize_array(values[problem.scaling.features])
+        weights = np.array([problem.weights.get(stratum, 0) for stratum in strata], dtype=float)[places]
+        own = (weights > 0) & ~np.isnan(scaled).any(axis=1)
+        if own.any():
+            yield key, {name: batch[name].to_numpy()[own] for name in keep}, scaled[own], weights[own]
 
 
-def fit(points: DataFrame, problems: Mapping[int, Problem], settings: KMeansSettings) -> dict[int, Split]:
-    """For each problem that has games, the cheapest of its starts over all of them, numbered by size."""
-    problems = {key: problem for key, problem in problems.items() if problem.scaling.n_games}
-    if not problems:
-        return {}
+def _one_pass(points: DataFrame, problems: Mapping[int, Problem], searches: Mapping[int, Search]) -> dict[int, Tally]:
+    def survey(batch: pa.RecordBatch) -> dict[int, Tally]:
+        found = _games_by_problem(batch, {key: problems[key] for key in searches}, ["game_id", "band"])
+        return {key: searches[key].survey(*games.values(), scaled, weights) for key, games, scaled, weights in found}
+
+    def merge(one: dict[int, Tally], other: dict[int, Tally]) -> dict[int, Tally]:
+        return one | {key: merge_tallies(one[key], tally) if key in one else tally for key, tally in other.items()}
+
+    return fold(points, survey, merge, {})
+
+
+def run(points: DataFrame, problems: Mapping[int, Problem], searches: Mapping[int, Search]) -> None:
+    """Carry the search of every problem to its end, in shared passes over all games."""
     work = sum(problem.scaling.n_games for problem in problems.values())
     tasks = min(work // MIN_GAMES_PER_TASK, points.sparkSession.sparkContext.defaultParallelism)
     if tasks > 1 and tasks > points.rdd.getNumPartitions():
         points = points.repartition(tasks, "game_id")
     with cached(points):
-        starts = _warm_up(points, problems, settings)
-        splits = refine(points, problems, starts, settings.tolerance, settings.max_passes)
-        return {key: _fill_empty_clusters(points, split, settings).numbered_by_size() for key, split in splits.items()}
+        while unfinished := {key: search for key, search in searches.items() if not search.is_finished}:
+            tallies = _one_pass(points, problems, unfinished)
+            for key, search in unfinished.items():
+                search.advance(tallies[key])
+
+
+def fit(points: DataFrame, problems: Mapping[int, Problem], settings: KMeansSettings) -> dict[int, Split]:
+    """For each problem that has games, the cheapest of its starts, numbered by size and then lowest game id."""
+    problems = {key: problem for key, problem in problems.items() if problem.scaling.n_games}
+    searches = {key: settings.search(each.clusters, len(each.scaling.features)) for key, each in problems.items()}
+    run(points, problems, searches)
+    if any((search.n_passes >= settings.max_passes).any() for search in searches.values()):
+        log.warning("Some k-means starts were still moving after %d passes", settings.max_passes)
+    splits = {key: Split(problems[key], *search.cheapest(by_size=True)) for key, search in searches.items()}
+    return {key: replace(split, cluster_ids=np.arange(len(split.sizes))) for key, split in splits.items()}
 
 
 def assign(
@@ -248,7 +143,7 @@ def assign(
     problems = {key: split.problem for key, split in splits.items()}
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, games, scaled, _ in _games_by_problem(batches, problems, keep):
+        for key, games, scaled, _ in (each for batch in batches for each in _games_by_problem(batch, problems, keep)):
             split = splits[key]
             labels = arrays.nearest(scaled, split.anchors)
             found = {
@@ -265,7 +160,13 @@ def assign(
     return points.mapInArrow(label, ", ".join([*columns, "silhouette double"] if with_silhouette else columns))
 
 
-def with_nearest(scaled: DataFrame, cluster_ids: Sequence[int], anchors: np.ndarray, centres: np.ndarray) -> DataFrame:
+def with_nearest(
+    scaled: DataFrame,
+    cluster_ids: Sequence[int],
+    anchors: np.ndarray,
+    centres: np.ndarray,
+    z_scores: Sequence[str] = Z_SCORES,
+) -> DataFrame:
     """Add `cluster_id` by the nearest anchor, the first among equals, and `sq_distance` to that cluster's centre.
 
     This labels one split with plain expressions, so it needs no Python and works on streams.
@@ -276,10 +177,10 @@ def with_nearest(scaled: DataFrame, cluster_ids: Sequence[int], anchors: np.ndar
 
     def remoteness(anchor: list[float]) -> str:
         """The squared distance, less the game's own squared length, which is the same for all anchors."""
-        products = " + ".join(f"{name} * {value!r}D" for name, value in zip(Z_SCORES, anchor, strict=True))
+        products = " + ".join(f"{name} * {value!r}D" for name, value in zip(z_scores, anchor, strict=True))
         return f"{sum(value * value for value in anchor)!r}D - 2 * ({products})"
 
-    gaps = f"zip_with(array({', '.join(Z_SCORES)}), _centre, (z, centre) -> (z - centre) * (z - centre))"
+    gaps = f"zip_with(array({', '.join(z_scores)}), _centre, (z, centre) -> (z - centre) * (z - centre))"
     return (
         scaled.selectExpr("*", f"array({', '.join(map(remoteness, anchors.tolist()))}) AS _remoteness")
         .selectExpr("*", "int(array_position(_remoteness, array_min(_remoteness))) - 1 AS _place")

@@ -1,9 +1,15 @@
-"""Archetypes fitted separately in every league: many small models and a few large ones."""
+"""Archetypes fitted separately in every league, by the same search as the overall ones.
+
+Games are stored in blocks, and each league's search is a row of a table. A pass joins the two and
+merges the blocks' tallies by league, so it serves all leagues however many or large they are.
+"""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
-from itertools import batched
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,65 +19,87 @@ from pyspark.sql import functions as F
 from longshot.batches import matrix
 from longshot.features import FEATURES
 from longshot.models import arrays, kmeans
-from longshot.models.kmeans import KMeansSettings, Problem
-from longshot.models.scaling import Scaling, fit_scalings
+from longshot.models.kmeans import KMeansSettings
+from longshot.models.lloyd import Search, merge_tallies
+from longshot.models.scaling import deviation_of
 from longshot.operators.joins import lookup
 from longshot.operators.reshaping import union_by_name
-from longshot.runtime import checkpoint, store_scratch
+from longshot.runtime import store_and_count, store_scratch
+
+GAMES_PER_BLOCK = 16_384
+
+
+def _scaled_blocks(games: DataFrame, min_distinct_games: int, games_per_block: int) -> DataFrame:
+    """Lists of a league's `games`, scaled within the league, and the league's `n_blocks`."""
+    points = kmeans.as_points(games, stratum="league_id").withColumnRenamed("stratum", "league_id")
+    n_distinct = points.select("league_id", *FEATURES).distinct().groupBy("league_id").count()
+    leagues = points.groupBy("league_id").agg(
+        F.expr(f"ceil(count(*) / {games_per_block}) AS n_blocks"),
+        *(F.expr(f"struct(avg({name}) AS mean, {deviation_of(name)} AS deviation) AS of_{name}") for name in FEATURES),
+    )
+    leagues = leagues.join(n_distinct.where(F.col("count") >= min_distinct_games), "league_id", "left_semi")
+    scores = (f"coalesce(try_divide({name} - of_{name}.mean, of_{name}.deviation), 0D) AS {name}" for name in FEATURES)
+    return (
+        lookup(points, leagues, ["league_id"], "inner")
+        .withColumn("block", F.expr("pmod(xxhash64(game_id), n_blocks)"))
+        .repartition("league_id", "block")
+        .groupBy("league_id", "n_blocks", "block")
+        .agg(F.expr(f"sort_array(collect_list(struct(game_id, band, {', '.join(scores)}))) AS games"))
+    )
 
-# A league of up to this many games is fitted inside one task; a larger one across the cluster.
-MAX_GAMES_IN_ONE_TASK = 10_000
 
-# This many large leagues share their passes, which bounds the centres that are held at once.
-LARGE_LEAGUES_AT_ONCE = 200
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Search, tuple[np.ndarray, ...]]]:
+    """For each block that is joined with its search: league, number of blocks, search, and games to survey."""
+    for batch in batches:
+        for league, n_blocks, search, games in zip(*batch.select(["league_id", "n_blocks", "search", "games"])):
+            games = pa.RecordBatch.from_struct_array(games.values)
+            ids, bands = games["game_id"].to_numpy(), games["band"].to_numpy()
+            columns = ids, bands, matrix(games, FEATURES), np.ones(len(games))
+            yield league.as_py(), n_blocks.as_py(), Search(**pickle.loads(search.as_py())), columns
 
-_COLUMNS = "game_id bigint, league_id bigint, cluster_id bigint, sq_distance double"
 
+def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tally every block. A league's only block has no other tallies to wait for, and goes straight on."""
+    for league, n_blocks, search, games in _opened(batches):
+        while n_blocks == 1 and not search.is_finished:
+            search.advance(search.survey(*games))
+        tally = pickle.dumps(None if search.is_finished else search.survey(*games))
+        yield pa.record_batch({"league_id": [league], "search": [pickle.dumps(vars(search))], "tally": [tally]})
 
-def _fit_in_tasks(points: DataFrame, settings: KMeansSettings) -> DataFrame:
-    def fit_league(games: pa.Table) -> pa.Table:
-        games = games.sort_by("game_id")
-        values = matrix(games, FEATURES)
-        scaled, weights = Scaling.from_array(values).standardize_array(values), np.ones(len(values))
-        starts = arrays.starting_centres(
-            scaled, weights, games["band"].to_numpy(), settings.clusters, settings.starts, settings.seed
-        )
-        labels, distances = arrays.cheapest_split(scaled, starts, settings.max_passes)
-        _, first_places, places, sizes = np.unique_all(labels)
-        numbers = np.argsort(np.lexsort((first_places, -sizes)))
-        return pa.table(
-            [games["game_id"], games["stratum"], numbers[places], distances],
-            names=["game_id", "league_id", "cluster_id", "sq_distance"],
-        )
 
-    return points.groupBy("stratum").applyInArrow(fit_league, _COLUMNS)
+def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches)
+    search = Search(**pickle.loads(first["search"][0].as_py()))
+    if not search.is_finished:
+        tallies = (pickle.loads(tally.as_py()) for batch in chain([first], batches) for tally in batch["tally"])
+        search.advance(reduce(merge_tallies, tallies))
+    state = {"search": [pickle.dumps(vars(search))], "is_finished": [search.is_finished]}
+    yield pa.record_batch({"league_id": first["league_id"][:1], **state})
 
 
-def _fit_across_tasks(points: DataFrame, leagues: DataFrame, settings: KMeansSettings) -> Iterator[DataFrame]:
-    # Stored in order of league, so that each batch of leagues reads only its own files.
-    stored = store_scratch(points.repartitionByRange("stratum", "game_id").sortWithinPartitions("stratum"))
-    for batch in batched(leagues.orderBy("stratum").toLocalIterator(), LARGE_LEAGUES_AT_ONCE):
-        games = stored.where(F.col("stratum").between(batch[0].stratum, batch[-1].stratum))
-        scalings = fit_scalings(games, by="stratum")
-        problems = {league: Problem(scaling, settings.clusters, {league: 1}) for league, scaling in scalings.items()}
-        assigned = kmeans.assign(games, kmeans.fit(games, problems, settings), ["game_id"])
-        yield assigned.selectExpr("game_id", "problem AS league_id", "cluster_id", "sq_distance")
+def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for league, _, search, (ids, _, points, _) in _opened(batches):
+        _, anchors, centres, _, _ = search.cheapest(by_size=True)
+        labels = arrays.nearest(points, anchors).astype(np.int64)
+        columns = [ids, np.full_like(ids, league), labels, arrays.squared_lengths(points - centres[labels])]
+        yield pa.record_batch(columns, ["game_id", "league_id", "cluster_id", "sq_distance"])
 
 
 def cluster_each_league(
     games: DataFrame,
     settings: KMeansSettings = KMeansSettings(),
     min_distinct_games: int = 50,
-    max_games_in_one_task: int = MAX_GAMES_IN_ONE_TASK,
+    games_per_block: int = GAMES_PER_BLOCK,
 ) -> DataFrame:
-    """Scale and cluster the games within every league that has enough distinct ones."""
-    points = kmeans.as_points(games, stratum="league_id")
-    copies = points.groupBy("stratum", *FEATURES).agg(F.count("*").alias("n"))
-    sizes = copies.groupBy("stratum").agg(F.sum("n").alias("n_games"), F.count("*").alias("n_distinct"))
-    leagues = checkpoint(sizes.where(F.col("n_distinct") >= min_distinct_games))
-    is_small = F.col("n_games") <= max_games_in_one_task
-    small, large = leagues.where(is_small), leagues.where(~is_small)
-    parts = [_fit_in_tasks(lookup(points, small, ["stratum"], "left_semi"), settings)]
-    if not large.isEmpty():
-        parts.extend(_fit_across_tasks(lookup(points, large, ["stratum"], "left_semi"), large, settings))
-    return union_by_name(parts)
+    """Scale and cluster the games within every league that has enough distinct ones, whatever the block size."""
+    blocks = store_scratch(_scaled_blocks(games, min_distinct_games, games_per_block))
+    fresh = pickle.dumps(vars(settings.search(settings.clusters, len(FEATURES))))
+    waiting, finished, n_open = blocks.withColumn("search", F.lit(fresh)), [], None
+    while n_open != 0:
+        tallies = waiting.mapInArrow(_survey, "league_id bigint, search binary, tally binary").groupBy("league_id")
+        advanced = tallies.applyInArrow(_advance, "league_id bigint, search binary, is_finished boolean")
+        searches, n_open = store_and_count(advanced, "NOT is_finished")
+        finished.append(searches.where("is_finished"))
+        waiting = lookup(blocks, searches.where("NOT is_finished"), ["league_id"], "inner")
+    solved = lookup(blocks, union_by_name(finished), ["league_id"], "inner")
+    return solved.mapInArrow(_label, "game_id bigint, league_id bigint, cluster_id bigint, sq_distance double")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from longshot.features import FEATURES
+from longshot.features import FEATURES, SEED_GAP
 from longshot.functions.basics import constant
 from longshot.operators.matchups import ROLES, has_all_features
 from longshot.operators.reshaping import per_feature
@@ -26,17 +27,17 @@ class Scaling:
     n_games: int
     means: list[float]
     deviations: list[float]
+    features: tuple[str, ...] = FEATURES
 
-    @classmethod
-    def from_array(cls, values: np.ndarray) -> Scaling:
-        deviations = np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), 0)
-        return cls(len(values), values.mean(axis=0).tolist(), deviations.tolist())
+    @property
+    def z_scores(self) -> list[str]:
+        return [f"z_{feature}" for feature in self.features]
 
     def standardize(self, games: DataFrame) -> DataFrame:
         """Add `z_<feature>` for every feature."""
         scores = (
             f"({name} - {mean!r}D) / {deviation!r}D AS z_{name}" if deviation else f"0D AS z_{name}"
-            for name, mean, deviation in zip(FEATURES, self.means, self.deviations, strict=True)
+            for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
         )
         return games.selectExpr("*", *scores)
 
@@ -44,7 +45,7 @@ class Scaling:
         return (values - self.means) / np.where(self.deviations, self.deviations, np.inf)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        rows = zip(FEATURES, self.means, self.deviations, strict=True)
+        rows = zip(self.features, self.means, self.deviations, strict=True)
         return small_frame(spark, rows, "feature string, mean_value double, std_value double")
 
     def restore_units(self, centres: DataFrame) -> DataFrame:
@@ -54,16 +55,19 @@ class Scaling:
         return centres.withColumn("raw_value", F.col("z") * deviation + mean)
 
 
-def fit_scalings(games: DataFrame, by: str) -> dict[int, Scaling]:
+def deviation_of(column: str) -> str:
+    """SQL for a population deviation that rounding cannot raise above 0 for a constant column."""
+    return f"if(min({column}) < max({column}), stddev_pop({column}), 0D)"
+
+
+def fit_scalings(games: DataFrame, by: str, features: Sequence[str] = FEATURES) -> dict[int, Scaling]:
     """The scaling of each of a few groups of games, all from one pass."""
-    # Rounding must not give a constant feature a tiny deviation.
-    deviation = "if(min(value) < max(value), stddev_pop(value), 0D)"
-    moments = per_feature(games, FEATURES, [by], n_games="count(*)", mean="avg(value)", deviation=deviation)
+    moments = per_feature(games, features, [by], n_games="count(*)", mean="avg(value)", deviation=deviation_of("value"))
     groups = defaultdict(list)
-    for row in sorted(moments.collect(), key=lambda row: FEATURES.index(row.feature)):
+    for row in sorted(moments.collect(), key=lambda row: features.index(row.feature)):
         groups[row[by]].append(row)
     return {
-        group: Scaling(rows[0].n_games, [row.mean for row in rows], [row.deviation for row in rows])
+        group: Scaling(rows[0].n_games, [row.mean for row in rows], [row.deviation for row in rows], tuple(features))
         for group, rows in groups.items()
     }
 
@@ -77,14 +81,22 @@ class ModelGames:
     n_left_out: int
 
 
-def standardize(underdog_games: DataFrame) -> ModelGames:
-    """Scale numbered underdog games over all leagues and seasons, reporting those that lack a feature."""
-    games = underdog_games.selectExpr("game_id", "league_id", "season", *ROLES, "upset", *FEATURES)
-    # The models pass over these games many times, so any unevenness left by the joins is removed first.
-    stored = checkpoint(games.repartition("game_id").sortWithinPartitions("game_id"))
-    found = fit_scalings(stored.withColumn("is_whole", has_all_features()), by="is_whole")
-    nothing = Scaling(0, [0.0] * len(FEATURES), [0.0] * len(FEATURES))
+def store_games(underdog_games: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Store what the models need. They pass over it many times, so any unevenness left by joins is removed."""
+    columns = dict.fromkeys(["game_id", "league_id", "season", *ROLES, "upset", *features, SEED_GAP])
+    return checkpoint(underdog_games.selectExpr(*columns).repartition("game_id").sortWithinPartitions("game_id"))
+
+
+def scale_stored(stored: DataFrame, features: Sequence[str]) -> ModelGames:
+    """Scale the games that have all `features`, reporting the others."""
+    found = fit_scalings(stored.withColumn("is_whole", has_all_features(features)), "is_whole", features)
+    nothing = Scaling(0, [0.0] * len(features), [0.0] * len(features), tuple(features))
     scaling, n_left_out = found.get(True, nothing), found.get(False, nothing).n_games
     if n_left_out:
         log.warning("%d underdog games lack a feature and are left out; %d remain", n_left_out, scaling.n_games)
-    return ModelGames(scaling.standardize(stored.where(has_all_features())), scaling, n_left_out)
+    return ModelGames(scaling.standardize(stored.where(has_all_features(features))), scaling, n_left_out)
+
+
+def standardize(underdog_games: DataFrame, features: Sequence[str] = FEATURES) -> ModelGames:
+    """Scale the chosen features of numbered underdog games over all leagues and seasons."""
+    return scale_stored(store_games(underdog_games, features), features)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,9 +11,9 @@ import pytest
 from longshot.features import FEATURES
 
 
-def scaled(games: pd.DataFrame, like: pd.DataFrame | None = None) -> np.ndarray:
-    basis = (games if like is None else like)[list(FEATURES)].to_numpy(float)
-    return (games[list(FEATURES)].to_numpy(float) - basis.mean(axis=0)) / basis.std(axis=0)
+def scaled(games: pd.DataFrame, like: pd.DataFrame | None = None, features: Sequence[str] = FEATURES) -> np.ndarray:
+    basis = (games if like is None else like)[list(features)].to_numpy(float)
+    return (games[list(features)].to_numpy(float) - basis.mean(axis=0)) / basis.std(axis=0)
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -22,8 +24,10 @@ def cluster_means(points: np.ndarray, labels: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame(points).groupby(np.asarray(labels)).mean()
 
 
-def refined_seed_bands(games: pd.DataFrame, passes: int = 20) -> tuple[np.ndarray, np.ndarray]:
-    points, labels = scaled(games), np.minimum((games.seed_diff.to_numpy() - 2) // 3, 4)
+def refined_seed_bands(
+    games: pd.DataFrame, passes: int = 20, features: Sequence[str] = FEATURES
+) -> tuple[np.ndarray, np.ndarray]:
+    points, labels = scaled(games, features=features), np.minimum((games.seed_diff.to_numpy() - 2) // 3, 4)
     for _ in range(passes):
         centres = cluster_means(points, labels)
         labels = centres.index.to_numpy()[squared_distances(points, centres.to_numpy()).argmin(axis=1)]

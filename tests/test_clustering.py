@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from longshot import batches
 from longshot.features import FEATURES, Z_SCORES
 from longshot.models import archetypes, kmeans, validation
 from longshot.models.kmeans import KMeansSettings
@@ -35,8 +36,8 @@ def test_planted_groups_are_recovered_and_numbered_by_size_then_first_game(spark
     assert found.cluster_id.tolist() == [order.index(group) for group in groups]
 
 
-def test_more_games_than_the_warm_up_takes_settle_alike_under_any_partitioning(spark):
-    values, _ = planted_groups([kmeans.WARM_UP_GAMES // 4] * 8, spread=9)
+def test_many_games_settle_alike_under_any_partitioning(spark):
+    values, _ = planted_groups([2_500] * 8, spread=9)
     games = underdog_frame(spark, values)
     one, other = (archetypes.kmeans_clusters(standardize(each)) for each in (games, games.repartition(3, "diff_sos")))
     assert_same_rows(*(each.select("game_id", "cluster_id", "sq_distance") for each in (one, other)))
@@ -51,8 +52,44 @@ def test_the_cheapest_start_is_kept(spark):
     assert ten.sq_distance.sum() < one.sq_distance.sum()
 
 
-def test_rare_games_that_the_warm_up_misses_still_fill_every_cluster(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "WARM_UP_GAMES", 50)
+def test_the_search_does_not_depend_on_how_many_tasks_tally_the_games(spark, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 3)
+    model_games = standardize(underdog_frame(spark, planted_groups([60] * 7, spread=3)[0]))
+    points, problems = kmeans.as_points(model_games.games), {0: kmeans.Problem(model_games.scaling, 5)}
+    one, other = (kmeans.fit(points.repartition(n, "diff_sos"), problems, KMeansSettings())[0] for n in (1, 7))
+    assert one.sizes.tolist() == other.sizes.tolist() and one.centres == pytest.approx(other.centres)
+
+
+def test_a_start_that_trails_when_the_first_one_settles_can_still_win():
+    points = planted_groups([100] * 12, spread=4)[0]
+    ids, search = np.arange(len(points)), KMeansSettings().search(5, len(FEATURES))
+    early_costs = None
+    while not search.is_finished:
+        search.advance(search.survey(ids, ids % 5, points, np.ones(len(ids))))
+        if early_costs is None and len(search.unsettled) < 10:
+            early_costs = search.costs.sum(axis=1)
+    assert search.costs.sum(axis=1).argmin() != early_costs.argmin()
+    assert search.cheapest(by_size=True)[-1].sum() < search.costs[early_costs.argmin()].sum()
+
+
+def test_a_model_of_chosen_features_ignores_the_others(spark, tmp_path):
+    values, groups = planted_groups([50, 40, 30, 20, 10], spread=0.05)
+    values[:, 4:-1] = np.nan
+    games = underdog_frame(spark, values)
+    archetypes.ArchetypeModel.fit(standardize(games, FEATURES[:4])).save(spark, str(tmp_path))
+    scored = archetypes.ArchetypeModel.load(spark, str(tmp_path)).score(games)
+    assert in_game_order(scored).cluster_id.tolist() == groups.tolist()
+
+
+def test_the_default_features_as_a_chosen_set_give_the_same_rows(spark):
+    values, _ = planted_groups([60] * 4, spread=2)
+    values[:, 0] = 1
+    games = underdog_frame(spark, values)
+    by_set = archetypes.cluster_feature_sets(games, {"default": FEATURES, "constant": FEATURES[:1]}).drop("feature_set")
+    assert_same_rows(by_set, archetypes.kmeans_clusters(standardize(games)).select(by_set.columns))
+
+
+def test_rare_games_fill_every_cluster(spark):
     values, _ = planted_groups([2_000, 1, 1, 1, 1], spread=0)
     found = in_game_order(archetypes.kmeans_clusters(standardize(underdog_frame(spark, values))))
     assert found.cluster_id.value_counts().sort_index().tolist() == [2_000, 1, 1, 1, 1]
@@ -100,7 +137,7 @@ def test_every_league_gets_its_own_clusters_whether_small_or_large(spark):
     leagues = np.repeat(list(sizes), list(sizes.values()))
     values, leagues = np.vstack([values, values[-49:]]), np.append(leagues, leagues[-49:])
     games = underdog_frame(spark, values, league_id=leagues)
-    found = in_game_order(cluster_each_league(games, max_games_in_one_task=200).join(games, ["game_id", "league_id"]))
+    found = in_game_order(cluster_each_league(games, games_per_block=500).join(games, ["game_id", "league_id"]))
     assert set(found.league_id) == {1, 2, 3, 4}
     for league, own in found.groupby("league_id"):
         assert len(own) == sizes[league] and set(own.cluster_id) == set(range(5))
@@ -108,6 +145,13 @@ def test_every_league_gets_its_own_clusters_whether_small_or_large(spark):
         assert own.sq_distance.sum() <= 1.05 * refined_seed_bands(own)[1].sum()
 
 
+def test_a_large_league_gets_the_clusters_of_the_overall_fit_whatever_its_blocks(spark):
+    games = underdog_frame(spark, planted_groups([2_000] * 6, spread=3)[0])
+    alone = archetypes.kmeans_clusters(standardize(games)).select("game_id", "league_id", "cluster_id", "sq_distance")
+    for games_per_block in (5_000, 20_000):
+        assert_same_rows(cluster_each_league(games, games_per_block=games_per_block), alone)
+
+
 def test_backtests_forecast_each_season_from_earlier_ones_alone(spark):
     values, groups = planted_groups([80] * 5)
     rng = np.random.default_rng(1)
