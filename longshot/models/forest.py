@@ -8,18 +8,16 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.features import FEATURES, SEED_GAP
+from longshot.operators.ordering import rank_within
 
 # Trees draw their games partition by partition, so the layout has to follow from the data alone.
 GAMES_PER_PARTITION = 500_000
 MIN_PARTITIONS = 8
 
-# Scores are ranked in this many steps for the area under the ROC curve.
-_SCORE_STEPS = 10_000
-
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -64,25 +62,39 @@ def upset_probabilities(forest: RandomForestClassificationModel | None, games: D
     return scored.select(*games.columns, vector_to_array("probability")[1].alias("upset_probability"))
 
 
+def calibrated(scored: DataFrame, upset_rate: float | None) -> DataFrame:
+    """Draw all of `upset_probability` towards 0 or towards 1 until its mean is `upset_rate`.
+
+    Trees isolate a much-resent game in a leaf of its own, so its weight in the training rate would
+    otherwise not carry over. The order of the forecasts stays, and no outcome of theirs is used.
+    """
+    chance = F.col("upset_probability")
+    mean = scored.agg(F.avg(chance)).first()[0]
+    if mean is None or mean == upset_rate:
+        return scored
+    moved = chance * (upset_rate / mean) if upset_rate < mean else 1 - (1 - chance) * ((1 - upset_rate) / (1 - mean))
+    return scored.withColumn("upset_probability", moved)
+
+
 def forecast_quality(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve of `upset_probability` and of the seed gap alone, and the former's Brier score."""
+    """The area under the ROC curve of `upset_probability` and of the seed gap alone, and the former's Brier score.
+
+    The area follows exactly from the ranks of the upsets, with tied games sharing their mean rank.
+    """
     rankings = scored.selectExpr(
+        "game_id",
         "upset",
         f"""stack(2,
-            'forest', round(upset_probability * {_SCORE_STEPS}), pow(upset_probability - upset, 2),
+            'forest', upset_probability, pow(upset_probability - upset, 2),
             'seed_gap', double(-{SEED_GAP}), NULL
-        ) AS (forecast, step, error)""",
-    )
-    steps = rankings.groupBy("forecast", "step").agg(
-        F.sum("upset").alias("won"), F.expr("sum(1 - upset) AS lost"), F.sum("error").alias("error")
+        ) AS (forecast, score, error)""",
     )
-    outranked = F.sum("lost").over(Window.partitionBy("forecast").orderBy("step")) - F.col("lost") / 2
-    return (
-        steps.withColumn("outranked", outranked)
-        .groupBy("forecast")
-        .agg(
-            F.expr("sum(won + lost) AS n_games"),
-            F.expr("try_divide(sum(won * outranked), double(sum(won)) * sum(lost)) AS roc_area"),
-            F.expr("sum(error) / sum(won + lost) AS brier"),
-        )
+    ties = rank_within(rankings, ["forecast"], ["score", "game_id"], "place").groupBy("forecast", "score")
+    totals = "count(*) AS n", "double(sum(upset)) AS won", "avg(place) AS place", "sum(error) AS error"
+    ties = ties.agg(*map(F.expr, totals))
+    outranked = "sum(won * place) - sum(won) * (sum(won) + 1) / 2"
+    return ties.groupBy("forecast").agg(
+        F.expr("sum(n) AS n_games"),
+        F.expr(f"try_divide({outranked}, sum(won) * sum(n - won)) AS roc_area"),
+        F.expr("sum(error) / sum(n) AS brier"),
     )

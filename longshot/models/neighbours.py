@@ -1,9 +1,8 @@
 """For every game, the most similar games of earlier seasons, without comparing all pairs.
 
-Games are sorted by which side of random hyperplanes they lie on, which brings games at a small
-angle together (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). The
-sorted games are cut into blocks of equal size, each searched exactly by one task, and the search
-is repeated with other hyperplanes. Blocks are cut by position, so dense regions make none larger.
+Games are put in buckets by which side of random hyperplanes they lie on, which brings games at a
+small angle together (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
+Each bucket is searched exactly by one task, and the search is repeated with other hyperplanes.
 """
 
 from __future__ import annotations
@@ -17,63 +16,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.batches import matrix
-from longshot.features import FEATURES, Z_SCORES
-from longshot.functions.basics import round_half_even
+from longshot.functions.basics import constant, round_half_even
 from longshot.models.scaling import ModelGames, Scaling
 from longshot.operators.joins import lookup
-from longshot.operators.ordering import number_rows, top_within
-from longshot.runtime import checkpoint
+from longshot.operators.ordering import top_within
+from longshot.runtime import checkpoint, store_and_count
 
-BLOCK_SIZE = 4_096
+BUCKET_SIZE = 4_096
 
-# Every game is also compared with this many of the oldest games. A game with few candidates thus
-# gets its exact answer, and no game gets fewer matches than it could have.
-OLDEST_GAMES = 256
-
-# With this many sortings per doubling of the blocks, some 95% of the true matches are found.
-SORTINGS_PER_DOUBLING = 1.5
+# More games need more hyperplanes per bucket, but also have nearer neighbours. The two effects
+# about cancel, so one number of tables serves every size.
+TABLES = 20
 
 _HYPERPLANES = 64
 _ROWS_PER_PRODUCT = 128
 _PLACES = 12
-_POINT = ("season", *FEATURES)
 _MATCH = pa.schema(
     {"first_copy": pa.int64(), "similar_game_id": pa.int64(), "similarity": pa.float64(), "similar_upset": pa.int64()}
 )
 
 
 def _directions(games: pa.Table | pa.RecordBatch, scaling: Scaling) -> np.ndarray:
-    scaled = scaling.standardize_array(matrix(games, FEATURES))
+    scaled = scaling.standardize_array(matrix(games, scaling.features))
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _signatures(games: DataFrame, scaling: Scaling, sortings: int, seed: int) -> DataFrame:
-    """Each `game_id` once per `sorting`, with one bit of `signature` per hyperplane."""
-    width = len(FEATURES)
-    draws = np.random.default_rng(seed).standard_normal((sortings, math.ceil(_HYPERPLANES / width), width, width))
-    normals = np.linalg.qr(draws).Q.reshape(sortings, -1, width)[:, :_HYPERPLANES]
+def _signatures(games: DataFrame, scaling: Scaling, seed: int) -> DataFrame:
+    """Each game once per `table`, with one bit of `signature` per hyperplane."""
+    width = len(scaling.features)
+    draws = np.random.default_rng(seed).standard_normal((TABLES, math.ceil(_HYPERPLANES / width), width, width))
+    normals = np.linalg.qr(draws).Q.reshape(TABLES, -1, width)[:, :_HYPERPLANES]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             directions = _directions(batch, scaling)
-            for sorting, planes in enumerate(normals):
-                signature = np.packbits(directions @ planes.T > 0, axis=1).view(">i8").ravel().astype(np.int64)
-                columns = [batch["game_id"], np.full_like(signature, sorting), signature]
-                yield pa.record_batch(columns, names=["game_id", "sorting", "signature"])
+            bits = np.hstack([np.packbits(directions @ planes.T > 0, axis=1) for planes in normals])
+            signatures = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * TABLES, bits.view(np.int64).ravel())
+            yield batch.append_column("signatures", signatures)
+
+    signed = games.mapInArrow(sign, f"{games.schema.toDDL()}, signatures array<bigint>")
+    return signed.select(*games.columns, F.posexplode("signatures").alias("table", "signature"))
+
+
+def _in_buckets(games: DataFrame, n_games: int, scaling: Scaling, bucket_size: int, seed: int) -> DataFrame:
+    """Each game once per table, with its `bucket`. A heavy one is split by further bits, and at last by hash."""
+    n_bits = math.ceil(math.log2(max(n_games / bucket_size, 2)))
+    leading_bits = F.shiftrightunsigned("signature", _HYPERPLANES - n_bits)
+    placed = _signatures(games, scaling, seed).withColumn("bucket", F.xxhash64("table", leading_bits))
+    for further in ("signature", "xxhash64(game_id, table)"):
+        heavy = placed.groupBy("bucket").count().where(F.col("count") > bucket_size)
+        part = F.expr(f"pmod({further}, shiftleft(1L, int(ceil(log2(count / {bucket_size})))))")
+        placed = lookup(placed, heavy, ["bucket"]).withColumn("bucket", F.xxhash64("bucket", part)).drop("count")
+    return placed.drop("table", "signature")
+
 
-    return games.mapInArrow(sign, "game_id bigint, sorting bigint, signature bigint")
+def _against_all_earlier(seekers: DataFrame, games: DataFrame, bucket_size: int) -> DataFrame:
+    """Buckets in which every one of `seekers` meets every game that is older than the latest of them."""
+    n_seekers, last_season = seekers.agg(F.count("*"), F.max("season")).first()
+    candidates = games.where(F.col("season") < last_season).withColumn("seeks", F.lit(False))
+    n_rows, n_columns = (math.ceil(2 * n / bucket_size) for n in (n_seekers, candidates.count()))
 
+    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        places = f"pmod(xxhash64(game_id), {n_own}) AS {own}", f"explode(sequence(0L, {n_other - 1})) AS {other}"
+        return side.selectExpr("*", *places).select(*games.columns, F.xxhash64("row", "column").alias("bucket"))
 
-def _in_blocks(games: DataFrame, scaling: Scaling, block_size: int, seed: int) -> DataFrame:
-    """Each game once per `sorting`, with the `block` that it falls into."""
-    n_games = games.count()
-    n_blocks = math.ceil(n_games / block_size)
-    if n_blocks <= 1:
-        return games.selectExpr("*", "0L AS sorting", "0L AS block")
-    sortings = 1 + math.ceil(SORTINGS_PER_DOUBLING * math.log2(n_blocks))
-    placed = number_rows(_signatures(games, scaling, sortings, seed), ["sorting", "signature", "game_id"], "place")
-    block = f"(place - 1) % {n_games} div {math.ceil(n_games / n_blocks)} AS block"
-    return games.join(placed.selectExpr("game_id", "sorting", block), "game_id")
+    along_rows = dealt(seekers, "row", n_rows, "column", n_columns)
+    return along_rows.union(dealt(candidates, "column", n_columns, "row", n_rows))
 
 
 def _best_matches(seekers: pa.Table, candidates: pa.Table, scaling: Scaling, n: int) -> Iterator[pa.RecordBatch]:
@@ -93,36 +101,53 @@ def _best_matches(seekers: pa.Table, candidates: pa.Table, scaling: Scaling, n:
                 similarities[best] = -np.inf
 
 
-def similar_games(model_games: ModelGames, n: int = 5, seed: int = 42, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each game's `n` nearest games of earlier seasons by the cosine of their z-scores.
-
-    The search is approximate, but every similarity is the pair's true one, and a rerun finds the same.
-    """
-    scaling = model_games.scaling
-    has_direction = " OR ".join(f"{name} != 0" for name in Z_SCORES)
-    games = model_games.games.where(has_direction).select("game_id", "upset", *_POINT)
-
-    # Of the copies of a game only the first `n` can be anyone's match, and the first searches for all.
-    copies = top_within(games, _POINT, ["game_id"], n, "copy_no")
-    distinct = checkpoint(copies.withColumn("seeks", F.col("copy_no") == 1).drop("copy_no"))
-    oldest = distinct.orderBy("season", "game_id").limit(max(OLDEST_GAMES, n)).toArrow()
+def _search(buckets: DataFrame, scaling: Scaling, n: int) -> DataFrame:
+    """Every seeker's `n` best matches over all its buckets."""
 
     def search(games: pa.Table) -> pa.Table:
-        seekers = games.filter(games["seeks"])
-        pools = [games, oldest] if games["sorting"][0].as_py() == 0 else [games]
-        found = [matches for pool in pools for matches in _best_matches(seekers, pool, scaling, n)]
+        found = _best_matches(games.filter(games["seeks"]), games.filter(games["is_offered"]), scaling, n)
         return pa.Table.from_batches(found, _MATCH).combine_chunks()
 
     matches = (
-        _in_blocks(distinct, scaling, block_size, seed)
-        .groupBy("sorting", "block")
+        buckets.groupBy("bucket")
         .applyInArrow(search, "first_copy bigint, similar_game_id bigint, similarity double, similar_upset bigint")
         .repartition("first_copy")
         .groupBy("first_copy", "similar_game_id", "similar_upset")
         .agg(round_half_even(F.max("similarity"), _PLACES).alias("similarity"))
     )
-    best = top_within(matches, ["first_copy"], [F.desc("similarity"), "similar_game_id"], n, "match_rank")
-    first_copies = distinct.where("seeks").selectExpr(*_POINT, "game_id AS first_copy")
-    return lookup(lookup(games, first_copies, _POINT, "inner"), best, ["first_copy"], "inner").select(
+    return top_within(matches, ["first_copy"], [F.desc("similarity"), "similar_game_id"], n, "match_rank")
+
+
+def _short_of_matches(games: DataFrame, matches: DataFrame, n: int) -> DataFrame:
+    """The seekers that have fewer than `n` matches although there are more earlier games."""
+    first_seasons = [row.season for row in games.select("season").orderBy("season").take(n)]
+    n_due = F.size(F.filter(constant(first_seasons, "array<bigint>"), lambda season: season < F.col("season")))
+    n_found = matches.groupBy(F.col("first_copy").alias("game_id")).count()
+    return games.where("seeks").join(n_found, "game_id", "left").where(F.zeroifnull("count") < n_due).drop("count")
+
+
+def similar_games(model_games: ModelGames, n: int = 5, seed: int = 42, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """Each game's `n` nearest games of earlier seasons by the cosine of their z-scores.
+
+    The search is approximate, but every similarity is the pair's true one, and a rerun finds the
+    same. A game whose buckets hold too few earlier games is searched for exactly.
+    """
+    scaling, point = model_games.scaling, ("season", *model_games.scaling.features)
+    has_direction = " OR ".join(f"{name} != 0" for name in scaling.z_scores)
+    games = model_games.games.where(has_direction).select("game_id", "upset", *point)
+
+    # Of the copies of a game only the first `n` can be anyone's match, and the first searches for all.
+    copies = top_within(games, point, ["game_id"], n, "copy_no")
+    roles = {"seeks": F.col("copy_no") == 1, "is_offered": F.lit(True)}
+    distinct, n_distinct = store_and_count(copies.withColumns(roles).drop("copy_no"), "true")
+    best = checkpoint(_search(_in_buckets(distinct, n_distinct, scaling, bucket_size, seed), scaling, n))
+    short = _short_of_matches(distinct, best, n).withColumn("is_offered", F.lit(False))
+    short, n_short = store_and_count(short, "true")
+    if n_short:
+        exact = _search(_against_all_earlier(short, distinct, bucket_size), scaling, n)
+        best = best.join(short.selectExpr("game_id AS first_copy"), "first_copy", "left_anti").unionByName(exact)
+
+    first_copies = distinct.where("seeks").selectExpr(*point, "game_id AS first_copy")
+    return lookup(lookup(games, first_copies, point, "inner"), best, ["first_copy"], "inner").select(
         "game_id", "match_rank", "similar_game_id", "similarity", "similar_upset"
     )

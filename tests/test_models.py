@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from longshot.features import FEATURES
 from longshot.models.components import principal_components
-from longshot.models.forest import ForestSettings, train_forest, upset_probabilities
+from longshot.models.forest import ForestSettings, calibrated, train_forest, upset_probabilities
 from longshot.models.logistic import odds_ratios
 from longshot.models.neighbours import similar_games
 from longshot.models.scaling import standardize
@@ -42,7 +42,7 @@ def test_the_forest_beats_the_seed_gap_on_held_out_seasons(spark, small_source,
     assert areas["forest"] >= areas["seed_gap"]
     assert forecasts.upset_probability.mean() == pytest.approx(games.upset[games.season < 2022].mean(), abs=0.05)
     reported = rows_of(spark.read.parquet(str(tmp_path / "quality.parquet")), "forecast", "roc_area")
-    assert dict(reported) == pytest.approx(areas, abs=1e-3)
+    assert dict(reported) == pytest.approx(areas, abs=1e-12)
 
 
 def test_the_forest_does_not_depend_on_partitioning(spark):
@@ -51,6 +51,17 @@ def test_the_forest_does_not_depend_on_partitioning(spark):
     assert_same_rows(*(upset_probabilities(forest, games) for forest in forests))
 
 
+def test_forecasts_average_the_training_rate_when_one_upset_is_a_third_of_the_games(spark):
+    values = planted_groups([1_500], spread=3)[0]
+    upsets = (np.random.default_rng(0).random(1_500) < 0.1 + 0.3 * (values[:, 0] > values[:, 0].mean())).astype(int)
+    resent = np.append(upsets[:1_000], [1] * 750)
+    forest = train_forest(underdog_frame(spark, np.vstack([values[:1_000], [values[0]] * 750]), upset=resent))
+    scored = upset_probabilities(forest, underdog_frame(spark, values[1_000:], upset=upsets[1_000:]))
+    plain, adjusted = (each.toPandas() for each in (scored, calibrated(scored, resent.mean())))
+    assert adjusted.upset_probability.mean() == pytest.approx(resent.mean()) and adjusted.upset_probability.max() <= 1
+    assert adjusted.upset_probability.rank().tolist() == plain.upset_probability.rank().tolist()
+
+
 def test_a_single_outcome_gives_a_certain_forest_and_no_odds(spark):
     games = underdog_frame(spark, planted_groups([30])[0], upset=0)
     scored = upset_probabilities(train_forest(games, ForestSettings(trees=2)), games)
@@ -89,7 +100,7 @@ def check_matches(games, matches):
     return (found.similarity >= np.partition(similarities, -5, axis=1)[own, -5] - 1e-9).mean()
 
 
-def test_similar_games_are_exact_within_one_block(spark):
+def test_games_with_few_candidates_get_them_all(spark):
     games = underdog_frame(spark, planted_groups([600], spread=3)[0], season=np.repeat([1, 2, 3, 4], [3, 1, 296, 300]))
     assert check_matches(games, similar_games(standardize(games)).toArrow()) == 1
 
@@ -99,6 +110,6 @@ def test_similar_games_are_mostly_the_true_ones_across_blocks_and_copies(spark):
     seasons = 2010 + np.arange(len(values)) % 15
     games = underdog_frame(spark, np.vstack([values, [values[7]] * 2_000]), season=[*seasons, *[seasons[7]] * 2_000])
     layouts = (games, games.repartition(3, "diff_sos"))
-    one, other = (similar_games(standardize(each), block_size=500).toArrow() for each in layouts)
+    one, other = (similar_games(standardize(each), bucket_size=500).toArrow() for each in layouts)
     assert check_matches(games, one) >= 0.85
     assert_same_rows(one, other)
