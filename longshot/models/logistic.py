@@ -6,16 +6,19 @@ Spark ML's solver needs several times as many and stops a few digits short.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from longshot.batches import add_up, matrix
 from longshot.features import FEATURES, Z_SCORES
-from longshot.models.scaling import ModelGames
+from longshot.models.scaling import ModelGames, Scaling
 from longshot.runtime import cached, small_frame
 
 TERMS = ("intercept", *FEATURES)
+PENALTY = 0.0005
 MAX_PASSES = 100
 
 # Near the minimum, the error after a step is about the square of that step.
@@ -54,16 +57,36 @@ def _minimise(games: DataFrame, n_games: int, upset_rate: float, penalty: float)
     raise RuntimeError(f"The logistic model has not settled after {MAX_PASSES} passes")
 
 
-def odds_ratios(model_games: ModelGames, penalty: float = 0.0005) -> DataFrame:
+@dataclass(frozen=True)
+class LogisticModel:
+    """The `coefficients` of `TERMS` on z-scores, and the `upset_rate` of the games behind them."""
+
+    scaling: Scaling
+    coefficients: np.ndarray
+    upset_rate: float
+
+    @classmethod
+    def fit(cls, model_games: ModelGames, penalty: float = PENALTY) -> LogisticModel | None:
+        """Minimise the mean log loss plus `penalty` times the squared feature coefficients, given both outcomes."""
+        scaling = model_games.scaling
+        with cached(model_games.games.selectExpr("upset", *Z_SCORES)) as games:
+            upset_rate = games.selectExpr("avg(upset)").first()[0]
+            if upset_rate in (None, 0, 1):
+                return None
+            return cls(scaling, _minimise(games, scaling.n_games, upset_rate, penalty), upset_rate)
+
+    def chances(self, features: np.ndarray) -> np.ndarray:
+        """The chance of an upset for unscaled features along the last axis; the plain rate where one is NaN."""
+        log_odds = self.coefficients[0] + self.scaling.standardize_array(features) @ self.coefficients[1:]
+        return np.nan_to_num((1 + np.tanh(log_odds / 2)) / 2, nan=self.upset_rate)
+
+
+def odds_ratios(model_games: ModelGames, penalty: float = PENALTY) -> DataFrame:
     """How one standard deviation of each feature multiplies the odds of an upset, the others held equal.
 
-    The fit minimises the mean log loss plus `penalty` times the squared feature coefficients. If
-    only one outcome occurs there are no rows.
+    If only one outcome occurs there are no rows.
     """
-    n_games, rows = model_games.scaling.n_games, []
-    with cached(model_games.games.selectExpr("upset", *Z_SCORES)) as games:
-        upset_rate = games.selectExpr("avg(upset)").first()[0]
-        if upset_rate not in (None, 0, 1):
-            ratios = np.exp(_minimise(games, n_games, upset_rate, penalty))
-            rows = [(term, ratio, n_games) for term, ratio in zip(TERMS, ratios, strict=True)]
-    return small_frame(games.sparkSession, rows, "term string, odds_ratio double, n_games bigint")
+    model = LogisticModel.fit(model_games, penalty)
+    ratios = zip(TERMS, np.exp(model.coefficients), strict=True) if model else ()
+    rows = [(term, ratio, model_games.scaling.n_games) for term, ratio in ratios]
+    return small_frame(model_games.games.sparkSession, rows, "term string, odds_ratio double, n_games bigint")

@@ -8,15 +8,19 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from longshot.features import DIFFERENCES, LEADING_FEATURES, SEED_GAP
 from longshot.jobs import job
 from longshot.models import archetypes, validation
-from longshot.models.forest import ForestSettings, forecast_quality, train_forest, upset_probabilities
+from longshot.models.forest import ForestSettings, calibrated, forecast_quality, train_forest, upset_probabilities
 from longshot.models.kmeans import KMeansSettings
 from longshot.models.leagues import cluster_each_league
 from longshot.models.logistic import odds_ratios
 from longshot.models.neighbours import similar_games
 from longshot.operators.archetypes import cluster_significance
-from longshot.plans.archetypes.reports import ArchetypeReports, model_games
+from longshot.operators.matchups import filter_underdogs, reframe_underdog
+from longshot.plans.analysis.features import prune_collinear_features
+from longshot.plans.archetypes.reports import ArchetypeReports, model_games, unnumbered_model_games
+from longshot.plans.study import Study
 from longshot.sources.tables import output_folder
 
 log = logging.getLogger(__name__)
@@ -69,6 +73,28 @@ def refine_seed_bands(spark: SparkSession, source: str, passes: int = 20) -> Dat
     return refined.select("game_id", "start_cluster", "cluster_id", "sq_distance")
 
 
+@job
+def cluster_chosen_features(
+    spark: SparkSession,
+    source: str,
+    settings: KMeansSettings = KMeansSettings(),
+    feature_sets: dict[str, list[str]] | None = None,
+) -> DataFrame:
+    """Fit archetypes on each named list of features, to see how much they depend on that choice.
+
+    The default sets are 'all' features, those 'pruned' of collinearity, and the four 'leading' ones.
+    """
+    available = [SEED_GAP, *DIFFERENCES]
+    if feature_sets is None:
+        pruned = [row.feature for row in prune_collinear_features(spark, source).collect() if row.is_kept]
+        feature_sets = {"all": available, "pruned": pruned, "leading": list(LEADING_FEATURES)}
+    for name, chosen in feature_sets.items():
+        if not chosen or len(set(chosen) & set(available)) < len(chosen):
+            raise ValueError(f"Set {name} must name different features out of {', '.join(available)}")
+    games = filter_underdogs(reframe_underdog(Study.of(spark, source, numbered=True).matchups(), DIFFERENCES))
+    return archetypes.cluster_feature_sets(games, feature_sets, settings)
+
+
 @job
 def league_archetypes(spark: SparkSession, source: str, settings: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Fit archetypes separately in every league that has at least fifty distinct games."""
@@ -84,7 +110,7 @@ def similar_underdogs(spark: SparkSession, source: str, matches: int = 5) -> Dat
 @job
 def upset_logistic(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how each feature changes an underdog's odds with the others held equal."""
-    return odds_ratios(model_games(spark, source))
+    return odds_ratios(unnumbered_model_games(spark, source))
 
 
 @job
@@ -97,6 +123,7 @@ def upset_forest(
 ) -> DataFrame:
     """Train a random forest on the earlier seasons and give each later underdog its chance of an upset.
 
+    The chances are adjusted, in their order, to average the earlier seasons' upset rate.
     The target gets the `forest`, the `forecasts` made with that saved copy, and their `quality`.
     """
     output = output_folder(spark, target, "forest")
@@ -104,7 +131,8 @@ def upset_forest(
     if forest := train_forest(games.where(~is_held_out), settings):
         forest.write().overwrite().save(f"{output.path}/forest")
         forest = RandomForestClassificationModel.load(f"{output.path}/forest")
-    scored = upset_probabilities(forest, games.where(is_held_out))
+    training_rate = games.where(~is_held_out).agg(F.avg("upset")).first()[0]
+    scored = calibrated(upset_probabilities(forest, games.where(is_held_out)), training_rate)
     columns = ("game_id", "season", "upset", "upset_probability")
     forecasts = output.write_parquet("forecasts", scored.select(*columns, "seed_diff"))
     for quality in output.write_parquet("quality", forecast_quality(forecasts)).collect():

@@ -33,6 +33,11 @@ def model_games(spark: SparkSession, source: str) -> ModelGames:
     return standardize(Study.of(spark, source, numbered=True).underdog_games())
 
 
+def unnumbered_model_games(spark: SparkSession, source: str) -> ModelGames:
+    """The model games under their row ids, which saves sorting all results where no game id is reported."""
+    return standardize(Study.of(spark, source).underdog_games().withColumnRenamed("row_id", "game_id"))
+
+
 class ArchetypeReports:
     """One k-means fit, and every report on it."""
 

@@ -1,7 +1,8 @@
-"""Applying saved archetypes to a new season. Nothing of that season goes into the model."""
+"""Applying models to a new season. Nothing of that season goes into them."""
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +10,26 @@ from pyspark.sql import functions as F
 
 from longshot.features import FEATURES
 from longshot.jobs import job
+from longshot.models import bracket
 from longshot.models.archetypes import ArchetypeModel
 from longshot.models.kmeans import KMeansSettings
+from longshot.models.logistic import LogisticModel
 from longshot.models.scaling import standardize
 from longshot.operators import matchups
-from longshot.operators.cleaning import filter_seasons
+from longshot.operators.cleaning import ONE_TEAM, attach_names, filter_seasons
 from longshot.operators.ordering import rank_within
-from longshot.plans.archetypes.reports import model_games
+from longshot.plans.archetypes.reports import model_games, unnumbered_model_games
 from longshot.plans.study import Study
 from longshot.rules import NEW_SEASON, Seasons
-from longshot.runtime import checkpoint, new_folder, run_together, small_frame
+from longshot.runtime import checkpoint, run_together, small_frame, stopgap_folder
+from longshot.sources.tables import output_folder
+
+log = logging.getLogger(__name__)
 
 
 def saved_model(spark: SparkSession, study: Study, folder: str | None) -> ArchetypeModel:
     """Load the archetypes saved in `folder`, after fitting them on a numbered `study` if none are there yet."""
-    folder = folder or new_folder(spark, "model")
+    folder = folder or stopgap_folder(spark, "model")
     if ArchetypeModel.load(spark, folder) is None:
         ArchetypeModel.fit(standardize(study.underdog_games())).save(spark, folder)
     return ArchetypeModel.load(spark, folder)
@@ -35,7 +41,7 @@ def fit_archetype_model(
 ) -> DataFrame:
     """Fit the archetypes and save them as the newest version in the `model` folder; list what was saved."""
     fitted = ArchetypeModel.fit(model_games(spark, source), settings)
-    fitted.save(spark, model or new_folder(spark, "model"))
+    fitted.save(spark, model or stopgap_folder(spark, "model"))
     saved = zip(range(len(fitted.centres)), fitted.upset_rates, fitted.centres, strict=True)
     return small_frame(spark, saved, "cluster_id bigint, upset_rate double, centre array<double>")
 
@@ -61,8 +67,8 @@ def bracket_cheat_sheet(
 ) -> DataFrame:
     """From the seedings alone, rank each league's opening underdogs by the past upset rate of their archetype."""
     study, only_season = Study.of(spark, source, numbered=True), Seasons(season, season)
-    pairings = study.with_names(matchups.opening_pairings(filter_seasons(study.seedings, only_season)))
-    games = matchups.underdog_games(matchups.build_matchups(pairings, study.profiles(only_season)))
+    pairings = matchups.opening_pairings(filter_seasons(study.seedings, only_season)).drop("w_seed", "l_seed")
+    games = matchups.underdog_games(matchups.match_entrants(pairings, study.entrants(only_season)))
     games = games.withColumnsRenamed({"l_team_id": "dog_team_id", "w_team_id": "fav_team_id"})
 
     pairing = ("league_id", "region", "dog_team_id", "fav_team_id", "dog_team", "fav_team")
@@ -70,3 +76,24 @@ def bracket_cheat_sheet(
     picks = scored.select(*pairing, "seed_diff", "cluster_id", "past_upset_rate")
     by_promise = [F.desc("past_upset_rate"), "seed_diff", "dog_team_id", "fav_team_id"]
     return rank_within(picks, ["league_id"], by_promise, "pick_rank")
+
+
+@job
+def bracket_advance_odds(
+    spark: SparkSession, source: str, target: str | None = None, season: int = NEW_SEASON
+) -> DataFrame:
+    """Before any game is played, give every seeded team its chance of winning each round, up to the title.
+
+    Games are independent and follow the logistic model; a toss-up is even. Seedings with a malformed
+    code, and leagues with more than two teams in a slot, are listed in `left_out_seedings` instead.
+    """
+    study, only_season = Study.of(spark, source), Seasons(season, season)
+    placed = checkpoint(bracket.place_teams(filter_seasons(study.seedings, only_season)))
+    left_out = placed.where("problem IS NOT NULL").select("league_id", "team_id", "seed_code", "problem")
+    left_out = output_folder(spark, target, "odds").write_parquet("left_out_seedings", left_out)
+    for problem, *counts in left_out.groupBy("problem").agg(F.count("*"), F.count_distinct("league_id")).collect():
+        log.warning("Left out %d seedings in %d leagues: %s", *counts, problem)
+
+    named = attach_names(placed.where("problem IS NULL"), study.teams, ONE_TEAM)
+    teams = named.join(study.entrants(only_season).drop("team_name"), ["season", "team_id"], "left")
+    return bracket.advance_odds(teams, LogisticModel.fit(unnumbered_model_games(spark, source)))
