@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from longshot.llm.arrays import portions, run_bounds, scramble
 from longshot.llm.words import PORTION_BYTES, byte_lengths, text_portions
@@ -138,5 +139,6 @@ def shared_keys(
         shared, _ = compare(owners, keys)
         return pa.table({"owner": owners[shared], "key": keys[shared] & ~1})
 
-    blocks = route(texts, send, [np.int64, np.int64], n_shards)
+    # An entry's way depends on its batch, so a task that is run again must form the same batches.
+    blocks = route(texts.sortWithinPartitions(F.xxhash64(*texts.columns)), send, [np.int64, np.int64], n_shards)
     return blocks.groupBy("shard").applyInArrow(receive, "owner bigint, key bigint")
