@@ -97,15 +97,16 @@ def route(
 
 
 def shared_keys(
-    texts: DataFrame,
+    rows: DataFrame,
     entries: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
     n_entries: int,
     between_owners: bool,
+    cut: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = text_portions,
 ) -> DataFrame:
-    """The (`owner`, `key`) entries whose key also occurs elsewhere. An entry may come back repeatedly.
+    """The (`owner`, `key`) entries whose key also occurs elsewhere.
 
-    `entries` gives the 64-bit owners and even 64-bit keys for a batch of `texts`, about `n_entries`
-    in all. With `between_owners`, the other occurrence must have another owner.
+    `entries` gives the 64-bit owners and even 64-bit keys for each batch that `rows` are `cut` into,
+    about `n_entries` in all. With `between_owners`, the other occurrence must have another owner.
 
     A key that is already shared within a batch is marked in its lowest bit and sent to its shard
     only once, while its other entries travel through arbitrary shards. However frequent a key is,
@@ -127,7 +128,7 @@ def shared_keys(
         return shared, leads
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
-        for batch in text_portions(batches):
+        for batch in cut(batches):
             owners, keys = entries(batch)
             shared, leads = compare(owners, keys)
             shards = scramble(np.where(leads, keys, owners + np.arange(len(keys)) // 64)) % n_shards
@@ -140,5 +141,5 @@ def shared_keys(
         return pa.table({"owner": owners[shared], "key": keys[shared] & ~1})
 
     # An entry's way depends on its batch, so a task that is run again must form the same batches.
-    blocks = route(texts.sortWithinPartitions(F.xxhash64(*texts.columns)), send, [np.int64, np.int64], n_shards)
+    blocks = route(rows.sortWithinPartitions(F.xxhash64(*rows.columns)), send, [np.int64, np.int64], n_shards)
     return blocks.groupBy("shard").applyInArrow(receive, "owner bigint, key bigint")
