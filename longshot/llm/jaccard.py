@@ -25,16 +25,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from longshot.functions.basics import constant
-from longshot.llm.arrays import ODD, bounds_of, expand, places_in, scramble, structs
+from longshot.llm.arrays import ODD, bounds_of, expand, scramble, structs
 from longshot.llm.exchange import shared_keys
-from longshot.llm.frames import Scratch, row_key
-from longshot.llm.words import BETWEEN_BLANKS, Words, over_texts
+from longshot.llm.frames import Scratch, row_key, with_fields
+from longshot.llm.words import BETWEEN_BLANKS, Words, over_texts, text_portions
 from longshot.operators.graphs import connected_groups
 from longshot.operators.joins import lookup
+from longshot.operators.merging import drop_repeats
 
 CELLS_PER_PART = 3
 # Just over half a part per allowed difference would do. The spare ones let a set avoid its common signatures.
@@ -42,7 +43,11 @@ PARTS_PER_DIFFERENCE = 0.65
 SPARE_PARTS = 3
 # A signature is ((hash * parts + part) * MAX_BANDS + band) * 2.
 MAX_BANDS = 64
-MEMBERS_PER_LIST = 1024
+
+# Candidates are verified in blocks of about this many shingles. Every set counts for some more
+# than it has, which also bounds the sets in a block.
+SHINGLES_PER_BLOCK = 200_000
+MIN_SET_WEIGHT = 256
 
 
 @dataclass(frozen=True)
@@ -128,15 +133,32 @@ def _sign(settings: JaccardSettings, batch: pa.RecordBatch) -> tuple[np.ndarray,
     return _digests(sets)[0][signers], keys
 
 
-def _are_similar(settings: JaccardSettings, left: pa.Array, right: pa.Array) -> pa.Array:
-    texts = pa.concat_arrays([left, right]).dictionary_encode()
-    sets = shingle_sets(texts.dictionary, settings.shingle_words)
-
-    def similar(one: np.ndarray, other: np.ndarray) -> bool:
-        common = np.count_nonzero(places_in(one, other) < len(one))
-        return 100 * common >= settings.percent * (len(one) + len(other) - common)
-
-    return pa.array([similar(sets[one], sets[other]) for one, other in texts.indices.to_numpy().reshape(2, -1).T])
+def _verify_tile(settings: JaccardSettings, tile: pa.Table, texts: pa.Table) -> pa.Table:
+    """Compare the seekers of each meeting with its members, and tell which `root`s that connects."""
+    texts = texts.sort_by("node")
+    nodes, roots = texts["node"].to_numpy(), texts["root"].to_numpy().copy()
+    batches = text_portions(texts.to_batches())
+    sets = [each for batch in batches for each in shingle_sets(batch["text"], settings.shingle_words)]
+    sizes = np.array(list(map(len, sets)))
+    different, numbered = np.unique(np.concatenate(sets), return_inverse=True)
+    sets = np.split(numbered, bounds_of(sizes)[1:-1])
+
+    share_signature = np.zeros((len(nodes), len(nodes)), bool)
+    for meeting in tile["meetings"][0]:
+        share_signature[np.ix_(*(nodes.searchsorted(side.values) for side in meeting.values()))] = True
+    is_own = np.zeros(len(different), bool)
+    for seeker in np.flatnonzero(share_signature.any(axis=1)):
+        others = np.flatnonzero(share_signature[seeker] & (roots != roots[seeker]))
+        share_signature[others, seeker] = False
+        if len(others):
+            is_own[sets[seeker]] = True
+            found = is_own[np.concatenate([sets[other] for other in others])]
+            is_own[sets[seeker]] = False
+            common = np.add.reduceat(found, bounds_of(sizes[others])[:-1], dtype=np.int64)
+            similar = 100 * common >= settings.percent * (sizes[seeker] + sizes[others] - common)
+            joined = np.union1d(roots[others[similar]], roots[seeker])
+            roots[np.isin(roots, joined)] = joined[0]
+    return pa.table({"node": texts["root"], "other": roots}).filter(texts["root"].to_numpy() != roots)
 
 
 def _file_sets(shared: DataFrame, sets: DataFrame, settings: JaccardSettings, scratch: Scratch) -> DataFrame:
@@ -178,54 +200,55 @@ def _file_sets(shared: DataFrame, sets: DataFrame, settings: JaccardSettings, sc
     )
 
 
-def _pairs_with_leaders(filed: DataFrame) -> DataFrame:
-    """Pair the sets under each signature with the one that has most in common with other sets."""
-    leaders = filed.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("other"))
-    return _distinct_pairs(lookup(filed, leaders, ["key"]))
-
+def _in_blocks(filed: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per filed `node` with its `block` and `filings`: each `key`, and whether the set `leads` there.
 
-def _pairs_across_components(filed: DataFrame, settings: JaccardSettings, scratch: Scratch) -> DataFrame:
-    """Pair the sets of fitting size that share a signature but not a `root`.
-
-    Members of a signature's largest component need not look for partners, as the others find them.
-    Members travel in lists of bounded length, and are made distinct before they become rows.
+    The leader is the set that has most in common with other sets. Sets with the same best leader
+    fill the same blocks, so that a dense group lies in few of them.
     """
-    split = (
-        filed.groupBy("key", "root")
-        .count()
-        .groupBy("key")
-        .agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("n_members"))
-        .where("largest.count < n_members")
-        .selectExpr("key", "largest.root AS main_root", f"ceil(n_members / {MEMBERS_PER_LIST}) AS n_lists")
+    leaders = filed.groupBy("key").agg(F.max(F.struct("centrality", "node")).alias("leader"), F.count("*").alias("n"))
+    nodes, total_weight = scratch.keep_and_measure(
+        lookup(filed, leaders.where("n > 1"), ["key"], "inner")
+        .groupBy("node", (F.col("n_shingles") + MIN_SET_WEIGHT).alias("weight"))
+        .agg(
+            F.expr("max(leader).node AS site"),
+            F.expr("collect_list(struct(key, leader.node = node AS leads)) AS filings"),
+        ),
+        "sum(weight)",
     )
-    members = scratch.keep(lookup(filed, split, ["key"], "inner"))
-    member_lists = members.groupBy("key", F.expr("pmod(xxhash64(node), n_lists) AS list_no")).agg(
-        F.collect_list(F.struct("node", "root", "n_shingles")).alias("members")
-    )
-    seekers = members.where("root != main_root").withColumn("list_no", F.expr("explode(sequence(0, n_lists - 1))"))
-
-    def could_link(member: Column) -> Column:
-        sizes = member["n_shingles"], F.col("n_shingles")
-        return (member["root"] != F.col("root")) & (100 * F.least(*sizes) >= settings.percent * F.greatest(*sizes))
+    sites = nodes.groupBy("site").agg(F.ceil(F.sum("weight") / SHINGLES_PER_BLOCK).alias("n_blocks"))
+    block = f"pmod(hash(site) + pmod(xxhash64(node), n_blocks), {total_weight // SHINGLES_PER_BLOCK + 1}) AS block"
+    return scratch.keep(lookup(nodes, sites, ["site"]).selectExpr("node", block, "filings"))
 
-    partners = (
-        lookup(seekers, member_lists, ["key", "list_no"], "inner")
-        .groupBy("node", "n_lists", "list_no")
-        .agg(F.flatten(F.collect_list(F.filter("members", could_link)["node"])).alias("others"))
-    )
-    return _distinct_pairs(partners.select("node", F.explode(F.array_distinct("others")).alias("other")))
 
+def _links(members: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Verify every member that `seeks` against the others under its `key`, one pair of blocks per task.
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.where("node != other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-    return ordered.distinct()
+    No pair becomes a row, and a text travels once for each block in which it has candidates.
+    """
+    lists = members.groupBy("key", "block").agg(
+        F.expr("sort_array(collect_list(if(seeks, node, NULL))) AS seekers"),
+        F.expr("sort_array(collect_list(node)) AS members"),
+    )
+    seeking = lists.where("size(seekers) > 0").selectExpr("key", "block AS own_block", "seekers")
+    tiles = lookup(lists.drop("seekers"), seeking, ["key"], "inner").groupBy("own_block", "block")
+    tiles = tiles.agg(F.collect_set(F.struct("seekers", "members")).alias("meetings"))
+    nodes = "explode(array_distinct(flatten(meetings.seekers || meetings.members))) AS node"
+    needed = tiles.selectExpr("own_block AS row", "block AS column", nodes).join(texts, "node")
+    paired = tiles.groupBy("own_block", "block").cogroup(needed.groupBy("row", "column"))
+    return paired.applyInArrow(lambda tile, texts: _verify_tile(settings, tile, texts), "node bigint, other bigint")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    other_texts = texts.selectExpr("node AS other", "text AS other_text")
-    both = pairs.join(texts, "node").join(other_texts, "other")
-    similar = over_texts(partial(_are_similar, settings), "boolean", "text", "other_text")
-    return both.select("node", "other", similar.alias("similar")).where("similar").drop("similar")
+def _outsiders_seek(members: DataFrame) -> DataFrame:
+    """The members of signatures with several `root`s. Those of the largest component are found by the others."""
+    split = (
+        members.groupBy("key", "root")
+        .count()
+        .groupBy("key")
+        .agg(F.expr("max(struct(count, root)).root AS main_root"), F.count("*").alias("n_roots"))
+        .where("n_roots > 1")
+    )
+    return lookup(members, split, ["key"], "inner").withColumn("seeks", F.expr("root != main_root"))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -235,15 +258,17 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _link_sets(docs: DataFrame, sets: DataFrame, n_shingles: int, settings: JaccardSettings) -> DataFrame:
     """Every set (`node`) that is connected to a smaller-numbered one, with its component's `root`."""
     with Scratch(docs.sparkSession) as scratch:
-        shared = scratch.keep(shared_keys(docs.select("text"), partial(_sign, settings), n_shingles, True))
-        filed = scratch.keep(_file_sets(shared, sets, settings, scratch))
-        wanted = sets.join(filed.select("node").distinct(), "node").select("row_key", "node")
+        shared = shared_keys(docs.select("text"), partial(_sign, settings), n_shingles, between_owners=True)
+        nodes = _in_blocks(scratch.keep(_file_sets(shared, sets, settings, scratch)), scratch)
+        wanted = sets.join(nodes, "node", "semi").select("row_key", "node")
         texts = docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key")
-        texts = scratch.keep(texts.select("node", "text").dropDuplicates(["node"]))
+        texts = scratch.keep(drop_repeats(texts.select("node", "text"), ["node"]))
 
-        roots = connected_groups(_verified(_pairs_with_leaders(filed), texts, settings))
-        open_pairs = _pairs_across_components(_with_root(filed, roots), settings, scratch)
-        late_links, n_late = scratch.keep_and_measure(_verified(open_pairs, texts, settings))
+        led = nodes.selectExpr("node", "block", "inline(filings)").withColumnRenamed("leads", "seeks")
+        roots = connected_groups(_links(led, texts.withColumn("root", F.col("node")), settings))
+        members = _with_root(nodes, roots).selectExpr("node", "root", "block", "inline(filings)")
+        late_links = _links(scratch.keep(_outsiders_seek(members)), _with_root(texts, roots), settings)
+        late_links, n_late = scratch.keep_and_measure(late_links)
         return connected_groups(roots.union(late_links)) if n_late else roots
 
 
@@ -261,7 +286,7 @@ def similar_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings(
     described = over_texts(partial(_describe, settings), "n_shingles bigint, owner bigint, check bigint", "text")
     with Scratch(docs.sparkSession) as scratch:
         rows, n_shingles = scratch.keep_and_measure(
-            docs.select("doc_id", row_key().alias("row_key"), described.alias("set")).select("doc_id", "row_key", "set.*"),
+            with_fields(docs.select("doc_id", row_key().alias("row_key"), "text"), described).drop("text"),
             "sum(n_shingles)",
         )
         worded = rows.where("n_shingles > 0")
