@@ -16,6 +16,9 @@ from longshot.llm.frames import Scratch, row_key
 from longshot.llm.kneser_ney import KneserNey
 from longshot.operators.joins import lookup
 
+# Up to this many trusted ids are sent to the texts. Beyond it the texts are shuffled to meet them.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -49,7 +52,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings
     lacks trusted text, is kept with a null perplexity or threshold. Null is a language of its own,
     a text at the threshold is kept, and repeated rows get equal results.
     """
-    trusted_ids = trusted.select("doc_id").distinct()
+    trusted_ids, n_trusted = Scratch(docs.sparkSession).keep_and_measure(trusted.select("doc_id").distinct())
+    if n_trusted <= MAX_BROADCAST_IDS:
+        trusted_ids = F.broadcast(trusted_ids)
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     described = docs.select("doc_id", "text", "lang", row_key().alias("row_key"), worded.alias("worded"))
     scores = lookup(_score_halves(described, trusted_ids), trusted_ids.withColumn("trusted", F.lit(True)), ["doc_id"])
