@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Self
 
@@ -13,7 +13,12 @@ from longshot.functions.basics import quoted
 from longshot.runtime import new_folder
 from longshot.sources.storage import Location
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a scratch table is written. The table outlives any executor, so the shuffle files
+# behind it can go at once. Texts reach Python in batches that leave room beside a full heap.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def row_key() -> Column:
@@ -40,20 +45,21 @@ def total_bytes(docs: DataFrame) -> int:
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 class Scratch:
     """Intermediate tables in a new folder of their own under `spark.checkpoint.dir`.
 
-    A table outlives any executor, so the shuffle files behind it are freed once it is written. The
-    folder goes at the end of a `with` block, or else when the application ends.
+    The folder goes at the end of a `with` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
@@ -70,7 +76,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         self._n_tables += 1
         path = f"{self._folder}/{self._n_tables}"
-        with _freeing_shuffle_files(self._spark):
+        with _settings(self._spark, _WHILE_WRITING):
             rows.write.parquet(path, compression="zstd")
         Location(self._spark, self._folder).remove_on_exit()
         return self._spark.read.schema(rows.schema).parquet(path)
