@@ -25,7 +25,7 @@ def test_settings_are_spread_into_options():
     fit = options("underdog_archetypes", "raw", "--clusters", "4", "--seed", "1")
     assert fit == {"settings": KMeansSettings(4, seed=1)}
     ingest = options("run_ingest", "raw", "--target", "out", "--first-season", "2020")
-    assert ingest == {"target": "out", "seasons": Seasons(2020, 2025)}
+    assert ingest == {"target": "out", "seasons": Seasons(2020, 2025), "new_fields": False}
     assert options("archetype_profiles", "raw", "--names", '{"0": "Grinders"}')["names"] == {"0": "Grinders"}
     assert options("incremental_clean_games", "raw", "--cutoffs", "2020-01-01")["cutoffs"] == ["2020-01-01"]
 

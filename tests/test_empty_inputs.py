@@ -14,6 +14,7 @@ JOBS_WITHOUT_ROWS = """
     incremental_clean_games resolve_name_chains resolve_team_identities suggest_name_matches feature_histograms
     feature_pca refine_seed_bands choose_cluster_count walk_forward_backtest archetype_stability league_archetypes
     similar_underdogs upset_logistic upset_forest bracket_cheat_sheet stream_ingest_responses stream_archetype_scoring
+    stream_upset_tally carry_new_fields cluster_chosen_features bracket_advance_odds
 """.split()
 FIXED_ROWS = {
     "run_cleaning": 7,
