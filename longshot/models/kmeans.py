@@ -102,14 +102,14 @@ def _games_by_problem(
 
 
 def _one_pass(points: DataFrame, problems: Mapping[int, Problem], searches: Mapping[int, Search]) -> dict[int, Tally]:
-    def survey(batch: pa.RecordBatch) -> dict[int, Tally]:
+    def tally_batch(batch: pa.RecordBatch) -> dict[int, Tally]:
         found = _games_by_problem(batch, {key: problems[key] for key in searches}, ["game_id", "band"])
-        return {key: searches[key].survey(*games.values(), scaled, weights) for key, games, scaled, weights in found}
+        return {key: searches[key].tally(*games.values(), scaled, weights) for key, games, scaled, weights in found}
 
     def merge(one: dict[int, Tally], other: dict[int, Tally]) -> dict[int, Tally]:
         return one | {key: merge_tallies(one[key], tally) if key in one else tally for key, tally in other.items()}
 
-    return fold(points, survey, merge, {})
+    return fold(points, tally_batch, merge, {})
 
 
 def run(points: DataFrame, problems: Mapping[int, Problem], searches: Mapping[int, Search]) -> None:

@@ -49,7 +49,7 @@ def _scaled_blocks(games: DataFrame, min_distinct_games: int, games_per_block: i
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Search, tuple[np.ndarray, ...]]]:
-    """For each block that is joined with its search: league, number of blocks, search, and games to survey."""
+    """For each block that is joined with its search: league, number of blocks, search, and games to tally."""
     for batch in batches:
         for league, n_blocks, search, games in zip(*batch.select(["league_id", "n_blocks", "search", "games"])):
             games = pa.RecordBatch.from_struct_array(games.values)
@@ -58,12 +58,12 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, Searc
             yield league.as_py(), n_blocks.as_py(), Search(**pickle.loads(search.as_py())), columns
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tally every block. A league's only block has no other tallies to wait for, and goes straight on."""
     for league, n_blocks, search, games in _opened(batches):
         while n_blocks == 1 and not search.is_finished:
-            search.advance(search.survey(*games))
-        tally = pickle.dumps(None if search.is_finished else search.survey(*games))
+            search.advance(search.tally(*games))
+        tally = pickle.dumps(None if search.is_finished else search.tally(*games))
         yield pa.record_batch({"league_id": [league], "search": [pickle.dumps(vars(search))], "tally": [tally]})
 
 
@@ -96,7 +96,7 @@ def cluster_each_league(
     fresh = pickle.dumps(vars(settings.search(settings.clusters, len(FEATURES))))
     waiting, finished, n_open = blocks.withColumn("search", F.lit(fresh)), [], None
     while n_open != 0:
-        tallies = waiting.mapInArrow(_survey, "league_id bigint, search binary, tally binary").groupBy("league_id")
+        tallies = waiting.mapInArrow(_tally, "league_id bigint, search binary, tally binary").groupBy("league_id")
         advanced = tallies.applyInArrow(_advance, "league_id bigint, search binary, is_finished boolean")
         searches, n_open = store_and_count(advanced, "NOT is_finished")
         finished.append(searches.where("is_finished"))

@@ -1,6 +1,6 @@
 """The k-means search of one problem, as steps that each need one pass over all its games.
 
-Tasks `survey` their games, the tallies are merged, and the search `advance`s. A start that lacks a
+Tasks `tally` their games, the tallies are merged, and the search `advance`s. A start that lacks a
 centre draws one from all games by the k-means++ rule; the others move their centres by Lloyd's
 method until they settle. A draw depends only on the games' ids, so not on how they are stored.
 """
@@ -84,7 +84,7 @@ class Search:
     def _draws(self, start: int) -> bool:
         return self.can_draw[start] and np.isnan(self.trial[start]).any()
 
-    def survey(self, ids: np.ndarray, bands: np.ndarray, points: np.ndarray, weights: np.ndarray) -> Tally:
+    def tally(self, ids: np.ndarray, bands: np.ndarray, points: np.ndarray, weights: np.ndarray) -> Tally:
         """Tally some games. A cluster's sums are its weight, squared lengths and features, then the movers.
 
         Movers are the weight that the last split's own means would put elsewhere, kept under cluster 0.

@@ -43,7 +43,7 @@ def ingest_endpoints(
     """Write one table per endpoint from each page's current answer, and `skipped_responses` beside them.
 
     Returns the tables as read back. An endpoint without rows writes nothing. The current answers
-    are picked among the verdicts alone, so no body is stored on the way.
+    are picked among the assessments alone, so no body is stored on the way.
     """
     output, answers = output_folder(spark, target, "ingest"), landed_answers(spark, source, endpoints, seasons)
     assessed = store_scratch(responses.assess_answers(answers).drop("body"))

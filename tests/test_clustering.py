@@ -65,7 +65,7 @@ def test_a_start_that_trails_when_the_first_one_settles_can_still_win():
     ids, search = np.arange(len(points)), KMeansSettings().search(5, len(FEATURES))
     early_costs = None
     while not search.is_finished:
-        search.advance(search.survey(ids, ids % 5, points, np.ones(len(ids))))
+        search.advance(search.tally(ids, ids % 5, points, np.ones(len(ids))))
         if early_costs is None and len(search.unsettled) < 10:
             early_costs = search.costs.sum(axis=1)
     assert search.costs.sum(axis=1).argmin() != early_costs.argmin()
