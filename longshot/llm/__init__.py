@@ -3,6 +3,7 @@
 They share these rules:
 
 - Every input row gets a result, whatever its id is. Ids need not be filled or unique.
+- A text is processed whole however long it is, and an empty table gives an empty result.
 - An operator that adds columns keeps all others, and replaces a column that has a result's name.
 - Results depend on the rows alone, not on their order or on how they are split into files.
 """

@@ -84,7 +84,8 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     For endless logs, `turns_per_part` gives a row for each `part` of that many turn numbers instead.
 
     Turns are ordered by `turn` with nulls last, then by role and text; repeated rows all stay. A null
-    role or text counts as empty, and the rows with a null `conv_id` are one conversation.
+    role or text counts as empty, and the rows with a null `conv_id` are one conversation. Other
+    columns are ignored, and no rows give no rows.
     """
     turn = "struct(turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     parts = [F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else []

@@ -108,6 +108,8 @@ def find_contamination(
 
     A null or empty text, on either side, matches nothing. Repeated items count once and repeated
     documents get equal results. An item without an id matches, but is not listed in `item_ids`.
+    Texts of any length count in full, columns of the added names are replaced, and an empty
+    benchmark clears every document.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     n_blocks = total_bytes(items) // settings.block_bytes + 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +81,7 @@ class Scratch:
         Location(self._spark, self._folder).remove_on_exit()
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_and_measure(self, rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, int]:
+    def keep_and_measure(self, rows: DataFrame, aggregate: str = "count(*)") -> tuple[DataFrame, Any]:
         """Keep `rows`, and work out an SQL `aggregate` while they are written. Null counts as 0."""
         seen = Observation()
         kept = self.keep(rows.observe(seen, F.expr(aggregate).alias("value")))

@@ -207,7 +207,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Visibility follows tags, the `hidden` attribute and inline styles; style sheets and scripts are
     not applied. A null or empty page has a null title and empty text. Broken markup is repaired as
-    in a browser, and repeated rows get equal results.
+    in a browser, and repeated rows get equal results. Pages of any length or depth count in full,
+    columns of the added names are replaced, and no rows give no rows.
     """
     result = pa.struct({"title": pa.string(), "text": pa.string()})
 

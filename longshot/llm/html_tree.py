@@ -79,7 +79,7 @@ def _tokens(page: str) -> Iterator[str | tuple[str, str, str]]:
 
 def _decoded(text: str) -> str:
     """Resolve character references. Python refuses numbers of thousands of digits, which name no character."""
-    return unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
+    return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text)) if "&" in text else text
 
 
 class _TreeBuilder:
@@ -195,7 +195,7 @@ class _TreeBuilder:
 def build_tree(page: str) -> Element:
     """The page as one `html` element. Head and body are not told apart, since no head element is displayed."""
     builder = _TreeBuilder()
-    for token in _tokens(page.replace("\r\n", "\n").replace("\0", "").removeprefix("﻿")):
+    for token in _tokens(page.replace("\r\n", "\n").replace("\0", "").removeprefix("\ufeff")):
         if isinstance(token, str):
             builder.text(token)
         elif token[0]:

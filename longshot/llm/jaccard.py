@@ -281,7 +281,7 @@ def similar_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings(
 
     A null text or one without words has no shingles and is a group of its own. Repeated rows are
     copies like any other, and are all marked alike. A null id is the least only in a group that has
-    no other.
+    no other. Texts of any length count in full, other columns are ignored, and no rows give no rows.
     """
     described = over_texts(partial(_describe, settings), "n_shingles bigint, owner bigint, check bigint", "text")
     with Scratch(docs.sparkSession) as scratch:

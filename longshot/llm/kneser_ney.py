@@ -152,8 +152,8 @@ class _Vocabulary:
         encoded = pc.dictionary_encode(keys)
         symbols = self.symbols[places_in(self.keys, encoded.dictionary.to_numpy())][encoded.indices.to_numpy()]
         again = ~opens_run(numbers, keys)
-        # A stuck word is very predictable, yet no prose: from its third time in a row it counts as unknown.
-        symbols = np.where((symbols < 0) | (again & np.roll(again, 1)), 2 * language[numbers] + 1, symbols)
+        stuck = again & np.roll(again, 1)
+        symbols = np.where((symbols < 0) | stuck, 2 * language[numbers] + 1, symbols)
 
         sizes = np.bincount(numbers, minlength=len(batch))
         padded = (sizes + 3) * (sizes > 0)
@@ -220,7 +220,10 @@ def _unigram_probabilities(bigrams: DataFrame, vocabulary: _Vocabulary) -> np.nd
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Fitted models. Words lie between ASCII white space and keep their case and punctuation."""
+    """Fitted models. Words lie between ASCII white space and keep their case and punctuation.
+
+    A stuck word is very predictable, yet no prose: from its third time in a row it counts as unknown.
+    """
 
     vocabulary: Broadcast[_Vocabulary]
     unigrams: Broadcast[np.ndarray]

@@ -102,7 +102,8 @@ def scan_licenses(docs: DataFrame, settings: LicenseSettings = LicenseSettings()
     its `label`, and a `score` that is 1 for a verbatim notice.
 
     A null text has no words and no spans. Overlapping notices all count, and repeated rows get equal
-    results. The texts are read once, and only votes are shuffled.
+    results. Other columns are ignored, and no rows give no rows. Texts of any length are read once,
+    and only votes are shuffled.
     """
     k = settings.gram_words
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)

@@ -143,7 +143,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
 
     Null is a source like any other. A source whose weight is absent, null or negative gets nothing,
     and repeated weights add up. A null text or one without words has size 0 and is not taken.
-    Repeated rows all count, and are rounded alike.
+    Repeated rows all count, and are rounded alike; ties go by a hash of the row. Columns of the added
+    names are replaced, and no rows give no rows.
     """
     key = F.unhex(F.md5(F.format_string("%s:%s:%s", "doc_id", F.xxhash64("source"), F.xxhash64("text"))))
     source_key = F.expr("coalesce('=' || source, '') AS source_key")

@@ -50,7 +50,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings
 
     A null text or one without words is rejected. A text that cannot be judged, because its language
     lacks trusted text, is kept with a null perplexity or threshold. Null is a language of its own,
-    a text at the threshold is kept, and repeated rows get equal results.
+    a text at the threshold is kept, and repeated rows get equal results. Texts of any length count
+    in full, other columns are ignored, and no rows give no rows.
     """
     trusted_ids, n_trusted = Scratch(docs.sparkSession).keep_and_measure(trusted.select("doc_id").distinct())
     if n_trusted <= MAX_BROADCAST_IDS:

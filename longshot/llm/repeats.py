@@ -287,7 +287,8 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     Adds `removed_spans` (the maximal removed runs, as byte offsets), `kept_bytes`, and `kept_text`,
     which leaves out characters that a cut went through. Repeats may overlap or lie in one document,
     never cross documents, and are judged on the input. Repeated rows are repeats of each other.
-    A null text has no bytes and stays null.
+    A null text has no bytes and stays null. Texts of any length count in full, columns of the added
+    names are replaced, and no rows give no rows.
     """
     with Scratch(docs.sparkSession) as scratch:
         segments, places = _deal_segments(docs, settings, scratch)

@@ -116,6 +116,7 @@ class ToxicityModel:
         """Add `score`, the probability that the whole `text` is toxic, and `predicted`, 1 from 0.5 up.
 
         Nothing but the text counts. A null or empty one scores like a text with only clean sentences.
+        Repeated rows score alike, columns of the added names are replaced, and no rows give no rows.
         """
         *slopes, intercept = self.calibration
         log_odds = sum((F.col("score")[place] * slope for place, slope in enumerate(slopes)), F.lit(intercept))
