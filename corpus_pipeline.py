@@ -3,6 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT
 
 Every stage takes a session, the documents that the stage before it kept, and the corpus folder.
+All of them read texts whole, pass further columns through whatever their names, and turn an empty
+table into an empty one.
 """
 
 from __future__ import annotations
@@ -22,17 +24,26 @@ MIN_PASSAGE_BYTES = 250
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that language models of the well-labelled ones find too surprising."""
+    """Drop the documents that language models of the well-labelled ones find too surprising.
+
+    Null and wordless texts go too. Repeated rows are judged alike, and a null language is one of its own.
+    """
     return quality.drop_low_quality(docs, trusted_documents(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id in every group of exact and near copies."""
+    """Keep the document with the least id in every group of exact and near copies.
+
+    One of several repeated rows stays, a null id ranks last, and all null and wordless texts stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long repeats out wherever they occur, and drop the documents of which that leaves nothing."""
+    """Cut long repeats out wherever they occur, and drop the documents of which that leaves nothing.
+
+    Repeated rows are repeats of each other, null and empty texts stay, and `n_chars` is counted anew.
+    """
     cut = repeats.remove_repeats(
         docs.select("doc_id", "text", F.struct("*").alias("doc")), repeats.RepeatSettings(MIN_PASSAGE_BYTES)
     )
@@ -43,12 +54,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is verbatim benchmark text."""
+    """Drop the documents of which a twentieth or more is verbatim benchmark text.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that every source reaches its target; one row per `copy`."""
+    """Repeat or leave out documents so that every source reaches its target.
+
+    Rows are numbered in `copy`, which replaces a column of that name. Null is a source of its own,
+    repeated rows all count, and null and wordless texts are not taken.
+    """
     return mixing.mix_sources(docs, mixing.rotating_weights(docs))
 
 
