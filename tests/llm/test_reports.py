@@ -13,7 +13,9 @@ from longshot.definitions import definition
 from longshot.llm import reports
 from longshot.llm.frames import Scratch
 from longshot.llm.tables import COLUMNS, read_table
-from tests.comparing import assert_same_rows
+from longshot.runtime import small_frame
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpus import prose
 
 
 def stated(name: str, source: str, **replaced):
@@ -68,3 +70,23 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_source):
         assert not any(stated("benchmark_overlap", small_source, documents=cleared)["contaminated"].to_pylist())
         n_words = [sum(len(row.text.split()) for row in result.collect()) for result in (cleared, mixed)]
         assert n_words[1] == pytest.approx(1.5 * n_words[0], rel=0.02)
+
+
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality", [None, -5, -4, -4]),
+        ("near_duplicates", [None, -5, -4, -2, -1]),
+        ("repeated_passages", [None, -5, -2, -1]),
+        ("decontamination", [None, -5, -4, -4, -2, -1]),
+        ("mixing", [None, None, -5, -4, -4, -4, -4]),
+    ],
+)
+def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, tiny_source, name, kept_ids):
+    rows = [(-1, None, None, None, None), (-2, "", "aa", "a", 0), *[(-4, prose(4, 90), "aa", "a", None)] * 2]
+    rows += [(None, prose(3, 20), None, "a", 7), (-5, prose(5, 30_000), "aa", None, 1)]
+    docs = small_frame(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    clashing = ["doc", "row_key", "keep", "kept_text", "matches", "size"]
+    docs, stage = docs.withColumns(dict.fromkeys(clashing, F.lit("mine"))), dict(corpus_pipeline.STAGES)[name]
+    assert rows_of(stage(spark, docs, tiny_source), "doc_id", *clashing) == [(each, *["mine"] * 6) for each in kept_ids]
+    assert stage(spark, docs.limit(0), tiny_source).collect() == []
