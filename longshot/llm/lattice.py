@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from longshot.llm.arrays import run_bounds, whole_groups
+from longshot.llm.exchange import shared_keys
 from longshot.llm.frames import Scratch
 from longshot.operators.graphs import connected_groups
 from longshot.operators.joins import lookup
@@ -123,12 +124,22 @@ def hash_cells(vectors: pa.Array, settings: LatticeSettings) -> np.ndarray:
     return cells
 
 
-def _visits(settings: LatticeSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _shared_visits(nodes: DataFrame, settings: LatticeSettings) -> DataFrame:
+    """Each `node`'s visits to a `cell` that has another visit too, with its `table` and whether it is the `home`."""
+    per_table = 1 + settings.probes
+    per_node = settings.tables * per_table
+
+    def visits(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         cells = hash_cells(batch["embedding"], settings) ^ batch["scope"].to_numpy()[:, None, None]
-        rows, table, probe = np.indices(cells.shape, np.int32).reshape(3, -1)
-        columns = [batch["node"].take(rows), cells.ravel(), table, probe == 0]
-        yield pa.record_batch(columns, ["node", "cell", "table", "home"])
+        return np.add.outer(batch["node"].to_numpy() * per_node, np.arange(per_node)).ravel(), cells.ravel() & ~1
+
+    hashed = nodes.select("node", "scope", "embedding")
+    return shared_keys(hashed, visits, nodes.count() * per_node, between_owners=False, cut=iter).selectExpr(
+        f"owner DIV {per_node} AS node",
+        "key AS cell",
+        f"owner % {per_node} DIV {per_table} AS table",
+        f"owner % {per_table} = 0 AS home",
+    )
 
 
 def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -204,12 +215,13 @@ def near_duplicate_vectors(vectors: DataFrame, settings: LatticeSettings = Latti
     """Link the rows of `vectors` (`vec_id`, `embedding`, `label`) that have equal labels and a high cosine.
 
     Every row gets `n_links` (other rows linked directly), `component_id` (the least id that links
-    reach) and `kept` (its id is that least one). No link is false. With the default settings about
-    97% of the links right at the threshold are found, and more of the closer ones.
+    reach) and `kept` (its id is that least one). No link is false. With the default settings over
+    93% of the links right at the threshold are found, and more of the closer ones.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Repeated rows link with each
-    other, and a row with a null id is kept only if no row with an id is linked to it.
+    other, and a row with a null id is kept only if no row with an id is linked to it. Other columns
+    are ignored, and no rows give no rows.
     """
     usable = F.expr(
         "label IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('Infinity'))"
@@ -218,10 +230,9 @@ def near_duplicate_vectors(vectors: DataFrame, settings: LatticeSettings = Latti
     rows = vectors.select("vec_id", "embedding", F.xxhash64("label").alias("scope"), identity.alias("identity"))
     with Scratch(vectors.sparkSession) as scratch:
         copies = rows.where("identity IS NOT NULL").groupBy("identity", "scope", "embedding")
-        nodes = copies.agg(F.count("*").alias("n_copies"))
-        nodes = scratch.keep(number_rows(nodes, ["identity"], "node"))
-        visits = nodes.mapInArrow(partial(_visits, settings), "node bigint, cell bigint, table int, home boolean")
-        tiles = _tiles(scratch.keep(visits), settings.tile_size).join(nodes.drop("identity", "scope"), "node")
+        nodes = number_rows(copies.agg(F.count("*").alias("n_copies")), ["identity"], "node")
+        tiles = _tiles(scratch.keep(_shared_visits(nodes, settings)), settings.tile_size)
+        tiles = tiles.join(nodes.drop("identity", "scope"), "node")
         tiles = tiles.repartition("tile").sortWithinPartitions("tile")
         found = scratch.keep(tiles.mapInArrow(partial(_verify, settings), "node bigint, other bigint, n_links bigint"))
 
