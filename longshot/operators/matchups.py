@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from longshot.features import COMPARED_MEASURES, CURATED_DIFFERENCES, FEATURES, MEASURES, WIN_SHARE
-from longshot.operators.cleaning import flag_upsets, seed_lines
+from longshot.operators.cleaning import flag_upsets
 from longshot.operators.joins import lookup
 from longshot.operators.merging import drop_repeats
 from longshot.rules import BOTTOM_SEED, SIDES, TOSS_UP_GAP, TOURNAMENT, Seasons
@@ -68,11 +68,16 @@ def build_matchups(games: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def entrants(teams: DataFrame, seeds: DataFrame, profiles: DataFrame) -> DataFrame:
-    """All that a matchup needs of one side, by `season` and `team_id`: name, key, profile and any `seed`."""
+    """All that a matchup needs of one side, by `season` and `team_id`: name, key, profile and any `seed`.
+
+    A team brings the seeds of all its seasons along, so that the wide profiles take part in one join only.
+    """
+    history = seeds.groupBy("team_id").agg(F.collect_set(F.struct("season", "seed_num")).alias("seed"))
     season = F.substring_index("team_season", "_", -1)
     name = F.substring("team_season", F.lit(1), F.length("team_season") - F.length(season) - 1)
-    profiled = teams.join(profiles.withColumns({"season": season.cast("bigint"), "team_name": name}), "team_name")
-    return profiled.join(seed_lines(seeds), ["season", "team_id"], "left")
+    named = profiles.withColumns({"season": season.cast("bigint"), "team_name": name})
+    own_seed = F.expr("array_max(filter(seed, held -> held.season = season).seed_num)")
+    return named.join(teams.join(history, "team_id", "left"), "team_name").withColumn("seed", own_seed)
 
 
 def match_entrants(results: DataFrame, entrants: DataFrame) -> DataFrame:

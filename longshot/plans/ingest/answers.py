@@ -47,11 +47,12 @@ def ingest_endpoints(
     """
     output, answers = output_folder(spark, target, "ingest"), landed_answers(spark, source, endpoints, seasons)
     assessed = store_scratch(responses.assess_answers(answers).drop("body"))
+    current = store_scratch(responses.current_answers(assessed).where("n_objects > 0"))
 
     def write_table(endpoint: str) -> DataFrame:
-        current = responses.current_answers(assessed.where(F.col("endpoint") == endpoint)).where("n_objects > 0")
-        table = responses.endpoint_table(answers.join(current, "response_id", "left_semi"), endpoint, new_fields)
-        return output.write_csv_parquet(ENDPOINTS[endpoint], table, made_from=current).rows
+        own = current.where(F.col("endpoint") == endpoint)
+        table = responses.endpoint_table(answers.join(own, "response_id", "left_semi"), endpoint, new_fields)
+        return output.write_csv_parquet(ENDPOINTS[endpoint], table, made_from=own).rows
 
     def report_skipped() -> None:
         skipped = assessed.where("problem IS NOT NULL").select("response_id", *PAGE, "http_status", "problem")
