@@ -21,7 +21,7 @@ from longshot.functions.tournament import (
     team_season,
 )
 from longshot.operators.joins import lookup
-from longshot.operators.ordering import number_rows
+from longshot.operators.ordering import number_rows, running_total
 from longshot.rules import BRACKET_FORMATS, SIDES, TOSS_UP_GAP, TOURNAMENT, Seasons
 from longshot.schemas import PRUNED_COLUMNS
 
@@ -98,6 +98,19 @@ def assign_game_ids(games: DataFrame, tie_break: Sequence[str] = ("row_id",)) ->
     return number_rows(games, [*TOURNAMENT, *playing_order(tie_break)], "game_id")
 
 
+def assign_season_game_ids(games: DataFrame, seasons: Seasons, tie_break: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Only the games of `seasons`, with the ids that `assign_game_ids` gives them among all `games`.
+
+    The other games are not sorted. One row stands in for each of their tournaments and takes up as many ids.
+    """
+    others = games.where(~F.coalesce(seasons.contain("season"), F.lit(False)))
+    stand_ins = others.groupBy(*TOURNAMENT).agg(F.count("*").alias("_n_games"))
+    wanted = filter_seasons(games, seasons).withColumn("_n_games", F.lit(1))
+    rows = wanted.unionByName(stand_ins, allowMissingColumns=True)
+    numbered = running_total(rows, [*TOURNAMENT, *playing_order(tie_break)], "_n_games", "game_id")
+    return filter_seasons(numbered, seasons).drop("_n_games")
+
+
 def assign_rounds(games: DataFrame, tie_break: Sequence[str] = ("row_id",)) -> DataFrame:
     """Add `round_name` by counting back from each tournament's last game.
 

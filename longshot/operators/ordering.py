@@ -18,18 +18,35 @@ Order = Sequence[Column | str]
 _PLACE_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 without gaps, in an `order` that leaves no ties.
+def _in_ranges(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, Column]:
+    """Cut the rows into sorted ranges of even size. Gives them a rising id in `name`, and each one's range.
 
-    The rows are cut into ranges of even size and sorted within them; only the ranges' sizes are
-    collected. The checkpoint fixes the ranges, which Spark would draw anew for every action.
+    The checkpoint fixes the ranges, which Spark would draw anew for every action.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = checkpoint(ranges.withColumn(name, F.monotonically_increasing_id()))
-    range_no = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
-    starts = list(accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=1))
-    return placed.withColumn(name, constant(starts, "array<bigint>")[range_no] + F.col(name) % (1 << _PLACE_BITS))
+    return placed, F.shiftright(name, _PLACE_BITS).cast("int")
+
+
+def _in_earlier_ranges(placed: DataFrame, range_no: Column, total: Column) -> Column:
+    """The aggregate `total` of all ranges before a row's own. One number per range is collected."""
+    totals = dict(placed.groupBy(range_no).agg(total).collect())
+    before = accumulate((totals.get(each, 0) for each in range(max(totals, default=0))), initial=0)
+    return constant(list(before), "array<bigint>")[range_no]
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 without gaps, in an `order` that leaves no ties."""
+    placed, range_no = _in_ranges(rows, order, name)
+    before = _in_earlier_ranges(placed, range_no, F.count("*"))
+    return placed.withColumn(name, before + F.col(name) % (1 << _PLACE_BITS) + 1)
+
+
+def running_total(rows: DataFrame, order: Order, count: str, name: str) -> DataFrame:
+    """Sum the whole numbers in `count`, which has no nulls, up to each row of an `order` that leaves no ties."""
+    placed, range_no = _in_ranges(rows, order, name)
+    before = _in_earlier_ranges(placed, range_no, F.sum(count))
+    return placed.withColumn(name, before + F.sum(count).over(Window.partitionBy(range_no).orderBy(name)))
 
 
 def rank_within(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:

@@ -57,7 +57,7 @@ def _score(spark: SparkSession, study: Study, folder: str | None, games: DataFra
 def score_new_season(spark: SparkSession, source: str, model: str | None = None, season: int = NEW_SEASON) -> DataFrame:
     """Assign a season's underdogs to the archetypes in the `model` folder, with each one's past upset rate."""
     study, game = Study.of(spark, source, numbered=True), ("game_id", "dog_team", "fav_team")
-    games = study.underdog_games(Seasons(season, season)).selectExpr(*game, *FEATURES)
+    games = study.numbered_underdog_games(Seasons(season, season)).selectExpr(*game, *FEATURES)
     return _score(spark, study, model, games).select(*game, "seed_diff", "cluster_id", "sq_distance", "past_upset_rate")
 
 

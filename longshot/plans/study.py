@@ -99,3 +99,9 @@ class Study:
 
     def underdog_games(self, seasons: Seasons = STUDY_SEASONS) -> DataFrame:
         return matchups.underdog_games(self.matchups(seasons))
+
+    def numbered_underdog_games(self, seasons: Seasons) -> DataFrame:
+        """The underdog games of a few `seasons` with their `game_id`, for which no other season is sorted."""
+        results = cleaning.filter_seasons(self.raw["game_results"], CLEAN_SEASONS).drop("received_at")
+        numbered = cleaning.assign_rounds(cleaning.assign_season_game_ids(results, seasons, self._tie_break))
+        return matchups.underdog_games(matchups.match_entrants(numbered, self.entrants(seasons)))

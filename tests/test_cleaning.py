@@ -7,7 +7,7 @@ import pytest
 from longshot.operators import cleaning, matchups
 from longshot.operators.ordering import number_rows, rank_within
 from longshot.operators.reshaping import label_features, union_by_name
-from longshot.rules import STUDY_SEASONS
+from longshot.rules import STUDY_SEASONS, Seasons
 from longshot.runtime import small_frame
 from tests.comparing import rows_of
 from tests.samples import raw_frame, result
@@ -49,6 +49,19 @@ def test_game_ids_have_no_gaps(tournaments):
     assert [game_id for *_, game_id in games] == list(range(1, sum(ROUNDS_BY_SIZE) + 1))
 
 
+@pytest.mark.parametrize("seasons", [Seasons(2019, 2019), Seasons(2020, 2021), Seasons(1990, 1990)], ids=str)
+def test_some_seasons_alone_get_the_ids_that_they_have_among_all(spark, seasons):
+    session, draw = spark.newSession(), random.Random(2)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    choices = {"league_id": [1, 1, 1, 2, 3, 4], "season": [None, 2018, 2019, 2020, 2021], "day_num": [None, 1, 2]}
+    rows = [result(each, 1, 2, **{name: draw.choice(of) for name, of in choices.items()}) for each in range(400)]
+    games = raw_frame(session, "game_results", rows).repartition(5)
+    among_all = cleaning.filter_seasons(cleaning.assign_game_ids(games), seasons)
+    alone = cleaning.assign_season_game_ids(games, seasons)
+    assert alone.dtypes == among_all.dtypes
+    assert rows_of(alone, "row_id", "game_id") == rows_of(among_all, "row_id", "game_id")
+
+
 def test_numbering_continues_across_many_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
