@@ -166,10 +166,9 @@ def archetype_profiles(
 @job
 def conference_underdog_profiles(spark: SparkSession, source: str) -> DataFrame:
     """Rate and describe each conference's underdogs in the words used for the archetypes."""
-    study = Study.of(spark, source, numbered=True)
-    rated = filter_seasons(study.raw["raw_ratings"], STUDY_SEASONS).where("conf_short IS NOT NULL")
+    rated = filter_seasons(Study.of(spark, source).raw["raw_ratings"], STUDY_SEASONS).where("conf_short IS NOT NULL")
     conferences = rated.selectExpr("team_name AS dog_team", "season", "conf_short").distinct()
-    games = lookup(standardize(study.underdog_games()).games, conferences, ["dog_team", "season"], "inner")
+    games = lookup(unnumbered_model_games(spark, source).games, conferences, ["dog_team", "season"], "inner")
     conference = ("league_id", "conf_short")
     described = archetypes.cluster_descriptions(archetypes.cluster_centers_z(games, conference), by=conference)
     by_rate = [F.desc("upset_rate"), F.desc("n_games"), "conf_short"]
