@@ -86,3 +86,25 @@ class Landmarks:
         """The Nystroem map: kernel values times this matrix are features whose inner products approach the kernel."""
         values, vectors = np.linalg.eigh(self.similarities(pa.array(self.words, "string"), np.eye(len(self.words))))
         return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+
+
+class WordMargins:
+    """Each word's kernel values times `weights`. Words come up again and again, so a task keeps those it has met.
+
+    It stops adding to them at `max_bytes`, by when the frequent ones are in; the rest are worked out each time.
+    """
+
+    def __init__(self, landmarks: Landmarks, weights: np.ndarray, max_bytes: int = 16 << 20):
+        self._landmarks, self._weights, self._max_bytes = landmarks, weights, max_bytes
+        self.words, self._margins = pa.array([], "string"), np.empty(0)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        places = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        margins = np.full(len(words), np.nan)
+        margins[places[places >= 0]] = self._margins[places >= 0]
+        is_new = np.isnan(margins)
+        new = words.filter(is_new)
+        margins[is_new] = self._landmarks.similarities(new, self._weights[:, None])[:, 0]
+        if self.words.nbytes + new.nbytes <= self._max_bytes:
+            self.words, self._margins = pa.concat_arrays([self.words, new]), np.append(self._margins, margins[is_new])
+        return margins

@@ -3,7 +3,7 @@
 Sentences are classified by a support vector machine. Its kernel sums the subsequence kernel of
 `string_kernel.py` over all pairs of two sentences' different words, and is approximated with
 Nystroem landmarks (Williams and Seeger, 2001). A sentence's margin is then a sum over its words, so
-each different word of a batch is compared with the landmarks only once. A small logistic model turns
+a task compares each different word with the landmarks about once. A small logistic model turns
 the margins of all of a document's sentences into a probability.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from longshot.llm.arrays import opens_run, run_bounds
 from longshot.llm.frames import Scratch
-from longshot.llm.string_kernel import PIECE_LENGTH, Landmarks, SubsequenceKernel
+from longshot.llm.string_kernel import PIECE_LENGTH, Landmarks, SubsequenceKernel, WordMargins
 from longshot.llm.words import BETWEEN_BLANKS, Words, over_texts
 from longshot.operators.merging import latest
 from longshot.operators.ordering import top_within
@@ -75,7 +75,7 @@ class _Sentences:
 
 
 def _over_valid_texts(work: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    return over_texts(work, result_type, F.make_valid_utf8("text"), portion_bytes=8 << 20)
+    return over_texts(work, result_type, F.make_valid_utf8("text"))
 
 
 def split_sentences() -> Column:
@@ -98,10 +98,11 @@ class ToxicityModel:
 
     def evidence(self) -> Column:
         """For `text`: its highest margin, its toxic sentences, and those per hundred words, all damped."""
+        word_margins = WordMargins(self.landmarks, self.weights)
 
         def weigh(texts: pa.Array) -> pa.Array:
             found = _Sentences.of(texts)
-            by_word = self.landmarks.similarities(found.spellings, self.weights[:, None])[:, 0]
+            by_word = word_margins.of(found.spellings)
             margins = np.clip(np.bincount(found.numbers, by_word[found.places]) + self.bias, -1, 1)
             owners = np.repeat(np.arange(len(texts)), np.diff(found.text_bounds))
             highest = np.full(len(texts), -1.0)

@@ -49,16 +49,14 @@ def text_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch[portion]
 
 
-def over_texts(
-    work: Callable[..., pa.Array], result_type: str, *texts: Column | str, portion_bytes: int = PORTION_BYTES
-) -> Column:
+def over_texts(work: Callable[..., pa.Array], result_type: str, *texts: Column | str) -> Column:
     """Apply `work` to Arrow columns of texts, a few megabytes at a time.
 
     Declaring the call nondeterministic stops Spark from repeating it for a filter on its result.
     """
 
     def by_portion(*columns):
-        cuts = portions(sum(map(byte_lengths, columns)), portion_bytes)
+        cuts = portions(sum(map(byte_lengths, columns)), PORTION_BYTES)
         return pa.concat_arrays([work(*(column[cut] for column in columns)) for cut in cuts])
 
     return F.arrow_udf(by_portion, result_type).asNondeterministic()(*texts)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from longshot.llm.string_kernel import Landmarks, SubsequenceKernel
+from longshot.llm.string_kernel import Landmarks, SubsequenceKernel, WordMargins
 from longshot.llm.toxicity import fit_documents
 from longshot.runtime import small_frame
 from tests.comparing import rows_of
@@ -59,6 +59,16 @@ def test_the_kernel_equals_the_sum_over_common_subsequences():
     assert (mapped @ mapped.T)[0, 1] == pytest.approx(between("banana", "bandana"), abs=1e-4)
 
 
+@pytest.mark.parametrize("max_bytes", [0, 2_000, 1 << 20])
+def test_margins_are_the_same_however_many_words_are_kept(max_bytes):
+    landmarks, weights = Landmarks(sorted(set(made_up_words(0, 200)))[:20]), np.linspace(-1, 1, 20)
+    margins = WordMargins(landmarks, weights, max_bytes)
+    for seed, n_words in (1, 150), (2, 0), (1, 150), (3, 400), (3, 500):
+        words = pa.array(made_up_words(seed, n_words), "string")
+        assert margins.of(words) == pytest.approx(landmarks.similarities(words, weights[:, None])[:, 0], abs=1e-9)
+    assert margins.words.nbytes <= max_bytes
+
+
 def test_unseen_documents_are_classified(spark, model):
     texts = [sentences(1000 + seed, 100, *INSULTS[seed % 4 :][: seed % 2 * 2]) for seed in range(100)]
     assert rows_of(model.score(documents(spark, texts)), "doc_id", "predicted") == [(i, i % 2) for i in range(100)]
