@@ -23,7 +23,6 @@ from longshot.llm.frames import Scratch
 from longshot.llm.string_kernel import PIECE_LENGTH, Landmarks, SubsequenceKernel, WordMargins
 from longshot.llm.words import BETWEEN_BLANKS, Words, over_texts
 from longshot.operators.merging import latest
-from longshot.operators.ordering import top_within
 
 MAX_SENTENCE_WORDS = 40
 MAX_CUE_CANDIDATES = 4096
@@ -169,6 +168,14 @@ def _collect_examples(rows: DataFrame, features: Column, width: int) -> tuple[np
     return matrix[order], 2 * table["toxic"].to_numpy()[order] - 1
 
 
+def _pick_sentences(sentences: DataFrame, n: int) -> DataFrame:
+    """The `n` different sentences of each class with the least hashes. Only hashes are shuffled to find them."""
+    hashed = sentences.select("words", "toxic", F.xxhash64("words").alias("pick"))
+    picks = hashed.select("toxic", "pick").distinct()
+    clean, toxic = (picks.where(F.col("toxic") == label).orderBy("pick").limit(n) for label in (0, 1))
+    return hashed.join(F.broadcast(clean.union(toxic)), ["toxic", "pick"], "semi").distinct()
+
+
 def fit_sentences(
     sentences: DataFrame, landmarks: Landmarks, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
@@ -184,8 +191,7 @@ def fit_sentences(
             np.add.at(sums, rows[some], landmarks.similarities(flat.dictionary.take(different), whitening)[again])
         return pa.ListArray.from_arrays(np.arange(len(words) + 1) * sums.shape[1], sums.ravel())
 
-    different = sentences.select("words", "toxic").distinct().withColumn("pick", F.xxhash64("words"))
-    sample = top_within(different, ["toxic"], ["pick"], settings.max_sentences, "place").repartition(8, "pick")
+    sample = _pick_sentences(sentences, settings.max_sentences).repartition(8, "pick")
     examples = _collect_examples(sample, F.arrow_udf(embed, "array<float>")("words"), whitening.shape[1])
     fitted = _fit_linear(*examples, _squared_hinge, settings.ridge)
     return ToxicityModel(landmarks, whitening @ fitted[:-1], float(fitted[-1]))
