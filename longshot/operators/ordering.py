@@ -59,8 +59,8 @@ def rank_within(rows: DataFrame, groups: Sequence[str], order: Order, name: str)
 def top_within(rows: DataFrame, groups: Sequence[str], order: Order, n: int, name: str) -> DataFrame:
     """The first `n` rows of every group, numbered from 1.
 
-    Spark applies such a limit ahead of the shuffle too, so a task passes on at most `n` rows of a
-    group and even a huge group never reaches the window whole.
+    Meant for an `n` of up to 1,000. Spark applies such a limit ahead of the shuffle too, so a task
+    passes on at most `n` rows of a group and even a huge group never reaches the window whole.
     """
     ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return ranked.where(f"{name} <= {n}").withColumn(name, F.expr(f"bigint({name})"))
