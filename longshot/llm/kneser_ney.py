@@ -3,10 +3,13 @@
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
 Modeling" (1998): three discounts per order, and continuation counts below the highest order.
 
-Only the tables with one entry per word are sent to every task. Bigram and trigram counts are never
-pruned; they are sharded by the word before the predicted one, so that a shard holds all counts that
-one prediction needs. A frequent word is spread over several shards by the word before it. To score
-a text, its trigrams are joined with their shards, which send back sums of log probabilities.
+Every word that occurs twice in its language's trusted text is known, however large the corpus is.
+Words and their probabilities stay in a table, keyed by a hash of language and word, which is joined
+with the different words of each portion of text. Bigram and trigram counts are never pruned; they
+are sharded by the word before the predicted one, so that a shard holds all counts that one
+prediction needs. A frequent word is spread over several shards by the word before it. To score a
+text, its trigrams are joined with their shards, which send back by how much the contexts change
+the log probabilities of its words.
 """
 
 from __future__ import annotations
@@ -19,25 +22,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from longshot.batches import add_up
-from longshot.llm.arrays import bounds_of, expand, opens_run, places_in, portions, run_bounds, scramble
+from longshot.llm.arrays import bounds_of, expand, lists, opens_run, places_in, portions, run_bounds, scramble
 from longshot.llm.exchange import BLOCKS, Entries, count_shards, pack, route, unpack
 from longshot.llm.frames import Scratch, total_bytes, with_results
 from longshot.llm.words import AS_WRITTEN, Words, byte_lengths, text_portions
-
-# A word needs more than one in this many tokens to get a symbol. With two more symbols for each
-# language that has such a word, all symbols fit in `_BITS` bits.
-MAX_WORDS = 600_000
-_BITS = 21
-_LAST = (1 << _BITS) - 1
+from longshot.operators.joins import lookup
+from longshot.operators.ordering import number_rows
+from longshot.runtime import small_frame
 
 TOKENS_PER_TASK = 30_000_000
 _BLOCK_BYTES_AT_ONCE = 2 << 20
 _TRIGRAMS, _BIGRAMS, _REQUESTS = range(3)
-_REQUEST = (np.int64, np.int32, np.int32, np.int32)
+_SYMBOLS = "language bigint, key bigint, symbol bigint, n_spellings bigint"
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
@@ -56,15 +56,33 @@ def _word_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().view(np.int64) ^ batch["language"].to_numpy()[numbers], numbers
 
 
-def _gram(*symbols: np.ndarray) -> np.ndarray:
-    """Several symbols as one number that sorts like their sequence."""
-    return sum(symbol.astype(np.int64) << _BITS * place for place, symbol in enumerate(reversed(symbols)))
+def _one_block(*columns: np.ndarray) -> pa.Array:
+    """All entries in a single block, or no block if there are none."""
+    return pack(np.zeros(len(columns[0]), np.uint8), *columns)["block"]
+
+
+def _fields(column: pa.ListArray) -> list[np.ndarray]:
+    """The flat fields of a column of lists of structs."""
+    return [field.to_numpy() for field in column.flatten().flatten()]
 
 
-def _tally(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _surprise(chances: np.ndarray) -> np.ndarray:
+    """Negative logarithms in whole millionths, which add up to the same sum in any order."""
+    return np.rint(-1e6 * np.log(chances)).astype(np.int64)
+
+
+def _tally(*columns: np.ndarray) -> list[np.ndarray]:
+    """From columns of symbols and a last one of counts: the different grams in order, and their sums."""
+    *symbols, counts = columns
+    grams = np.zeros(len(counts), np.int64)
+    for column in symbols:
+        base = int(column.max(initial=0)) + 1
+        if grams.max(initial=0) >= np.iinfo(np.int64).max // base:
+            grams = np.unique(grams, return_inverse=True)[1]
+        grams = grams * base + column
     order = np.argsort(grams)
     firsts = run_bounds(grams[order])[:-1]
-    return grams[order[firsts]], np.add.reduceat(counts[order].astype(np.int64), firsts)
+    return [*(column[order[firsts]] for column in symbols), np.add.reduceat(counts[order].astype(np.int64), firsts)]
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -81,141 +99,206 @@ def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
+def _discounts_of(grams: DataFrame) -> np.ndarray:
+    return discounts(np.array(grams.agg(*(F.count_if(F.col("n") == times) for times in range(1, 5))).first()))
+
+
 class _Order:
-    """The discounted counts of one order in one shard, with the weight that each context passes down."""
+    """The discounted counts of one order in one shard, with the weight that each context passes down.
+
+    The grams form a tree. Each of its `levels` lists its nodes by their parent's place and their symbol.
+    """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discount: np.ndarray):
-        self.grams, counts = _tally(grams, counts)
+    def __init__(self, symbols: list[np.ndarray], counts: np.ndarray, discount: np.ndarray, n_symbols: int):
+        self.n_symbols, self.levels, nodes = n_symbols, [], np.zeros(len(counts), np.int64)
+        for column in symbols:
+            level, nodes = np.unique(nodes * n_symbols + column, return_inverse=True)
+            self.levels.append(level)
+        self.order = np.argsort(nodes)
+        counts = counts[self.order].astype(np.int64)
         taken = discount[np.minimum(counts, 3)]
-        bounds = run_bounds(self.grams >> _BITS)
+        bounds = run_bounds(level // n_symbols)
         totals = np.add.reduceat(counts, bounds[:-1])
-        self.contexts = self.grams[bounds[:-1]] >> _BITS
         self.shares = np.append((counts - taken) / np.repeat(totals, np.diff(bounds)), 0)
         self.passed_down = np.append(np.add.reduceat(taken, bounds[:-1]) / totals, 1)
 
-    def interpolate(self, grams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        passed_down = self.passed_down[places_in(self.contexts, grams >> _BITS)]
-        return self.shares[places_in(self.grams, grams)] + passed_down * lower
+    def find(self, *symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of grams in `shares` and of their contexts in `passed_down`. Unseen ones get the last."""
+        nodes = np.zeros(len(symbols[0]), np.int64)
+        for level, column in zip(self.levels, symbols, strict=True):
+            parents, nodes = nodes, places_in(level, nodes * self.n_symbols + column)
+        return nodes, parents
 
 
 @dataclass(frozen=True)
-class _Vocabulary:
-    """Language `i` has symbol `2i` for the edge of a text and `2i + 1` for unknown words; words follow."""
+class _Layout:
+    """What every task must know of the symbols: a few numbers per language and per shard.
+
+    Language `i` has symbol `2i` for the edge of a text and `2i + 1` for unknown words. Words follow,
+    the frequent ones first, and the last entry of `n_splits` holds for all further symbols.
+    """
 
     languages: np.ndarray
-    keys: np.ndarray
-    symbols: np.ndarray
-    language_of: np.ndarray
-    n_spellings: np.ndarray
+    n_symbols: int
     n_splits: np.ndarray
     n_shards: int
 
-    @classmethod
-    def of(cls, texts: DataFrame, scratch: Scratch) -> _Vocabulary:
-        def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_portions(batches):
-                keys, numbers = _word_keys(batch)
-                words = pa.table({"language": batch["language"].take(numbers), "key": keys})
-                yield from words.group_by(words.column_names, False).aggregate([([], "count_all")]).to_batches()
-
-        partial = texts.mapInArrow(count_words, "language bigint, key bigint, count_all bigint")
-        counts, n_tokens = scratch.keep_and_measure(
-            partial.groupBy("language", "key").agg(F.sum("count_all").alias("n")), "sum(n)"
-        )
-        is_known = F.col("n") > max(1, n_tokens // MAX_WORDS)
-        known = counts.where(is_known).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
-        by_language = counts.groupBy("language").agg(F.count_if(~is_known).alias("rare"), F.max("n").alias("n"))
-        languages, n_rare, _ = (each.to_numpy() for each in by_language.where(is_known).toArrow().sort_by("language"))
-
-        keys, n_special = known["key"].to_numpy(), 2 * len(languages)
-        n_shards = count_shards(n_tokens)
-        splits = np.minimum(n_shards, 1 + 8 * n_shards * (known["n"].to_numpy() / max(n_tokens, 1)))
-        return cls(
-            languages=languages,
-            keys=np.sort(keys),
-            symbols=np.append(n_special + np.argsort(keys), -1),
-            language_of=np.append(np.arange(n_special) // 2, languages.searchsorted(known["language"].to_numpy())),
-            n_spellings=np.append(np.column_stack([np.ones_like(n_rare), n_rare + 1]), np.ones_like(keys)),
-            n_splits=np.append(np.full(n_special, n_shards), splits).astype(np.uint64),
-            n_shards=n_shards,
-        )
-
-    def trigrams(self, batch: pa.RecordBatch) -> list[np.ndarray]:
-        """The text number and the three symbols for every word and every end of a text.
+    @property
+    def dtype(self) -> type:
+        return np.int32 if self.n_symbols <= np.iinfo(np.int32).max else np.int64
 
-        Texts without words, or in a language without a model, have none.
-        """
-        keys, numbers = _word_keys(batch)
-        language = places_in(self.languages, batch["language"].to_numpy())
-        modelled = (language < len(self.languages))[numbers]
-        keys, numbers = keys[modelled], numbers[modelled]
-        encoded = pc.dictionary_encode(keys)
-        symbols = self.symbols[places_in(self.keys, encoded.dictionary.to_numpy())][encoded.indices.to_numpy()]
-        again = ~opens_run(numbers, keys)
-        stuck = again & np.roll(again, 1)
-        symbols = np.where((symbols < 0) | stuck, 2 * language[numbers] + 1, symbols)
-
-        sizes = np.bincount(numbers, minlength=len(batch))
-        padded = (sizes + 3) * (sizes > 0)
-        sequence = np.repeat(2 * language, padded).astype(np.int32)
-        sequence[np.arange(len(numbers)) + (bounds_of(padded) - bounds_of(sizes) + 2)[numbers]] = symbols
-        texts, places = expand(padded)
-        predicted = np.flatnonzero(places >= 2)
-        return [texts[predicted], sequence[predicted - 2], sequence[predicted - 1], sequence[predicted]]
+    def splits(self, middle: np.ndarray) -> np.ndarray:
+        return self.n_splits.take(middle, mode="clip")
 
     def shard(self, middle: np.ndarray, split: np.ndarray) -> np.ndarray:
-        return (scramble(middle) % self.n_shards + split % self.n_splits[middle]) % self.n_shards
+        return (scramble(middle) % self.n_shards + split % self.splits(middle)) % self.n_shards
+
+    def trigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        """For each encoded portion, the owner and the three symbols of every word and every end of a text."""
+        for portion in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            owners, edges, sizes, _ = _fields(portion["texts"])
+            (symbols,) = unpack(portion["block"], [self.dtype])
+            sequence = np.repeat(edges.astype(self.dtype), sizes + 3)
+            texts, places = expand(sizes + 3)
+            sequence[(places >= 2) & (places < sizes[texts] + 2)] = symbols
+            predicted = np.flatnonzero(places >= 2)
+            yield [owners[texts[predicted]], sequence[predicted - 2], sequence[predicted - 1], sequence[predicted]]
+
 
+def _split_words(docs: DataFrame) -> DataFrame:
+    """A row per portion of text: its different `words`, its `texts` that have any, and their places in `words`.
 
-def _count_trigrams(texts: DataFrame, vocabulary: Broadcast[_Vocabulary]) -> DataFrame:
+    The rows must be stored before use, which fixes their numbers in `portion`.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches):
+            keys, numbers = _word_keys(batch)
+            if not len(keys):
+                continue
+            encoded, bounds = pc.dictionary_encode(keys), run_bounds(numbers)
+            places, worded = encoded.indices.to_numpy(), batch.drop_columns("text").take(numbers[bounds[:-1]])
+            languages = np.empty(len(encoded.dictionary), np.int64)
+            languages[places] = batch["language"].to_numpy()[numbers]
+            words = {"language": languages, "key": encoded.dictionary, "n": np.bincount(places)}
+            texts = {"owner": worded["owner"], "language": worded["language"], "size": np.diff(bounds)}
+            columns = [lists(bounds_of([len(languages)]), **words), lists(bounds_of([len(worded)]), **texts)]
+            yield pa.record_batch([*columns, _one_block(places)], ["words", "texts", "block"])
+
+    words = "words array<struct<language: bigint, key: bigint, n: bigint>>"
+    texts = "texts array<struct<owner: bigint, language: bigint, size: bigint>>"
+    rows = _texts(docs).mapInArrow(split, f"{words}, {texts}, block binary")
+    return rows.withColumn("portion", F.monotonically_increasing_id())
+
+
+def _vocabulary(split: DataFrame, scratch: Scratch) -> tuple[DataFrame, _Layout]:
+    """The table of all `_SYMBOLS`, in which those for edges and unknown words have no key, and its layout."""
+    counts, n_tokens = scratch.keep_and_measure(
+        split.select(F.inline("words")).groupBy("language", "key").agg(F.sum("n").alias("n")), "sum(n)"
+    )
+    is_known = F.col("n") > 1
+    by_language = counts.groupBy("language").agg(F.count_if(~is_known).alias("rare"), F.max("n").alias("n"))
+    languages, n_rare, _ = (each.to_numpy() for each in by_language.where(is_known).toArrow().sort_by("language"))
+    special = [
+        (language, None, 2 * place + unknown, 1 + unknown * rare)
+        for place, (language, rare) in enumerate(zip(languages.tolist(), n_rare.tolist(), strict=True))
+        for unknown in range(2)
+    ]
+    known = number_rows(counts.where(is_known), [F.desc("n"), "key"], "rank")
+    words = known.selectExpr("language", "key", f"rank - 1 + {len(special)} AS symbol", "1L AS n_spellings")
+    symbols, n_symbols = scratch.keep_and_measure(words.union(small_frame(split.sparkSession, special, _SYMBOLS)))
+
+    # At most eight words per shard are frequent enough to be split.
+    n_shards = count_shards(n_tokens)
+    splits = F.least(F.lit(n_shards), 1 + F.floor(8 * n_shards * (F.col("n") / max(n_tokens, 1))))
+    frequent = known.select("rank", splits.alias("splits")).where("splits > 1").toArrow().sort_by("rank")
+    n_splits = np.concatenate([np.full(len(special), n_shards), frequent["splits"].to_numpy(), [1]])
+    return symbols, _Layout(languages, n_symbols, n_splits.astype(np.uint64), n_shards)
+
+
+def _encode(split: DataFrame, symbols: DataFrame, layout: Broadcast[_Layout], special: np.ndarray) -> DataFrame:
+    """Turn the words of each portion into a `block` of symbols, leaving out the languages without a model.
+
+    Each of the `texts` gets the `surprise` of its words and its end without their contexts, by the
+    `chance` in `symbols` and the `special` ones of edges and unknown words.
+    """
+    texts = "texts array<struct<owner: bigint, edge: bigint, size: bigint, surprise: bigint>>"
+
+    def encode(portion: pa.Table, found: pa.Table) -> pa.Table:
+        owners, languages, sizes = _fields(portion["texts"].combine_chunks())
+        (places,) = unpack(portion["block"], [np.int32])
+        place, symbol, chance = (found[name].to_numpy() for name in ("place", "symbol", "chance"))
+        symbol_of, surprise_of = np.full((2, places.max() + 1), -1)
+        symbol_of[place], surprise_of[place] = symbol, _surprise(chance)
+        edges = 2 * places_in(layout.value.languages, languages)
+        modelled = edges < len(special)
+        places = places[np.repeat(modelled, sizes)]
+        owners, edges, sizes = owners[modelled], edges[modelled], sizes[modelled]
+        numbers = np.repeat(np.arange(len(sizes)), sizes)
+        sequence, surprise, again = symbol_of[places], surprise_of[places], ~opens_run(numbers, places)
+        unknown = np.flatnonzero((sequence < 0) | (again & np.roll(again, 1)))
+        sequence[unknown] = edges[numbers[unknown]] + 1
+        surprise[unknown] = _surprise(special)[sequence[unknown]]
+        sums = np.add.reduceat(surprise, bounds_of(sizes)[:-1]) + _surprise(special)[edges]
+        described = lists(bounds_of([len(sizes)]), owner=owners, edge=edges, size=sizes, surprise=sums)
+        block = _one_block(sequence.astype(layout.value.dtype))
+        return pa.table({"texts": described[: len(block)], "block": block})
+
+    wanted = split.select(F.col("portion").alias("asker"), F.posexplode("words.key").alias("place", "key"))
+    found = wanted.join(symbols, "key").select("asker", "place", "symbol", "chance")
+    both = split.drop("words").groupBy("portion").cogroup(found.groupBy("asker"))
+    return both.applyInArrow(encode, f"{texts}, block binary")
+
+
+def _count_trigrams(encoded: DataFrame, layout: Broadcast[_Layout]) -> DataFrame:
     """One block of (trigram, count) for each shard, with the shard's number of tokens."""
+    dtypes = [*[layout.value.dtype] * 3, np.int32]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
-        for batch in text_portions(batches):
-            grams, counts = np.unique(_gram(*vocabulary.value.trigrams(batch)[1:]), return_counts=True)
-            first, middle, last = ((grams >> _BITS * place & _LAST).astype(np.int32) for place in (2, 1, 0))
-            yield vocabulary.value.shard(middle, scramble(first)), first, middle, last, counts.astype(np.int32)
+        for owners, *symbols in layout.value.trigrams(batches):
+            first, middle, last, counts = _tally(*symbols, np.ones_like(owners))
+            yield layout.value.shard(middle, scramble(first)), first, middle, last, counts.astype(np.int32)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = counts = np.empty(0, np.int64)
+        columns = unpack([], dtypes)
         for batch in batches:
             for portion in portions(byte_lengths(batch["block"]), 4 * _BLOCK_BYTES_AT_ONCE):
-                *symbols, more = unpack(batch["block"][portion], [np.int32] * 4)
-                grams, counts = _tally(np.append(grams, _gram(*symbols)), np.append(counts, more))
-        shard = np.full(len(grams), batch["shard"][0].as_py())
-        yield pack(shard, np.diff(grams, prepend=0), counts).append_column("n_tokens", pa.array([counts.sum()]))
+                columns = _tally(*map(np.append, columns, unpack(batch["block"][portion], dtypes)))
+        shard = np.full(len(columns[0]), batch["shard"][0].as_py())
+        yield pack(shard, *columns).append_column("n_tokens", pa.array([columns[-1].sum()]))
 
-    blocks = route(texts, send, [np.int32] * 4, vocabulary.value.n_shards)
+    blocks = route(encoded, send, dtypes, layout.value.n_shards)
     return blocks.groupBy("shard").applyInArrow(add, f"{BLOCKS}, n_tokens bigint")
 
 
-def _read_trigrams(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    gaps, counts = unpack(block, [np.int64, np.int64])
-    return np.cumsum(gaps), counts
+def _read_trigrams(block: pa.Array, dtype: type) -> tuple[list[np.ndarray], np.ndarray]:
+    *symbols, counts = unpack(block, [dtype, dtype, dtype, np.int64])
+    return symbols, counts
 
 
-def _each_shard(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_read_trigrams(batch["block"][row : row + 1]) for row in range(len(batch)))
+def _each_shard(batch: pa.RecordBatch, dtype: type) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    return (_read_trigrams(batch["block"][row : row + 1], dtype) for row in range(len(batch)))
 
 
-def _count_continuations(trigrams: DataFrame) -> DataFrame:
+def _count_continuations(trigrams: DataFrame, dtype: type) -> DataFrame:
     """After how many different words (`n`) each bigram (`middle`, `last`) was seen."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams, _ in (shard for batch in batches for shard in _each_shard(batch)):
-            bigrams, n = np.unique(grams & (1 << 2 * _BITS) - 1, return_counts=True)
-            yield pa.record_batch({"bigram": bigrams, "n": n})
+        for (_, middle, last), counts in (shard for batch in batches for shard in _each_shard(batch, dtype)):
+            columns = _tally(middle.astype(np.int64), last.astype(np.int64), np.ones_like(counts))
+            yield pa.record_batch(columns, ["middle", "last", "n"])
 
-    summed = trigrams.mapInArrow(count, "bigram bigint, n bigint").groupBy("bigram").agg(F.sum("n").alias("n"))
-    return summed.selectExpr(f"int(bigram >> {_BITS}) AS middle", f"int(bigram & {_LAST}) AS last", "int(n) AS n")
+    partial = trigrams.mapInArrow(count, "middle bigint, last bigint, n bigint")
+    return partial.groupBy("middle", "last").agg(F.sum("n").alias("n"))
 
 
-def _unigram_probabilities(bigrams: DataFrame, vocabulary: _Vocabulary) -> np.ndarray:
-    """The lowest order: continuation counts, interpolated with equal chances for all of a language's symbols."""
-    seen, counts = (column.to_numpy() for column in bigrams.groupBy("last").count().toArrow())
-    language_of = vocabulary.language_of
-    order = _Order(_gram(language_of[seen], seen), counts, discounts(_counts_of_counts(counts)))
-    return order.interpolate(_gram(language_of, np.arange(len(language_of))), 1 / np.bincount(language_of)[language_of])
+def _with_chances(symbols: DataFrame, discount: np.ndarray) -> DataFrame:
+    """The lowest order: continuation counts `n`, interpolated with equal chances for all of a language's symbols."""
+    times = F.least("n", F.lit(3)).cast("int")
+    freed = sum(F.count_if(times == n) * taken for n, taken in enumerate(discount.tolist())) / F.count("*")
+    totals = symbols.groupBy("language").agg(F.sum("n").alias("total"), freed.alias("freed"))
+    chance = (F.col("n") - F.lit(discount.tolist())[times] + F.col("freed")) / F.col("total")
+    return symbols.join(F.broadcast(totals), "language").select("key", "symbol", "n_spellings", chance.alias("chance"))
 
 
 @dataclass(frozen=True)
@@ -225,12 +308,15 @@ class KneserNey:
     A stuck word is very predictable, yet no prose: from its third time in a row it counts as unknown.
     """
 
-    vocabulary: Broadcast[_Vocabulary]
-    unigrams: Broadcast[np.ndarray]
+    layout: Broadcast[_Layout]
+    unigrams: DataFrame
+    special_chances: np.ndarray
+    unigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
     counts: DataFrame
     tokens_per_byte: np.ndarray
+    tables: Scratch
 
     @classmethod
     def fit(cls, trusted: DataFrame, tables: Scratch) -> KneserNey:
@@ -238,37 +324,45 @@ class KneserNey:
 
         A null `lang` is a language like any other. One in which no word occurs twice gets no model.
         """
-        context = trusted.sparkSession.sparkContext
-        with Scratch(trusted.sparkSession) as scratch:
-            texts, n_bytes = scratch.keep_and_measure(_texts(trusted), "sum(octet_length(text))")
-            vocabulary = context.broadcast(words := _Vocabulary.of(texts, scratch))
-            trigrams = tables.keep(_count_trigrams(texts, vocabulary))
-            bigrams = scratch.keep(_count_continuations(trigrams))
+        spark, n_bytes = trusted.sparkSession, Observation()
+        with Scratch(spark) as scratch:
+            split = scratch.keep(_split_words(trusted.observe(n_bytes, F.expr("sum(octet_length(text)) AS n"))))
+            symbols, plan = _vocabulary(split, scratch)
+            layout, dtype, n_special = spark.sparkContext.broadcast(plan), plan.dtype, 2 * len(plan.languages)
+            encoded = scratch.keep(_encode(split, symbols.withColumn("chance", F.lit(1.0)), layout, np.ones(n_special)))
+            trigrams = tables.keep(_count_trigrams(encoded, layout))
+            bigrams = scratch.keep(_count_continuations(trigrams, dtype))
+            continued = bigrams.groupBy(F.col("last").alias("symbol")).agg(F.count("*").alias("n"))
+            symbols = scratch.keep(symbols.join(continued, "symbol", "left").fillna(0, "n"))
+            lower_discounts = _discounts_of(symbols), _discounts_of(bigrams)
+            unigrams = tables.keep(_with_chances(symbols, lower_discounts[0]))
 
             def send_to_all_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
                 for batch in batches:
-                    middle, last, n = (column.to_numpy() for column in batch)
-                    rows, split = expand(vocabulary.value.n_splits[middle].astype(np.int64))
-                    shards = vocabulary.value.shard(middle[rows], split.astype(np.uint64))
-                    yield shards, middle[rows], last[rows], n[rows]
-
-            bigram_blocks = tables.keep(route(bigrams, send_to_all_splits, [np.int32] * 3, words.n_shards))
-            rare_bigrams = bigrams.agg(*(F.count_if(F.col("n") == times) for times in range(1, 5))).first()
-            unigrams = context.broadcast(_unigram_probabilities(bigrams, words))
-        rare_trigrams = add_up(trigrams, lambda batch: sum(_counts_of_counts(n) for _, n in _each_shard(batch)), (4,))
+                    last, middle, n, chance = (column.to_numpy() for column in batch)
+                    rows, split = expand(layout.value.splits(middle).astype(np.int64))
+                    shards = layout.value.shard(middle[rows], split.astype(np.uint64))
+                    yield shards, *(column.astype(dtype)[rows] for column in (middle, last, n)), chance[rows]
+
+            bigrams = bigrams.join(unigrams.selectExpr("symbol AS last", "chance"), "last")
+            bigram_blocks = tables.keep(route(bigrams, send_to_all_splits, [*[dtype] * 3, np.float64], plan.n_shards))
+        rare = add_up(trigrams, lambda batch: sum(_counts_of_counts(n) for _, n in _each_shard(batch, dtype)), (4,))
         shards, n_tokens = (column.to_numpy() for column in trigrams.select("shard", "n_tokens").toArrow())
         counts = trigrams.selectExpr("shard", "block", f"{_TRIGRAMS} AS kind")
         counts = counts.union(bigram_blocks.withColumn("kind", F.lit(_BIGRAMS)))
-        loads = np.bincount(shards, n_tokens, words.n_shards) / max(n_bytes, 1)
-        return cls(vocabulary, unigrams, discounts(np.array(rare_bigrams)), discounts(rare_trigrams), counts, loads)
+        loads = np.bincount(shards, n_tokens, plan.n_shards) / (n_bytes.get["n"] if len(shards) else 1)
+        special = unigrams.where(F.col("symbol") < n_special).selectExpr("symbol", "chance / n_spellings AS chance")
+        special = special.toArrow().sort_by("symbol")["chance"].to_numpy()
+        return cls(layout, unigrams, special, *lower_discounts, discounts(rare), counts, loads, tables)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `n_tokens` (the words and the end) and `log_perplexity` to `docs` (`doc_id`, `text`, `lang`).
 
         Both are null for a text without words and for a language without a model. The probability
-        of an unknown word is shared among as many spellings as were too rare in the trusted text.
+        of an unknown word is shared among as many spellings as occurred once in the trusted text.
         """
-        vocabulary, unigrams = self.vocabulary, self.unigrams
+        layout, dtype = self.layout, self.layout.value.dtype
+        request = [np.int64, dtype, dtype, dtype]
         bigram_discounts, trigram_discounts = self.bigram_discounts, self.trigram_discounts
         # A shard that much text will ask about, as for a very common word pair, is copied to several tasks.
         replicas = (self.tokens_per_byte * total_bytes(docs) // TOKENS_PER_TASK).astype(np.int64) + 1
@@ -283,36 +377,44 @@ class KneserNey:
                     yield batch.take(rows[portion]).set_column(0, "shard", pa.array(tasks[portion]))
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
-            for batch in text_portions(batches):
-                numbers, first, middle, last = vocabulary.value.trigrams(batch)
-                owners, shards = batch["owner"].to_numpy()[numbers], vocabulary.value.shard(middle, scramble(first))
+            for owners, first, middle, last in layout.value.trigrams(batches):
+                shards = layout.value.shard(middle, scramble(first))
                 tasks = first_task.value[shards] + owners % (first_task.value[shards + 1] - first_task.value[shards])
                 yield tasks, owners, first, middle, last
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for trigram_blocks, bigram_blocks, requests in _by_task(batches):
-                trigrams = _Order(*_read_trigrams(trigram_blocks), trigram_discounts)
-                *symbols, counts = unpack(bigram_blocks, [np.int32] * 3)
-                bigrams = _Order(_gram(*symbols), counts, bigram_discounts)
+                trigrams = _Order(*_read_trigrams(trigram_blocks, dtype), trigram_discounts, layout.value.n_symbols)
+                *symbols, counts, chances = unpack(bigram_blocks, [dtype, dtype, dtype, np.float64])
+                bigrams = _Order(symbols, counts, bigram_discounts, layout.value.n_symbols)
+                # After an unseen bigram both shares are 0, so the gain does not depend on the word's own chance.
+                chances = np.append(chances[bigrams.order], 1)
                 for blocks in requests:
-                    owners, first, middle, last = unpack(blocks, _REQUEST)
-                    lower = bigrams.interpolate(_gram(middle, last), unigrams.value[last])
-                    chances = trigrams.interpolate(_gram(first, middle, last), lower)
-                    chances /= vocabulary.value.n_spellings[last]
-                    # Whole millionths add up to the same sum in any order.
-                    surprise, bounds = np.rint(-1e6 * np.log(chances)).astype(np.int64), run_bounds(owners)
-                    is_end = last == 2 * vocabulary.value.language_of[last]
-                    sums = [np.add.reduceat(each, bounds[:-1], dtype=np.int64) for each in (surprise, is_end)]
-                    columns = [owners[bounds[:-1]], *sums, np.diff(bounds)]
-                    yield pa.record_batch(columns, ["row_key", "surprise", "ends", "n"])
-
-        requests = route(_texts(docs), ask, _REQUEST, replicas.sum()).withColumn("kind", F.lit(_REQUESTS))
+                    owners, first, middle, last = unpack(blocks, request)
+                    gram, context = bigrams.find(middle, last)
+                    alone = chances[gram]
+                    gain = bigrams.shares[gram] / alone + bigrams.passed_down[context]
+                    gram, context = trigrams.find(first, middle, last)
+                    gain = trigrams.shares[gram] / alone + trigrams.passed_down[context] * gain
+                    firsts = run_bounds(owners)[:-1]
+                    sums = np.add.reduceat(_surprise(gain), firsts)
+                    yield pa.record_batch({"row_key": owners[firsts], "surprise": sums})
+
+        with Scratch(docs.sparkSession) as scratch:
+            encoded = self.tables.keep(
+                _encode(scratch.keep(_split_words(docs)), self.unigrams, layout, self.special_chances)
+            )
+        without_context = encoded.select(F.inline("texts")).selectExpr(
+            "owner AS row_key", "surprise", "1 AS ends", "size + 1 AS n"
+        )
+        requests = route(encoded, ask, request, replicas.sum()).withColumn("kind", F.lit(_REQUESTS))
         sums = (
             self.counts.mapInArrow(copy_counts, self.counts.schema)
             .union(requests)
             .repartition("shard")
             .sortWithinPartitions("shard", "kind")
-            .mapInArrow(answer, "row_key bigint, surprise bigint, ends bigint, n bigint")
+            .mapInArrow(answer, "row_key bigint, surprise bigint")
+            .unionByName(without_context, allowMissingColumns=True)
             .groupBy("row_key")
             .agg(F.expr("sum(n) DIV sum(ends) AS n_tokens"), F.expr("sum(surprise) / sum(n) / 1e6 AS log_perplexity"))
         )

@@ -81,6 +81,35 @@ def test_sharded_perplexity_equals_the_textbook_one(spark, monkeypatch, as_if_hu
     assert scores[7].log_perplexity is None and scores[8].log_perplexity is None
 
 
+def test_words_seen_twice_stay_known_beside_a_language_of_millions_of_words(spark):
+    # 2.2 million different words, more than 21 bits can number, each of them twice.
+    words = "concat_ws(' ', transform(sequence(0, 999), i -> concat('w', id % 2200 * 1000 + i)))"
+    large = spark.range(4400).selectExpr("id AS doc_id", f"{words} AS text", "'bb' AS lang")
+    trusted = [prose(seed, 200) for seed in range(20)]
+    texts = {-1: trusted[0], -2: prose(100, 300), -3: "never seen"}
+    asked = [(doc_id, text, "aa") for doc_id, text in texts.items()]
+    with Scratch(spark) as tables:
+        model = KneserNey.fit(large.union(small_frame(spark, [(0, text, "aa") for text in trusted], COLUMNS)), tables)
+        scores = by_id(model.score(large.where("doc_id < 2200").union(small_frame(spark, asked, COLUMNS))).drop("text"))
+    (of_seen_text,) = {scores[doc_id].log_perplexity for doc_id in range(2200)}
+    assert of_seen_text is not None
+
+    def surprise(n_before: int, n_choices: int) -> float:
+        """Of a symbol seen after `n_before` different ones, in a context with `n_choices` equally likely sequels."""
+        one, two, three = model.unigram_discounts, model.bigram_discounts[1], model.trigram_discounts[2] / 2
+        alone = (n_before - one[min(n_before, 3)] + (2_200_000 * one[1] + one[3]) / 2_200_002) / 2_202_200
+        return -math.log((1 - three) / n_choices + three * ((1 - two) / n_choices + two * alone))
+
+    expected = (surprise(1, 2200) + 999 * surprise(1, 1) + surprise(2200, 1)) / 1001
+    assert of_seen_text == pytest.approx(expected, abs=1e-5)
+
+    # The languages share their discounts.
+    textbook = TextbookModel(trusted)
+    textbook.discounts = {1: model.unigram_discounts, 2: model.bigram_discounts, 3: model.trigram_discounts}
+    for doc_id, text in texts.items():
+        assert scores[doc_id].log_perplexity == pytest.approx(textbook.log_perplexity(text), abs=1e-5)
+
+
 def test_junk_is_rejected_by_the_standard_of_its_own_language(spark):
     def written(seed: int, lang: str | None) -> str:
         return prose(seed, 150) if lang else prose(seed, 150)[::-1]
