@@ -19,8 +19,9 @@ from longshot.llm.frames import Scratch
 from longshot.llm.tables import read_table, trusted_documents
 from longshot.session import build_session
 
-# Fifty words of four letters with their blanks, so that a shared passage of over fifty words is cut.
+# A shared passage is cut if it reaches either size.
 MIN_PASSAGE_BYTES = 250
+MIN_PASSAGE_WORDS = 51
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +45,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are repeats of each other, null and empty texts stay, and `n_chars` is counted anew.
     """
-    cut = repeats.remove_repeats(
-        docs.select("doc_id", "text", F.struct("*").alias("doc")), repeats.RepeatSettings(MIN_PASSAGE_BYTES)
-    )
+    texts = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    cut = repeats.remove_repeats(texts, repeats.RepeatSettings(MIN_PASSAGE_BYTES), MIN_PASSAGE_WORDS)
     left = cut.where((F.size("removed_spans") == 0) | F.col("kept_text").rlike(r"\S"))
     n_chars = F.length("kept_text").cast("long")
     changed = F.col("doc").withField("text", F.col("kept_text")).withField("n_chars", n_chars)

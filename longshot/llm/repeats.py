@@ -43,7 +43,7 @@ from longshot.llm.arrays import (
 from longshot.llm.exchange import shared_keys
 from longshot.llm.frames import Scratch, row_key, total_bytes, with_fields, with_results
 from longshot.llm.suffix_array import SEPARATOR, SuffixArray
-from longshot.llm.words import byte_lengths, text_bytes, text_portions
+from longshot.llm.words import AS_WRITTEN, byte_lengths, text_bytes, text_portions
 from longshot.operators.joins import lookup
 from longshot.operators.reshaping import union_by_name
 
@@ -248,6 +248,33 @@ def _scan(
             yield report(_Repeats.of(batch[bounds[keys.start] : bounds[keys.stop]], window))
 
 
+def _short_passages(docs: DataFrame, n_words: int, below_bytes: int, scratch: Scratch) -> DataFrame:
+    """The (`row_key`, `start`, `end`) of every repeated run of `n_words` whole words in under `below_bytes`."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_portions(batches):
+            data, bounds = text_bytes(batch["text"])
+            inside = np.frombuffer(data.translate(AS_WRITTEN), np.uint8) != ord(" ")
+            starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
+            ends = ends[n_words - 1 :]
+            short = np.flatnonzero(ends - starts[: len(ends)] < below_bytes)
+            for first in range(0, len(short), _WINDOWS_AT_ONCE):
+                runs = short[first : first + _WINDOWS_AT_ONCE]
+                numbers = bounds.searchsorted(starts[runs], "right") - 1
+                in_one_text = ends[runs] <= bounds[numbers + 1]
+                runs, numbers = runs[in_one_text], numbers[in_one_text]
+                spans = zip(starts[runs].tolist(), ends[runs].tolist(), strict=True)
+                names = pa.array([xxhash.xxh3_128_digest(data[start:end]) for start, end in spans], "binary")
+                columns = [batch["row_key"].take(numbers), starts[runs] - bounds[numbers], ends[runs] - bounds[numbers]]
+                yield pa.record_batch([*columns, names], ["row_key", "start", "end", "passage"])
+
+    # The added blank keeps a text's last word apart from the next text's first.
+    texts = docs.select(row_key().alias("row_key"), F.concat("text", F.lit(" ")).alias("text"))
+    runs = scratch.keep(texts.mapInArrow(find, "row_key binary, start bigint, end bigint, passage binary"))
+    repeated = runs.groupBy("passage").count().where("count > 1")
+    return lookup(runs, repeated, ["passage"], "inner").select("row_key", "start", "end")
+
+
 def merge_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Unite the spans of each owner that overlap or touch. The result is sorted."""
     starts, ends = (np.sort(owners.astype(np.int64) << 32 | each) for each in (starts, ends))
@@ -281,7 +308,9 @@ def _without_spans(cut: Column) -> Column:
     )
 
 
-def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, settings: RepeatSettings = RepeatSettings(), min_words: int | None = None
+) -> DataFrame:
     """Cut every occurrence of every repeat out of the UTF-8 bytes of `docs` (`doc_id`, `text`).
 
     Adds `removed_spans` (the maximal removed runs, as byte offsets), `kept_bytes`, and `kept_text`,
@@ -289,12 +318,20 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     never cross documents, and are judged on the input. Repeated rows are repeats of each other.
     A null text has no bytes and stays null. Texts of any length count in full, columns of the added
     names are replaced, and no rows give no rows.
+
+    With `min_words`, a repeat of that many whole words is cut too, however few bytes it has. Words
+    lie between ASCII white space.
     """
+    if min_words is not None and min_words < 1:
+        raise ValueError("A repeat must have at least one word")
     with Scratch(docs.sparkSession) as scratch:
         segments, places = _deal_segments(docs, settings, scratch)
         scan = partial(_scan, settings.min_bytes, _Repeats.covered)
         covered = places.join(segments.mapInArrow(scan, "segment binary, first bigint, end bigint"), "segment")
-        spans = F.expr("collect_set(struct(start + first AS start, start + end AS end)) AS removed_spans")
+        covered = covered.selectExpr("row_key", "start + first AS start", "start + end AS end")
+        if min_words is not None:
+            covered = covered.union(_short_passages(docs, min_words, settings.min_bytes, scratch))
+        spans = F.expr("collect_set(struct(start, end)) AS removed_spans")
         spans = Scratch(docs.sparkSession).keep(covered.groupBy("row_key").agg(spans))
     cut_out = F.arrow_udf(_cut_out, f"spans {_SPANS}, kept_bytes binary, kept_text string").asNondeterministic()
     touched = F.when(F.col("removed_spans").isNotNull(), F.col("text").cast("binary"))

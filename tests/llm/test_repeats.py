@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import cut_repeated_passages
 from longshot.llm.repeats import RepeatSettings, left_diverse_intervals, remove_repeats, repeat_groups
 from longshot.runtime import small_frame
 from tests.comparing import rows_of
@@ -42,6 +43,18 @@ def test_removed_bytes_equal_those_of_counting_all_windows(spark, settings):
     assert rows_of(found, "doc_id", "n_spans", "kept_bytes") == brute_force(texts, window)
 
 
+def test_the_pipeline_cuts_passages_of_over_fifty_words_however_short_the_words(spark):
+    def digits(seed: int, n_words: int) -> str:
+        return " ".join(random.Random(seed).choices("0123456789", k=n_words))
+
+    over, longer, fifty, whole = digits(1, 51), digits(2, 90).replace(" ", "\n"), digits(3, 50), digits(4, 60)
+    cut = {f"é {over} a": "é  a", f"b {over}": "b ", f"{longer} c {longer}": " c "}
+    # Two overlapping repeats of forty words are no repeat of sixty.
+    kept = [f"d {fifty} e", f"f {fifty} g", whole, whole[:79], whole[-79:], over[:49], over[50:], "", None]
+    left = cut_repeated_passages(spark, documents(spark, [*cut, *kept, over]), "")
+    assert rows_of(left, "doc_id", "text") == list(enumerate([*cut.values(), *kept]))
+
+
 def test_only_intervals_that_follow_different_symbols_are_maximal():
     # The suffixes of "banana" in order: a, ana, anana, banana, na, nana.
     common, before = [1, 3, 0, 0, 2, 0], [*b"nnb", 1, *b"aa"]
