@@ -20,7 +20,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,7 @@ from longshot.llm.arrays import (
 )
 from longshot.llm.exchange import shared_keys
 from longshot.llm.frames import Scratch, row_key, total_bytes, with_fields, with_results
-from longshot.llm.suffix_array import SEPARATOR, SuffixArray
+from longshot.llm.suffix_array import FIRST_SYMBOL, SEPARATOR, SuffixArray
 from longshot.llm.words import AS_WRITTEN, byte_lengths, text_bytes, text_portions
 from longshot.operators.joins import lookup
 from longshot.operators.reshaping import union_by_name
@@ -216,27 +217,23 @@ class _Repeats:
         intervals = left_diverse_intervals(common[scanned].tolist(), before[scanned].tolist(), window)
         return cls(segments, numbers[scanned], offsets[scanned], intervals)
 
-    def covered(self) -> pa.RecordBatch:
-        """The stretches of the segments that lie in some occurrence."""
+    def _longest(self) -> np.ndarray:
+        """The length of the longest repeat at each suffix, or 0."""
         longest = np.zeros(len(self.numbers), np.int64)
         for length, first, end in reversed(self.intervals):
             longest[first:end] = length
-        numbers, starts, ends = merge_spans(self.numbers, self.offsets, self.offsets + longest)
+        return longest
+
+    def covered(self) -> pa.RecordBatch:
+        """The stretches of the segments that lie in some occurrence."""
+        numbers, starts, ends = merge_spans(self.numbers, self.offsets, self.offsets + self._longest())
         return pa.record_batch({"segment": self.segments["segment"].take(numbers), "first": starts, "end": ends})
 
-    def occurrences(self) -> pa.RecordBatch:
-        """Every repeat, named by a hash of its bytes, with all its places in the segments."""
-        lengths, firsts, ends = np.array(self.intervals, np.int64).reshape(-1, 3).T
-        texts = self.segments["text"].to_pylist()
-        samples = zip(self.numbers[firsts], self.offsets[firsts], lengths, strict=True)
-        names = [xxhash.xxh3_128_digest(texts[number][start : start + size]) for number, start, size in samples]
-        repeats, places = expand(ends - firsts)
-        members = firsts[repeats] + places
-        once = opens_run(repeats, self.numbers[members], self.offsets[members])
-        repeats, members = repeats[once], members[once]
-        columns = [pa.array(names, "binary").take(repeats), lengths[repeats]]
-        columns += [self.segments["segment"].take(self.numbers[members]), self.offsets[members]]
-        return pa.record_batch(columns, ["piece", "length", "segment", "first"])
+    def pieces(self) -> pa.RecordBatch:
+        """The longest occurrence at every place in the segments where one begins."""
+        longest = self._longest()
+        columns = [self.segments["segment"].take(self.numbers), self.offsets, self.offsets + longest]
+        return pa.record_batch(columns, ["segment", "first", "end"]).filter(longest > 0)
 
 
 def _scan(
@@ -339,33 +336,80 @@ def remove_repeats(
     return with_fields(cut, _without_spans(F.col("removed_spans")))
 
 
+def _heads(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of the texts' `pieces`: its first window's hash, the byte before it, and where repeated text ends."""
+    for batch in text_portions(batches):
+        data, bounds = text_bytes(batch["text"])
+        numbers = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["pieces"]).to_numpy())
+        starts, ends = (field.to_numpy() for field in batch["pieces"].flatten().flatten())
+        owners, firsts, ends = merge_spans(numbers, starts, ends)
+        ends = ends[(owners << 32 | firsts).searchsorted(numbers << 32 | starts, "right") - 1]
+        places = bounds[numbers] + starts
+        heads = pa.array([xxhash.xxh3_128_digest(data[place : place + window]) for place in places], "binary")
+        before = np.frombuffer(data, np.uint8)[places - 1].astype(np.int64) + FIRST_SYMBOL
+        columns = [batch["row_key"].take(numbers), starts, ends, heads, np.where(starts > 0, before, SEPARATOR)]
+        yield pa.record_batch(columns, ["row_key", "start", "end", "head", "before"])
+
+
+def _shared_length(one: bytes, other: bytes) -> int:
+    size = min(len(one), len(other))
+    return int(np.append(np.frombuffer(one, np.uint8, size) != np.frombuffer(other, np.uint8, size), True).argmax())
+
+
+def _whole_repeats(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From different suffixes, sorted by `head` and `text`: every maximal repeat with the suffixes it begins."""
+
+    def members() -> Iterator[tuple[str, int, bytes]]:
+        rows = (row for batch in text_portions(batches) for row in batch.to_pylist())
+        for _, group in groupby(rows, itemgetter("head")):
+            suffixes, common, before, previous = [], [], [], b""
+            for row in group:
+                # A suffix with copies stands twice.
+                for _ in range(min(row["n_copies"], 2)):
+                    suffixes.append(row["suffix"])
+                    common.append(_shared_length(previous, row["text"]))
+                    before.append(row["before"])
+                    previous = row["text"]
+            for length, first, end in left_diverse_intervals([*common[1:], 0], before, window):
+                name = xxhash.xxh3_128_hexdigest(suffixes[first] + length.to_bytes(8))
+                yield from ((name, length, suffix) for suffix, _ in groupby(suffixes[first:end]))
+
+    for rows in batched(members(), _WINDOWS_AT_ONCE):
+        yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), ["repeat_id", "length", "suffix"])
+
+
 def repeat_groups(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
     """Every maximal repeat (`repeat_id`, `length`, `n_occurrences`), with a row per `doc_id` and byte `start`.
 
-    Tasks see a long repeat in pieces, which are joined here wherever they overlap and occur in the
-    same pattern of places. A repeat is still reported in parts where a whole segment in its middle
-    has further occurrences, or where periodic text runs on for more than a segment.
+    Tasks see a long repeat only in pieces, but all its occurrences begin where a piece does, with a
+    window that follows different bytes. The suffixes at those places, each as far as repeated text
+    goes, are sorted and scanned once more, which gives the true lengths. Periodic text has a
+    maximal repeat for every number of periods, so its rows grow with the square of its length.
     """
+    window = settings.min_bytes
+    before = F.expr(f"if(min(before) = max(before), min(before), {SEPARATOR}) AS before")
     with Scratch(docs.sparkSession) as scratch:
         segments, places = _deal_segments(docs, settings, scratch)
-        scan = partial(_scan, settings.min_bytes, _Repeats.occurrences)
-        found = segments.mapInArrow(scan, "piece binary, length bigint, segment binary, first bigint")
-        found = places.join(found, "segment")
-        found = scratch.keep(found.selectExpr("piece", "length", "row_key", "start + first AS start"))
-        origins = found.groupBy("piece").agg(F.min(F.struct("row_key", "start"))["start"].alias("origin"))
-        pattern = F.sum(F.xxhash64("row_key", F.col("start") - F.col("origin")).cast("decimal(38)"))
-        pieces = lookup(found, origins, ["piece"]).groupBy("piece", "length", "origin")
-        pieces = pieces.agg(pattern.alias("pattern"), F.count("*").alias("n_occurrences"))
-
-        along = Window.partitionBy("pattern").orderBy("origin", "piece")
-        reached = F.max(F.expr("origin + length")).over(along.rowsBetween(Window.unboundedPreceding, -1))
-        repeats = (
-            pieces.withColumn("after_gap", F.col("origin") > reached)
-            .withColumn("chain", F.count_if("after_gap").over(along))
-            .groupBy("pattern", "chain", "n_occurrences")
-            .agg(F.min_by("piece", "origin").alias("piece"), F.expr("max(origin + length) - min(origin) AS length"))
+        found = segments.mapInArrow(partial(_scan, window, _Repeats.pieces), "segment binary, first bigint, end bigint")
+        pieces = F.expr("collect_set(struct(start + first AS start, start + end AS end)) AS pieces")
+        texts = docs.select(row_key().alias("row_key"), "doc_id", F.col("text").cast("binary"))
+        texts = scratch.keep(texts.join(places.join(found, "segment").groupBy("row_key").agg(pieces), "row_key"))
+
+        described = "row_key binary, start bigint, end bigint, head binary, before bigint"
+        heads = scratch.keep(texts.mapInArrow(partial(_heads, window), described))
+        diverse = heads.groupBy("head").agg(before).where(F.col("before") == SEPARATOR).select("head")
+        starts = F.expr("collect_set(struct(start, end, head, before)) AS starts")
+        starts = lookup(heads, diverse, ["head"], "inner").groupBy("row_key").agg(starts)
+        suffixes = scratch.keep(
+            lookup(texts, starts, ["row_key"], "inner")
+            .select("doc_id", "text", F.inline("starts"))
+            .withColumn("text", F.expr("substring(text, start + 1, end - start)"))
+            .withColumn("suffix", F.unhex(F.md5("text")))
         )
-        ids = docs.select(row_key().alias("row_key"), "doc_id").distinct()
-        listed = lookup(lookup(found.drop("length"), repeats, ["piece"], "inner"), ids, ["row_key"])
-        listed = listed.selectExpr("lower(hex(piece)) AS repeat_id", "length", "n_occurrences", "doc_id", "start")
-        return Scratch(docs.sparkSession).keep(listed)
+
+        different = suffixes.groupBy("head", "suffix", "text").agg(before, F.count("*").alias("n_copies"))
+        ordered = different.repartition("head").sortWithinPartitions("head", "text")
+        members = ordered.mapInArrow(partial(_whole_repeats, window), "repeat_id string, length bigint, suffix binary")
+        listed = scratch.keep(suffixes.join(members, "suffix").select("repeat_id", "length", "doc_id", "start"))
+        listed = lookup(listed, listed.groupBy("repeat_id").agg(F.count("*").alias("n_occurrences")), ["repeat_id"])
+        return Scratch(docs.sparkSession).keep(listed.select("repeat_id", "length", "n_occurrences", "doc_id", "start"))

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import pytest
@@ -73,6 +73,33 @@ def test_a_repeat_is_reported_whole_with_all_its_occurrences(spark):
         assert len(places) == sum(text.count(repeat) for text in texts)
 
 
+def maximal_repeats(texts: list[str], window: int) -> list[tuple[int, list[list[int]]]]:
+    """Lengthen all repeated strings byte by byte, and list those whose neighbours differ on both sides."""
+    encoded = [[-1 - doc_id, *text.encode(), -1 - doc_id] for doc_id, text in enumerate(texts)]
+    found, unfinished = [], [(0, [[doc_id, i] for doc_id, data in enumerate(encoded) for i in range(len(data) - 2)])]
+    while unfinished:
+        (length, places), by_next = unfinished.pop(), defaultdict(list)
+        for doc_id, start in places:
+            by_next[encoded[doc_id][start + length + 1]].append([doc_id, start])
+        if length >= window and len(by_next) > 1 and len({encoded[doc_id][start] for doc_id, start in places}) > 1:
+            found.append((length, places))
+        unfinished += [(length + 1, group) for group in by_next.values() if len(group) > 1]
+    return sorted(found)
+
+
+@pytest.mark.parametrize("settings", [RepeatSettings(12), RepeatSettings(60, max_key_bytes=100)], ids=str)
+def test_groups_equal_the_maximal_repeats_found_byte_by_byte(spark, settings):
+    shared, draw = prose(1, 80), random.Random(0)
+    copied = f"{prose(2, 60)} é {shared} {prose(3, 60)}"
+    texts = [f"A{copied}B", f"CC{copied}D", copied, *(f"{seed}{shared}{seed}" for seed in range(3))]
+    texts += [prose(10 + i, i) + shared[draw.randrange(200) :][: draw.randrange(300)] + prose(i, 9) for i in range(20)]
+    texts += ["", "x" * 150, "abcdefg" * 330, f"<{'abcdefg' * 40}>", "".join(draw.choices("ab", k=600))]
+    found = repeat_groups(documents(spark, texts), settings).groupBy("repeat_id", "length", "n_occurrences")
+    groups = found.agg(F.expr("sort_array(collect_list(array(doc_id, start))) AS at")).collect()
+    assert sorted((group.length, group.at) for group in groups) == maximal_repeats(texts, settings.min_bytes)
+    assert all(group.n_occurrences == len(group.at) for group in groups)
+
+
 def test_repeated_rows_null_ids_cut_characters_and_clashing_columns(spark):
     one, two = prose(1, 20), prose(2, 20)
     rows = [(1, one), (1, one), (None, f"<{two}é>"), (None, f"[{two}è]"), (2, None)]
