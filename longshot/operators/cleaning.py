@@ -79,8 +79,13 @@ def attach_seeds(games: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def attach_seed_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
+    """Join both sides with `seed_lines` by sorting, which can spill, and never by broadcast.
+
+    Seedings compress to about two bytes a row. Judging by the size of their files, Spark would
+    take millions of them for a small table and hand all of them to every task.
+    """
     for side in SIDES:
-        own_lines = lines.toDF("season", f"{side}team_id", f"{side}seed")
+        own_lines = lines.toDF("season", f"{side}team_id", f"{side}seed").hint("merge")
         games = lookup(games, own_lines, ["season", f"{side}team_id"])
     return games
 

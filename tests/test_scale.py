@@ -73,6 +73,15 @@ def test_a_hot_team_is_split_between_tasks_in_every_join(cluster, hot_games):
     assert plan.count("SortMergeJoin(skew=true)") == 6
 
 
+def test_seedings_are_not_broadcast_however_small_their_files_are(spark, tmp_path):
+    seedings = spark.range(200_000).selectExpr("2020L AS season", "id AS team_id", "'W07' AS seed_code")
+    seedings.write.parquet(path := str(tmp_path / "seedings"))
+    games = spark.range(10).selectExpr("2020L AS season", "id AS w_team_id", "-1 - id AS l_team_id")
+    seeded = cleaning.attach_seeds(games, cleaning.parse_seeds(spark.read.parquet(path)))
+    assert "Broadcast" not in final_plan(seeded)
+    assert [(row.w_seed, row.l_seed) for row in seeded.collect()] == [(7, None)] * 10
+
+
 def test_the_games_are_shuffled_three_times_on_the_way_to_matchups(cluster, hot_games):
     teams = cluster.range(1_000).selectExpr("id AS team_id", "2020L AS season", "string(id) AS team_name")
     columns = [column for own in matchups.PROFILE_COLUMNS.values() for column in own]
