@@ -6,8 +6,18 @@ starts. A cluster without points has a centre of NaN.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
+# Points are taken in blocks with this many distances, few enough to stay in a processor's cache.
+_BLOCK_VALUES = 80_000
+
+
+def _blocks(n_points: int, n_centres: int) -> Iterator[slice]:
+    size = max(1, _BLOCK_VALUES // max(1, n_centres))
+    return (slice(first, first + size) for first in range(0, n_points, size))
+
 
 def remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For every start, cluster and point the squared distance, less the point's own squared length."""
@@ -18,10 +28,22 @@ def remoteness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For every start and point the nearest centre, the first among equals."""
-    clusters, far = centres.shape[-2], remoteness(points, centres)
-    # This equals `argmin`, which is several times slower along so short an axis.
-    is_nearest = far == far.min(axis=-2, keepdims=True)
-    return clusters - (is_nearest * np.arange(clusters, 0, -1, dtype=np.int16)[:, None]).max(axis=-2)
+    *starts, clusters, n_features = centres.shape
+    # With a further feature of 1, a single product gives the whole `remoteness`.
+    offsets = np.nan_to_num(np.square(centres).sum(axis=-1, keepdims=True), nan=np.finfo(float).max)
+    factors = np.concatenate([-2 * np.nan_to_num(centres), offsets], axis=-1)
+    factors = np.moveaxis(factors, -2, 0).reshape(clusters, -1, n_features + 1).copy()
+    labels = np.zeros((factors.shape[1], len(points)), np.min_scalar_type(clusters))
+    for block in _blocks(len(points), 3 * len(labels) + n_features):
+        extended = np.ones((n_features + 1, len(points[block])))
+        extended[:-1] = points[block].T
+        # This equals `argmin`, which is several times slower along so short an axis.
+        least, found = factors[0] @ extended, labels[:, block]
+        for cluster in range(1, clusters):
+            far = factors[cluster] @ extended
+            np.maximum(found, (far < least).view(np.uint8) * labels.dtype.type(cluster), out=found)
+            np.minimum(least, far, out=least)
+    return labels.astype(np.int16).reshape(*starts, len(points))
 
 
 def squared_lengths(points: np.ndarray) -> np.ndarray:
@@ -35,8 +57,10 @@ def membership(labels: np.ndarray, clusters: int) -> np.ndarray:
 
 def cluster_sums(labels: np.ndarray, clusters: int, terms: np.ndarray) -> np.ndarray:
     """For every start and cluster, the sum of its points' rows of `terms`."""
-    is_member = membership(labels, clusters).reshape(-1, len(terms))
-    return (is_member.astype(terms.dtype) @ terms).reshape(len(labels), clusters, -1)
+    sums = np.zeros((len(labels) * clusters, terms.shape[1]))
+    for block in _blocks(len(terms), len(sums) + terms.shape[1]):
+        sums += membership(labels[:, block], clusters).reshape(len(sums), -1).astype(terms.dtype) @ terms[block]
+    return sums.reshape(len(labels), clusters, -1)
 
 
 def silhouettes(

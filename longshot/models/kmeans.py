@@ -93,10 +93,15 @@ def _games_by_problem(
     """For each problem with games in the batch: its key, and their kept columns, z-scores and weights."""
     strata, places = np.unique(batch["stratum"].to_numpy(), return_inverse=True)
     values = {features: matrix(batch, features) for features in {each.scaling.features for each in problems.values()}}
+    scaled_by = None
     for key, problem in problems.items():
-        scaled = problem.scaling.standardize_array(values[problem.scaling.features])
+        scaling = problem.scaling
+        if scaled_by != (scaling.features, scaling.means, scaling.deviations):
+            scaled_by = scaling.features, scaling.means, scaling.deviations
+            scaled = scaling.standardize_array(values[scaling.features])
+            is_whole = ~np.isnan(scaled).any(axis=1)
         weights = np.array([problem.weights.get(stratum, 0) for stratum in strata], dtype=float)[places]
-        own = (weights > 0) & ~np.isnan(scaled).any(axis=1)
+        own = (weights > 0) & is_whole
         if own.any():
             yield key, {name: batch[name].to_numpy()[own] for name in keep}, scaled[own], weights[own]
 

@@ -90,13 +90,15 @@ class Search:
         Movers are the weight that the last split's own means would put elsewhere, kept under cluster 0.
         """
         starts, clusters, lengths = self.unsettled, self.trial.shape[1], arrays.squared_lengths(points)
-        labels = arrays.nearest(points, self.trial[starts])
+        compared = (self.anchors, self.centres) if self.n_passes.any() else ()
+        labels, *earlier = arrays.nearest(points, np.stack([each[starts] for each in (self.trial, *compared)]))
         if self._uses_bands(0):
             labels[0] = bands
         terms = np.column_stack([np.ones(len(ids)), lengths, points, np.zeros(len(ids))])
-        sums = arrays.cluster_sums(labels, clusters, terms * weights[:, None])
-        if self.n_passes.any():
-            before, after = (arrays.nearest(points, each[starts]) for each in (self.anchors, self.centres))
+        terms *= weights[:, None]
+        sums = arrays.cluster_sums(labels, clusters, terms)
+        if earlier:
+            before, after = earlier
             sums[:, 0, -1] = (before != after) @ weights
         first_ids = np.full((len(starts), clusters), np.iinfo(np.int64).max)
         draws = np.full((len(starts), 1 + points.shape[1]), np.inf)

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from longshot import batches
 from longshot.features import FEATURES, Z_SCORES
-from longshot.models import archetypes, kmeans, validation
+from longshot.models import archetypes, arrays, kmeans, validation
 from longshot.models.kmeans import KMeansSettings
 from longshot.models.leagues import cluster_each_league
 from longshot.models.scaling import standardize
@@ -46,6 +48,21 @@ def test_many_games_settle_alike_under_any_partitioning(spark):
     assert found.sq_distance.sum() <= 1.02 * refined_seed_bands(found)[1].sum()
 
 
+def test_points_are_labelled_and_summed_without_a_table_of_all_distances():
+    rng = np.random.default_rng(0)
+    points, centres = rng.integers(-3, 4, (50_001, 16)).astype(float), rng.integers(-1, 2, (10, 5, 16)).astype(float)
+    centres[0], centres[1, 0], centres[2, 3] = np.nan, np.nan, centres[2, 1]
+    tracemalloc.start()
+    labels = arrays.nearest(points, centres)
+    sums = arrays.cluster_sums(labels, 5, points)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    distances = arrays.remoteness(points, centres)
+    assert (labels == distances.argmin(axis=1)).all()
+    assert (sums == [[points[own == cluster].sum(axis=0) for cluster in range(5)] for own in labels]).all()
+    assert peak < distances.nbytes / 4
+
+
 def test_the_cheapest_start_is_kept(spark):
     model_games = standardize(underdog_frame(spark, planted_groups([8] * 12, spread=2)[0]))
     one, ten = (in_game_order(archetypes.kmeans_clusters(model_games, KMeansSettings(starts=n))) for n in (1, 10))
