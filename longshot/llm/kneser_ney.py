@@ -10,12 +10,15 @@ are sharded by the word before the predicted one, so that a shard holds all coun
 prediction needs. A frequent word is spread over several shards by the word before it. To score a
 text, its trigrams are joined with their shards, which send back by how much the contexts change
 the log probabilities of its words.
+
+Both joins take a large input in a few slices, so that only one slice's shuffle files are on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import chain, groupby, pairwise
 
 import numpy as np
@@ -35,6 +38,9 @@ from longshot.operators.ordering import number_rows
 from longshot.runtime import small_frame
 
 TOKENS_PER_TASK = 30_000_000
+PORTIONS_PER_SLICE = 24
+MAX_WORD_SLICES = 4
+MAX_TRIGRAM_SLICES = 2
 _BLOCK_BYTES_AT_ONCE = 2 << 20
 _TRIGRAMS, _BIGRAMS, _REQUESTS = range(3)
 _SYMBOLS = "language bigint, key bigint, symbol bigint, n_spellings bigint"
@@ -166,7 +172,7 @@ class _Layout:
 
 
 def _split_words(docs: DataFrame) -> DataFrame:
-    """A row per portion of text: its different `words`, its `texts` that have any, and their places in `words`.
+    """A row per portion of text: its different `words` by key, its `texts` that have any, and their words' places.
 
     The rows must be stored before use, which fixes their numbers in `portion`.
     """
@@ -177,10 +183,13 @@ def _split_words(docs: DataFrame) -> DataFrame:
             if not len(keys):
                 continue
             encoded, bounds = pc.dictionary_encode(keys), run_bounds(numbers)
-            places, worded = encoded.indices.to_numpy(), batch.drop_columns("text").take(numbers[bounds[:-1]])
-            languages = np.empty(len(encoded.dictionary), np.int64)
+            order = np.argsort(encoded.dictionary.to_numpy())
+            ranks = np.empty(len(order), np.int32)
+            ranks[order] = np.arange(len(order))
+            places, worded = ranks[encoded.indices.to_numpy()], batch.drop_columns("text").take(numbers[bounds[:-1]])
+            languages = np.empty(len(order), np.int64)
             languages[places] = batch["language"].to_numpy()[numbers]
-            words = {"language": languages, "key": encoded.dictionary, "n": np.bincount(places)}
+            words = {"language": languages, "key": encoded.dictionary.take(order), "n": np.bincount(places)}
             texts = {"owner": worded["owner"], "language": worded["language"], "size": np.diff(bounds)}
             columns = [lists(bounds_of([len(languages)]), **words), lists(bounds_of([len(worded)]), **texts)]
             yield pa.record_batch([*columns, _one_block(places)], ["words", "texts", "block"])
@@ -188,7 +197,7 @@ def _split_words(docs: DataFrame) -> DataFrame:
     words = "words array<struct<language: bigint, key: bigint, n: bigint>>"
     texts = "texts array<struct<owner: bigint, language: bigint, size: bigint>>"
     rows = _texts(docs).mapInArrow(split, f"{words}, {texts}, block binary")
-    return rows.withColumn("portion", F.monotonically_increasing_id())
+    return rows.withColumns({"portion": F.monotonically_increasing_id(), "n_keys": F.size("words")})
 
 
 def _vocabulary(split: DataFrame, scratch: Scratch) -> tuple[DataFrame, _Layout]:
@@ -216,20 +225,61 @@ def _vocabulary(split: DataFrame, scratch: Scratch) -> tuple[DataFrame, _Layout]
     return symbols, _Layout(languages, n_symbols, n_splits.astype(np.uint64), n_shards)
 
 
-def _encode(split: DataFrame, symbols: DataFrame, layout: Broadcast[_Layout], special: np.ndarray) -> DataFrame:
+def _keys_only(split: DataFrame) -> DataFrame:
+    return split.withColumn("keys", F.col("words.key")).drop("words")
+
+
+def _count_slices(n_portions: int, at_most: int) -> int:
+    return min(at_most, max(1, n_portions // PORTIONS_PER_SLICE))
+
+
+def _look_up(split: DataFrame, symbols: DataFrame, n_ranges: int, dtype: type) -> DataFrame:
+    """For each portion (`asker`) and `range` of its `keys`: their `symbols`, -1 if unknown, and `surprises`.
+
+    The keys are sorted hashes, so they are cut into even ranges and travel as one array per range.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion, listed in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            ranges = (listed.values.to_numpy() >> 32) * n_ranges >> 32
+            bounds = run_bounds(ranges)
+            keys = pa.ListArray.from_arrays(bounds.astype(np.int32), listed.values)
+            yield pa.record_batch({"asker": [portion.as_py()] * len(keys), "range": ranges[bounds[:-1]], "keys": keys})
+
+    def find(wanted: pa.Table, known: pa.Table) -> pa.Table:
+        known, keys = known.sort_by("key"), wanted["keys"].combine_chunks()
+        places = places_in(known["key"].to_numpy(), keys.flatten().to_numpy())
+        bounds = bounds_of(keys.value_lengths().to_numpy()).astype(np.int32)
+        found = {
+            "symbols": np.append(known["symbol"].to_numpy(), -1).astype(dtype),
+            "surprises": np.append(_surprise(known["chance"].to_numpy()), -1).astype(np.int32),
+        }
+        listed = {name: pa.ListArray.from_arrays(bounds, values[places]) for name, values in found.items()}
+        return pa.table({"asker": wanted["asker"], "range": wanted["range"], **listed})
+
+    wanted = split.select("portion", "keys").mapInArrow(cut, "asker bigint, range bigint, keys array<bigint>")
+    own_range = F.shiftright(F.shiftright("key", 32) * n_ranges, 32).alias("own_range")
+    known = symbols.where("key IS NOT NULL").select(own_range, "key", "symbol", "chance")
+    found = f"symbols array<{'int' if dtype is np.int32 else 'bigint'}>, surprises array<int>"
+    both = wanted.groupBy("range").cogroup(known.groupBy("own_range"))
+    return both.applyInArrow(find, f"asker bigint, range bigint, {found}")
+
+
+def _encode(
+    split: DataFrame, symbols: DataFrame, layout: Broadcast[_Layout], special: np.ndarray, tables: Scratch
+) -> DataFrame:
     """Turn the words of each portion into a `block` of symbols, leaving out the languages without a model.
 
     Each of the `texts` gets the `surprise` of its words and its end without their contexts, by the
-    `chance` in `symbols` and the `special` ones of edges and unknown words.
+    `chance` in `symbols` and the `special` ones of edges and unknown words. The result is kept in `tables`.
     """
     texts = "texts array<struct<owner: bigint, edge: bigint, size: bigint, surprise: bigint>>"
 
     def encode(portion: pa.Table, found: pa.Table) -> pa.Table:
         owners, languages, sizes = _fields(portion["texts"].combine_chunks())
         (places,) = unpack(portion["block"], [np.int32])
-        place, symbol, chance = (found[name].to_numpy() for name in ("place", "symbol", "chance"))
-        symbol_of, surprise_of = np.full((2, places.max() + 1), -1)
-        symbol_of[place], surprise_of[place] = symbol, _surprise(chance)
+        in_order = found.sort_by("range").select(["symbols", "surprises"])
+        symbol_of, surprise_of = (pc.list_flatten(column).to_numpy().astype(np.int64) for column in in_order)
         edges = 2 * places_in(layout.value.languages, languages)
         modelled = edges < len(special)
         places = places[np.repeat(modelled, sizes)]
@@ -244,10 +294,16 @@ def _encode(split: DataFrame, symbols: DataFrame, layout: Broadcast[_Layout], sp
         block = _one_block(sequence.astype(layout.value.dtype))
         return pa.table({"texts": described[: len(block)], "block": block})
 
-    wanted = split.select(F.col("portion").alias("asker"), F.posexplode("words.key").alias("place", "key"))
-    found = wanted.join(symbols, "key").select("asker", "place", "symbol", "chance")
-    both = split.drop("words").groupBy("portion").cogroup(found.groupBy("asker"))
-    return both.applyInArrow(encode, f"{texts}, block binary")
+    n_portions, last_portion, n_keys = split.agg(F.count("*"), F.max("portion"), F.sum("n_keys")).fillna(0).first()
+    n_slices, encoded = _count_slices(n_portions, MAX_WORD_SLICES), []
+    n_ranges = count_shards(n_keys // n_slices + layout.value.n_symbols)
+    # Portions with close numbers share their files, so a slice skips the files of the others.
+    for start, end in pairwise((last_portion + 1) * number // n_slices for number in range(n_slices + 1)):
+        own = split.where(F.col("portion").between(start, end - 1))
+        found = _look_up(own, symbols, n_ranges, layout.value.dtype)
+        both = own.select("portion", "texts", "block").groupBy("portion").cogroup(found.groupBy("asker"))
+        encoded.append(tables.keep(both.applyInArrow(encode, f"{texts}, block binary")))
+    return reduce(DataFrame.union, encoded)
 
 
 def _count_trigrams(encoded: DataFrame, layout: Broadcast[_Layout]) -> DataFrame:
@@ -288,8 +344,8 @@ def _count_continuations(trigrams: DataFrame, dtype: type) -> DataFrame:
             columns = _tally(middle.astype(np.int64), last.astype(np.int64), np.ones_like(counts))
             yield pa.record_batch(columns, ["middle", "last", "n"])
 
-    partial = trigrams.mapInArrow(count, "middle bigint, last bigint, n bigint")
-    return partial.groupBy("middle", "last").agg(F.sum("n").alias("n"))
+    by_shard = trigrams.mapInArrow(count, "middle bigint, last bigint, n bigint")
+    return by_shard.groupBy("middle", "last").agg(F.sum("n").alias("n"))
 
 
 def _with_chances(symbols: DataFrame, discount: np.ndarray) -> DataFrame:
@@ -329,7 +385,8 @@ class KneserNey:
             split = scratch.keep(_split_words(trusted.observe(n_bytes, F.expr("sum(octet_length(text)) AS n"))))
             symbols, plan = _vocabulary(split, scratch)
             layout, dtype, n_special = spark.sparkContext.broadcast(plan), plan.dtype, 2 * len(plan.languages)
-            encoded = scratch.keep(_encode(split, symbols.withColumn("chance", F.lit(1.0)), layout, np.ones(n_special)))
+            certain = symbols.withColumn("chance", F.lit(1.0))
+            encoded = _encode(_keys_only(split), certain, layout, np.ones(n_special), scratch)
             trigrams = tables.keep(_count_trigrams(encoded, layout))
             bigrams = scratch.keep(_count_continuations(trigrams, dtype))
             continued = bigrams.groupBy(F.col("last").alias("symbol")).agg(F.count("*").alias("n"))
@@ -376,9 +433,11 @@ class KneserNey:
                 for portion in portions(byte_lengths(batch["block"])[rows], _BLOCK_BYTES_AT_ONCE):
                     yield batch.take(rows[portion]).set_column(0, "shard", pa.array(tasks[portion]))
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        def ask(is_asked: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
             for owners, first, middle, last in layout.value.trigrams(batches):
-                shards = layout.value.shard(middle, scramble(first))
+                shards = layout.value.shard(middle, scramble(first)).astype(np.int64)
+                own = np.flatnonzero(is_asked[shards])
+                shards, owners, first, middle, last = (each[own] for each in (shards, owners, first, middle, last))
                 tasks = first_task.value[shards] + owners % (first_task.value[shards + 1] - first_task.value[shards])
                 yield tasks, owners, first, middle, last
 
@@ -401,19 +460,26 @@ class KneserNey:
                     yield pa.record_batch({"row_key": owners[firsts], "surprise": sums})
 
         with Scratch(docs.sparkSession) as scratch:
-            encoded = self.tables.keep(
-                _encode(scratch.keep(_split_words(docs)), self.unigrams, layout, self.special_chances)
-            )
+            split = scratch.keep(_keys_only(_split_words(docs)))
+            encoded = _encode(split, self.unigrams, layout, self.special_chances, self.tables)
         without_context = encoded.select(F.inline("texts")).selectExpr(
             "owner AS row_key", "surprise", "1 AS ends", "size + 1 AS n"
         )
-        requests = route(encoded, ask, request, replicas.sum()).withColumn("kind", F.lit(_REQUESTS))
+        n_slices, changes = _count_slices(encoded.count(), MAX_TRIGRAM_SLICES), []
+        for number in range(n_slices):
+            is_asked = np.arange(layout.value.n_shards) % n_slices == number
+            requests = route(encoded, partial(ask, is_asked), request, replicas.sum())
+            answers = (
+                self.counts.where(F.col("shard") % n_slices == number)
+                .mapInArrow(copy_counts, self.counts.schema)
+                .union(requests.withColumn("kind", F.lit(_REQUESTS)))
+                .repartition("shard")
+                .sortWithinPartitions("shard", "kind")
+                .mapInArrow(answer, "row_key bigint, surprise bigint")
+            )
+            changes.append(self.tables.keep(answers.groupBy("row_key").agg(F.sum("surprise").alias("surprise"))))
         sums = (
-            self.counts.mapInArrow(copy_counts, self.counts.schema)
-            .union(requests)
-            .repartition("shard")
-            .sortWithinPartitions("shard", "kind")
-            .mapInArrow(answer, "row_key bigint, surprise bigint")
+            reduce(DataFrame.union, changes)
             .unionByName(without_context, allowMissingColumns=True)
             .groupBy("row_key")
             .agg(F.expr("sum(n) DIV sum(ends) AS n_tokens"), F.expr("sum(surprise) / sum(n) / 1e6 AS log_perplexity"))

@@ -81,6 +81,22 @@ def test_sharded_perplexity_equals_the_textbook_one(spark, monkeypatch, as_if_hu
     assert scores[7].log_perplexity is None and scores[8].log_perplexity is None
 
 
+def test_many_portions_are_scored_in_slices_with_the_same_result(spark, monkeypatch):
+    docs = small_frame(spark, [(seed, prose(seed, 100), "aa") for seed in range(40)], COLUMNS).repartition(4)
+    with Scratch(spark) as tables:
+        model = KneserNey.fit(docs.where("doc_id < 20"), tables)
+        at_once, look_up, sizes = by_id(model.score(docs)), kneser_ney._look_up, []
+
+        def counted(split, *others):
+            sizes.append(split.count())
+            return look_up(split, *others)
+
+        monkeypatch.setattr(kneser_ney, "PORTIONS_PER_SLICE", 2)
+        monkeypatch.setattr(kneser_ney, "_look_up", counted)
+        assert by_id(model.score(docs)) == at_once
+    assert sizes == [2, 2]
+
+
 def test_words_seen_twice_stay_known_beside_a_language_of_millions_of_words(spark):
     # 2.2 million different words, more than 21 bits can number, each of them twice.
     words = "concat_ws(' ', transform(sequence(0, 999), i -> concat('w', id % 2200 * 1000 + i)))"
