@@ -71,13 +71,14 @@ def entrants(teams: DataFrame, seeds: DataFrame, profiles: DataFrame) -> DataFra
     """All that a matchup needs of one side, by `season` and `team_id`: name, key, profile and any `seed`.
 
     A team brings the seeds of all its seasons along, so that the wide profiles take part in one join only.
+    Those are joined by sorting: seedings compress so well that Spark would broadcast millions of them.
     """
-    history = seeds.groupBy("team_id").agg(F.collect_set(F.struct("season", "seed_num")).alias("seed"))
+    history = seeds.groupBy("team_id").agg(F.collect_set(F.struct("season", "seed_num")).alias("seed")).hint("merge")
     season = F.substring_index("team_season", "_", -1)
     name = F.substring("team_season", F.lit(1), F.length("team_season") - F.length(season) - 1)
     named = profiles.withColumns({"season": season.cast("bigint"), "team_name": name})
     own_seed = F.expr("array_max(filter(seed, held -> held.season = season).seed_num)")
-    return named.join(teams.join(history, "team_id", "left"), "team_name").withColumn("seed", own_seed)
+    return named.join(teams.join(history, "team_id", "left").hint("merge"), "team_name").withColumn("seed", own_seed)
 
 
 def match_entrants(results: DataFrame, entrants: DataFrame) -> DataFrame:

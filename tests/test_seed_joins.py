@@ -14,6 +14,7 @@ from tests.samples import result, write_raw
 
 SEEDED_JOBS = [
     "result_upsets",
+    "underdog_funnel",
 ]
 
 
