@@ -15,6 +15,7 @@ from tests.samples import result, write_raw
 SEEDED_JOBS = [
     "result_upsets",
     "underdog_funnel",
+    "upset_rate",
 ]
 
 
