@@ -16,6 +16,7 @@ SEEDED_JOBS = [
     "result_upsets",
     "underdog_funnel",
     "upset_rate",
+    "seed_pairing_upsets",
 ]
 
 
