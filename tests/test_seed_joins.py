@@ -17,6 +17,7 @@ SEEDED_JOBS = [
     "underdog_funnel",
     "upset_rate",
     "seed_pairing_upsets",
+    "cinderella_runs",
 ]
 
 
