@@ -18,6 +18,7 @@ SEEDED_JOBS = [
     "upset_rate",
     "seed_pairing_upsets",
     "cinderella_runs",
+    "elimination_chains",
 ]
 
 
