@@ -19,6 +19,7 @@ SEEDED_JOBS = [
     "seed_pairing_upsets",
     "cinderella_runs",
     "elimination_chains",
+    "coach_wins_over_seed",
 ]
 
 
