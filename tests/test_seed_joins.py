@@ -20,6 +20,7 @@ SEEDED_JOBS = [
     "cinderella_runs",
     "elimination_chains",
     "coach_wins_over_seed",
+    "tournament_surprise",
 ]
 
 
