@@ -21,6 +21,7 @@ SEEDED_JOBS = [
     "elimination_chains",
     "coach_wins_over_seed",
     "tournament_surprise",
+    "upset_gap_sensitivity",
 ]
 
 
