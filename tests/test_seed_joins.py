@@ -22,6 +22,7 @@ SEEDED_JOBS = [
     "coach_wins_over_seed",
     "tournament_surprise",
     "upset_gap_sensitivity",
+    "incremental_clean_games",
 ]
 
 
