@@ -23,6 +23,7 @@ SEEDED_JOBS = [
     "tournament_surprise",
     "upset_gap_sensitivity",
     "incremental_clean_games",
+    "upset_cube",
 ]
 
 
