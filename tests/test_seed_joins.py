@@ -24,6 +24,7 @@ SEEDED_JOBS = [
     "upset_gap_sensitivity",
     "incremental_clean_games",
     "upset_cube",
+    "clean_games",
 ]
 
 
