@@ -25,6 +25,7 @@ SEEDED_JOBS = [
     "incremental_clean_games",
     "upset_cube",
     "clean_games",
+    "publish_tables",
 ]
 
 
