@@ -26,6 +26,7 @@ SEEDED_JOBS = [
     "upset_cube",
     "clean_games",
     "publish_tables",
+    "run_cleaning",
 ]
 
 
