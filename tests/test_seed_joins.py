@@ -27,6 +27,7 @@ SEEDED_JOBS = [
     "clean_games",
     "publish_tables",
     "run_cleaning",
+    "refresh_end_to_end",
 ]
 
 
