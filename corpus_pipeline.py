@@ -16,13 +16,10 @@ from pyspark.sql import functions as F
 
 from longshot.llm import decontamination, jaccard, mixing, quality, repeats
 from longshot.llm.frames import Scratch
+from longshot.llm.repeats import MIN_PASSAGE_BYTES, MIN_PASSAGE_WORDS
 from longshot.llm.tables import read_table, trusted_documents
 from longshot.session import build_session
 
-# A shared passage is cut if it reaches either size.
-MIN_PASSAGE_BYTES = 250
-MIN_PASSAGE_WORDS = 51
-
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that language models of the well-labelled ones find too surprising.

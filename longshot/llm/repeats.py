@@ -48,6 +48,10 @@ from longshot.llm.words import AS_WRITTEN, byte_lengths, text_bytes, text_portio
 from longshot.operators.joins import lookup
 from longshot.operators.reshaping import union_by_name
 
+# A repeat counts as a passage if it reaches either size.
+MIN_PASSAGE_BYTES = 250
+MIN_PASSAGE_WORDS = 51
+
 MAX_WINDOWS_PER_SEGMENT = 1024
 _WINDOWS_AT_ONCE = 1 << 15
 _BYTES_PER_SUFFIX_ARRAY = 1 << 17
@@ -305,6 +309,21 @@ def _without_spans(cut: Column) -> Column:
     )
 
 
+def _spans_to_remove(docs: DataFrame, settings: RepeatSettings, min_words: int | None) -> DataFrame:
+    """The `removed_spans` of every `row_key` that holds a repeat. They are unsorted and may overlap."""
+    if min_words is not None and min_words < 1:
+        raise ValueError("A repeat must have at least one word")
+    with Scratch(docs.sparkSession) as scratch:
+        segments, places = _deal_segments(docs, settings, scratch)
+        scan = partial(_scan, settings.min_bytes, _Repeats.covered)
+        covered = places.join(segments.mapInArrow(scan, "segment binary, first bigint, end bigint"), "segment")
+        covered = covered.selectExpr("row_key", "start + first AS start", "start + end AS end")
+        if min_words is not None:
+            covered = covered.union(_short_passages(docs, min_words, settings.min_bytes, scratch))
+        spans = F.expr("collect_set(struct(start, end)) AS removed_spans")
+        return Scratch(docs.sparkSession).keep(covered.groupBy("row_key").agg(spans))
+
+
 def remove_repeats(
     docs: DataFrame, settings: RepeatSettings = RepeatSettings(), min_words: int | None = None
 ) -> DataFrame:
@@ -319,23 +338,31 @@ def remove_repeats(
     With `min_words`, a repeat of that many whole words is cut too, however few bytes it has. Words
     lie between ASCII white space.
     """
-    if min_words is not None and min_words < 1:
-        raise ValueError("A repeat must have at least one word")
-    with Scratch(docs.sparkSession) as scratch:
-        segments, places = _deal_segments(docs, settings, scratch)
-        scan = partial(_scan, settings.min_bytes, _Repeats.covered)
-        covered = places.join(segments.mapInArrow(scan, "segment binary, first bigint, end bigint"), "segment")
-        covered = covered.selectExpr("row_key", "start + first AS start", "start + end AS end")
-        if min_words is not None:
-            covered = covered.union(_short_passages(docs, min_words, settings.min_bytes, scratch))
-        spans = F.expr("collect_set(struct(start, end)) AS removed_spans")
-        spans = Scratch(docs.sparkSession).keep(covered.groupBy("row_key").agg(spans))
+    spans = _spans_to_remove(docs, settings, min_words)
     cut_out = F.arrow_udf(_cut_out, f"spans {_SPANS}, kept_bytes binary, kept_text string").asNondeterministic()
     touched = F.when(F.col("removed_spans").isNotNull(), F.col("text").cast("binary"))
     cut = with_results(docs, spans).withColumn("removed_spans", cut_out(touched, "removed_spans"))
     return with_fields(cut, _without_spans(F.col("removed_spans")))
 
 
+def repeated_bytes(
+    docs: DataFrame, settings: RepeatSettings = RepeatSettings(), min_words: int | None = None
+) -> DataFrame:
+    """Count the bytes that `remove_repeats` would cut, without rewriting any text.
+
+    Gives `n_repeated` once for every `row_key` that holds a repeat, so null and empty texts have no row.
+    """
+    n_repeated = """aggregate(
+        sort_array(removed_spans),
+        struct(0L AS reached, 0L AS n),
+        (seen, span) -> struct(
+            greatest(seen.reached, span.end) AS reached,
+            seen.n + greatest(span.end - greatest(seen.reached, span.start), 0) AS n
+        )
+    ).n AS n_repeated"""
+    return _spans_to_remove(docs, settings, min_words).selectExpr("row_key", n_repeated)
+
+
 def _heads(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each of the texts' `pieces`: its first window's hash, the byte before it, and where repeated text ends."""
     for batch in text_portions(batches):

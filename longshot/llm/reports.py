@@ -20,6 +20,7 @@ from longshot.llm import (
     repeats,
     toxicity,
 )
+from longshot.llm.frames import row_key
 from longshot.llm.tables import read_table, trusted_documents
 
 
@@ -70,14 +71,28 @@ def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
-    """Show what every document loses when all repeats of 400 bytes or more are cut out."""
-    return repeats.remove_repeats(read_table(spark, source, "documents")).selectExpr(
+    """Show what every document loses when all repeats of 400 bytes or more are cut out, and flag shorter ones.
+
+    Fifty words often take fewer bytes than that, so a copied passage can outlast the cut.
+    `n_passage_bytes` counts all bytes, cut or not, in repeats of over 50 words or at least 250 bytes.
+    """
+    docs = read_table(spark, source, "documents")
+    shorter = repeats.RepeatSettings(repeats.MIN_PASSAGE_BYTES)
+    passages = repeats.repeated_bytes(docs, shorter, repeats.MIN_PASSAGE_WORDS)
+    cut = repeats.remove_repeats(docs).withColumn("row_key", row_key())
+    digests = cut.selectExpr(
+        "row_key",
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "n_bytes - length(kept_bytes) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+    return digests.join(passages, "row_key", "left").selectExpr(
+        *digests.drop("row_key").columns,
+        "coalesce(n_repeated, 0) AS n_passage_bytes",
+        "n_repeated IS NOT NULL AS has_repeated_passage",
+    )
 
 
 def formatted_chats(spark: SparkSession, source: str) -> DataFrame:

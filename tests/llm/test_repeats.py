@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import cut_repeated_passages
 from longshot.llm.repeats import RepeatSettings, left_diverse_intervals, remove_repeats, repeat_groups
+from longshot.llm.reports import repeated_passages
 from longshot.runtime import small_frame
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose
@@ -55,6 +57,28 @@ def test_the_pipeline_cuts_passages_of_over_fifty_words_however_short_the_words(
     assert rows_of(left, "doc_id", "text") == list(enumerate([*cut.values(), *kept]))
 
 
+def test_the_report_flags_passages_of_over_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    # All texts are made up for the test.
+    passage, long, copied = prose(1, 55), prose(2, 300), prose(3, 60)
+    numbers, fifty = (" ".join(map(str, range(first, end))) for first, end in ((100, 151), (200, 250)))
+    assert len(numbers) < 250 < len(passage) < 400
+    cases = [(f"<{passage}>", len(passage)), (f"é[{passage}]", len(passage))]
+    cases += [(f"a {numbers} b", len(numbers)), (f"c {numbers} d", len(numbers)), (f"e {fifty} f", 0), (fifty, 0)]
+    cases += [(f"<{long}>", len(long)), (f"[{long}]{passage}", len(long + passage)), (f"({long[500:820]})", 320)]
+    cases += [(prose(4, 300), 0), ("", 0), (None, 0), (copied, len(copied)), (copied, len(copied))]
+    ids, texts = [*range(len(cases) - 1), len(cases) - 2], [text for text, _ in cases]
+    docs = small_frame(spark, zip(ids, texts), "doc_id bigint, text string")
+    docs = docs.selectExpr("*", "'aa' AS lang", "'a' AS source", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    expected = []
+    for doc_id, (text, n_repeated), (_, n_spans, kept) in zip(ids, cases, brute_force(texts, 400)):
+        size = len((text or "").encode())
+        expected.append((doc_id, size, size - len(kept), n_spans, sha256(kept).hexdigest(), n_repeated, n_repeated > 0))
+    cut = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert rows_of(repeated_passages(spark, str(tmp_path)), *cut, "n_passage_bytes", "has_repeated_passage") == expected
+
+
 def test_only_intervals_that_follow_different_symbols_are_maximal():
     # The suffixes of "banana" in order: a, ana, anana, banana, na, nana.
     common, before = [1, 3, 0, 0, 2, 0], [*b"nnb", 1, *b"aa"]
